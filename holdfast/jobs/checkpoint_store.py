@@ -8,7 +8,7 @@ from holdfast.operators.layout import DEFAULT_RETENTION, cluster_layouts
 from holdfast.operators.merge import lookup_with_default
 from holdfast.operators.ranking import newest_rows
 from holdfast.plans.views import current_checkpoints
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources import payloads
 from holdfast.sources.batches import even_batches
 from holdfast.sources.inputs import read_table
@@ -26,7 +26,8 @@ def checkpoint_store_run(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     out = Outputs(spark, output_dir)
     completed = read_table(spark, data_dir, "completed_checkpoints")
-    limits = materialize(job_limits(read_table(spark, data_dir, "job_catalog"), read_table(spark, data_dir, "ha_clusters")))
+    catalog, clusters = read_table(spark, data_dir, "job_catalog"), read_table(spark, data_dir, "ha_clusters")
+    limits = materialize(job_limits(catalog, clusters))
     out.publish("refused", lookup(completed, limits.where("retention < 1"), "job_id", "inner"))
     for batch in even_batches([completed.select("seq")], runs):
         add_checkpoints(PayloadStore(spark, out.path("store")), batch.rows(completed, "seq"), limits)
@@ -39,6 +40,7 @@ def job_limits(catalog: DataFrame, clusters: DataFrame) -> DataFrame:
     return lookup(catalog, cluster_layouts(clusters), "cluster_id", "inner").select("job_id", "retention")
 
 
+@scratch_scope()
 def add_checkpoints(store: PayloadStore, completed: DataFrame, limits: DataFrame) -> None:
     """Add checkpoints to what the store holds, and evict those beyond each job's limit.
 

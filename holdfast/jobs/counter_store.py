@@ -7,7 +7,7 @@ from holdfast.operators.joins import lookup
 from holdfast.operators.sequences import replay_counters
 from holdfast.operators.timeline import Timeline
 from holdfast.plans.views import counter_log
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources.batches import even_batches
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import KeyedTable, Outputs
@@ -34,6 +34,7 @@ def counter_table(out: Outputs) -> KeyedTable:
     return out.keyed_table("counters", "job_id", "seq")
 
 
+@scratch_scope()
 def advance_counters(out: Outputs, calls: DataFrame, label: str) -> None:
     """Continue from the stored counters with the calls that they have not seen.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import latest_rows
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources.batches import even_batches
 from holdfast.sources.inputs import read_table
 from holdfast.sources.payloads import PayloadStore
@@ -34,6 +34,7 @@ def job_graph_store_run(spark: SparkSession, data_dir: str, output_dir: str | No
     return jobs.select("job_id", "added", "removed", F.isnotnull("put_seq").alias("is_stored"), *graphs.columns[1:])
 
 
+@scratch_scope()
 def apply_graph_calls(out: Outputs, calls: DataFrame) -> None:
     """Apply puts and removes to the store under `out`, then announce those that were not announced before.
 

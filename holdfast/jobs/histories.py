@@ -15,7 +15,7 @@ from holdfast.operators.joins import greatest, lookup
 from holdfast.operators.liveness import stoppable_sessions
 from holdfast.operators.timeline import Timeline
 from holdfast.plans.leaders import leadership_terms
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources.batches import daily_batches
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
@@ -46,6 +46,7 @@ def leader_history_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return out.table("terms").read(like=TERM_SCHEMA)
 
 
+@scratch_scope()
 def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
     """Merge one delivery into the terms. Late rows close, split or renumber the terms that they affect."""
     terms, archive = out.table("terms"), out.table("lock_states")
@@ -72,6 +73,7 @@ def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | N
     return out.table("sessions").read(like=SESSION_SCHEMA)
 
 
+@scratch_scope()
 def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     """Merge one delivery into the sessions. Late beats extend or unite sessions, and late stops split them."""
     sessions, archive, errors = out.table("sessions"), out.table("calls"), out.table("errors")
@@ -82,7 +84,8 @@ def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     archive.append(succeeded, label)
     calls = archive.read()
     settled, rows = _reopen(sessions.read(like=SESSION_SCHEMA), calls, succeeded, "holder", "ts", "started_at")
-    rebuilt = stoppable_sessions(rows, "holder", "ts", "stop", SESSION_TTL, Timeline.of(calls, "holder", ["ts", "stop"]))
+    timeline = Timeline.of(calls, "holder", ["ts", "stop"])
+    rebuilt = stoppable_sessions(rows, "holder", "ts", "stop", SESSION_TTL, timeline)
 
     # The clock has moved on, so settled sessions that were open may have lapsed by now.
     now = greatest(calls.select("ts").union(errors.read().select("ts")), "ts")

@@ -12,13 +12,15 @@ from holdfast.sources.batches import daily_batches
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import KeyedTable, Outputs
 
+ENTRY = ["path", "value", "holder", "modify_index"]
+
 
 def upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the writes made after the dump into a new `snapshot`: the last write wins, and deletes are ignored."""
     snapshot = read_table(spark, data_dir, "kv_snapshot")
     updates = changes_after(read_table(spark, data_dir, "kv_changes"), snapshot).where(~is_delete())
-    merged = merge.upsert(snapshot, updates, "path", "seq", version="modify_index")
-    return Outputs(spark, output_dir).publish("snapshot", merged.select("path", "value", "holder", "modify_index", "action"))
+    merged = merge.upsert(snapshot.select(*ENTRY), updates, "path", "seq", version="modify_index")
+    return Outputs(spark, output_dir).publish("snapshot", merged)
 
 
 def upsert_if_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,8 +29,8 @@ def upsert_if_version(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes the new `snapshot`, and the requests in conflict to `retry`.
     """
     out = Outputs(spark, output_dir)
-    snapshot = read_table(spark, data_dir, "kv_snapshot")
-    merged = merge.upsert_if_version(snapshot, _requests(spark, data_dir), "path", "seq", "expected_index", "modify_index")
+    snapshot, requests = read_table(spark, data_dir, "kv_snapshot"), _requests(spark, data_dir)
+    merged = merge.upsert_if_version(snapshot, requests, "path", "seq", "expected_index", "modify_index")
     out.publish("snapshot", merged.snapshot)
     out.publish("retry", merged.verdicts.where("verdict = 'CONFLICT'"))
     return merged.verdicts.select("seq", "path", F.col("found_version").alias("current_index"), "verdict")
@@ -65,14 +67,13 @@ def merged_entries(out: Outputs) -> KeyedTable:
 def start_from_dump(out: Outputs, snapshot: DataFrame) -> None:
     """Seed the merged entries with a dump, once, and record how far into the log it reaches."""
     out.table("dump_index").replace(snapshot.agg(F.max("modify_index").alias("modify_index")), "dump")
-    seed = snapshot.select("path", "value", "holder", "modify_index", F.lit(False).alias("deleted"))
-    merged_entries(out).replace(seed, "dump")
+    merged_entries(out).replace(snapshot.select(*ENTRY, F.lit(False).alias("deleted")), "dump")
 
 
 def merge_delivery(out: Outputs, delivery: DataFrame, label: str) -> None:
     """Merge one delivery of changes. Deliveries may come in any order and more than once."""
     last = latest_rows(changes_after(delivery, out.table("dump_index").read()), "path", "seq")
-    entries = last.select("path", "value", "holder", F.col("seq").alias("modify_index"), is_delete().alias("deleted"))
+    entries = last.withColumnRenamed("seq", "modify_index").select(*ENTRY, is_delete().alias("deleted"))
     merged_entries(out).merge(entries, label)
 
 

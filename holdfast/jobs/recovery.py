@@ -82,7 +82,8 @@ def job_graph_recovery(
     graphs = files.select("file_path", F.col("content").alias("graph"))
     recovered = out.publish("recovered", lookup(keys.where("outcome = 'RECOVERED'"), graphs, "file_path", "inner"))
     described = {"graph_bytes": F.length("graph").cast("bigint"), "graph_sha256": F.sha2("graph", 256)}
-    return recovered.withColumns(described).unionByName(quarantined, allowMissingColumns=True).drop("file_path", "graph")
+    report = recovered.withColumns(described).unionByName(quarantined, allowMissingColumns=True)
+    return report.drop("file_path", "graph")
 
 
 def cluster_failover_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,8 +108,9 @@ def plan_failover(snapshot: DataFrame, layouts: DataFrame, files: DataFrame) ->
     graph_keys = job_readings(snapshot.select("path", F.col("value").alias("file_path")))
     jobs = lookup(for_each_cluster(graph_keys, layouts, "graph"), readable_files(files), "file_path")
     jobs = with_job_entry(with_job_entry(jobs, snapshot, "status"), snapshot, "counter")
-    checkpoints = summarize_recovery(_resolved_checkpoints(snapshot, layouts, files), ["folder", "job_id"], "version_id")
-    jobs = lookup(jobs, checkpoints.withColumnRenamed("folder", "checkpoint_folder"), ["checkpoint_folder", "job_id"])
+    checkpoints = _resolved_checkpoints(snapshot, layouts, files).withColumnRenamed("folder", "checkpoint_folder")
+    place = ["checkpoint_folder", "job_id"]
+    jobs = lookup(jobs, summarize_recovery(checkpoints, place, "version_id"), place)
 
     status, counter = F.col("status_entry"), F.col("counter_entry")
     action = (

@@ -100,7 +100,8 @@ def mend_pointers(entries: DataFrame, changes: DataFrame, files: DataFrame) -> D
     entries = lookup(entries, readable, "value")
     broken = F.col("present") & F.col("kind").isin(*PAYLOAD_KINDS) & F.isnull("readable")
     written = lookup(changes.where(~is_delete()), entries.where(broken).select("path"), "path", "left_semi")
-    fallbacks = lookup(written, readable, "value", "left_semi").groupBy("path").agg(F.max_by("value", "seq").alias("older"))
+    usable = lookup(written, readable, "value", "left_semi")
+    fallbacks = usable.groupBy("path").agg(F.max_by("value", "seq").alias("older"))
     entries = lookup(entries.withColumn("broken", broken), fallbacks, "path")
     found = F.isnotnull("older")
     repair = F.when(found, "REPOINTED").otherwise("DROPPED_POINTER")
@@ -138,7 +139,8 @@ def mend_statuses(entries: DataFrame, catalog: DataFrame) -> DataFrame:
     unreadable = (F.col("kind") == "status") & ~F.coalesce(F.col("value").isin(*REGISTRY_STATUSES), F.lit(False))
     status = F.when(F.col("last_status").isin(*TERMINAL_STATUSES), "DONE").otherwise("RUNNING")
     entries = lookup(entries, catalog.select("job_id", "last_status"), "job_id")
-    return _update(entries, F.col("present") & unreadable, repair=F.lit("RESET_STATUS"), value=status).drop("last_status")
+    mended = _update(entries, F.col("present") & unreadable, repair=F.lit("RESET_STATUS"), value=status)
+    return mended.drop("last_status")
 
 
 def release_dead_locks(entries: DataFrame, heartbeats: DataFrame, now: Column) -> DataFrame:
@@ -157,4 +159,6 @@ def release_dead_locks(entries: DataFrame, heartbeats: DataFrame, now: Column) -
 
 def _update(entries: DataFrame, condition: Column, **values: Column) -> DataFrame:
     """Set columns on the rows that meet the condition. All expressions see the row as it was."""
-    return entries.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
+    return entries.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+    )

@@ -71,6 +71,7 @@ def storage_mark_sweep(
     roots = files.where(in_flight).unionByName(files.where(~in_flight).join(pointers, "file_path", "left_semi"))
     reached = nearest_sources(file_dependencies(files), materialize(roots.select(F.col("file_path").alias("node"))))
     marked = files.join(reached.withColumnRenamed("node", "file_path"), "file_path", "left")
-    marks = out.publish("marks", marked.select("file_path", "kind", "size_bytes", F.isnotnull("hops").alias("live"), "hops"))
+    live = F.isnotnull("hops").alias("live")
+    marks = out.publish("marks", marked.select("file_path", "kind", "size_bytes", live, "hops"))
     out.publish("deletion_list", marks.where("NOT live").drop("live", "hops"))
     return marks

@@ -25,7 +25,9 @@ def store_backup_restore(spark: SparkSession, data_dir: str, output_dir: str | N
     return out.publish("restored", read_backup(spark, backup, out.table("quarantine")))
 
 
-def layout_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str = "fleet/") -> DataFrame:
+def layout_migration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str = "fleet/"
+) -> DataFrame:
     """Move every cluster's keys to the default layout under a folder of its own below `root`.
 
     An entry that fits several clusters or kinds is copied for each and marked `ambiguous`. Writes `migrated`,

@@ -38,13 +38,15 @@ def checkpoint_duration_model(
         "is_full": F.col("is_full"),
     }
     is_new = (F.col("triggered_at") >= moment(score_from)).alias("is_new")
-    rows = materialize(rows.select("seq", "job_id", "actual_us", is_new, F.log("actual_us").alias("label"), *named(features)))
+    label = F.log("actual_us").alias("label")
+    rows = materialize(rows.select("seq", "job_id", "actual_us", is_new, label, *named(features)))
 
     learning = rows.where("NOT is_new")
     model = fit_regressor(out, learning, list(features), penalty=1e-3)
     low, high = map(F.lit, LOG_DURATION_RANGE)
     predicted = F.exp(F.least(F.greatest("prediction", low), high)).alias("predicted_us")
-    scores = out.publish("scores", model.transform(rows.where("is_new")).select("seq", "job_id", "actual_us", predicted))
+    predictions = model.transform(rows.where("is_new"))
+    scores = out.publish("scores", predictions.select("seq", "job_id", "actual_us", predicted))
 
     def error(log_prediction: Column) -> Column:
         return F.avg(F.abs(log_prediction - F.log("actual_us")))

@@ -29,7 +29,8 @@ def session_lapse_model(
     features = [column for column in beats.columns if column not in IDENTITY]
     is_new = F.col("ts") >= moment(score_from)
     model = fit_classifier(out, beats.where(~is_new), features, penalty=1e-3)
-    scores = out.publish("scores", model.transform(beats.where(is_new)).select(*IDENTITY, F.col("prediction").alias("risk")))
+    risks = model.transform(beats.where(is_new)).select(*IDENTITY, F.col("prediction").alias("risk"))
+    scores = out.publish("scores", risks)
     report_ranking(out, scores)
     return scores
 

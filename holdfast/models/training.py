@@ -63,7 +63,8 @@ def _has_both_labels(rows: DataFrame) -> bool:
 
 def _fit(learning: DataFrame, features: Sequence[str], family: str, penalty: float) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return Pipeline(stages=[assembler, GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3)]).fit(learning)
+    regression = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3)
+    return Pipeline(stages=[assembler, regression]).fit(learning)
 
 
 def _constant(value: float) -> PipelineModel:

@@ -62,12 +62,13 @@ def _successors(turns: DataFrame, sessions: DataFrame, key: str) -> DataFrame:
     search = [key, "_turn", "holder", "_level", "_from", "_width"]
     level, start, width, stop = F.col("_level"), F.col("_from"), F.col("_width"), F.col("_stop")
     first_parent = F.shiftright(start, BLOCK_BITS)
+    parents = F.sequence(first_parent, first_parent + width - 1)
     searches = turns.where("_challenged").withColumns(
         {"_level": F.lit(0), "_from": F.col("_turn") + 1, "_width": F.lit(2)}
     )
     found = []
     while True:
-        probes = searches.select(*search, F.explode(F.sequence(first_parent, first_parent + width - 1)).alias("_parent"))
+        probes = searches.select(*search, F.explode(parents).alias("_parent"))
         probes = materialize(lookup(probes, blocks, [key, "_level", "_parent"], "inner").where("_block >= _from"))
         lives = sessions.select("holder", F.col("started_at").alias("_earliest"), "expires_at")
         blocked = (F.col("state.expires_at") >= F.col("_latest")) & ~F.col("_frees")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from holdfast.operators.joins import lookup
 from holdfast.session import materialize
 
-# A stride is doubled only while that takes at most this many joined pairs per original edge.
-MAX_EDGE_GROWTH = 8
+# A stride is doubled only while that joins at most so many pairs per original edge, or few pairs in all.
+MAX_PAIRS_PER_EDGE = 8
+FEW_PAIRS = 1_000_000
 
 _WALK = ["_next", "root", "length", "total"]
 
@@ -103,9 +104,9 @@ def shortest_paths(edges: DataFrame, reached: DataFrame) -> DataFrame:
     After each pass the edges are replaced by paths of twice as many edges, unless they would multiply.
     """
     edges, reached = materialize(edges), materialize(reached.withColumn("_improved", F.lit(True)))
-    budget = MAX_EDGE_GROWTH * edges.count()
-    doubling = True
-    while budget:
+    edge_count = edges.count()
+    budget, doubling = max(MAX_PAIRS_PER_EDGE * edge_count, FEW_PAIRS), True
+    while edge_count:
         frontier = reached.where("_improved").select(F.col("node").alias("src"), F.col("hops").alias("_base"), "source")
         offers = lookup(edges, frontier, "src", "inner").select(
             F.col("dst").alias("node"), (F.col("_base") + F.col("hops")).alias("hops"), "source"

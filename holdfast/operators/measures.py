@@ -14,6 +14,7 @@ class Measure(ABC):
     """A window function that can be computed slice by slice and then put together."""
 
     counts_copies = False
+    looks_ahead = False
 
     def __init__(self, value: Column | str):
         self.value = F.col(value) if isinstance(value, str) else value
@@ -71,6 +72,7 @@ class Following(Previous):
     """The value of the row after; null for a key's last row."""
 
     offset = -1
+    looks_ahead = True
 
 
 class Running(Measure):

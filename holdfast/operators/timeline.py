@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import Names, differs, names
 from holdfast.operators.measures import Measure
 
-MIN_SLICE_ROWS_SETTING = "spark.holdfast.minSliceRows"
+# Set this to cut every key into slices of about that many rows, instead of sizing them by the cluster.
+SLICE_ROWS_SETTING = "spark.holdfast.sliceRows"
 MIN_SLICE_ROWS = 50_000
-SLICES_PER_PARTITION = 4
+MIN_TASKS = 8
+SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 
@@ -72,23 +74,21 @@ class Timeline:
         """Add one column per measure. With `distinct`, rows equal in key and order count once."""
         if distinct and self.cuts and self.cuts.piled:
             rows, distinct = rows.dropDuplicates(self.keys + self.order), False
-        sliced = self._slice(rows)
-        rows = self._drop_copies(sliced) if distinct else sliced
-        window = self._window()
+        sliced, window = self._slice(rows), self._window()
+        columns = {name: m.within(window) if self.cuts else m.alone(window) for name, m in measures.items()}
+        if not distinct:
+            scanned = sliced.withColumns(columns)
+        elif any(measure.counts_copies or measure.looks_ahead for measure in measures.values()):
+            scanned = self._first_copies(sliced).withColumns(columns)
+        else:
+            scanned = self._first_copies(sliced, **columns)
         if not self.cuts or not measures:
-            return rows.withColumns({name: measure.alone(window) for name, measure in measures.items()})
-
-        counts_copies = any(measure.counts_copies for measure in measures.values())
-        carried = self._carry(rows if counts_copies else sliced, measures)
-        combined = {
-            name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()
-        }
-        return (
-            rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
-            .join(carried, self._partition(), "left")
-            .withColumns(combined)
-            .drop(*[f"_carried_{name}" for name in measures])
-        )
+            return scanned
+
+        recount = distinct and any(measure.counts_copies for measure in measures.values())
+        carried = self._carry(self._first_copies(sliced) if recount else sliced, measures)
+        combined = {name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
+        return scanned.join(carried, self._partition(), "left").withColumns(combined).select(*scanned.columns)
 
     def look_ahead(self, rows: DataFrame, places: int, name: str, value: Column) -> DataFrame:
         """Add `name`: the non-null `value` of the row that many `places` further on, or null if none."""
@@ -139,10 +139,11 @@ class Timeline:
             rows = rows.withColumn("_slice", found + F.when(passed, 2**power).otherwise(0))
         return rows.drop("_cuts")
 
-    def _drop_copies(self, sliced: DataFrame) -> DataFrame:
+    def _first_copies(self, sliced: DataFrame, **columns: Column) -> DataFrame:
+        """Keep the first of each set of copies. `columns` are computed in the same pass, and so see them all."""
         position = self._position()
-        original = differs(position, F.lag(position).over(self._window()))
-        return sliced.withColumn("_original", original).where("_original").drop("_original")
+        is_first = differs(position, F.lag(position).over(self._window()))
+        return sliced.withColumns({**columns, "_first_copy": is_first}).where("_first_copy").drop("_first_copy")
 
     def _carry(self, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """One row per slice of a large key, with what each measure takes over from the other slices."""
@@ -153,18 +154,21 @@ class Timeline:
         return sliced.where("_hot").groupBy(*self._partition()).agg(*summaries).select(*self._partition(), *carried)
 
 
-def _slice_rows(spark: SparkSession, total: int) -> int:
-    """How many rows a slice should hold: a fraction of an average task, but enough to be worth cutting."""
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES // 2)
-    return max(math.ceil(total / slices), int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), 1)
+def _slice_sizes(spark: SparkSession, total: int) -> tuple[int, int]:
+    """The rows of a slice, and the rows from which a key is cut: those of an average task."""
+    fewest = max(math.ceil(2 * total / MAX_SLICES), 1)
+    if chosen := spark.conf.get(SLICE_ROWS_SETTING, None):
+        return (max(int(chosen), fewest),) * 2
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, MIN_TASKS)
+    slice_rows = max(total // (SLICES_PER_TASK * tasks), MIN_SLICE_ROWS, fewest)
+    return slice_rows, max(total // tasks, slice_rows)
 
 
 def _find_cuts(rows: DataFrame, keys: list[str], position: Column) -> Cuts | None:
-    """Sample `SAMPLES_PER_SLICE` rows per slice and cut each key at every so many of its sampled rows."""
+    """Sample `SAMPLES_PER_SLICE` rows per slice and cut each large key at every so many of its sampled rows."""
     spark = rows.sparkSession
     total = rows.count()
-    slice_rows = _slice_rows(spark, total)
+    slice_rows, large_key_rows = _slice_sizes(spark, total)
     if total <= 2 * slice_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
@@ -175,6 +179,7 @@ def _find_cuts(rows: DataFrame, keys: list[str], position: Column) -> Cuts | Non
         .where(F.col("_place") % stride == 0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .where(F.size("_cuts") >= large_key_rows // slice_rows)
         .withColumn("_piled", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
     )
     found = cuts.toArrow()

@@ -16,6 +16,7 @@ from holdfast.plans.feeds import approx_hot_keys, feed_delivery_audit
 from holdfast.plans.incidents import failover_cause_groups, shared_host_domains
 from holdfast.plans.keys import (
     build_keys,
+    leader_directory,
     parse_keys,
     recovery_points,
     retention_trim,
@@ -82,6 +83,7 @@ __all__ = [
     "key_value_history",
     "latest_state",
     "leader_availability_daily",
+    "leader_directory",
     "leader_flapping",
     "leadership_without_session",
     "live_holder_timeline",

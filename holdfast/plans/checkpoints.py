@@ -9,7 +9,6 @@ from holdfast.functions.states import TERMINAL_STATUSES
 from holdfast.functions.times import micros_between
 from holdfast.operators import merge, retention
 from holdfast.operators.graphs import follow_chains
-from holdfast.operators.joins import lookup
 from holdfast.operators.measures import Previous
 from holdfast.operators.ranking import latest_rows
 from holdfast.operators.statistics import exact_percentiles

@@ -62,4 +62,5 @@ def split_brain_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.when(F.col("token") == F.col(f"overlap.{nth}_token"), side * F.col("calls"))).alias(f"{nth}_calls")
         for nth in ("first", "second")
     ]
-    return counted.groupBy("job_id", "overlap").agg(*counts).select("job_id", "overlap.*", "first_calls", "second_calls")
+    overlaps = counted.groupBy("job_id", "overlap").agg(*counts)
+    return overlaps.select("job_id", "overlap.*", "first_calls", "second_calls")

@@ -22,7 +22,9 @@ def shared_host_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     links = lookup(placements.withColumnRenamed("cluster_id", "src"), hosts, "host", "inner")
     clusters = links.groupBy(F.col("src").alias("node")).agg(F.count_if(F.expr("src = dst")).alias("hosts"))
     members = connected_components(clusters, links).toDF("cluster_id", "hosts", "domain_id")
-    domains = members.groupBy("domain_id").agg(F.count("*").alias("domain_clusters"), F.sum("hosts").alias("domain_hosts"))
+    domains = members.groupBy("domain_id").agg(
+        F.count("*").alias("domain_clusters"), F.sum("hosts").alias("domain_hosts")
+    )
     return lookup(members.drop("hosts"), domains, "domain_id", "inner")
 
 
@@ -36,7 +38,8 @@ def failover_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         LOCK_FLAP     its session lived on and it took the lock again itself
         HANDOVER      its session lived on and another holder took the lock
         SHARED_HOST   it fell silent together with another process on its host
-        NETWORK       it kept calling, but its calls failed
+        BRIEF_OUTAGE  it kept calling, and its calls failed for a while
+        CUT_OFF       it kept calling, and its calls never succeeded again
         PAUSE         it fell silent but was not dead: it beat again, or still took ids after the takeover
         CRASH         it fell silent for good
     """
@@ -49,15 +52,15 @@ def failover_cause_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     wrote_after = F.coalesce(F.expr("last_write > start_seq AND NOT same_token"), F.lit(False))
     seen, lost = F.col("last_seen"), F.col("lost_at")
-    lived_on = F.col("seen_again") <= seen + SESSION_TTL
+    came_back, lived_on = F.isnotnull("seen_again"), F.col("seen_again") <= seen + SESSION_TTL
     cause = (
         F.when(seen.isNull(), "UNKNOWN")
         .when((F.col("last_stop") >= seen) | (F.col("next_stop") <= lost + SESSION_TTL), "PLANNED_STOP")
         .when(lived_on & (F.col("old_holder") == F.col("new_holder")), "LOCK_FLAP")
         .when(lived_on, "HANDOVER")
         .when(F.col("silent_on_host") > 1, "SHARED_HOST")
-        .when(F.col("last_failure") > seen, "NETWORK")
-        .when(F.col("seen_again").isNotNull() | wrote_after, "PAUSE")
+        .when(F.col("last_failure") > seen, F.when(came_back, "BRIEF_OUTAGE").otherwise("CUT_OFF"))
+        .when(came_back | wrote_after, "PAUSE")
         .otherwise("CRASH")
     )
     return lookup(evidence, last_writes, ["resource", "old_token"]).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.states import is_confirmed, is_held
 from holdfast.operators import layout, retention
 from holdfast.operators.joins import lookup
 from holdfast.operators.layout import CLUSTER_ROLES, JOB_KINDS, JOB_ROLE, cluster_layouts, counter_value
@@ -37,6 +38,20 @@ def parse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.parse_keys(paths, cluster_layouts(read_table(spark, data_dir, "ha_clusters")))
 
 
+def leader_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a client of each cluster would find its leaders, read from the held lock keys in the dump.
+
+    A lock's value is the leader's address, a space and its token. Both are null if it has any other form.
+    """
+    locks = layout.lock_readings(read_table(spark, data_dir, "kv_snapshot").where(is_held()))
+    published = [
+        F.nullif(F.regexp_extract("value", r"\A([^ ]+) ([^ ]+)\z", part), F.lit("")).alias(name)
+        for part, name in enumerate(["address", "token"], start=1)
+    ]
+    leaders = for_each_cluster(locks, cluster_layouts(read_table(spark, data_dir, "ha_clusters")), "leader")
+    return leaders.select("cluster_id", "role", "job_id", "holder", *published).withColumn("confirmed", is_confirmed())
+
+
 def recovery_points(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Whether each job could be restored if only its newest stored checkpoints had to be readable."""
     layouts, keys = _stored_checkpoints(spark, data_dir)

@@ -1,21 +1,25 @@
 """Session defaults, and scratch space that every executor can reach."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.folders import Folder
+from holdfast.sources.folders import ScratchFolder
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression triples the time that it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults; `settings` override them."""
@@ -35,19 +39,33 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder in the shared folder. It lasts as long as the application."""
-    folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/holdfast-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder. It lasts as long as the `scratch_scope`, or else the application."""
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
     return folder.location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard at the end of the block the scratch folders made in it, so that repeated work does not pile up."""
+    made = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 
     The copy outlives any executor, and its true size guides the planning of later joins.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'step')}/rows"
+    location = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

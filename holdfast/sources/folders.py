@@ -1,5 +1,7 @@
 """The few file system calls that DataFrame readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,9 +23,19 @@ class Folder:
         """Create an empty file in the folder, failing if it exists."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()
 
-    def create_temporary(self) -> None:
-        """Create the folder for the life of this application. An existing folder is never taken over."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.location)
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder that this object makes, and that is gone when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/holdfast-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

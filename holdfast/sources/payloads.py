@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.columns import Names, names
 from holdfast.operators.joins import lookup
 from holdfast.operators.manifests import orphaned_payloads
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources.tables import Table
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -29,11 +30,13 @@ class PayloadStore:
 
         The manifest is read twice, so materialize it if it is costly to compute.
         """
+        was_used = self.payloads.exists()
         stored = self.payloads.read(like=offered).select("payload_id")
         missing = manifest.select("payload_id").distinct().join(stored, "payload_id", "left_anti")
         self.payloads.append(lookup(offered, missing, "payload_id", "left_semi").dropDuplicates(["payload_id"]))
         self.manifest.replace(manifest)
-        self.discard_orphans()
+        if was_used:
+            self.discard_orphans()
 
     def discard_orphans(self) -> None:
         """Publish the payloads anew without those that the manifest no longer points to."""
@@ -46,13 +49,14 @@ class PayloadStore:
         return lookup(self.manifest.read(), self.payloads.read(), "payload_id")
 
 
+@scratch_scope()
 def write_with_manifest(rows: DataFrame, keys: Names, payload_columns: Sequence[str], location: str) -> PayloadStore:
     """Split a wide table into payloads and a manifest of its other columns, and store both.
 
     A payload's id is a digest of its keys and content, so writing the same rows again stores nothing twice.
     """
     digest = F.sha2(F.to_json(F.struct(*names(keys), *payload_columns), _EXACT_TIMES), 256)
-    identified = rows.withColumn("payload_id", digest)
+    identified = materialize(rows.withColumn("payload_id", digest))
     store = PayloadStore(rows.sparkSession, location)
     store.publish(identified.drop(*payload_columns), identified.select("payload_id", *payload_columns))
     return store

@@ -129,7 +129,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = location or scratch_folder(spark, "job")
+        self.location = location or scratch_folder(spark)
 
     def path(self, name: str) -> str:
         """The location of the output `name`."""

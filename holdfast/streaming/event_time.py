@@ -20,7 +20,7 @@ from holdfast.operators.joins import lookup
 from holdfast.operators.liveness import check_ttl, merge_spans, single_beats
 from holdfast.operators.ownership import ownership_terms
 from holdfast.operators.ranking import latest_rows
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources.tables import KeyedTable, Outputs
 
 END_OF_TIME_MICROS = 2**62
@@ -71,6 +71,7 @@ class SettlingStream(ABC):
         frontier = -END_OF_TIME_MICROS if reached is None else reached - self.max_delay // MICROSECOND
         self._advance(pending.read(like=arriving).unionByName(arriving), frontier, label)
 
+    @scratch_scope()
     def _advance(self, rows: DataFrame, frontier_micros: int, label: str) -> None:
         pending = self.out.table("pending")
         if not pending.has(label):
@@ -135,13 +136,14 @@ class UnpublishedFiles(SettlingStream):
     def combine(files: DataFrame, changes: DataFrame) -> DataFrame:
         """One stream from those of new files and of store changes, which must advance together in time."""
         written = F.col("written_at")
-        return files.select("file_path", written.alias("ts"), written.alias("received_at"), "kind", "size_bytes").unionByName(
-            changes.select(F.col("value").alias("file_path"), "ts", "received_at", "seq", "op"), allowMissingColumns=True
-        )
+        files = files.select("file_path", written.alias("ts"), written.alias("received_at"), "kind", "size_bytes")
+        changes = changes.select(F.col("value").alias("file_path"), "ts", "received_at", "seq", "op")
+        return files.unionByName(changes, allowMissingColumns=True)
 
     def admit(self, timely):
         is_pointer = F.isnull("kind") & ~is_delete() & F.isnotnull("file_path")
-        return timely.where(F.col("kind").isin(*PAYLOAD_KINDS) | is_pointer).select("file_path", "kind", "ts", "size_bytes")
+        is_payload = F.col("kind").isin(*PAYLOAD_KINDS)
+        return timely.where(is_payload | is_pointer).select("file_path", "kind", "ts", "size_bytes")
 
     def settle(self, rows, frontier):
         ts, is_file = F.col("ts"), F.isnotnull("kind")
@@ -177,7 +179,9 @@ def write_rates(
         .withWatermark("instant", f"{watermark // MICROSECOND} microseconds")
         .dropDuplicates(["seq", "instant"])
         .groupBy(F.window("instant", window), "namespace")
-        .agg(F.count("*").alias("changes"), F.count_if("is_delete").alias("deletes"), F.sum("bytes").alias("value_bytes"))
+        .agg(
+            F.count("*").alias("changes"), F.count_if("is_delete").alias("deletes"), F.sum("bytes").alias("value_bytes")
+        )
         .select(
             from_epoch_micros(F.unix_micros("window.start")).alias("window_start"),
             "namespace",

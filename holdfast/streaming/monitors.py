@@ -9,7 +9,15 @@ from holdfast.plans.views import counter_log
 from holdfast.sources.tables import Outputs
 from holdfast.streaming import ordered
 from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, rates_table, write_rates
-from holdfast.streaming.replay import DELIVERIES, replay
+from holdfast.streaming.replay import DELIVERIES, Feed, replay
+
+CHANGES_AS_RECEIVED = Feed("kv_changes", "received_at")
+HEARTBEATS_AS_RECEIVED = Feed("heartbeats", "received_at")
+LOCKS_AS_RECEIVED = Feed("leader_log", "received_at")
+LOCKS_IN_ORDER = Feed("leader_log", "seq")
+CALLS_IN_ORDER = Feed("counter_calls", "seq", unread=["token"])
+CHECKPOINTS_IN_ORDER = Feed("completed_checkpoints", "seq", unread=["operator_states", "state_bytes", "triggered_at"])
+FILES_AS_WRITTEN = Feed("stored_files", "written_at", unread=["content", "refs"])
 
 
 def stream_latest_state(
@@ -21,7 +29,7 @@ def stream_latest_state(
     def connect(changes):
         return ordered.stream_latest_state(changes.drop("ts", "received_at"), "path", "seq", out)
 
-    replay(data_dir, out, {"kv_changes": "received_at"}, connect, deliveries)
+    replay(data_dir, out, [CHANGES_AS_RECEIVED], connect, deliveries)
     contents = [F.when(~is_delete(), F.col(name)).alias(name) for name in ("value", "holder")]
     return out.keyed_table("state", "path", "seq").read().select("path", "seq", is_delete().alias("deleted"), *contents)
 
@@ -35,7 +43,7 @@ def stream_sequence(
     def connect(calls):
         return ordered.stream_sequence(counter_log(calls), "job_id", "seq", "op", "set_to", out)
 
-    replay(data_dir, out, {"counter_calls": "seq"}, connect, deliveries)
+    replay(data_dir, out, [CALLS_IN_ORDER], connect, deliveries)
     return out.table("ids").read().select("seq", "job_id", "id")
 
 
@@ -47,9 +55,10 @@ def stream_retention(
     out = Outputs(spark, output_dir)
 
     def connect(completed):
-        return ordered.stream_retention(completed.select("job_id", "seq", "checkpoint_id", "ts"), "job_id", "seq", limit, out)
+        additions = completed.select("job_id", "seq", "checkpoint_id", "ts")
+        return ordered.stream_retention(additions, "job_id", "seq", limit, out)
 
-    replay(data_dir, out, {"completed_checkpoints": "seq"}, connect, deliveries)
+    replay(data_dir, out, [CHECKPOINTS_IN_ORDER], connect, deliveries)
     evictor = [F.col("evictor.checkpoint_id").alias("evicted_by"), F.col("evictor.ts").alias("evicted_at")]
     return out.table("evictions").read().select("seq", "job_id", "checkpoint_id", *evictor)
 
@@ -77,7 +86,7 @@ def stream_ownership(
     def connect(log):
         return ordered.stream_ownership(log.drop("address"), "resource", "seq", out, received="received_at")
 
-    replay(data_dir, out, {"leader_log": "received_at"}, connect, deliveries)
+    replay(data_dir, out, [LOCKS_AS_RECEIVED], connect, deliveries)
     return out.table("events").read().select("resource", "seq", "event", "ts", "holder", "token")
 
 
@@ -91,7 +100,7 @@ def stream_fence_writes(
         writes = completed.select("job_id", "seq", "checkpoint_id", "token")
         return ordered.stream_fencing(writes, log.withColumnRenamed("resource", "job_id"), "job_id", "seq", out)
 
-    replay(data_dir, out, {"completed_checkpoints": "seq", "leader_log": "seq"}, connect, deliveries)
+    replay(data_dir, out, [CHECKPOINTS_IN_ORDER, LOCKS_IN_ORDER], connect, deliveries)
     fenced = out.table("accepted").read().unionByName(out.table("quarantine").read())
     return fenced.select("seq", "job_id", "checkpoint_id", "verdict", "lock_seq")
 
@@ -105,7 +114,7 @@ def stream_checkpoint_stalls(
     def connect(calls, completed):
         return ordered.stream_stalls(calls, completed, after, out)
 
-    replay(data_dir, out, {"counter_calls": "seq", "completed_checkpoints": "seq"}, connect, deliveries)
+    replay(data_dir, out, [CALLS_IN_ORDER, CHECKPOINTS_IN_ORDER], connect, deliveries)
     return out.table("alerts").read()
 
 
@@ -114,7 +123,7 @@ def stream_sessions(
 ) -> DataFrame:
     """Follow the heartbeats and emit each session once it has lapsed and no late beat can change it."""
     job = LapsedSessions(Outputs(spark, output_dir))
-    replay(data_dir, job.out, {"heartbeats": "received_at"}, job.writer, deliveries)
+    replay(data_dir, job.out, [HEARTBEATS_AS_RECEIVED], job.writer, deliveries)
     return job.close()
 
 
@@ -123,7 +132,7 @@ def stream_unconfirmed_leaders(
 ) -> DataFrame:
     """Alert when a leader holds a lock for more than ten seconds without publishing its address."""
     job = UnconfirmedLeaders(Outputs(spark, output_dir))
-    replay(data_dir, job.out, {"leader_log": "received_at"}, job.writer, deliveries)
+    replay(data_dir, job.out, [LOCKS_AS_RECEIVED], job.writer, deliveries)
     return job.close()
 
 
@@ -136,7 +145,7 @@ def stream_unpublished_files(
     def connect(files, changes):
         return job.writer(job.combine(files, changes))
 
-    replay(data_dir, job.out, {"stored_files": "written_at", "kv_changes": "received_at"}, connect, deliveries)
+    replay(data_dir, job.out, [FILES_AS_WRITTEN, CHANGES_AS_RECEIVED], connect, deliveries)
     return job.close()
 
 
@@ -145,7 +154,7 @@ def stream_write_rates(
 ) -> DataFrame:
     """Count writes, deletes and bytes per top-level namespace in five-minute windows, redeliveries once."""
     out = Outputs(spark, output_dir)
-    replay(data_dir, out, {"kv_changes": "received_at"}, lambda changes: write_rates(changes, out), deliveries)
+    replay(data_dir, out, [CHANGES_AS_RECEIVED], lambda changes: write_rates(changes, out), deliveries)
     return rates_table(out).read().drop("changes")
 
 
@@ -154,5 +163,5 @@ def _announce_leaders(data_dir: str, out: Outputs, deliveries: int, received: st
         published = log.withColumn("address", published_address())
         return ordered.stream_changes(published, "resource", "seq", ["address", "token"], out, is_held(), received)
 
-    replay(data_dir, out, {"leader_log": received or "seq"}, connect, deliveries)
+    replay(data_dir, out, [LOCKS_AS_RECEIVED if received else LOCKS_IN_ORDER], connect, deliveries)
     return out.table("changes").read().select("resource", "seq", "ts", "address", "token")

@@ -26,7 +26,7 @@ from holdfast.operators.ranking import latest_rows, newest_rows
 from holdfast.operators.retention import check_limit
 from holdfast.operators.sequences import replay_counters
 from holdfast.operators.timeline import Timeline
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 from holdfast.sources.tables import Outputs
 
 
@@ -52,6 +52,7 @@ def fold_by_key(
     def pack(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.max(order).alias("_seen"), F.collect_list(F.struct(*fields)).alias("_rows"))
 
+    @scratch_scope()
     def process(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if memory.has(label):
@@ -140,7 +141,9 @@ def stream_ownership(
     return fold_by_key(ownership, resource, order, out, step)
 
 
-def stream_fencing(writes: DataFrame, ownership: DataFrame, resource: Names, order: str, out: Outputs) -> DataStreamWriter:
+def stream_fencing(
+    writes: DataFrame, ownership: DataFrame, resource: Names, order: str, out: Outputs
+) -> DataStreamWriter:
     """Append writes made with the current leader's token to `accepted` and the others to `quarantine`.
 
     The two streams must advance together in `order`.
@@ -172,7 +175,9 @@ def stream_stalls(counter_calls: DataFrame, completed: DataFrame, after: int, ou
     def step(rows: DataFrame) -> Step:
         timeline = Timeline.of(rows, "job_id", ["seq", "takes_id"])
         events = timeline.scan(
-            rows, distinct=True, turn=RunningCount(), took=Previous(takes), last_checkpoint_id=LastKnown("checkpoint_id")
+            rows, distinct=True, turn=RunningCount(), took=Previous(takes), last_checkpoint_id=LastKnown(
+                "checkpoint_id"
+            )
         )
         opens_stall = takes & ~F.coalesce("took", F.lit(False))
         alerts = (

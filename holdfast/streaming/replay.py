@@ -1,40 +1,51 @@
 """Backfilling a stream from stored tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.sources.batches import even_batches
 from holdfast.sources.folders import Folder
-from holdfast.sources.inputs import SCHEMAS, read_table
+from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 
 DELIVERIES = 3
 
 
+class Feed(NamedTuple):
+    """An input table to be streamed in the order of one column, leaving out the columns that go unread."""
+
+    table: str
+    order: str
+    unread: Sequence[str] = ()
+
+
 def replay(
     data_dir: str,
     out: Outputs,
-    order_by: Mapping[str, str],
+    feeds: Sequence[Feed],
     connect: Callable[..., DataStreamWriter | list[DataStreamWriter]],
     deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver whole tables into inbox folders in consecutive ranges, and let streaming queries consume them.
 
-    `order_by` names the tables and the column by which they advance together. `connect` gets one stream per
-    table. Its queries are started anew from their saved progress for each delivery and stop when they have
-    caught up, as scheduled runs would. A replay that was stopped continues with its unfinished delivery.
+    The feeds advance together. `connect` gets one stream per feed, with the table's declared schema. Its
+    queries are started anew from their saved progress for each delivery and stop when they have caught up, as
+    scheduled runs would. A replay that was stopped continues with its unfinished delivery.
     """
     spark = out.spark
-    tables = {name: read_table(spark, data_dir, name) for name in order_by}
-    inboxes = {name: out.path(f"inbox/{name}") for name in order_by}
+    tables = [read_table(spark, data_dir, feed.table).drop(*feed.unread) for feed in feeds]
+    inboxes = [out.table(f"inbox/{feed.table}") for feed in feeds]
     finished = Folder(spark, out.path("delivered"))
-    for batch in even_batches([tables[name].select(column) for name, column in order_by.items()], deliveries):
+    for batch in even_batches([table.select(feed.order) for feed, table in zip(feeds, tables)], deliveries):
         if batch.label in finished.names():
             continue
-        for name, column in order_by.items():
-            out.table(f"inbox/{name}").append(batch.rows(tables[name], column), batch.label)
-        writers = connect(*[spark.readStream.schema(SCHEMAS[name]).parquet(f"{inboxes[name]}/data/*") for name in tables])
+        streams = []
+        for feed, table, inbox in zip(feeds, tables, inboxes):
+            inbox.append(batch.rows(table, feed.order), batch.label)
+            streams.append(spark.readStream.schema(table.schema).parquet(f"{inbox.location}/data/*"))
+        writers = connect(*streams)
         for writer in writers if isinstance(writers, list) else [writers]:
             writer.trigger(availableNow=True).start().awaitTermination()
         finished.touch(batch.label)

@@ -18,14 +18,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return db.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, query: Query, data_dir: str) -> None:
-    """The result must have the columns, types and rows of the query's SQL, in any order."""
+def assert_matches_sql(result: DataFrame, query: Query, data_dir: str) -> int:
+    """The result must have the columns, types and rows of the query's SQL, in any order. Returns their number."""
     actual, expected = result.toArrow(), run_sql(equivalent_sql(query), data_dir)
     assert actual.column_names == expected.column_names
     assert [_kind(field.type) for field in actual.schema] == [_kind(field.type) for field in expected.schema]
     found, wanted = _bag(actual), _bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}; {len(missing)} missing: {missing[:3]}"
+    return actual.num_rows
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the plan that adaptive execution ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
