@@ -20,7 +20,7 @@ def moment(text: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """`end` minus `start` in microseconds; negative if `end` is earlier."""
-    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.lit(MICROSECOND))
 
 
 def epoch_micros(time: Column) -> Column:

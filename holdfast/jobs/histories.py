@@ -107,6 +107,8 @@ def _reopen(history: DataFrame, archive: DataFrame, delivery: DataFrame, key: st
     )
     cuts = materialize(earliest.union(enclosing).groupBy(key).agg(F.min("earliest").alias("since")))
     since = F.col("since")
+    # This bound reaches the Parquet reader, which then skips the days that lie before every cut.
+    archive = archive.where(F.col(order) >= cuts.select(F.min(since)).scalar())
     return Reopened(
         settled=lookup(history, cuts, key).where(since.isNull() | (F.col(start) < since)).drop("since"),
         rows=lookup(archive, cuts, key, "inner").where(F.col(order) >= since).drop("since"),

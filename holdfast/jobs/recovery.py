@@ -8,6 +8,7 @@ from holdfast.functions.states import REGISTRY_STATUSES
 from holdfast.operators.joins import lookup, match_prefixes
 from holdfast.operators.layout import cluster_layouts, counter_value, is_job_id, job_readings
 from holdfast.operators.manifests import resolve_payloads
+from holdfast.operators.merge import delete_keys
 from holdfast.operators.retention import summarize_recovery
 from holdfast.plans.views import checkpoint_keys, for_each_cluster, readable_files, with_job_entry
 from holdfast.session import materialize
@@ -21,29 +22,26 @@ def checkpoint_recovery(
     """Follow each job's checkpoint keys to storage and name its restore point, all or nothing.
 
     Writes every checkpoint of the recoverable jobs, with its content, to `recovered`, and the keys that could
-    not be read to `unreadable`. With `strict`, an unreadable key fails the job.
+    not be read to `unreadable`. Both are listed by `folder`, so clusters that share one need no copies of their
+    own. With `strict`, an unreadable key fails the job.
     """
     out = Outputs(spark, output_dir)
     layouts = cluster_layouts(read_table(spark, data_dir, "ha_clusters"))
     files = read_table(spark, data_dir, "stored_files")
-    keys = _resolved_checkpoints(read_table(spark, data_dir, "kv_snapshot"), layouts, files)
-    keys = materialize(
-        for_each_cluster(keys, layouts, "checkpoint").select(
-            "cluster_id", "job_id", F.col("version_id").alias("checkpoint_id"), "path", "file_path", "resolved"
-        )
-    )
-    unreadable = out.publish("unreadable", keys.where("NOT resolved").drop("resolved"))
+    job = ["folder", "job_id"]
+    key = [*job, "version_id", "path", "file_path"]
+    keys = materialize(_resolved_checkpoints(read_table(spark, data_dir, "kv_snapshot"), layouts, files))
+    unreadable = out.publish("unreadable", keys.where("NOT resolved").select(*key))
     if strict:
         require_none(unreadable, "a job has a checkpoint that cannot be read")
 
-    job = ["cluster_id", "job_id"]
-    jobs = summarize_recovery(keys, job, "checkpoint_id")
-    intact = lookup(keys.drop("resolved"), unreadable.select(*job).distinct(), job, "left_anti")
+    intact = delete_keys(keys.select(*key), unreadable, job)
     recovered = out.publish("recovered", lookup(intact, files.select("file_path", "content"), "file_path", "inner"))
     digests = recovered.select(
-        *job, F.col("checkpoint_id").alias("restore_version"), F.sha2("content", 256).alias("restore_sha256")
+        *job, F.col("version_id").alias("restore_version"), F.sha2("content", 256).alias("restore_sha256")
     )
-    return lookup(jobs, digests, [*job, "restore_version"])
+    jobs = lookup(summarize_recovery(keys, job, "version_id"), digests, [*job, "restore_version"])
+    return for_each_cluster(jobs, layouts, "checkpoint").select("cluster_id", *jobs.drop("folder").columns)
 
 
 def job_graph_recovery(

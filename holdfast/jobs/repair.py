@@ -112,6 +112,7 @@ def mend_pointers(entries: DataFrame, changes: DataFrame, files: DataFrame) -> D
 def mend_counters(entries: DataFrame, layouts: DataFrame, completed: DataFrame) -> DataFrame:
     """Set every counter that is unreadable, or would repeat a stored id, past all ids that its job has used."""
     present = entries.where("present")
+    layouts = layouts.groupBy("checkpoint_folder", "counter_folder").agg(F.min("cluster_id").alias("cluster_id"))
     stale = lookup(find_stale_counters(present, layouts), layouts, "cluster_id", "inner").select(
         F.concat("counter_folder", "job_id").alias("path"), "job_id", "latest_id"
     )

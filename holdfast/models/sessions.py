@@ -14,6 +14,8 @@ from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 
 IDENTITY = ["holder", "ts", "label"]
+# Latencies are summed as whole numbers, so that the sum does not depend on where a holder's rows are cut.
+LATENCY_SCALE = 1_000_000
 
 
 def session_lapse_model(
@@ -45,22 +47,19 @@ def labelled_beats(heartbeats: DataFrame) -> DataFrame:
     calls = (
         heartbeats.where("ok")
         .groupBy("holder", "ts")
-        .agg(
-            F.bool_or(is_beat()).alias("is_beat"),
-            # Decimals keep the running sum exact, whatever the order in which it is added up.
-            F.when(F.count("rtt_ms") > 0, log_size(F.max("rtt_ms"))).cast("decimal(8,6)").alias("latency"),
-        )
+        .agg(F.bool_or(is_beat()).alias("is_beat"), F.max("rtt_ms").alias("rtt_ms"))
+        .withColumn("latency", F.when(F.isnotnull("rtt_ms"), log_size(F.col("rtt_ms"))))
     )
     history = Timeline.of(heartbeats, "holder", "ts").scan(
         calls,
         next_call=Following(ts),
         last_call=Previous(ts),
         last_latency=Previous(latency),
-        past_total=RunningSum(latency, before=True),
+        past_total=RunningSum(F.floor(latency * LATENCY_SCALE), before=True),
         past_timed=RunningSum(latency.isNotNull().cast("int"), before=True),
         age=RunningCount(),
     )
-    usual = F.try_divide(F.col("past_total").cast("double"), "past_timed")
+    usual = F.try_divide("past_total", "past_timed") / LATENCY_SCALE
     pace = micros_between(F.col("last_call"), ts) / (SESSION_TTL // MICROSECOND)
     features = {
         **hinges("latency", latency, (2.5, 3.5)),

@@ -21,8 +21,9 @@ from holdfast.operators.measures import Measure
 
 # Set this to cut every key into slices of about that many rows, instead of sizing them by the cluster.
 SLICE_ROWS_SETTING = "spark.holdfast.sliceRows"
-MIN_SLICE_ROWS = 50_000
+# A key is cut if it would overfill an average one of at least so many tasks, and has at least so many rows.
 MIN_TASKS = 8
+MIN_LARGE_KEY_ROWS = 250_000
 SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
@@ -160,8 +161,8 @@ def _slice_sizes(spark: SparkSession, total: int) -> tuple[int, int]:
     if chosen := spark.conf.get(SLICE_ROWS_SETTING, None):
         return (max(int(chosen), fewest),) * 2
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism, MIN_TASKS)
-    slice_rows = max(total // (SLICES_PER_TASK * tasks), MIN_SLICE_ROWS, fewest)
-    return slice_rows, max(total // tasks, slice_rows)
+    large_key_rows = max(total // tasks, MIN_LARGE_KEY_ROWS, fewest)
+    return max(large_key_rows // SLICES_PER_TASK, fewest), large_key_rows
 
 
 def _find_cuts(rows: DataFrame, keys: list[str], position: Column) -> Cuts | None:
@@ -169,7 +170,7 @@ def _find_cuts(rows: DataFrame, keys: list[str], position: Column) -> Cuts | Non
     spark = rows.sparkSession
     total = rows.count()
     slice_rows, large_key_rows = _slice_sizes(spark, total)
-    if total <= 2 * slice_rows:
+    if total <= large_key_rows:
         return None
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     cuts = (

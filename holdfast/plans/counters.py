@@ -51,12 +51,10 @@ def split_brain_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = pairs.withColumn("token", F.explode(F.array("overlap.first_token", "overlap.second_token"))).select(
         "*", F.expr("stack(2, overlap.from_seq, -1, overlap.to_seq, 1)").alias("seq", "side")
     )
-    involved = lookup(calls, probes.select("job_id", "token").distinct(), ["job_id", "token"], "left_semi")
-    events = probes.unionByName(
-        involved.select("job_id", "token", "seq", F.lit(0).alias("side")), allowMissingColumns=True
-    )
-    side = F.col("side")
-    timeline = Timeline.of(events, ["job_id", "token"], ["seq", "side", "overlap"])
+    side, caller = F.col("side"), ["job_id", "token"]
+    events = probes.unionByName(calls.select(*caller, "seq", F.lit(0).alias("side")), allowMissingColumns=True)
+    timeline = Timeline.of(events, caller, ["seq", "side", "overlap"])
+    events = lookup(events, probes.select(*caller).distinct(), caller, "left_semi")
     counted = timeline.scan(events, distinct=True, calls=RunningCount(side == 0)).where(side != 0)
     counts = [
         F.sum(F.when(F.col("token") == F.col(f"overlap.{nth}_token"), side * F.col("calls"))).alias(f"{nth}_calls")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.functions.columns import Names
 from holdfast.functions.paths import namespace
 from holdfast.functions.states import MAX_DELAY, PAYLOAD_KINDS, SESSION_TTL, is_beat, is_delete, is_held, is_timely
 from holdfast.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
@@ -43,6 +44,7 @@ class SettlingStream(ABC):
     def __init__(self, out: Outputs, max_delay: timedelta = MAX_DELAY):
         self.out = out
         self.max_delay = max_delay
+        self.pending, self.results, self.set_aside = map(out.table, ("pending", "results", "set_aside"))
 
     @abstractmethod
     def admit(self, timely: DataFrame) -> DataFrame:
@@ -58,43 +60,45 @@ class SettlingStream(ABC):
 
     def close(self) -> DataFrame:
         """Declare that the input has ended, settle all that is pending, and return every result."""
-        self._advance(self.out.table("pending").read(), END_OF_TIME_MICROS, "closed")
-        return self.out.table("results").read()
+        self._advance(self.pending.read(), END_OF_TIME_MICROS, "closed")
+        return self.results.read()
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        label, pending = f"batch-{batch_id}", self.out.table("pending")
-        if pending.has("closed"):
+        if self.pending.has("closed"):
             raise RuntimeError(f"the stream at {self.out.location} was closed and takes no more rows")
-        self.out.table("set_aside").append(batch.where(~is_timely(self.max_delay)), label)
-        arriving = self.admit(batch.where(is_timely(self.max_delay)))
+        label, timely = f"batch-{batch_id}", is_timely(self.max_delay)
+        self.set_aside.append(batch.where(~timely), label)
+        arriving = self.admit(batch.where(timely))
         reached = batch.agg(epoch_micros(F.max("received_at"))).first()[0]
         frontier = -END_OF_TIME_MICROS if reached is None else reached - self.max_delay // MICROSECOND
-        self._advance(pending.read(like=arriving).unionByName(arriving), frontier, label)
+        self._advance(self.pending.read(like=arriving).unionByName(arriving), frontier, label)
 
     @scratch_scope()
     def _advance(self, rows: DataFrame, frontier_micros: int, label: str) -> None:
-        pending = self.out.table("pending")
-        if not pending.has(label):
+        if not self.pending.has(label):
             settlement = self.settle(rows, from_epoch_micros(F.lit(frontier_micros)))
-            self.out.table("results").append(settlement.results, label)
-            pending.replace(settlement.pending, label)
+            self.results.append(settlement.results, label)
+            self.pending.replace(settlement.pending, label)
 
 
 class LapsedSessions(SettlingStream):
-    """Emits each holder's sessions from a stream of heartbeats once no beat can extend them."""
+    """Emits the sessions of each key in a stream of heartbeats once no beat can extend them."""
 
-    def __init__(self, out: Outputs, ttl: timedelta = SESSION_TTL, max_delay: timedelta = MAX_DELAY):
+    def __init__(
+        self, out: Outputs, keys: Names = "holder", ttl: timedelta = SESSION_TTL, max_delay: timedelta = MAX_DELAY
+    ):
         super().__init__(out, max_delay)
         check_ttl(ttl)
+        self.keys = keys
         self.ttl = ttl
 
     def admit(self, timely):
-        return single_beats(timely.where(is_beat()), "holder", "ts")
+        return single_beats(timely.where(is_beat()), self.keys, "ts")
 
     def settle(self, rows, frontier):
         # Settled beats collapse into one row per open session. Later ones stay apart, as copies may yet come.
         settled = F.col("started_at") < frontier
-        sessions = materialize(merge_spans(rows.where(settled), "holder", self.ttl))
+        sessions = materialize(merge_spans(rows.where(settled), self.keys, self.ttl))
         lapsed = F.col("expires_at") < frontier
         still_open = sessions.where(~lapsed).drop("expires_at")
         return Settlement(sessions.where(lapsed), still_open.unionByName(rows.where(~settled).distinct()))

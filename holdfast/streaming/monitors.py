@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.states import is_delete, is_held, published_address
 from holdfast.operators.retention import check_limit
 from holdfast.plans.views import counter_log
+from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 from holdfast.streaming import ordered
 from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, rates_table, write_rates
-from holdfast.streaming.replay import DELIVERIES, Feed, replay
+from holdfast.streaming.replay import DELIVERIES, Feed, replay, sized_for_state
 
 CHANGES_AS_RECEIVED = Feed("kv_changes", "received_at")
 HEARTBEATS_AS_RECEIVED = Feed("heartbeats", "received_at")
@@ -154,7 +155,8 @@ def stream_write_rates(
 ) -> DataFrame:
     """Count writes, deletes and bytes per top-level namespace in five-minute windows, redeliveries once."""
     out = Outputs(spark, output_dir)
-    replay(data_dir, out, [CHANGES_AS_RECEIVED], lambda changes: write_rates(changes, out), deliveries)
+    sized = Outputs(sized_for_state(read_table(spark, data_dir, "kv_changes")), out.location)
+    replay(data_dir, sized, [CHANGES_AS_RECEIVED], lambda changes: write_rates(changes, out), deliveries)
     return rates_table(out).read().drop("changes")
 
 

@@ -11,6 +11,7 @@ outputs, state and progress all lie under `out`, where a later query picks them
 """
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ def fold_by_key(
     """
     keys = names(keys)
     fields = [column for column in stream.columns if column not in keys]
-    memory = out.keyed_table("memory", keys, "_seen")
+    memory, output = out.keyed_table("memory", keys, "_seen"), cache(out.table)
 
     def pack(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(F.max(order).alias("_seen"), F.collect_list(F.struct(*fields)).alias("_rows"))
@@ -62,7 +63,7 @@ def fold_by_key(
         fresh = lookup(batch, known.drop("_rows"), keys).where(F.isnull("_seen") | (F.col(order) > F.col("_seen")))
         emitted, remembered = step(materialize(past.unionByName(fresh.drop("_seen").withColumn("fresh", F.lit(True)))))
         for name, rows in emitted.items():
-            out.table(name).append(rows.drop("fresh"), label)
+            output(name).append(rows.drop("fresh"), label)
         memory.merge(pack(remembered), label)
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", out.path("progress"))

@@ -3,14 +3,17 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.session import session_with
 from holdfast.sources.batches import even_batches
 from holdfast.sources.folders import Folder
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 500_000
 
 
 class Feed(NamedTuple):
@@ -49,3 +52,13 @@ def replay(
         for writer in writers if isinstance(writers, list) else [writers]:
             writer.trigger(availableNow=True).start().awaitTermination()
         finished.touch(batch.label)
+
+
+def sized_for_state(table: DataFrame) -> SparkSession:
+    """A session with no more shuffle partitions than replaying `table` through a stateful query can use.
+
+    Adaptive execution never merges state partitions, and even an empty one writes files in every batch.
+    """
+    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
+    useful = max(spark.sparkContext.defaultParallelism, table.count() // ROWS_PER_STATE_PARTITION)
+    return session_with(spark, {setting: str(min(int(spark.conf.get(setting)), useful))})

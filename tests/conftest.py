@@ -5,7 +5,7 @@ import os
 import pytest
 
 from holdfast.operators.timeline import SLICE_ROWS_SETTING
-from holdfast.session import build_session
+from holdfast.session import build_session, session_with
 from holdfast.sources.tables import Outputs
 
 
@@ -25,14 +25,7 @@ def spark():
 @pytest.fixture(scope="session")
 def spark_with(spark):
     """Gives a separate session with some settings changed."""
-
-    def configured(settings):
-        session = spark.newSession()
-        for name, value in settings.items():
-            session.conf.set(name, value)
-        return session
-
-    return configured
+    return lambda settings: session_with(spark, settings)
 
 
 @pytest.fixture(scope="session")
