@@ -25,7 +25,7 @@ def checkpoint_counter_run(
     out = Outputs(spark, output_dir)
     calls = read_table(spark, data_dir, "counter_calls")
     for batch in even_batches([calls.select("seq")], runs):
-        advance_counters(out, batch.rows(calls, "seq"), batch.label)
+        advance_counters(out, batch.rows(calls, "seq"))
     return counter_table(out).read().drop("seq")
 
 
@@ -35,22 +35,23 @@ def counter_table(out: Outputs) -> KeyedTable:
 
 
 @scratch_scope()
-def advance_counters(out: Outputs, calls: DataFrame, label: str) -> None:
+def advance_counters(out: Outputs, calls: DataFrame) -> None:
     """Continue from the stored counters with the calls that they have not seen.
 
-    The ids are published before the counters. If a run stops in between, repeating it under the same label
-    derives the same ids from the same counters and does not append them again.
+    The ids are published before the counters. If a run stops in between, repeating it derives the same ids
+    from the same counters and does not append them again.
     """
     counters = counter_table(out)
-    if counters.has(label):
-        return
     stored = counters.read_keys(calls, like=COUNTER_SCHEMA)
     log = lookup(counter_log(calls), stored.select("job_id", F.col("seq").alias("seen")), "job_id")
     unseen = log.where("seen IS NULL OR seq > seen").drop("seen")
     replayed = replay_counters(unseen, "job_id", "seq", "op", "set_to", stored, Timeline.of(calls, "job_id", "seq"))
     replayed = materialize(replayed.where("seq IS NOT NULL").select("job_id", "seq", "op", "id", "next_id"))
-    out.table("ids").append(replayed.where("id IS NOT NULL").select("seq", "job_id", "id"), label)
+    out.table("ids").append_new(replayed.where("id IS NOT NULL").select("seq", "job_id", "id"), "seq")
+    counters.merge(_counters_after(stored, replayed))
 
+
+def _counters_after(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     op = F.col("op")
     steps = replayed.select(
         "job_id",
@@ -61,7 +62,7 @@ def advance_counters(out: Outputs, calls: DataFrame, label: str) -> None:
         F.col("id").alias("last_id"),
     )
     last_known = {name: F.max_by(name, F.when(F.isnotnull(name), F.col("seq"))) for name in ("present", "last_id")}
-    counters.merge(
+    return (
         stored.unionByName(steps)
         .groupBy("job_id")
         .agg(
@@ -70,6 +71,5 @@ def advance_counters(out: Outputs, calls: DataFrame, label: str) -> None:
             F.coalesce(last_known["present"], F.lit(False)).alias("present"),
             F.sum("issued").alias("issued"),
             last_known["last_id"].alias("last_id"),
-        ),
-        label,
+        )
     )

@@ -44,11 +44,11 @@ def apply_graph_calls(out: Outputs, calls: DataFrame) -> None:
     store, notices = PayloadStore(out.spark, out.path("store")), out.table("notices")
     event = F.when(F.expr("op = 'PUT' AND graph IS NOT NULL"), "ADDED").when(F.col("op") == "REMOVE", "REMOVED")
     arriving = calls.select("seq", "job_id", event.alias("event")).where("event IS NOT NULL")
-    # Only notices from the earliest arriving call on can repeat or outrank one of these calls.
+    # Only notices from the earliest arriving call on can outrank one of these calls.
     announced = notices.read(like=arriving).where(F.col("seq") >= calls.select(F.min("seq")).scalar())
     held = store.manifest.read(like=arriving).select("seq", "job_id", F.lit("ADDED"))
 
     payload_id = F.concat_ws("/", "job_id", "seq").alias("payload_id")
     surviving = latest_rows(arriving.union(announced).union(held), "job_id", "seq").where("event = 'ADDED'")
     store.publish(materialize(surviving.select("job_id", "seq", payload_id)), calls.select(payload_id, "graph"))
-    notices.append(arriving.distinct().join(announced, "seq", "left_anti"))
+    notices.append_new(arriving.distinct(), "seq")

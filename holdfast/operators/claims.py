@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import differs
 from holdfast.operators.graphs import shortest_paths
 from holdfast.operators.joins import as_of, lookup
 from holdfast.operators.measures import Following, LastKnown, RunningCount, RunningMax
@@ -58,7 +59,10 @@ def _successors(turns: DataFrame, sessions: DataFrame, key: str) -> DataFrame:
     moves up a level if it skipped them all, or down into the first that it could not skip. A long ownership
     therefore costs a logarithmic number of comparisons, not one per call that it blocks.
     """
-    blocks = _blocks(turns, key)
+    blocks = materialize(_blocks(turns, key))
+    lives = sessions.select("holder", F.col("started_at").alias("_earliest"), "expires_at")
+    blocked = (F.col("state.expires_at") >= F.col("_latest")) & ~F.col("_frees")
+    skipped = F.coalesce(blocked & differs(F.col("holder"), F.col("_sole_holder")), F.lit(False))
     search = [key, "_turn", "holder", "_level", "_from", "_width"]
     level, start, width, stop = F.col("_level"), F.col("_from"), F.col("_width"), F.col("_stop")
     first_parent = F.shiftright(start, BLOCK_BITS)
@@ -70,11 +74,9 @@ def _successors(turns: DataFrame, sessions: DataFrame, key: str) -> DataFrame:
     while True:
         probes = searches.select(*search, F.explode(parents).alias("_parent"))
         probes = materialize(lookup(probes, blocks, [key, "_level", "_parent"], "inner").where("_block >= _from"))
-        lives = sessions.select("holder", F.col("started_at").alias("_earliest"), "expires_at")
-        blocked = (F.col("state.expires_at") >= F.col("_latest")) & ~F.col("_frees")
-        skipped = F.coalesce(blocked & ~F.col("holder").eqNullSafe(F.col("_sole_holder")), F.lit(False))
+        searching = lookup(lives, searches.select("holder").distinct(), "holder", "left_semi")
         outcomes = materialize(
-            as_of(probes, lives, "holder", "_earliest")
+            as_of(probes, searching, "holder", "_earliest")
             .groupBy(*search)
             .agg(F.min(F.when(~skipped, F.col("_block"))).alias("_stop"), F.max("_block").alias("_last"))
         )

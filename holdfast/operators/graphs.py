@@ -97,13 +97,16 @@ def _extend(walks: DataFrame, relays: DataFrame) -> DataFrame:
     return walks.where("_next IS NULL").unionByName(continued)
 
 
-def shortest_paths(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """Spread `reached` (`node`, `hops`, `source`) along `edges` (`src`, `dst`, `hops`) until nothing improves.
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Spread `starts` (`node`, `hops`, `source`) along `edges` (`src`, `dst`, `hops`) until nothing improves.
 
     Every reachable node ends with its fewest hops and, among the sources at that distance, the least one.
-    After each pass the edges are replaced by paths of twice as many edges, unless they would multiply.
+    Starts from which no edge leaves are ignored. After each pass the edges are replaced by paths of twice as
+    many edges, unless they would multiply.
     """
-    edges, reached = materialize(edges), materialize(reached.withColumn("_improved", F.lit(True)))
+    edges = materialize(edges)
+    starts = starts.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_semi")
+    reached = starts.withColumn("_improved", F.lit(True))
     edge_count = edges.count()
     budget, doubling = max(MAX_PAIRS_PER_EDGE * edge_count, FEW_PAIRS), True
     while edge_count:
@@ -159,8 +162,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     to_junctions = lookup(entering.where("NOT _only_way"), chains.withColumnRenamed("node", "src"), "src").select(
         F.coalesce("_anchor", "src").alias("src"), "dst", (F.coalesce("length", F.lit(0)) + 1).alias("hops")
     )
-    start = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
-    anchors = shortest_paths(to_junctions, start)
+    starts = sources.select("node", F.lit(0).cast("bigint").alias("hops"), F.col("node").alias("source"))
+    anchors = starts.unionByName(shortest_paths(to_junctions, starts).where("hops > 0"))
     behind = lookup(chains, anchors.withColumnRenamed("node", "_anchor"), "_anchor", "inner")
     return anchors.unionByName(behind.select("node", (F.col("hops") + F.col("length")).alias("hops"), "source"))
 

@@ -21,7 +21,7 @@ def shared_host_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = placements.groupBy("host").agg(F.min("cluster_id").alias("dst"))
     links = lookup(placements.withColumnRenamed("cluster_id", "src"), hosts, "host", "inner")
     clusters = links.groupBy(F.col("src").alias("node")).agg(F.count_if(F.expr("src = dst")).alias("hosts"))
-    members = connected_components(clusters, links).toDF("cluster_id", "hosts", "domain_id")
+    members = materialize(connected_components(clusters, links).toDF("cluster_id", "hosts", "domain_id"))
     domains = members.groupBy("domain_id").agg(
         F.count("*").alias("domain_clusters"), F.sum("hosts").alias("domain_hosts")
     )

@@ -11,6 +11,7 @@ import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.columns import Names, names
 from holdfast.operators.ranking import latest_rows
@@ -67,6 +68,11 @@ class Table:
         """Add rows."""
         self._publish(rows, APPEND, label)
 
+    def append_new(self, rows: DataFrame, order: str) -> None:
+        """Add the rows of a log whose unique `order` is not stored yet. Only the stored tail is read for that."""
+        tail = self.read(like=rows).where(F.col(order) >= rows.select(F.min(order)).scalar())
+        self.append(rows.join(tail, order, "left_anti").select(*rows.columns))
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole content of the table."""
         self._publish(rows, REPLACE, label)
