@@ -2,21 +2,20 @@
 
 Each load archives its rows and then rebuilds, for the keys that it touches, the periods from the one that its
 earliest row falls into. Earlier periods cannot change and are kept. The history is published last, under the
-load's label, so a stopped or repeated load is safe to run again.
+load's label, so a stopped or repeated load is safe to run again. Load a day only once it is complete.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.states import SESSION_TTL
 from holdfast.operators.joins import greatest, lookup
 from holdfast.operators.liveness import stoppable_sessions
+from holdfast.operators.ranking import latest_rows
 from holdfast.operators.timeline import Timeline
 from holdfast.plans.leaders import leadership_terms
 from holdfast.session import materialize, scratch_scope
-from holdfast.sources.batches import daily_batches
+from holdfast.sources.batches import daily_deliveries
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 
@@ -30,19 +29,11 @@ SESSION_SCHEMA = (
 )
 
 
-class Reopened(NamedTuple):
-    """The periods that a delivery cannot affect, and the archived rows from which to rebuild the others."""
-
-    settled: DataFrame
-    rows: DataFrame
-
-
 def leader_history_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lock log day by day into the table of leadership `terms`, and return it."""
     out = Outputs(spark, output_dir)
-    log = read_table(spark, data_dir, "leader_log")
-    for day in daily_batches(log):
-        load_lock_states(out, day.rows(log, "received_at"), day.label)
+    for day, delivery in daily_deliveries(read_table(spark, data_dir, "leader_log")).items():
+        load_lock_states(out, delivery, day)
     return out.table("terms").read(like=TERM_SCHEMA)
 
 
@@ -53,12 +44,14 @@ def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
     if terms.has(label):
         return
     archive.append(delivery.drop("received_at"), label)
-    states = archive.read()
-    settled, rows = _reopen(terms.read(like=TERM_SCHEMA), states, delivery, "resource", "seq", "start_seq")
-    earlier = settled.groupBy("resource").agg(F.max("term_no").alias("earlier"))
-    rebuilt = lookup(leadership_terms(rows, Timeline.of(states, "resource", "seq")), earlier, "resource")
-    renumbered = rebuilt.withColumn("term_no", F.expr("term_no + coalesce(earlier, 0)")).drop("earlier")
-    terms.replace(settled.unionByName(renumbered), label)
+    stored = terms.read(like=TERM_SCHEMA)
+    cuts = _reopening_points(stored, delivery, "resource", "seq", "start_seq")
+    states = archive.read().where(F.col("seq") >= cuts.select(F.min("since")).scalar())
+    rebuilt = leadership_terms(_from_cut(states, cuts, "resource", "seq"), Timeline.of(states, "resource", "seq"))
+
+    earlier = F.coalesce(F.col("reopened.term_no") - 1, F.lit(0))
+    renumbered = lookup(rebuilt, cuts, "resource", "inner").withColumn("term_no", F.col("term_no") + earlier)
+    terms.replace(_before_cut(stored, cuts, "resource", "start_seq").union(renumbered.select(*stored.columns)), label)
 
 
 def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,28 +60,29 @@ def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | N
     A session ends `DESTROYED` or `LAPSED`, or is still `OPEN` at the latest time seen. Failed calls go to `errors`.
     """
     out = Outputs(spark, output_dir)
-    heartbeats = read_table(spark, data_dir, "heartbeats")
-    for day in daily_batches(heartbeats):
-        load_session_calls(out, day.rows(heartbeats, "received_at"), day.label)
+    for day, delivery in daily_deliveries(read_table(spark, data_dir, "heartbeats")).items():
+        load_session_calls(out, delivery, day)
     return out.table("sessions").read(like=SESSION_SCHEMA)
 
 
 @scratch_scope()
 def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     """Merge one delivery into the sessions. Late beats extend or unite sessions, and late stops split them."""
-    sessions, archive, errors = out.table("sessions"), out.table("calls"), out.table("errors")
+    sessions, archive, errors, clock = map(out.table, ("sessions", "calls", "errors", "clock"))
     if sessions.has(label):
         return
     succeeded = delivery.where("ok").select("holder", "ts", (F.col("op") == "DESTROY").alias("stop"))
     errors.append(delivery.where("NOT ok"), label)
-    archive.append(succeeded, label)
-    calls = archive.read()
-    settled, rows = _reopen(sessions.read(like=SESSION_SCHEMA), calls, succeeded, "holder", "ts", "started_at")
+    clock.append(delivery.select(F.max("ts").alias("ts")), label)
+    archive.append(succeeded.withColumn("day", F.col("ts").cast("date")), label)
+    stored = sessions.read(like=SESSION_SCHEMA)
+    cuts = _reopening_points(stored, succeeded, "holder", "ts", "started_at")
+    calls = archive.read().where(F.col("day") >= cuts.select(F.min("since").cast("date")).scalar())
     timeline = Timeline.of(calls, "holder", ["ts", "stop"])
-    rebuilt = stoppable_sessions(rows, "holder", "ts", "stop", SESSION_TTL, timeline)
+    rebuilt = stoppable_sessions(_from_cut(calls, cuts, "holder", "ts"), "holder", "ts", "stop", SESSION_TTL, timeline)
 
-    # The clock has moved on, so settled sessions that were open may have lapsed by now.
-    now = greatest(calls.select("ts").union(errors.read().select("ts")), "ts")
+    # The clock has moved on, so sessions that were open may have lapsed without a call of their own.
+    settled, now = _before_cut(stored, cuts, "holder", "started_at"), greatest(clock.read(), "ts")
     stopped_at, expiry = F.col("stopped_at"), F.col("last_seen") + SESSION_TTL
     reason = F.when(stopped_at.isNotNull(), "DESTROYED").when(expiry < now, "LAPSED").otherwise("OPEN")
     kept = settled.withColumn("stopped_at", F.when(F.col("end_reason") == "DESTROYED", F.col("ended_at")))
@@ -97,19 +91,19 @@ def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     sessions.replace(ended.drop("stopped_at"), label)
 
 
-def _reopen(history: DataFrame, archive: DataFrame, delivery: DataFrame, key: str, order: str, start: str) -> Reopened:
+def _reopening_points(history: DataFrame, delivery: DataFrame, key: str, order: str, start: str) -> DataFrame:
+    """For each delivered key, the stored period that is `reopened`, if any, and `since` when to rebuild."""
     earliest = delivery.groupBy(key).agg(F.min(order).alias("earliest"))
-    enclosing = (
-        lookup(history, earliest, key, "inner")
-        .where(F.col(start) <= F.col("earliest"))
-        .groupBy(key)
-        .agg(F.max(start).alias("earliest"))
-    )
-    cuts = materialize(earliest.union(enclosing).groupBy(key).agg(F.min("earliest").alias("since")))
-    since = F.col("since")
-    # This bound reaches the Parquet reader, which then skips the days that lie before every cut.
-    archive = archive.where(F.col(order) >= cuts.select(F.min(since)).scalar())
-    return Reopened(
-        settled=lookup(history, cuts, key).where(since.isNull() | (F.col(start) < since)).drop("since"),
-        rows=lookup(archive, cuts, key, "inner").where(F.col(order) >= since).drop("since"),
-    )
+    periods = history.select(key, F.col(start).alias("since"), F.struct(*history.columns).alias("reopened"))
+    begun = lookup(periods, earliest, key, "inner").where("since <= earliest")
+    candidates = begun.unionByName(earliest, allowMissingColumns=True)
+    since = F.coalesce("since", "earliest").alias("since")
+    return materialize(latest_rows(candidates, key, "since").select(key, since, "reopened"))
+
+
+def _before_cut(rows: DataFrame, cuts: DataFrame, key: str, order: str) -> DataFrame:
+    return lookup(rows, cuts, key).where(F.isnull("since") | (F.col(order) < F.col("since"))).select(*rows.columns)
+
+
+def _from_cut(rows: DataFrame, cuts: DataFrame, key: str, order: str) -> DataFrame:
+    return lookup(rows, cuts, key, "inner").where(F.col(order) >= F.col("since")).select(*rows.columns)

@@ -100,13 +100,15 @@ def value_history(changes: DataFrame, keys: Names, order: str, ts: str = "ts", v
     )
 
 
-def compact(changes: DataFrame, keys: Names, order: str, horizon: Column | int | None) -> DataFrame:
+def compact(changes: DataFrame, keys: Names, order: str, horizon: int | None) -> DataFrame:
     """Keep every change from `horizon` on, and before it only each key's surviving write.
 
-    Replaying the result to any point from the horizon on gives the same state as replaying the input. With a
-    null horizon, all changes lie before it.
+    Replaying the result to any point from the horizon on gives the same state as replaying the input. Without
+    a horizon, only the surviving writes are kept.
     """
-    recent = F.coalesce(F.col(order) >= horizon, F.lit(False))
+    if horizon is None:
+        return latest_state(changes, keys, order)
+    recent = F.col(order) >= horizon
     survivors = latest_state(changes.where(~recent), keys, order)
     return survivors.unionByName(changes.where(recent).distinct())
 

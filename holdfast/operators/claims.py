@@ -5,10 +5,13 @@ over each key's calls in one task, the replay asks for every call at once: if th
 be the next to succeed? The calls that really succeed are then the chain that starts at the key's first call.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from holdfast.functions.columns import differs
 from holdfast.operators.graphs import shortest_paths
@@ -36,20 +39,46 @@ def replay_claims(calls: DataFrame, sessions: DataFrame, key: str, order: str) -
     turn = F.col("_turn")
     successor = F.when(F.col("_challenged"), F.coalesce("_successor", F.lit(_NEVER))).otherwise(turn + 1)
     turns = turns.join(_successors(turns, sessions, key), [key, "_turn"], "left").withColumn("_successor", successor)
-    turns = materialize(Timeline.release(timeline.scan(turns, _reach=RunningMax("_successor", before=True))))
+    turns = timeline.scan(turns, _reach=RunningMax("_successor", before=True))
+    contested = F.coalesce(F.col("_reach") > turn, F.lit(False))
+    turns = materialize(turns.select(*calls.columns, "_turn", "_successor", contested.alias("_contested")))
 
     # A call that no earlier one could block succeeds for sure. Only the stretches in between need following.
-    contested = F.coalesce(F.col("_reach") > turn, F.lit(False))
-    blocks_others = F.col("_successor") > turn + 1
+    stretches = turns.where("_contested OR _successor > _turn + 1").select(key, "_turn", "_successor", "_contested")
+    turns = turns.join(_chain(stretches, key).withColumn("_on_chain", F.lit(True)), [key, "_turn"], "left")
+    success = F.when(~F.col("_contested") | F.col("_on_chain"), F.struct("holder"))
+    return timeline.scan(turns, _owner=LastKnown(success)).select(*calls.columns, F.col("_owner.holder").alias("owner"))
+
+
+def _chain(stretches: DataFrame, key: str) -> DataFrame:
+    """The turns that are reached from an uncontested one by following successors.
+
+    Each batch of sorted turns is walked from its first uncontested one. That leaves undecided only the turns
+    before it, whose stretch began in another batch.
+    """
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            due, reached = None, []
+            for turn, successor, contested in zip(*batch.drop_columns(key).to_pydict().values()):
+                if not contested or turn == due:
+                    due = successor
+                    reached.append(True)
+                else:
+                    reached.append(None if due is None else False)
+            yield batch.append_column("_reached", pa.array(reached, pa.bool_()))
+
+    schema = StructType([*stretches.schema.fields, StructField("_reached", BooleanType())])
+    ordered = stretches.repartitionByRange(key, "_turn").sortWithinPartitions(key, "_turn")
+    walked = materialize(ordered.mapInArrow(walk, schema))
+
     here, there = F.struct(key, "_turn"), F.struct(key, F.col("_successor").alias("_turn"))
     zero = F.lit(0).alias("hops")
-    followed = shortest_paths(
-        turns.where(contested | blocks_others).select(here.alias("src"), there.alias("dst"), zero),
-        turns.where(~contested & blocks_others).select(here.alias("node"), zero, F.lit(0).alias("source")),
-    )
-    turns = turns.join(followed.select("node.*", F.lit(True).alias("_followed")), [key, "_turn"], "left")
-    success = F.when(~contested | F.col("_followed"), F.struct("holder"))
-    return timeline.scan(turns, _owner=LastKnown(success)).select(*calls.columns, F.col("_owner.holder").alias("owner"))
+    undecided = walked.where("_reached IS NULL").select(here.alias("dst"))
+    links = walked.where("_reached IS NOT FALSE").select(here.alias("src"), there.alias("dst"), zero)
+    known = walked.where("_reached").select(here.alias("node"), zero, F.lit(0).alias("source"))
+    further = shortest_paths(lookup(links, undecided, "dst", "left_semi"), known)
+    return known.union(further).select("node.*").distinct()
 
 
 def _successors(turns: DataFrame, sessions: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,8 @@ from holdfast.operators.layout import checkpoint_readings
 from holdfast.operators.liveness import heartbeat_sessions
 from holdfast.operators.ranking import latest_rows
 
+BEFORE_ANY_SEQ = -(2**63)
+
 
 def current_checkpoints(completed: DataFrame) -> DataFrame:
     """One row per job and checkpoint id. An id that was written again overwrote its earlier content."""
@@ -26,7 +28,9 @@ def counter_log(calls: DataFrame) -> DataFrame:
 
 def changes_after(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The changes that the dump does not reflect yet; all of them if it is empty."""
-    return changes.where(F.coalesce(F.col("seq") > greatest(snapshot, "modify_index"), F.lit(True)))
+    # The default is applied inside the subquery, since Parquet readers can use only a bare comparison.
+    last_index = snapshot.select(F.coalesce(F.max("modify_index"), F.lit(BEFORE_ANY_SEQ))).scalar()
+    return changes.where(F.col("seq") > last_index)
 
 
 def changes_until(changes: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
 """Cutting a log into the consecutive batches in which a scheduled job or a stream would have received it."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import epoch_micros, from_epoch_micros, moment
+from holdfast.functions.times import epoch_micros, from_epoch_micros
+from holdfast.session import scratch_folder
+from holdfast.sources.folders import Folder
 
 
 class Batch(NamedTuple):
@@ -19,7 +20,7 @@ class Batch(NamedTuple):
     last: Column
 
     def rows(self, log: DataFrame, column: str) -> DataFrame:
-        """The rows whose `column` lies in the range. The filter reaches the Parquet reader."""
+        """The rows whose `column` lies in the range."""
         return log.where(F.col(column).between(self.first, self.last))
 
 
@@ -44,8 +45,17 @@ def even_batches(positions: Sequence[DataFrame], count: int) -> list[Batch]:
     return [Batch(f"{first}_{last}", value(first), value(last)) for first, last in ranges]
 
 
-def daily_batches(log: DataFrame, column: str = "received_at") -> list[Batch]:
-    """One range per calendar day that has rows, in order and labelled with its date."""
-    days = sorted(row[0] for row in log.select(F.col(column).cast("date")).distinct().collect())
-    rest_of_day = timedelta(days=1, microseconds=-1)
-    return [Batch(day.isoformat(), moment(day.isoformat()), moment(day.isoformat()) + rest_of_day) for day in days]
+def daily_deliveries(log: DataFrame, column: str = "received_at") -> dict[str, DataFrame]:
+    """The rows of each calendar day, by date and in order.
+
+    Parquet readers skip nothing for a filter on `timestamp_ntz`, so the log is split into one folder per day in
+    a single pass, rather than scanned again for every day.
+    """
+    spark, prefix = log.sparkSession, "delivery_day="
+    days = Folder(spark, f"{scratch_folder(spark)}/days")
+    log.withColumn("delivery_day", F.col(column).cast("date")).write.parquet(days.location, partitionBy="delivery_day")
+    return {
+        name.removeprefix(prefix): spark.read.schema(log.schema).parquet(f"{days.location}/{name}")
+        for name in days.names()
+        if name.startswith(prefix)
+    }

@@ -34,13 +34,19 @@ def one_long_reign():
     return calls, [(holder, second, second + 600) for second, holder in calls]
 
 
+def two_rivals():
+    """Both stay alive and keep calling, so the owner at the end depends on the very first call."""
+    return [(second, "AB"[second % 2]) for second in range(100)], [("A", 0, 100), ("B", 0, 100)]
+
+
 def many_short_sessions():
     calls = [(0, "A"), *[(10 * place, "B") for place in range(1, 90)]]
     return calls, [("A", 10 * place, 10 * place + 1) for place in range(80)]
 
 
-@pytest.mark.parametrize("scenario", [contended, one_long_reign, many_short_sessions])
-def test_claims_are_decided_as_if_in_turn(spark, scenario):
+@pytest.mark.parametrize("scenario", [contended, one_long_reign, two_rivals, many_short_sessions])
+def test_claims_are_decided_as_if_in_turn(spark_with, scenario):
+    spark = spark_with({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     calls, sessions = scenario()
     log = [("job", seq, at(second), holder) for seq, (second, holder) in enumerate(calls)]
     lives = [(holder, at(start), at(end)) for holder, start, end in sessions]

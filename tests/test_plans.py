@@ -3,6 +3,7 @@
 import pytest
 
 from holdfast import plans
+from holdfast.plans.views import changes_after
 from tests.comparison import final_plan
 
 
@@ -17,8 +18,13 @@ def test_a_listing_pushes_its_prefix_down_and_can_skip_the_values(verbose, sampl
     assert "ReadSchema: struct<path:string>" in plan
 
 
-def test_time_travel_pushes_its_moment_down(verbose, sample_dir):
-    assert "LessThanOrEqual(ts," in final_plan(plans.state_as_of(verbose, sample_dir(0.001)))
+def test_changes_before_the_dump_are_skipped_by_the_reader(spark_with, tmp_path):
+    spark = spark_with({"spark.sql.adaptive.enabled": "false"})
+    spark.range(800, numPartitions=8).toDF("seq").write.parquet(str(tmp_path / "log"))
+    recent = changes_after(spark.read.parquet(str(tmp_path / "log")), spark.range(700).toDF("modify_index"))
+    assert len(recent.collect()) == 100
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
 
 
 @pytest.mark.parametrize(
