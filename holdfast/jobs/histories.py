@@ -5,7 +5,7 @@ earliest row falls into. Earlier periods cannot change and are kept. The history
 load's label, so a stopped or repeated load is safe to run again. Load a day only once it is complete.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.states import SESSION_TTL
@@ -32,8 +32,9 @@ SESSION_SCHEMA = (
 def leader_history_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lock log day by day into the table of leadership `terms`, and return it."""
     out = Outputs(spark, output_dir)
-    for day, delivery in daily_deliveries(read_table(spark, data_dir, "leader_log")).items():
-        load_lock_states(out, delivery, day)
+    with scratch_scope():
+        for day, delivery in daily_deliveries(read_table(spark, data_dir, "leader_log")).items():
+            load_lock_states(out, delivery, day)
     return out.table("terms").read(like=TERM_SCHEMA)
 
 
@@ -45,13 +46,13 @@ def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
         return
     archive.append(delivery.drop("received_at"), label)
     stored = terms.read(like=TERM_SCHEMA)
-    cuts = _reopening_points(stored, delivery, "resource", "seq", "start_seq")
-    states = archive.read().where(F.col("seq") >= cuts.select(F.min("since")).scalar())
-    rebuilt = leadership_terms(_from_cut(states, cuts, "resource", "seq"), Timeline.of(states, "resource", "seq"))
+    points = _reopening_points(stored, delivery, "resource", "seq", "start_seq")
+    states = archive.read().where(F.col("seq") >= points.select(F.min("since")).scalar())
+    rebuilt = leadership_terms(_reopened(states, points, "resource", "seq"), Timeline.of(states, "resource", "seq"))
 
     earlier = F.coalesce(F.col("reopened.term_no") - 1, F.lit(0))
-    renumbered = lookup(rebuilt, cuts, "resource", "inner").withColumn("term_no", F.col("term_no") + earlier)
-    terms.replace(_before_cut(stored, cuts, "resource", "start_seq").union(renumbered.select(*stored.columns)), label)
+    renumbered = lookup(rebuilt, points, "resource", "inner").withColumn("term_no", F.col("term_no") + earlier)
+    terms.replace(_settled(stored, points, "resource", "start_seq").union(renumbered.select(*stored.columns)), label)
 
 
 def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,8 +61,9 @@ def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | N
     A session ends `DESTROYED` or `LAPSED`, or is still `OPEN` at the latest time seen. Failed calls go to `errors`.
     """
     out = Outputs(spark, output_dir)
-    for day, delivery in daily_deliveries(read_table(spark, data_dir, "heartbeats")).items():
-        load_session_calls(out, delivery, day)
+    with scratch_scope():
+        for day, delivery in daily_deliveries(read_table(spark, data_dir, "heartbeats")).items():
+            load_session_calls(out, delivery, day)
     return out.table("sessions").read(like=SESSION_SCHEMA)
 
 
@@ -74,21 +76,27 @@ def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     succeeded = delivery.where("ok").select("holder", "ts", (F.col("op") == "DESTROY").alias("stop"))
     errors.append(delivery.where("NOT ok"), label)
     clock.append(delivery.select(F.max("ts").alias("ts")), label)
+    # The date lets the Parquet reader skip the days before every reopening point; the time itself would not.
     archive.append(succeeded.withColumn("day", F.col("ts").cast("date")), label)
     stored = sessions.read(like=SESSION_SCHEMA)
-    cuts = _reopening_points(stored, succeeded, "holder", "ts", "started_at")
-    calls = archive.read().where(F.col("day") >= cuts.select(F.min("since").cast("date")).scalar())
+    points = _reopening_points(stored, succeeded, "holder", "ts", "started_at")
+    calls = archive.read().where(F.col("day") >= points.select(F.min("since").cast("date")).scalar())
     timeline = Timeline.of(calls, "holder", ["ts", "stop"])
-    rebuilt = stoppable_sessions(_from_cut(calls, cuts, "holder", "ts"), "holder", "ts", "stop", SESSION_TTL, timeline)
+    rebuilt = stoppable_sessions(
+        _reopened(calls, points, "holder", "ts"), "holder", "ts", "stop", SESSION_TTL, timeline
+    )
 
-    # The clock has moved on, so sessions that were open may have lapsed without a call of their own.
-    settled, now = _before_cut(stored, cuts, "holder", "started_at"), greatest(clock.read(), "ts")
+    # The clock has moved on, so even a settled session may have lapsed since the last load.
+    stopped_at = F.when(F.col("end_reason") == "DESTROYED", F.col("ended_at"))
+    settled = _settled(stored, points, "holder", "started_at").withColumn("stopped_at", stopped_at)
+    merged = settled.select(*rebuilt.columns).union(rebuilt)
+    sessions.replace(_with_ends(merged, now=greatest(clock.read(), "ts")), label)
+
+
+def _with_ends(sessions: DataFrame, now: Column) -> DataFrame:
     stopped_at, expiry = F.col("stopped_at"), F.col("last_seen") + SESSION_TTL
     reason = F.when(stopped_at.isNotNull(), "DESTROYED").when(expiry < now, "LAPSED").otherwise("OPEN")
-    kept = settled.withColumn("stopped_at", F.when(F.col("end_reason") == "DESTROYED", F.col("ended_at")))
-    merged = kept.select(*rebuilt.columns).union(rebuilt)
-    ended = merged.withColumns({"ended_at": F.coalesce(stopped_at, expiry), "end_reason": reason})
-    sessions.replace(ended.drop("stopped_at"), label)
+    return sessions.withColumns({"ended_at": F.coalesce(stopped_at, expiry), "end_reason": reason}).drop("stopped_at")
 
 
 def _reopening_points(history: DataFrame, delivery: DataFrame, key: str, order: str, start: str) -> DataFrame:
@@ -101,9 +109,11 @@ def _reopening_points(history: DataFrame, delivery: DataFrame, key: str, order:
     return materialize(latest_rows(candidates, key, "since").select(key, since, "reopened"))
 
 
-def _before_cut(rows: DataFrame, cuts: DataFrame, key: str, order: str) -> DataFrame:
-    return lookup(rows, cuts, key).where(F.isnull("since") | (F.col(order) < F.col("since"))).select(*rows.columns)
+def _settled(rows: DataFrame, points: DataFrame, key: str, order: str) -> DataFrame:
+    """The rows that lie before their key's reopening point, or whose key has none."""
+    return lookup(rows, points, key).where(F.isnull("since") | (F.col(order) < F.col("since"))).select(*rows.columns)
 
 
-def _from_cut(rows: DataFrame, cuts: DataFrame, key: str, order: str) -> DataFrame:
-    return lookup(rows, cuts, key, "inner").where(F.col(order) >= F.col("since")).select(*rows.columns)
+def _reopened(rows: DataFrame, points: DataFrame, key: str, order: str) -> DataFrame:
+    """The rows from their key's reopening point on."""
+    return lookup(rows, points, key, "inner").where(F.col(order) >= F.col("since")).select(*rows.columns)

@@ -8,6 +8,7 @@ from holdfast.functions.times import moment
 from holdfast.operators import changelog, merge
 from holdfast.operators.ranking import latest_rows
 from holdfast.plans.views import changes_after
+from holdfast.session import scratch_scope
 from holdfast.sources.batches import daily_deliveries
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import KeyedTable, Outputs
@@ -54,8 +55,9 @@ def incremental_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: s
     out = Outputs(spark, output_dir)
     start_from_dump(out, read_table(spark, data_dir, "kv_snapshot"))
     changes = read_table(spark, data_dir, "kv_changes")
-    for day, delivery in daily_deliveries(changes_after(changes, out.table("dump_index").read())).items():
-        merge_delivery(out, delivery, day)
+    with scratch_scope():
+        for day, delivery in daily_deliveries(changes_after(changes, out.table("dump_index").read())).items():
+            merge_delivery(out, delivery, day)
     return merged_entries(out).read().where("NOT deleted").drop("deleted")
 
 

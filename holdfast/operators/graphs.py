@@ -38,9 +38,9 @@ def follow_chains(
     `near` is an order in which a node tends to lie close to its parent. Links between close nodes are
     resolved inside the tasks, which leaves few for the joins. It affects only the speed.
     """
-    weight = F.lit(0) if weight is None else F.coalesce(weight, F.lit(0))
-    start = {"_node": node, "_next": parent, "root": label, "length": F.lit(1), "total": weight}
-    walks = nodes.withColumns(start).withColumns({name: F.col(name).cast("bigint") for name in ("length", "total")})
+    zero = F.lit(0).cast("bigint")
+    weight = zero if weight is None else F.coalesce(weight.cast("bigint"), zero)
+    walks = nodes.withColumns({"_node": node, "_next": parent, "root": label, "length": zero + 1, "total": weight})
     walks = materialize(_shorten_in_batches(walks.repartitionByRange(*near, "_node").sortWithinPartitions(*near)))
 
     # The nodes at which some walk paused point only at each other, so they can be solved on their own.
@@ -58,7 +58,10 @@ def follow_chains(
 
 
 def _shorten_in_batches(walks: DataFrame) -> DataFrame:
-    """Advance every walk for as long as it stays inside its Arrow batch."""
+    """Advance every walk for as long as it stays inside its Arrow batch.
+
+    The task function is nested so that it is shipped whole, and executors need not have this package.
+    """
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,6 +69,7 @@ def _shorten_in_batches(walks: DataFrame) -> DataFrame:
             parents = pc.index_in(batch["_next"], batch["_node"], skip_nulls=True).fill_null(-1).to_numpy()
             moves = parents >= 0
             own = np.stack([batch["length"].to_numpy(), batch["total"].to_numpy()])
+            # Each row holds the row it has reached and the sums over those it has passed. Every step doubles that.
             reached, passed = np.where(moves, parents, here), own * moves
             for _ in range(batch.num_rows.bit_length()):
                 reached, passed = reached[reached], passed + passed[:, reached]
@@ -109,27 +113,30 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     reached = starts.withColumn("_improved", F.lit(True))
     edge_count = edges.count()
     budget, doubling = max(MAX_PAIRS_PER_EDGE * edge_count, FEW_PAIRS), True
-    while edge_count:
-        frontier = reached.where("_improved").select(F.col("node").alias("src"), F.col("hops").alias("_base"), "source")
-        offers = lookup(edges, frontier, "src", "inner").select(
-            F.col("dst").alias("node"), (F.col("_base") + F.col("hops")).alias("hops"), "source"
-        )
-        # On a tie the known distance sorts before the offer, so only a strictly better offer improves a node.
-        options = reached.withColumn("_improved", F.lit(False)).unionByName(offers.withColumn("_improved", F.lit(True)))
-        best = options.groupBy("node").agg(F.min(F.struct("hops", "source", "_improved")).alias("_best"))
-        reached = materialize(best.select("node", "_best.*"))
+    while edge_count > 0:
+        reached = materialize(_relax(reached, edges))
         if reached.where("_improved").isEmpty():
             break
         if doubling:
-            pairs = _count_two_step_paths(edges)
-            if pairs == 0:
-                break
-            doubling = pairs <= budget
+            edge_count = _count_two_step_paths(edges)
+            doubling = 0 < edge_count <= budget
         if doubling:
             edges, reached = materialize(_two_step_paths(edges)), reached.withColumn("_improved", F.lit(True))
     return reached.drop("_improved")
 
 
+def _relax(reached: DataFrame, edges: DataFrame) -> DataFrame:
+    """Offer the distances that have just improved to the nodes one edge further, and flag those that gain."""
+    frontier = reached.where("_improved").select(F.col("node").alias("src"), F.col("hops").alias("_base"), "source")
+    offers = lookup(edges, frontier, "src", "inner").select(
+        F.col("dst").alias("node"), (F.col("_base") + F.col("hops")).alias("hops"), "source"
+    )
+    # On a tie the known distance sorts before the offer, so only a strictly better offer improves a node.
+    options = reached.withColumn("_improved", F.lit(False)).unionByName(offers.withColumn("_improved", F.lit(True)))
+    best = options.groupBy("node").agg(F.min(F.struct("hops", "source", "_improved")).alias("_best"))
+    return best.select("node", "_best.*")
+
+
 def _count_two_step_paths(edges: DataFrame) -> float:
     ends = edges.select(F.stack(F.lit(2), "dst", F.lit(True), "src", F.lit(False)).alias("node", "arrives"))
     degrees = ends.groupBy("node").agg(F.count_if("arrives").alias("entering"), F.count("*").alias("all"))

@@ -23,12 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
     Joining on the keys' hash as well gives this join shuffles of its own.
     """
     keys = names(keys)
+    own_types, other_types = dict(rows.dtypes), dict(table.dtypes)
+    if mismatched := [key for key in keys if own_types[key] != other_types[key]]:
+        raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
     renamed = {key: f"_key_{key}" for key in keys}
     same = [F.xxhash64(*keys) == F.xxhash64(*renamed.values())]
     same += [F.col(key) == F.col(other) for key, other in renamed.items()]
-    mismatched = [key for key in keys if dict(rows.dtypes)[key] != dict(table.dtypes)[key]]
-    if mismatched:
-        raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 

@@ -1,6 +1,6 @@
 """The last rows of each key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import Names, names
@@ -16,14 +16,16 @@ def newest_rows(rows: DataFrame, keys: Names, order: Names, n: int) -> DataFrame
     """
     trimmed_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if n <= trimmed_up_to:
-        newest_first = Window.partitionBy(*names(keys)).orderBy(*map(F.desc, names(order)))
-        return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= n)
+        return rows.withColumn("recency", _recency(keys, order)).where(F.col("recency") <= n)
     ranked = Timeline.of(rows, keys, order).reversed().scan(rows, recency=RunningCount())
     recency = F.col("recency")
     return ranked.where(recency <= n).select(*rows.drop("recency").columns, recency.cast("int"))
 
 
 def latest_rows(rows: DataFrame, keys: Names, order: Names) -> DataFrame:
-    """The row of each key that comes last in `order`, once."""
-    newest_first = Window.partitionBy(*names(keys)).orderBy(*map(F.desc, names(order)))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    """The row of each key that comes last in `order`, once. Each input task sends on only one row per key."""
+    return rows.withColumn("_rank", _recency(keys, order)).where("_rank = 1").drop("_rank")
+
+
+def _recency(keys: Names, order: Names) -> Column:
+    return F.row_number().over(Window.partitionBy(*names(keys)).orderBy(*map(F.desc, names(order))))
