@@ -1,5 +1,7 @@
 """Joins by key, by moment, by interval and by prefix. None compares all pairs of a key's rows."""
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from holdfast.session import materialize
 
 POINTS_PER_BLOCK = 64
 
+_lookups = count()
+
 
 def greatest(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, as a subquery that expressions on other rows can use."""
@@ -19,15 +23,16 @@ def greatest(rows: DataFrame, column: str) -> Column:
 def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") -> DataFrame:
     """Join on equal `keys` in a way that lets adaptive execution split a hot key of `rows`.
 
-    Spark does not split a skewed join that shares its shuffle with an aggregate or window on the same keys.
-    Joining on the keys' hash as well gives this join shuffles of its own.
+    Spark does not split a skewed join that shares its shuffle with an aggregate, a window or another join on
+    the same keys. Joining also on a hash of the keys, seeded anew for each call, gives it shuffles of its own.
     """
     keys = names(keys)
     own_types, other_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in keys if own_types[key] != other_types[key]]:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
     renamed = {key: f"_key_{key}" for key in keys}
-    same = [F.xxhash64(*keys) == F.xxhash64(*renamed.values())]
+    seed = F.lit(str(next(_lookups)))
+    same = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *renamed.values())]
     same += [F.col(key) == F.col(other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 

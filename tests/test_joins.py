@@ -10,7 +10,7 @@ from tests.comparison import final_plan, in_order, rows
 from tests.fleet import frame
 
 
-def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(spark_with):
+def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates_and_other_lookups(spark_with):
     spark = spark_with(
         {
             "spark.sql.shuffle.partitions": "16",
@@ -21,7 +21,8 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(spark_with):
     )
     log = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
     totals = log.groupBy("key").agg(F.count("*").alias("total"))
-    assert "skew=true" in final_plan(lookup(log, totals, "key").groupBy("key").agg(F.max(F.expr("id + total"))))
+    joined = lookup(lookup(log, totals, "key"), totals.withColumnRenamed("total", "again"), "key")
+    assert final_plan(joined.groupBy("key").agg(F.max(F.expr("id + total + again")))).count("skew=true") == 2
 
 
 def test_lookup_never_matches_null_keys(spark):
