@@ -14,6 +14,13 @@ from holdfast.sources.tables import Outputs
 
 DELIVERIES = 3
 ROWS_PER_STATE_PARTITION = 500_000
+HEAP_ROWS_PER_CORE = 2_000_000
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Feed(NamedTuple):
@@ -55,10 +62,16 @@ def replay(
 
 
 def sized_for_state(table: DataFrame) -> SparkSession:
-    """A session with no more shuffle partitions than replaying `table` through a stateful query can use.
+    """A session that suits the state which replaying `table` in update mode builds up, about one entry per row.
 
-    Adaptive execution never merges state partitions, and even an empty one writes files in every batch.
+    Adaptive execution never merges state partitions, and even an empty one writes files in every batch, so a
+    small table gets few. A large one keeps its state in RocksDB rather than on the heap.
     """
-    spark, setting = table.sparkSession, "spark.sql.shuffle.partitions"
-    useful = max(spark.sparkContext.defaultParallelism, table.count() // ROWS_PER_STATE_PARTITION)
-    return session_with(spark, {setting: str(min(int(spark.conf.get(setting)), useful))})
+    spark, partitions = table.sparkSession, "spark.sql.shuffle.partitions"
+    rows, cores = table.count(), spark.sparkContext.defaultParallelism
+    settings = {
+        partitions: str(min(int(spark.conf.get(partitions)), max(rows // ROWS_PER_STATE_PARTITION, cores))),
+        # The next delivery evicts old state anyway, so no extra batch needs to run for that.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    return session_with(spark, settings | (STATE_ON_DISK if rows > HEAP_ROWS_PER_CORE * cores else {}))

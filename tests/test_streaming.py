@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from holdfast import streaming
 from holdfast.functions.states import is_held
 from holdfast.sources.inputs import SCHEMAS
-from holdfast.streaming import ordered
+from holdfast.streaming import ordered, replay
 from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, rates_table, write_rates
 from tests.comparison import assert_matches_sql, rows
 from tests.fleet import at, beats_of, log_of, messy_fleet, write_rows, write_tables
@@ -144,6 +144,12 @@ def test_rates_count_the_latest_timely_row_after_the_earliest_one(deliver, out):
     assert rows(out.table("set_aside").read(), "seq") == [(4,)]
 
 
+def test_rates_are_the_same_with_the_state_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "HEAP_ROWS_PER_CORE", 0)
+    data_dir = write_tables(tmp_path, **messy_fleet(seed=7))
+    assert assert_matches_sql(streaming.stream_write_rates(spark, data_dir), streaming.stream_write_rates, data_dir) > 0
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
