@@ -151,14 +151,13 @@ class UnpublishedFiles(SettlingStream):
 
     def settle(self, rows, frontier):
         ts, is_file = F.col("ts"), F.isnotnull("kind")
-        files, pointers = rows.where(is_file), rows.where(~is_file)
+        files, pointers = rows.where(is_file).distinct(), rows.where(~is_file)
         matches = lookup(pointers, files.select("file_path", ts.alias("written_at")), "file_path", "inner")
         published = matches.where(F.col("written_at").between(ts - self.within, ts + self.within)).select("file_path")
         waiting = materialize(files.join(published.distinct(), "file_path", "left_anti"))
         overdue = ts + self.within < frontier
-        return Settlement(
-            waiting.where(overdue).withColumnRenamed("ts", "written_at"), waiting.union(pointers).where(~overdue)
-        )
+        unpublished = waiting.where(overdue).withColumnRenamed("ts", "written_at")
+        return Settlement(unpublished, waiting.unionByName(pointers).where(~overdue))
 
 
 def write_rates(
@@ -196,13 +195,12 @@ def write_rates(
         )
     )
     table, set_aside = rates_table(out), out.table("set_aside")
+    counting = rates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
+    untimely = changes.where(~is_timely(max_delay))
+    setting_aside = untimely.writeStream.foreachBatch(lambda batch, number: set_aside.append(batch, f"batch-{number}"))
     return [
-        rates.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: table.merge(batch))
-        .option("checkpointLocation", out.path("progress")),
-        changes.where(~is_timely(max_delay))
-        .writeStream.foreachBatch(lambda batch, batch_id: set_aside.append(batch, f"batch-{batch_id}"))
-        .option("checkpointLocation", out.path("set_aside_progress")),
+        counting.option("checkpointLocation", out.path("progress")),
+        setting_aside.option("checkpointLocation", out.path("set_aside_progress")),
     ]
 
 

@@ -12,7 +12,7 @@ from holdfast.streaming import ordered, replay
 from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, rates_table, write_rates
 from tests.comparison import assert_matches_sql, rows
 from tests.fleet import at, beats_of, log_of, messy_fleet, write_rows, write_tables
-from tests.interruption import stop_at
+from tests.interruption import Stopped, stop_at
 
 
 @pytest.fixture
@@ -164,3 +164,10 @@ def test_a_stream_stopped_in_the_middle_of_a_batch_loses_and_repeats_nothing(spa
     with stop_at(table, write=2), pytest.raises(StreamingQueryException, match="Stopped"):
         job(spark, data_dir, out.location)
     assert assert_matches_sql(job(spark, data_dir, out.location), job, data_dir) > 0
+
+
+def test_a_delivery_that_is_written_twice_after_a_stop_reports_each_file_once(spark, tmp_path, out):
+    job, data_dir = streaming.stream_unpublished_files, write_tables(tmp_path, **messy_fleet(seed=7))
+    with stop_at("stored_files", write=2), pytest.raises(Stopped):
+        job(spark, data_dir, out.location)
+    assert assert_matches_sql(job(spark, data_dir, out.location), job, data_dir) > 0
