@@ -25,9 +25,9 @@ STEM_LENGTHS = (4, 5)
 FOLDS = 5
 # The weight of an imagined clean neighbour, so that a few distant toxic ones do not decide alone.
 _DOUBT = 0.5
-# Slope and intercept from vote to log-odds before calibration.
-_STARTING_LINE = np.array([8.0, -4.0])
-_COUNTS = "array<struct<term: int, count: int>>"
+# What each column of `_support` adds to the log-odds before calibration.
+_STARTING_WEIGHTS = np.array([-4.0, 4.0, 2.0, 1.0])
+_COUNTS = "counts array<struct<term: int, count: int>>, words bigint"
 _COUNTING_BYTES = 4 << 20
 
 
@@ -40,7 +40,7 @@ class Settings:
     at least `min_evidence` and whose odds differ by `min_odds_ratio`, the `max_terms` strongest are used.
     """
 
-    neighbours: int = 10
+    neighbours: int = 25
     max_examples: int = 20_000
     max_postings: int = 2_000_000
     max_terms: int = 4096
@@ -67,6 +67,9 @@ class _Counts(NamedTuple):
         weights = (1 + np.log(self.count)) * idf[self.term]
         return weights / np.sqrt(np.bincount(self.row, weights**2))[self.row]
 
+    def indexed(self, idf: np.ndarray) -> BlockMaxIndex:
+        return BlockMaxIndex(self.row, self.term, self.unit_weights(idf))
+
 
 def score_toxicity(
     docs: DataFrame,
@@ -79,8 +82,8 @@ def score_toxicity(
     """One row per document: its `key`, `score`, `vote`, and as evidence its `terms` and nearest `neighbours`.
 
     The examples are documents that `labels` names; null keys and labels are skipped. Each neighbour (`example`,
-    `label`, `similarity`) votes with its squared similarity, and `score` is the probability of label 1 that this
-    `vote` had in cross-validation. Document frequencies come from all documents.
+    `label`, `similarity`) votes with its squared similarity. `score` is the probability of label 1 that such a
+    `vote`, resting on as much of a text, had in cross-validation. Document frequencies come from all documents.
 
     A score depends on the text alone, so repeated texts agree. A null or empty text has no neighbours and scores
     as low as other texts without evidence, as does every text when there are no labels. A hash of their texts
@@ -89,29 +92,30 @@ def score_toxicity(
     examples = materialize(_examples(labelled_sample(docs, labels, label, settings.max_examples, text, key)))
     vocabulary, in_fold = _select_terms(examples, settings)
     count_terms = partial(by_chunk, partial(_known_terms, vocabulary), _COUNTS, limit=_COUNTING_BYTES)
-    counted = materialize(docs.select(key, count_terms(text_or_empty(text)).alias("counts")))
+    counted = materialize(docs.select(key, count_terms(text_or_empty(text)).alias("found")).select(key, "found.*"))
     idf = _inverse_frequencies(counted, len(vocabulary))
 
-    known = _bounded(materialize(examples.withColumn("counts", count_terms("content")).drop("content")), settings)
-    ids, toxic, fold = (known[name].to_numpy() for name in ("id", "label", "fold"))
-    counts = _Counts.of(known["counts"].combine_chunks())
-    line = _calibration(counts, toxic, fold, in_fold, idf, settings.neighbours)
-    index = BlockMaxIndex(counts.row, counts.term, counts.unit_weights(idf))
+    vectors = examples.withColumn("found", count_terms("content")).select("id", "label", "draw", "fold", "found.*")
+    known = _bounded(materialize(vectors), settings.max_postings)
+    ids, toxic = known["id"].to_numpy(), known["label"].to_numpy()
+    index = _Counts.of(known["counts"].combine_chunks()).indexed(idf)
+    calibration = _calibration(known, in_fold, idf, settings.neighbours)
 
-    def judge(lists: pa.Array) -> pa.Array:
+    def judge(lists: pa.Array, words: pa.Array) -> pa.Array:
         queries = _Counts.of(lists)
         row, item, similarity = _nearest(index, queries, idf, settings.neighbours)
         vote = _votes(row, toxic[item], similarity, len(lists))
+        nearest = records(example=ids[item], label=toxic[item], similarity=similarity)
         return records(
-            score=sigmoid(line[0] * vote + line[1]),
+            score=sigmoid((_support(vote, queries, words.to_numpy()) * calibration).sum(axis=1)),
             vote=vote,
             terms=lists_by_row(queries.row, vocabulary.take(queries.term), len(lists)),
-            neighbours=lists_by_row(row, records(example=ids[item], label=toxic[item], similarity=similarity), len(lists)),
+            neighbours=lists_by_row(row, nearest, len(lists)),
         )
 
     neighbour = "struct<example: bigint, label: int, similarity: double>"
     kind = f"score double, vote double, terms array<string>, neighbours array<{neighbour}>"
-    return counted.select(key, by_chunk(judge, kind, "counts").alias("judged")).select(key, "judged.*")
+    return counted.select(key, by_chunk(judge, kind, "counts", "words").alias("judged")).select(key, "judged.*")
 
 
 def _examples(sample: DataFrame) -> DataFrame:
@@ -160,27 +164,35 @@ def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
     return np.log((1 + counted.count()) / (1 + having)) + 1
 
 
-def _bounded(examples: DataFrame, settings: Settings) -> pa.Table:
+def _bounded(examples: DataFrame, max_postings: int) -> pa.Table:
     """The examples, in the order of their draw, as far as their postings fit the bound."""
     sizes = np.array(sorted(examples.select("draw", F.size("counts")).collect()), np.int64).reshape(-1, 2)
-    beyond = sizes[np.cumsum(sizes[:, 1]) > settings.max_postings, 0]
+    beyond = sizes[np.cumsum(sizes[:, 1]) > max_postings, 0]
     fitting = examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
     return fitting.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
-def _calibration(
-    counts: _Counts, toxic: np.ndarray, fold: np.ndarray, in_fold: np.ndarray, idf: np.ndarray, neighbours: int
-) -> np.ndarray:
-    """Platt's line through the votes that each example gets from the terms and examples of the other folds."""
-    votes = np.zeros(len(toxic))
+def _calibration(examples: pa.Table, in_fold: np.ndarray, idf: np.ndarray, neighbours: int) -> np.ndarray:
+    """Platt scaling of the votes that each example gets from the terms and examples of the other folds."""
+    toxic, fold, words = (examples[name].to_numpy() for name in ("label", "fold", "words"))
+    counts = _Counts.of(examples["counts"].combine_chunks())
+    support = np.zeros((len(toxic), len(_STARTING_WEIGHTS)))
     for left_out in range(FOLDS):
-        visible = counts.where(in_fold[counts.term, left_out])
-        queries, others = (visible.where((fold[visible.row] == left_out) == side) for side in (True, False))
-        index = BlockMaxIndex(others.row, others.term, others.unit_weights(idf))
-        row, item, similarity = _nearest(index, queries, idf, neighbours)
-        votes += _votes(row, toxic[item], similarity, len(toxic))
-    everyone = np.ones(len(toxic))
-    return fit_logistic(np.column_stack([votes, everyone]), toxic, everyone, _STARTING_LINE, strength=0.5)
+        visible, asked = counts.where(in_fold[counts.term, left_out]), fold == left_out
+        queries, others = visible.where(asked[visible.row]), visible.where(~asked[visible.row])
+        row, item, similarity = _nearest(others.indexed(idf), queries, idf, neighbours)
+        support[asked] = _support(_votes(row, toxic[item], similarity, len(toxic)), queries, words)[asked]
+    return fit_logistic(support, toxic, np.ones(len(toxic)), _STARTING_WEIGHTS, strength=0.5)
+
+
+def _support(vote: np.ndarray, counts: _Counts, words: np.ndarray) -> np.ndarray:
+    """A constant, the vote, and the vote scaled by how dense and how varied the terms behind it are.
+
+    Cosines ignore magnitude, so one stray term in a long text gets the same vote as a text full of them.
+    """
+    per_hundred_words = 100 * np.bincount(counts.row, counts.count, len(vote)) / np.maximum(words, 50)
+    distinct = np.bincount(counts.row, minlength=len(vote))
+    return np.column_stack([np.ones(len(vote)), vote, vote * np.log1p(per_hundred_words), vote * np.log1p(distinct)])
 
 
 def _nearest(index: BlockMaxIndex, queries: _Counts, idf: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
