@@ -87,10 +87,10 @@ def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
     An anchor that a task sees again is known to repeat. Only its first run there is sent to be counted and the
     others are salted, so a passage that fills the corpus does not fill one task.
     """
-    runs = texts.mapInArrow(partial(_list_runs, length), f"{_RUN}, anchor bigint, seen boolean")
-    salt = F.when(F.col("seen"), F.xxhash64(*_DOCUMENT, "start"))
+    runs = texts.mapInArrow(partial(_list_runs, length), f"{_RUN}, anchor bigint, recurs boolean, counted boolean")
+    salt = F.when(~F.col("counted"), F.xxhash64(*_DOCUMENT, "start"))
     met = F.count("*").over(Window.partitionBy("anchor", salt)) > 1
-    suspects = runs.withColumn("met", met).where("seen OR met")
+    suspects = runs.withColumn("met", met).where("recurs OR met")
     return suspects.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("suspects"))
 
 
@@ -127,9 +127,9 @@ def _list_runs(length: int, batches: Batches) -> Batches:
                 continue
             found = [_runs_in_block(data, offsets, first, length) for first in blocks]
             row, start, windows, anchor = map(np.concatenate, zip(*found))
-            seen = np.ones(len(anchor), bool)
-            seen[np.unique(anchor, return_index=True)[1]] = False
-            yield _run_batch(batch[rows], row, start, windows, anchor=anchor.view(np.int64), seen=seen)
+            _, first, which, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+            flags = {"recurs": counts[which] > 1, "counted": first[which] == np.arange(len(anchor))}
+            yield _run_batch(batch[rows], row, start, windows, anchor=anchor.view(np.int64), **flags)
 
 
 def _runs_in_block(data: np.ndarray, offsets: np.ndarray, first: int, length: int) -> tuple[np.ndarray, ...]:
