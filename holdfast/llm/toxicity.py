@@ -16,7 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.block_max import BlockMaxIndex
-from holdfast.llm.chunks import by_chunk, lists_by_row, offsets_of, ranges, records, runs_of, shingle_hashes, split_words
+from holdfast.llm.chunks import (
+    Words,
+    by_chunk,
+    lists_by_row,
+    offsets_of,
+    ranges,
+    records,
+    runs_of,
+    shingle_hashes,
+    split_words,
+)
 from holdfast.llm.frames import labelled_sample, text_or_empty
 from holdfast.llm.logistic import fit_logistic, sigmoid
 from holdfast.session import materialize
@@ -207,9 +217,8 @@ def _votes(row: np.ndarray, toxic: np.ndarray, similarity: np.ndarray, rows: int
     return np.bincount(row, toxic * similarity**2, rows) / (np.bincount(row, similarity**2, rows) + _DOUBT)
 
 
-def _count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[_Counts, pa.Array]:
+def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa.Array]:
     """The terms of each text as numbers in the `vocabulary`, which without one is all their terms."""
-    words = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{M}\p{N}]+")
     plain, owner = parts.flatten().cast(pa.string()), pc.list_parent_indices(parts).to_numpy()
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, size), "*", "") for size in STEM_LENGTHS]
@@ -228,13 +237,15 @@ def _count_terms(texts: pa.Array, vocabulary: pa.Array | None) -> tuple[_Counts,
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    counts, vocabulary = _count_terms(texts, None)
+    counts, vocabulary = _count_terms(split_words(texts), None)
     return lists_by_row(counts.row, vocabulary.take(counts.term), len(texts))
 
 
 def _known_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
-    counts, _ = _count_terms(texts, vocabulary)
-    return lists_by_row(counts.row, records(term=counts.term, count=counts.count), len(texts))
+    words = split_words(texts)
+    counts, _ = _count_terms(words, vocabulary)
+    listed = lists_by_row(counts.row, records(term=counts.term, count=counts.count), len(texts))
+    return records(counts=listed, words=np.bincount(words.row, minlength=len(texts)))
 
 
 def _least_shingle(texts: pa.Array) -> pa.Array:
