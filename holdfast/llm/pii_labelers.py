@@ -115,7 +115,7 @@ def _mail_addresses(text: str) -> Iterator[tuple[int, int]]:
 
 
 def well_formed(span: Span) -> int:
-    """Pattern: whether the value has the ranges and check digits of its kind."""
+    """Pattern: whether the value has the ranges and check digits of its kind. A secret only needs some variety."""
     match span.kind:
         case "email" | "address":
             valid = True
@@ -131,7 +131,7 @@ def well_formed(span: Span) -> int:
         case "national_id":
             valid = bool(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}", span.value))
         case _:
-            return 0
+            return -int(span.kind == "secret" and len(set(span.value)) < 8)
     return 1 if valid else -1
 
 
