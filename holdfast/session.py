@@ -4,6 +4,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +23,7 @@ DEFAULTS = {
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_copies: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -47,16 +50,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It lasts as long as the `scratch_scope`, or else the application."""
-    folder = ScratchFolder(spark, shared_folder(spark))
-    if (made := _scope.get()) is not None:
-        made.append(folder)
-    return folder.location
+    return _new_folder(spark).location
 
 
 @contextmanager
@@ -79,11 +78,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     led to it are freed at once, so the disk holds those of one step rather than those of a whole job.
     """
     spark = rows.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
+    folder = _new_folder(spark)
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(location)
+        rows.write.parquet(f"{folder.location}/rows")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(location)
+    copy = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
+    _copies[copy] = folder
+    return copy
+
+
+def release(copy: DataFrame) -> None:
+    """Discard a copy that `materialize` returned, once nothing will read it again. Other rows are left alone."""
+    if folder := _copies.pop(copy, None):
+        folder.discard()
+
+
+def _new_folder(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, shared_folder(spark))
+    if (made := _scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='holdfast-')}"
