@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For writes whose completion is known without a marker file.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -82,7 +84,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(f"{folder.location}/rows")
+        rows.write.options(**NO_SUCCESS_FILE).parquet(f"{folder.location}/rows")
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     copy = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")

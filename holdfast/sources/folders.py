@@ -19,6 +19,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file in the folder, failing if it exists."""
         self._files.create(self._path.suffix(f"/{name}"), False).close()

@@ -9,11 +9,47 @@ from holdfast.functions.columns import Names, names
 from holdfast.operators.joins import lookup
 from holdfast.operators.manifests import orphaned_payloads
 from holdfast.session import materialize, scratch_scope
-from holdfast.sources.tables import Table
+from holdfast.sources.tables import Commit, Table
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+class PayloadTable(Table):
+    """Payloads with a unique `payload_id`, any of which can be evicted without copying the others.
+
+    An eviction is a mark in the table `evictions`. A folder is rewritten only once most of its payloads are
+    marked, and is then listed by `unused_folders`.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.evictions = Table(spark, f"{location}/evictions")
+
+    def read(self, like: DataFrame | str | None = None) -> DataFrame:
+        """The payloads that were not evicted."""
+        return self._unmarked(self._current()).drop("_folder") if self.evictions.exists() else super().read(like)
+
+    @scratch_scope()
+    def keep_only(self, pointers: DataFrame) -> None:
+        """Evict the payloads that none of the `pointers` names."""
+        stored = materialize(self._unmarked(self._current()).select("_folder", "payload_id"))
+        self.evictions.append_compacting(orphaned_payloads(stored, pointers))
+        living = dict(stored.join(pointers, "payload_id", "left_semi").groupBy("_folder").count().collect())
+        dead = dict(self._marks(self._current()).groupBy("_folder").count().collect())
+        for commit in self._current():
+            if dead.get(commit.folder, 0) > living.get(commit.folder, 0):
+                self._publish(self._unmarked([commit]).drop("_folder"), f"{commit.number}-{commit.number}", "")
+
+    def _marks(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.evictions.read().where(F.col("_folder").isin([commit.folder for commit in commits]))
+
+    def _unmarked(self, commits: Sequence[Commit]) -> DataFrame:
+        rows = self._rows_of(commits).withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        if not self.evictions.exists():
+            return rows
+        return rows.join(self._marks(commits), ["_folder", "payload_id"], "left_anti").select(*rows.columns)
+
+
 class PayloadStore:
     """Two tables under one location, `manifest` and `payloads`, joined by `payload_id`.
 
@@ -23,7 +59,7 @@ class PayloadStore:
 
     def __init__(self, spark: SparkSession, location: str):
         self.manifest = Table(spark, f"{location}/manifest")
-        self.payloads = Table(spark, f"{location}/payloads")
+        self.payloads = PayloadTable(spark, f"{location}/payloads")
 
     def publish(self, manifest: DataFrame, offered: DataFrame) -> None:
         """Make `manifest` the store's content, taking the payloads that are not stored yet from `offered`.
@@ -36,13 +72,13 @@ class PayloadStore:
         self.payloads.append(lookup(offered, missing, "payload_id", "left_semi").dropDuplicates(["payload_id"]))
         self.manifest.replace(manifest)
         if was_used:
-            self.discard_orphans()
+            self.payloads.keep_only(self.manifest.read())
 
-    def discard_orphans(self) -> None:
-        """Publish the payloads anew without those that the manifest no longer points to."""
-        payloads, pointers = self.payloads.read(), self.manifest.read().select("payload_id")
-        if not orphaned_payloads(payloads, pointers).isEmpty():
-            self.payloads.replace(payloads.join(pointers.distinct(), "payload_id", "left_semi"))
+    def withdraw(self, pointers: DataFrame) -> None:
+        """Remove these pointers from the manifest, and then their payloads."""
+        held = self.manifest.read()
+        self.manifest.replace(lookup(held, pointers.select("payload_id").distinct(), "payload_id", "left_anti"))
+        self.payloads.keep_only(self.manifest.read())
 
     def read(self) -> DataFrame:
         """Every manifest row with its payload's columns."""

@@ -8,28 +8,38 @@ write to a table.
 
 import re
 import uuid
+from collections.abc import Callable, Container, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import Names, names
 from holdfast.operators.ranking import latest_rows
-from holdfast.session import scratch_folder
+from holdfast.session import NO_SUCCESS_FILE, scratch_folder
 from holdfast.sources.folders import Folder
 
 APPEND, REPLACE = "append", "replace"
-MERGES_PER_COMPACTION = 16
+MERGES_PER_COMPACTION = 8
+BUCKETS = 1024
 
 
 class Commit(NamedTuple):
-    """A published write. Its marker's name is these fields, joined by dots."""
+    """A published write. Its marker's name is these fields, joined by dots.
+
+    `mode` is `APPEND`, `REPLACE`, or the numbers `first-last` of the earlier writes whose place this one takes.
+    """
 
     number: str
     mode: str
     label: str
     folder: str
 
+    def replaces(self, earlier: "Commit") -> bool:
+        """Whether the rows of an earlier write leave the table with this one."""
+        first, _, last = self.mode.partition("-")
+        return self.mode == REPLACE or first <= earlier.number <= last
+
 
 class Table:
     """A table as of the moment it was opened, plus what this object has written since.
@@ -38,6 +48,8 @@ class Table:
     is what lets a job be run again after a stop.
     """
 
+    write_options = NO_SUCCESS_FILE
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -49,25 +61,34 @@ class Table:
         """Whether anything was ever published."""
         return bool(self._commits)
 
+    def labels(self) -> list[str]:
+        """The label of every write that was published, in order."""
+        return [commit.label for commit in self._commits]
+
     def has(self, label: str) -> bool:
         """Whether a write with this label was published."""
-        return any(commit.label == label for commit in self._commits)
+        return label in self.labels()
+
+    def folders(self) -> list[str]:
+        """The names of the folders under `data/` that hold the current rows."""
+        return [commit.folder for commit in self._current()]
 
     def read(self, like: DataFrame | str | None = None) -> DataFrame:
         """The current rows. Before the first write, that is no rows, shaped `like` a DataFrame or schema."""
-        if not self.exists():
-            if like is None:
-                raise FileNotFoundError(f"no table was published at {self.location}")
-            return self.spark.createDataFrame([], like if isinstance(like, str) else like.schema).limit(0)
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*[self._data(commit.folder) for commit in self._current()])
-        self._schema = rows.schema
-        return rows
+        return self._rows_of(self._current(), like)
+
+    def read_labelled(self, labels: Container[str], like: DataFrame | str) -> DataFrame:
+        """The rows that were appended with one of these labels."""
+        return self._rows_of([commit for commit in self._current() if commit.label in labels], like)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
         self._publish(rows, APPEND, label)
 
+    def append_compacting(self, rows: DataFrame, label: str = "") -> None:
+        """Add rows, and now and then fold the last small writes in with them, so that the folders stay few."""
+        self._publish(*self._with_tail(rows), label)
+
     def append_new(self, rows: DataFrame, order: str) -> None:
         """Add the rows of a log whose unique `order` is not stored yet. Only the stored tail is read for that."""
         tail = self.read(like=rows).where(F.col(order) >= rows.select(F.min(order)).scalar())
@@ -79,7 +100,7 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Replaced or never published data. It can be removed once no job is reading or writing it."""
-        used = {commit.folder for commit in self._current()}
+        used = set(self.folders())
         names = Folder(self.spark, f"{self.location}/data").names()
         return [self._data(name) for name in names if name not in used]
 
@@ -87,8 +108,38 @@ class Table:
         return f"{self.location}/data/{folder}"
 
     def _current(self) -> list[Commit]:
-        replaces = [index for index, commit in enumerate(self._commits) if commit.mode == REPLACE]
-        return self._commits[max(replaces, default=0) :]
+        current = []
+        for commit in self._commits:
+            if commit.mode != APPEND:
+                current = [earlier for earlier in current if not commit.replaces(earlier)]
+            current.append(commit)
+        return current
+
+    def _rows_of(self, commits: Sequence[Commit], like: DataFrame | str | None = None) -> DataFrame:
+        if not commits:
+            if like is None:
+                raise FileNotFoundError(f"no table was published at {self.location}")
+            return self.spark.createDataFrame([], like if isinstance(like, str) else like.schema).limit(0)
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        rows = reader.parquet(*[self._data(commit.folder) for commit in commits])
+        self._schema = rows.schema
+        return rows
+
+    def _with_tail(self, rows: DataFrame, reduce: Callable = lambda rows: rows) -> tuple[DataFrame, str]:
+        """What to write for `rows`, and in which mode.
+
+        A write is folded in only once those after it add up to half its size. Each row is thus rewritten a
+        logarithmic number of times, and small writes never cause a large one.
+        """
+        current, tail, size = self._current(), [], 0
+        for commit in reversed(current if len(current) >= MERGES_PER_COMPACTION else []):
+            own = Folder(self.spark, self._data(commit.folder)).size()
+            if tail and own > 2 * size:
+                break
+            tail, size = [commit, *tail], size + own
+        if len(tail) < MERGES_PER_COMPACTION:
+            return rows, APPEND
+        return reduce(self._rows_of(tail).unionByName(rows)), f"{tail[0].number}-{tail[-1].number}"
 
     def _publish(self, rows: DataFrame, mode: str, label: str) -> None:
         if not re.fullmatch(r"[\w-]*", label):
@@ -96,7 +147,7 @@ class Table:
         if label and self.has(label):
             return
         commit = Commit(f"{len(self._commits):010d}", mode, label, uuid.uuid4().hex)
-        rows.write.parquet(self._data(commit.folder))
+        rows.write.options(**self.write_options).parquet(self._data(commit.folder))
         self._markers.touch(".".join(commit))
         self._commits.append(commit)
         self._schema = rows.schema
@@ -105,29 +156,50 @@ class Table:
 class KeyedTable(Table):
     """A table that is updated key by key: of all rows written for a key, the greatest `version` is current.
 
-    A merge writes just the changed keys, and now and then one also rewrites the rest, so that reads stay short.
+    A merge writes just the changed keys. Files are sorted by a hash bucket of the `lookup_keys`, by default all
+    keys, and have small pages, so the Parquet reader can skip all but the buckets that a look-up touches.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Names, version: str):
+    write_options = NO_SUCCESS_FILE | {"parquet.page.row.count.limit": "2000"}
+
+    def __init__(self, spark: SparkSession, location: str, keys: Names, version: str, lookup_keys: Names | None = None):
         super().__init__(spark, location)
         self.keys = names(keys)
         self.version = version
+        self.lookup_keys = names(lookup_keys or keys)
 
     def read(self, like: DataFrame | str | None = None) -> DataFrame:
         """The current row of every key."""
-        return latest_rows(super().read(like), self.keys, self.version)
+        return self._latest(super().read(like).drop("_bucket"))
 
-    def read_keys(self, wanted: DataFrame, like: DataFrame | str | None = None) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        versions = super().read(like).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
-        return latest_rows(versions, self.keys, self.version)
+    def read_keys(
+        self, wanted: DataFrame, like: DataFrame | str | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows of the lookup keys that occur in `wanted`.
+
+        The reader skips what fails `where`, so a version that passes it must never be followed by one that fails.
+        """
+        versions = super().read(like)
+        if not self.exists():
+            return versions
+        keys = wanted.select(*self.lookup_keys)
+        touched = keys.select(F.collect_set(self._bucket())).first()[0]
+        versions = versions.where(f"_bucket IN ({', '.join(map(str, touched or [-1]))})").drop("_bucket")
+        versions = versions if where is None else versions.where(where)
+        return self._latest(versions.join(keys.distinct(), self.lookup_keys, "left_semi"))
 
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Store `rows`; each replaces the row of its key unless that has a greater version."""
-        if len(self._current()) < MERGES_PER_COMPACTION:
-            self.append(rows, label)
-        else:
-            self.replace(latest_rows(super().read().unionByName(rows), self.keys, self.version), label)
+        self._publish(*self._with_tail(rows.withColumn("_bucket", self._bucket()), self._latest), label)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup_keys), F.lit(BUCKETS)).cast("int")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_rows(versions, self.keys, self.version)
+
+    def _publish(self, rows: DataFrame, mode: str, label: str) -> None:
+        super()._publish(rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"), mode, label)
 
 
 class Outputs:
@@ -145,9 +217,9 @@ class Outputs:
         """Open the table `name`."""
         return Table(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, keys: Names, version: str) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Names, version: str, lookup_keys: Names | None = None) -> KeyedTable:
         """Open the table `name` for updates by key."""
-        return KeyedTable(self.spark, self.path(name), keys, version)
+        return KeyedTable(self.spark, self.path(name), keys, version, lookup_keys)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` as a whole and return its rows as read back."""

@@ -35,6 +35,14 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(result: DataFrame) -> list[int]:
+    """Run a query of a session without adaptive execution, and return how many rows each file scan produced."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan parquet" in leaf.nodeName()]
+    return [scan.metrics().apply("numOutputRows").value() for scan in scans]
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = result.select(*columns) if columns else result

@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -42,6 +43,8 @@ def either_spark(request, spark, slicing_spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Gives the folder of the sample tables at a scale, such as 0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
 
 

@@ -13,7 +13,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at(table: str, write: int = 1):
-    """Raise `Stopped` in place of the given publication, counted from 1, of the table with that name."""
+    """Raise `Stopped` in place of the given publication, counted from 1, of the table whose path ends so."""
     touch, writes = Folder.touch, count(1)
 
     def interrupted(folder: Folder, name: str) -> None:

@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast.errors import ValidationError
-from holdfast.session import materialize, scratch_folder, scratch_scope, shared_folder
+from holdfast.session import materialize, release, scratch_folder, scratch_scope, shared_folder
 from holdfast.sources import tables
 from holdfast.sources.backup import read_backup, write_backup
 from holdfast.sources.folders import Folder
 from holdfast.sources.inputs import SCHEMAS
-from holdfast.sources.payloads import write_with_manifest
-from tests.comparison import rows
+from holdfast.sources.payloads import PayloadStore, write_with_manifest
+from tests.comparison import rows, rows_scanned
 from tests.fleet import frame
 from tests.interruption import Stopped, stop_at
 
@@ -52,6 +52,55 @@ def test_merges_keep_the_greatest_version_through_compaction(spark, out, monkeyp
     assert out.table("t").read().count() == 2
 
 
+def test_looking_up_one_key_reads_only_the_page_of_its_bucket(spark_with, tmp_path):
+    spark = spark_with({"spark.sql.adaptive.enabled": "false"})
+    table = tables.KeyedTable(spark, str(tmp_path), "key", "version")
+    table.merge(spark.range(200_000, numPartitions=1).selectExpr("string(id) AS key", "1 AS version"))
+    found = table.read_keys(entries(spark, ("77", 0)))
+    assert 0 < sum(rows_scanned(found)) <= 4000
+    assert rows(found) == [("77", 1)]
+
+
+def test_small_merges_are_folded_together_without_rewriting_a_large_one(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "MERGES_PER_COMPACTION", 3)
+    table = out.keyed_table("t", "key", "version")
+    table.merge(spark.range(100_000).selectExpr("string(id) AS key", "0 AS version"))
+    [large] = table.folders()
+    for version in range(1, 9):
+        table.merge(entries(spark, ("7", version)))
+    assert table.folders()[0] == large and len(table.folders()) <= 4
+    assert rows(out.keyed_table("t", "key", "version").read().groupBy("version").count()) == [(0, 99_999), (8, 1)]
+
+
+def test_compacting_appends_keep_every_row_and_label(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "MERGES_PER_COMPACTION", 2)
+    for number in [*range(12), 1]:
+        out.table("t").append_compacting(entries(spark, ("a", number)), f"batch-{number}")
+    assert rows(out.table("t").read(), "version") == [(number,) for number in range(12)]
+    assert len(out.table("t").folders()) <= 4
+
+
+def test_an_eviction_copies_no_payload_until_most_of_its_folder_is_dead(spark, out):
+    def keep(condition):
+        store = write_with_manifest(wide.where(condition), "id", ["body"], out.location)
+        assert rows(store.payloads.read(), "body") == rows(store.read(), "body") == rows(wide.where(condition), "body")
+        return spark.read.parquet(f"{store.payloads.location}/data/*").count(), len(store.payloads.unused_folders())
+
+    wide = spark.range(1000).selectExpr("id", "binary(string(id)) AS body")
+    assert keep("true") == keep("id != 5") == (1000, 0)
+    assert keep("true") == (1001, 0)
+    assert keep("id < 100") == (1001 + 99, 1)
+
+
+def test_a_stop_while_a_mostly_dead_folder_is_rewritten_leaves_no_pointer_dangling(spark, out):
+    wide = spark.range(10).selectExpr("id", "id AS body")
+    write_with_manifest(wide, "id", ["body"], out.location)
+    with stop_at("payloads", write=2), pytest.raises(Stopped):
+        write_with_manifest(wide.where("id < 2"), "id", ["body"], out.location)
+    assert rows(PayloadStore(spark, out.location).read(), "id", "body") == [(0, 0), (1, 1)]
+    assert rows(write_with_manifest(wide.where("id < 2"), "id", ["body"], out.location).read(), "body") == [(0,), (1,)]
+
+
 def test_writing_the_same_payloads_again_stores_nothing_twice(spark, out):
     wide = frame(spark, "key string, body binary", [("a", b"same"), ("b", b"same"), ("c", None)])
     write_with_manifest(wide, "key", ["body"], out.location)
@@ -71,6 +120,15 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert outside.count() == 3
 
 
+def test_only_a_materialized_copy_can_be_released(spark):
+    copy = materialize(spark.range(3))
+    folder = Folder(spark, copy.inputFiles()[0].rpartition("/")[0])
+    release(spark.read.parquet(folder.location))
+    assert folder.names()
+    release(copy)
+    assert not folder.names()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
