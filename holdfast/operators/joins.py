@@ -1,7 +1,5 @@
 """Joins by key, by moment, by interval and by prefix. None compares all pairs of a key's rows."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from holdfast.session import materialize
 
 POINTS_PER_BLOCK = 64
 
-_lookups = count()
-
 
 def greatest(rows: DataFrame, column: str) -> Column:
     """The greatest value of a column, as a subquery that expressions on other rows can use."""
@@ -24,35 +20,51 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Names, how: str = "left") ->
     """Join on equal `keys` in a way that lets adaptive execution split a hot key of `rows`.
 
     Spark does not split a skewed join that shares its shuffle with an aggregate, a window or another join on
-    the same keys. Joining also on a hash of the keys, seeded anew for each call, gives it shuffles of its own.
+    the same keys. Joining also on a hash of the keys, seeded by the plan of `rows`, gives it shuffles of its own.
+    Where no key of `rows` can be hot, a plain join is better, as it can share a shuffle or use bucketing.
     """
     keys = names(keys)
     own_types, other_types = dict(rows.dtypes), dict(table.dtypes)
     if mismatched := [key for key in keys if own_types[key] != other_types[key]]:
         raise TypeError(f"join keys must have the same type on both sides: {mismatched}")
     renamed = {key: f"_key_{key}" for key in keys}
-    seed = F.lit(str(next(_lookups)))
+    seed = F.lit(str(rows.semanticHash()))
     same = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *renamed.values())]
     same += [F.col(key) == F.col(other) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def as_of(probes: DataFrame, states: DataFrame, keys: Names, order: str, distinct: bool = False) -> DataFrame:
+def as_of(
+    probes: DataFrame,
+    states: DataFrame,
+    keys: Names,
+    order: str,
+    distinct: bool = False,
+    timeline: Timeline | None = None,
+) -> DataFrame:
     """Give each probe the struct `state`: its key's last row in `states` at or before its `order`, or null.
 
     States that are equal in key and order must be copies. With `distinct`, such probes are copies too, and
     count once. Both sides are merged into one timeline and the states are carried forward along it.
     """
-    keys = names(keys)
-    fields = [column for column in states.columns if column not in keys]
+    timeline = timeline or as_of_timeline(probes, states, keys, order, distinct)
+    filled = timeline.scan(_merged(probes, states, keys, order, distinct), distinct, state=LastKnown("_state"))
+    return filled.where("_tie >= 0").select(*probes.columns, "state")
+
+
+def as_of_timeline(probes: DataFrame, states: DataFrame, keys: Names, order: str, distinct: bool = False) -> Timeline:
+    """Plan `as_of` once for several calls whose probes are spread like these."""
+    return Timeline.of(_merged(probes, states, keys, order, distinct), keys, [order, "_tie"])
+
+
+def _merged(probes: DataFrame, states: DataFrame, keys: Names, order: str, distinct: bool) -> DataFrame:
+    fields = [column for column in states.columns if column not in names(keys)]
     # States sort before the probes of the same moment. The hash lets many probes of one moment be cut apart.
     tie = F.lit(0) if distinct else F.shiftrightunsigned(F.hash(*_hashable(probes)), 1)
-    merged = probes.withColumn("_tie", tie).unionByName(
-        states.select(*keys, order, F.lit(-1).alias("_tie"), F.struct(*fields).alias("_state")),
+    return probes.withColumn("_tie", tie).unionByName(
+        states.select(*names(keys), order, F.lit(-1).alias("_tie"), F.struct(*fields).alias("_state")),
         allowMissingColumns=True,
     )
-    filled = Timeline.of(merged, keys, [order, "_tie"]).scan(merged, distinct, state=LastKnown("_state"))
-    return filled.where("_tie >= 0").select(*probes.columns, "state")
 
 
 def points_within(intervals: DataFrame, points: DataFrame, keys: Names, start: str, end: str, at: str) -> DataFrame:

@@ -3,6 +3,7 @@
 `Window.partitionBy(key)` sends all rows of a key to one task. A `Timeline` samples the input and cuts every
 large key into slices of consecutive rows. Windows then run per slice, and what a slice needs from its
 neighbours, such as the row before its first or the sum so far, comes from a table with one row per slice.
+That table is computed once, from the large keys alone, so the plan of a chain of scans does not fork.
 Results are exact wherever the cuts fall. If no key is large, the plan is an ordinary window.
 
     timeline = Timeline.of(log, "path", "seq")
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.columns import Names, differs, names
 from holdfast.operators.measures import Measure
+from holdfast.session import materialize
 
 # Set this to cut every key into slices of about that many rows, instead of sizing them by the cluster.
 SLICE_ROWS_SETTING = "spark.holdfast.sliceRows"
@@ -87,7 +89,7 @@ class Timeline:
             return scanned
 
         recount = distinct and any(measure.counts_copies for measure in measures.values())
-        carried = self._carry(self._first_copies(sliced) if recount else sliced, measures)
+        carried = materialize(self._carry(self._first_copies(sliced) if recount else sliced, measures))
         combined = {name: m.combine(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
         return scanned.join(carried, self._partition(), "left").withColumns(combined).select(*scanned.columns)
 

@@ -66,4 +66,4 @@ def readable_files(files: DataFrame) -> DataFrame:
 def with_job_entry(jobs: DataFrame, snapshot: DataFrame, kind: str) -> DataFrame:
     """Add `<kind>_entry` to rows with a job and a layout: a struct with that key's `value`, null if it is absent."""
     entries = snapshot.select(F.col("path").alias("_path"), F.struct("value").alias(f"{kind}_entry"))
-    return lookup(jobs.withColumn("_path", F.concat(f"{kind}_folder", "job_id")), entries, "_path").drop("_path")
+    return jobs.withColumn("_path", F.concat(f"{kind}_folder", "job_id")).join(entries, "_path", "left").drop("_path")

@@ -25,6 +25,10 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates_and_other_lookups(
     assert final_plan(joined.groupBy("key").agg(F.max(F.expr("id + total + again")))).count("skew=true") == 2
 
 
+def test_the_same_lookup_gets_the_same_plan_on_every_call(spark):
+    assert lookup(spark.range(5), spark.range(3), "id").sameSemantics(lookup(spark.range(5), spark.range(3), "id"))
+
+
 def test_lookup_never_matches_null_keys(spark):
     left = frame(spark, "key string", [("a",), (None,)])
     right = frame(spark, "key string, value int", [("a", 1), (None, 2)])

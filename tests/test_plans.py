@@ -3,6 +3,7 @@
 import pytest
 
 from holdfast import plans
+from holdfast.operators.timeline import SLICE_ROWS_SETTING
 from holdfast.plans.views import changes_after
 from tests.comparison import final_plan
 
@@ -33,3 +34,18 @@ def test_changes_before_the_dump_are_skipped_by_the_reader(spark_with, tmp_path)
 def test_payloads_are_not_read_to_answer_questions_about_them(verbose, sample_dir, query):
     plan = final_plan(query(verbose, sample_dir(0.001)))
     assert "operator_states" not in plan and "content" not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (plans.change_feed, "kv_changes"),
+        (plans.key_value_history, "kv_changes"),
+        (plans.assign_sequence, "counter_calls"),
+        (plans.heartbeat_sessions, "heartbeats"),
+    ],
+)
+def test_slicing_hot_keys_does_not_make_the_plan_read_its_source_again(spark_with, sample_dir, query, table):
+    spark = spark_with({SLICE_ROWS_SETTING: "20", "spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(query(spark, sample_dir(0.001)))
+    assert "_slice" in plan and plan.count(f"/{table}.parquet") == 1
