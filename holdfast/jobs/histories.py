@@ -1,8 +1,11 @@
 """History tables that are maintained from daily deliveries, in which any row may arrive late.
 
-Each load archives its rows and then rebuilds, for the keys that it touches, the periods from the one that its
-earliest row falls into. Earlier periods cannot change and are kept. The history is published last, under the
-load's label, so a stopped or repeated load is safe to run again. Load a day only once it is complete.
+A load reopens, for each key that it touches, the periods that reach its earliest delivered row. What lies before
+that row is taken from the stored summary of its period, however long that is. The archive is read only from
+there on, which is nothing unless the row is late, and only the reopened periods are written.
+
+The history is published last, under the load's label, and archived rows count only once it is. A stopped or
+repeated load is therefore safe to run again, also after its day has grown.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,109 +14,168 @@ from pyspark.sql import functions as F
 from holdfast.functions.states import SESSION_TTL
 from holdfast.operators.joins import greatest, lookup
 from holdfast.operators.liveness import stoppable_sessions
+from holdfast.operators.ownership import ownership_terms
 from holdfast.operators.ranking import latest_rows
-from holdfast.operators.timeline import Timeline
-from holdfast.plans.leaders import leadership_terms
 from holdfast.session import materialize, scratch_scope
-from holdfast.sources.batches import daily_deliveries
+from holdfast.sources.batches import daily_deliveries, delivery_day
 from holdfast.sources.inputs import read_table
-from holdfast.sources.tables import Outputs
+from holdfast.sources.tables import KeyedTable, Outputs
 
+_MOMENT = "struct<seq: bigint, ts: timestamp_ntz>"
 TERM_SCHEMA = (
-    "resource string, start_seq bigint, term_no bigint, holder string, token string, valid_from timestamp_ntz, "
-    "valid_to timestamp_ntz, confirmed_at timestamp_ntz, address string"
+    f"resource string, start_seq bigint, term_no bigint, holder string, token string, valid_from {_MOMENT}, "
+    f"valid_to {_MOMENT}, confirmed_at {_MOMENT}, address string, moved boolean, revision bigint, removed boolean"
 )
 SESSION_SCHEMA = (
-    "holder string, started_at timestamp_ntz, last_seen timestamp_ntz, beats bigint, ended_at timestamp_ntz, "
-    "end_reason string"
+    "holder string, started_at timestamp_ntz, last_seen timestamp_ntz, beats bigint, stopped_at timestamp_ntz, "
+    "active_until date, revision bigint, removed boolean"
 )
 
 
 def leader_history_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lock log day by day into the table of leadership `terms`, and return it."""
     out = Outputs(spark, output_dir)
+    log = read_table(spark, data_dir, "leader_log")
     with scratch_scope():
-        for day, delivery in daily_deliveries(read_table(spark, data_dir, "leader_log")).items():
-            load_lock_states(out, delivery, day)
-    return out.table("terms").read(like=TERM_SCHEMA)
+        for label, delivery in daily_deliveries(log, _terms(out).labels()).items():
+            load_lock_states(out, delivery, label)
+    return read_terms(out)
+
+
+def read_terms(out: Outputs) -> DataFrame:
+    """The leadership terms that have been loaded under `out`."""
+    times = [F.col(f"{name}.ts").alias(name) for name in ("valid_from", "valid_to", "confirmed_at")]
+    terms = _terms(out).read(like=TERM_SCHEMA).where("NOT removed")
+    return terms.select("resource", "start_seq", "term_no", "holder", "token", *times, "address")
 
 
 @scratch_scope()
 def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
     """Merge one delivery into the terms. Late rows close, split or renumber the terms that they affect."""
-    terms, archive = out.table("terms"), out.table("lock_states")
+    terms, archive = _terms(out), out.table("lock_states")
     if terms.has(label):
         return
-    archive.append(delivery.drop("received_at"), label)
-    stored = terms.read(like=TERM_SCHEMA)
-    points = _reopening_points(stored, delivery, "resource", "seq", "start_seq")
-    states = archive.read().where(F.col("seq") >= points.select(F.min("since")).scalar())
-    rebuilt = leadership_terms(_reopened(states, points, "resource", "seq"), Timeline.of(states, "resource", "seq"))
+    arriving = delivery.select("resource", "seq", "ts", "holder", "token", "address")
+    archive.append(arriving, label)
+    stored = terms.read_keys(arriving, like=TERM_SCHEMA).where("NOT removed")
+    points = materialize(_term_points(stored, arriving))
+    since = points.select("resource", "since")
 
-    earlier = F.coalesce(F.col("reopened.term_no") - 1, F.lit(0))
-    renumbered = lookup(rebuilt, points, "resource", "inner").withColumn("term_no", F.col("term_no") + earlier)
-    terms.replace(_settled(stored, points, "resource", "start_seq").union(renumbered.select(*stored.columns)), label)
+    archived = archive.read_labelled(terms.labels(), like=arriving)
+    archived = archived.where(F.col("seq") >= points.select(F.min("since")).scalar())
+    reread = lookup(archived, since, "resource", "inner").where("seq >= since").drop("since")
+    states = _states_before(points).unionByName(reread).unionByName(arriving).withColumn("at", F.struct("seq", "ts"))
+    rebuilt = ownership_terms(materialize(states), "resource", "seq", ts="at").drop("predecessor")
+    earlier = points.select("resource", F.coalesce(F.col("term_no") - 1, F.lit(0)).alias("earlier"))
+    rebuilt = lookup(rebuilt, earlier, "resource").withColumn("term_no", F.expr("term_no + earlier")).drop("earlier")
+    reopened = lookup(stored, since, "resource", "inner").where("start_seq >= since")
+    _revise(terms, reopened.select(*terms.keys), rebuilt, label)
 
 
-def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the session calls day by day into the table of `sessions`, and return it.
+def _terms(out: Outputs) -> KeyedTable:
+    return out.keyed_table("terms", ["resource", "start_seq"], "revision", "resource")
 
-    A session ends `DESTROYED` or `LAPSED`, or is still `OPEN` at the latest time seen. Failed calls go to `errors`.
+
+def _term_points(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Each delivered resource with the last term that began before its earliest row, and `since` when to reread.
+
+    A term that has moved is reread whole, as its summary does not tell which address it had when.
     """
-    out = Outputs(spark, output_dir)
-    with scratch_scope():
-        for day, delivery in daily_deliveries(read_table(spark, data_dir, "heartbeats")).items():
-            load_session_calls(out, delivery, day)
-    return out.table("sessions").read(like=SESSION_SCHEMA)
+    earliest = arriving.groupBy("resource").agg(F.min("seq").alias("earliest"))
+    begun = lookup(stored, earliest, "resource", "inner").where("start_seq < earliest")
+    points = latest_rows(begun.unionByName(earliest, allowMissingColumns=True), "resource", "start_seq")
+    reread = F.col("moved") & ~F.coalesce(F.col("valid_to.seq") < F.col("earliest"), F.lit(False))
+    return points.withColumn("since", F.when(reread, F.col("start_seq")).otherwise(F.col("earliest")))
 
 
-@scratch_scope()
-def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
-    """Merge one delivery into the sessions. Late beats extend or unite sessions, and late stops split them."""
-    sessions, archive, errors, clock = map(out.table, ("sessions", "calls", "errors", "clock"))
-    if sessions.has(label):
-        return
-    succeeded = delivery.where("ok").select("holder", "ts", (F.col("op") == "DESTROY").alias("stop"))
-    errors.append(delivery.where("NOT ok"), label)
-    clock.append(delivery.select(F.max("ts").alias("ts")), label)
-    # The date lets the Parquet reader skip the days before every reopening point; the time itself would not.
-    archive.append(succeeded.withColumn("day", F.col("ts").cast("date")), label)
-    stored = sessions.read(like=SESSION_SCHEMA)
-    points = _reopening_points(stored, succeeded, "holder", "ts", "started_at")
-    calls = archive.read().where(F.col("day") >= points.select(F.min("since").cast("date")).scalar())
-    timeline = Timeline.of(calls, "holder", ["ts", "stop"])
-    rebuilt = stoppable_sessions(
-        _reopened(calls, points, "holder", "ts"), "holder", "ts", "stop", SESSION_TTL, timeline
+def _states_before(points: DataFrame) -> DataFrame:
+    """Up to three lock states that say all about a term before `since`: its start, confirmation and end."""
+    nobody = F.lit(None).cast("string")
+
+    def state(moment: Column, holder: Column, address: Column) -> Column:
+        return F.struct(moment.alias("at"), holder.alias("holder"), address.alias("address"))
+
+    start, confirmation, holder = F.col("valid_from"), F.col("confirmed_at"), F.col("holder")
+    states = F.array(
+        state(F.when(~start.eqNullSafe(confirmation), start), holder, nobody),
+        state(confirmation, holder, F.col("address")),
+        state(F.col("valid_to"), nobody, nobody),
     )
+    listed = points.select("resource", "token", "since", F.inline(states))
+    return listed.where("at.seq < since").select("resource", "at.*", "holder", "token", "address")
 
-    # The clock has moved on, so even a settled session may have lapsed since the last load.
-    stopped_at = F.when(F.col("end_reason") == "DESTROYED", F.col("ended_at"))
-    settled = _settled(stored, points, "holder", "started_at").withColumn("stopped_at", stopped_at)
-    merged = settled.select(*rebuilt.columns).union(rebuilt)
-    sessions.replace(_with_ends(merged, now=greatest(clock.read(), "ts")), label)
 
+def session_tracking_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the session calls day by day into the table of `sessions`, and return it. Failed calls go to `errors`."""
+    out = Outputs(spark, output_dir)
+    calls = read_table(spark, data_dir, "heartbeats")
+    with scratch_scope():
+        for label, delivery in daily_deliveries(calls, _sessions(out).labels()).items():
+            load_session_calls(out, delivery, label)
+    return read_sessions(out)
 
-def _with_ends(sessions: DataFrame, now: Column) -> DataFrame:
+
+def read_sessions(out: Outputs) -> DataFrame:
+    """The sessions loaded under `out`. Each ended `DESTROYED` or `LAPSED`, or is `OPEN` at the latest time seen."""
+    now = greatest(out.table("clock").read(like="ts timestamp_ntz"), "ts")
     stopped_at, expiry = F.col("stopped_at"), F.col("last_seen") + SESSION_TTL
     reason = F.when(stopped_at.isNotNull(), "DESTROYED").when(expiry < now, "LAPSED").otherwise("OPEN")
-    return sessions.withColumns({"ended_at": F.coalesce(stopped_at, expiry), "end_reason": reason}).drop("stopped_at")
-
-
-def _reopening_points(history: DataFrame, delivery: DataFrame, key: str, order: str, start: str) -> DataFrame:
-    """For each delivered key, the stored period that is `reopened`, if any, and `since` when to rebuild."""
-    earliest = delivery.groupBy(key).agg(F.min(order).alias("earliest"))
-    periods = history.select(key, F.col(start).alias("since"), F.struct(*history.columns).alias("reopened"))
-    begun = lookup(periods, earliest, key, "inner").where("since <= earliest")
-    candidates = begun.unionByName(earliest, allowMissingColumns=True)
-    since = F.coalesce("since", "earliest").alias("since")
-    return materialize(latest_rows(candidates, key, "since").select(key, since, "reopened"))
+    end = [F.coalesce(stopped_at, expiry).alias("ended_at"), reason.alias("end_reason")]
+    sessions = _sessions(out).read(like=SESSION_SCHEMA).where("NOT removed")
+    return sessions.select("holder", "started_at", "last_seen", "beats", *end)
 
 
-def _settled(rows: DataFrame, points: DataFrame, key: str, order: str) -> DataFrame:
-    """The rows that lie before their key's reopening point, or whose key has none."""
-    return lookup(rows, points, key).where(F.isnull("since") | (F.col(order) < F.col("since"))).select(*rows.columns)
+@scratch_scope()
+def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
+    """Merge one delivery into the sessions. Late beats extend or unite sessions, and late stops split them."""
+    sessions, archive, errors = _sessions(out), out.table("calls"), out.table("errors")
+    if sessions.has(label):
+        return
+    failed = delivery.where("NOT ok")
+    same_day = [earlier for earlier in errors.labels() if delivery_day(earlier) == delivery_day(label)]
+    errors.append(failed.exceptAll(errors.read_labelled(same_day, like=failed)) if same_day else failed, label)
+    out.table("clock").append_compacting(delivery.select(F.max("ts").alias("ts")), label)
+    # Dates let the Parquet reader skip what lies before every reopening point; the times themselves would not.
+    day = F.col("ts").cast("date").alias("day")
+    arriving = delivery.where("ok").select("holder", "ts", (F.col("op") == "DESTROY").alias("stop"), day)
+    archive.append(arriving, label)
+
+    # One time to live back, a session that goes on has a beat which nothing delivered can cut off from its past.
+    points = arriving.groupBy("holder").agg((F.min("ts") - SESSION_TTL).alias("since"))
+    first_day = F.lit(arriving.select((F.min("ts") - SESSION_TTL).cast("date")).first()[0])
+    stored = sessions.read_keys(arriving, SESSION_SCHEMA, where=F.col("active_until") >= first_day)
+    stored = materialize(lookup(stored, points, "holder", "inner"))
+    archived = archive.read_labelled(sessions.labels(), like=arriving).where(F.col("day") >= first_day)
+    reread = lookup(archived, points, "holder", "inner").where("ts >= since")
+    calls = materialize(reread.unionByName(arriving, allowMissingColumns=True))
+
+    reopened = stored.where("last_seen >= since")
+    rebuilt = _with_earlier_beats(stoppable_sessions(calls, "holder", "ts", "stop", SESSION_TTL), reopened, calls)
+    # No revision of a session is dated before an earlier one, so skipping by date never uncovers an old one.
+    dates = calls.select("holder", "day").union(stored.select("holder", "active_until"))
+    horizons = dates.groupBy("holder").agg(F.max("day").alias("active_until"))
+    _revise(sessions, reopened.select(*sessions.keys, "active_until"), lookup(rebuilt, horizons, "holder"), label)
+
+
+def _sessions(out: Outputs) -> KeyedTable:
+    return out.keyed_table("sessions", ["holder", "started_at"], "revision", "holder")
+
+
+def _with_earlier_beats(rebuilt: DataFrame, reopened: DataFrame, calls: DataFrame) -> DataFrame:
+    """Give each session that began before the reread calls its stored start, and the beats that were not reread."""
+    begun = reopened.where("started_at < since").selectExpr("holder", "started_at AS origin", "last_seen", "beats")
+    counted = lookup(calls.where("since IS NOT NULL AND NOT stop"), begun, "holder", "inner").where("ts <= last_seen")
+    heads = counted.groupBy("holder", "origin", "beats").agg(
+        F.min("ts").alias("started_at"), (F.col("beats") - F.count_distinct("ts")).alias("unread")
+    )
+    whole = {"started_at": F.coalesce("origin", "started_at"), "beats": F.expr("beats + coalesce(unread, 0)")}
+    joined = rebuilt.join(heads.drop("beats"), ["holder", "started_at"], "left")
+    return joined.withColumns(whole).select(*rebuilt.columns)
 
 
-def _reopened(rows: DataFrame, points: DataFrame, key: str, order: str) -> DataFrame:
-    """The rows from their key's reopening point on."""
-    return lookup(rows, points, key, "inner").where(F.col(order) >= F.col("since")).select(*rows.columns)
+def _revise(history: KeyedTable, reopened: DataFrame, rebuilt: DataFrame, label: str) -> None:
+    """Mark the `reopened` periods as removed and store the `rebuilt` ones, which outrank such marks, in one write."""
+    revision = 2 * len(history.labels())
+    marks = reopened.withColumns({"revision": F.lit(revision).cast("bigint"), "removed": F.lit(True)})
+    periods = rebuilt.withColumns({"revision": F.lit(revision + 1).cast("bigint"), "removed": F.lit(False)})
+    history.merge(periods.unionByName(marks, allowMissingColumns=True), label)

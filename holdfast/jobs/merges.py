@@ -49,15 +49,16 @@ def compare_and_set_replay(spark: SparkSession, data_dir: str, output_dir: str |
 def incremental_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the dump up to date with one merge per day of delivered changes, and return the keys now present.
 
-    The `entries` keep deletion marks, so that a late write cannot revive a key. Days that are already merged
-    are skipped.
+    The `entries` keep deletion marks, so that a late write cannot revive a key. What is already merged is
+    skipped, and a day that has grown since is continued.
     """
     out = Outputs(spark, output_dir)
     start_from_dump(out, read_table(spark, data_dir, "kv_snapshot"))
     changes = read_table(spark, data_dir, "kv_changes")
     with scratch_scope():
-        for day, delivery in daily_deliveries(changes_after(changes, out.table("dump_index").read())).items():
-            merge_delivery(out, delivery, day)
+        recent = changes_after(changes, out.table("dump_index").read())
+        for label, delivery in daily_deliveries(recent, merged_entries(out).labels()).items():
+            merge_delivery(out, delivery, label)
     return merged_entries(out).read().where("NOT deleted").drop("deleted")
 
 

@@ -51,7 +51,8 @@ def ownership_terms(
 
     A term starts at `start_seq`, the last order column of its first row, and lasts from `valid_from` until
     `valid_to`, which is null while it is open. `confirmed_at` is when it first published an address, and
-    `address` the last one that it published. `predecessor` holds the previous term's holder, token and end.
+    `address` the last one that it published; it `moved` if there were several. `predecessor` holds the previous
+    term's holder, token and end.
     """
     timeline = timeline or Timeline.of(ownership, resource, order)
     held = timeline.scan(ownership, distinct=True, _before=Previous(lock_owner()), valid_to=Following(ts)).where(
@@ -63,7 +64,7 @@ def ownership_terms(
         predecessor=Previous(F.struct("holder", "token", "valid_to")),
     )
     position = F.struct(*names(order))
-    confirmation = F.when(is_confirmed(), position)
+    confirmation, address = F.when(is_confirmed(), position), F.when(is_confirmed(), F.col("address"))
     return numbered.groupBy(*names(resource), "term_no", "holder", "token").agg(
         F.min_by(names(order)[-1], position).alias("start_seq"),
         F.min_by(ts, position).alias("valid_from"),
@@ -71,6 +72,7 @@ def ownership_terms(
         F.min_by(ts, confirmation).alias("confirmed_at"),
         F.coalesce(F.max_by("address", confirmation), F.lit(UNKNOWN_ADDRESS)).alias("address"),
         F.min_by("predecessor", position).alias("predecessor"),
+        differs(F.min(address), F.max(address)).alias("moved"),
     )
 
 

@@ -38,12 +38,7 @@ def ownership_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of leadership terms, from acquisition through confirmation to release, in one pass."""
-    return leadership_terms(read_table(spark, data_dir, "leader_log"))
-
-
-def leadership_terms(log: DataFrame, timeline: Timeline | None = None) -> DataFrame:
-    """The terms of a lock log, in the columns of the history table."""
-    return ownership.ownership_terms(log, "resource", "seq", timeline=timeline).select(
+    return ownership.ownership_terms(read_table(spark, data_dir, "leader_log"), "resource", "seq").select(
         "resource", "start_seq", "term_no", "holder", "token", "valid_from", "valid_to", "confirmed_at", "address"
     )
 

@@ -1,6 +1,7 @@
 """Cutting a log into the consecutive batches in which a scheduled job or a stream would have received it."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.times import epoch_micros, from_epoch_micros
 from holdfast.session import scratch_folder
-from holdfast.sources.folders import Folder
+
+NO_ROWS = "empty"
 
 
 class Batch(NamedTuple):
@@ -24,38 +26,66 @@ class Batch(NamedTuple):
         return log.where(F.col(column).between(self.first, self.last))
 
 
-def even_batches(positions: Sequence[DataFrame], count: int) -> list[Batch]:
-    """Up to `count` ranges of equal width that cover the values of some one-column tables.
+def even_batches(positions: Sequence[DataFrame], count: int, after: int | None = None) -> list[Batch]:
+    """Up to `count` ranges of equal width that cover the values of some one-column tables, or those `after` one.
 
-    The values are all whole numbers or all times. Without any, there is still one range, so that a job
-    publishes its empty tables.
+    The values are all whole numbers or all times, which count in microseconds. Without any there is still one
+    range, so that a job publishes its empty tables, unless it is continuing `after` earlier ones.
     """
     if count < 1:
         raise ValueError(f"at least one batch is needed, not {count}")
     values = reduce(DataFrame.union, positions).toDF("position")
-    is_time = values.dtypes[0][1] == "timestamp_ntz"
-    bounds = [epoch_micros(bound) if is_time else bound for bound in (F.min("position"), F.max("position"))]
-    low, high = (bound or 0 for bound in values.agg(*bounds).first())
-    width = (high - low) // count + 1
+    number = position_number(values, "position")
+    low, high = (values if after is None else values.where(number > after)).agg(F.min(number), F.max(number)).first()
 
     def value(number: int) -> Column:
-        return from_epoch_micros(F.lit(number)) if is_time else F.lit(number)
+        return from_epoch_micros(F.lit(number)) if values.dtypes[0][1] == "timestamp_ntz" else F.lit(number)
 
+    if low is None:
+        return [Batch(NO_ROWS, value(0), value(0))] if after is None else []
+    width = (high - low) // count + 1
     ranges = [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
     return [Batch(f"{first}_{last}", value(first), value(last)) for first, last in ranges]
 
 
-def daily_deliveries(log: DataFrame, column: str = "received_at") -> dict[str, DataFrame]:
-    """The rows of each calendar day, by date and in order.
+def position_number(log: DataFrame, column: str) -> Column:
+    """A column of whole numbers as it is, and one of times in microseconds."""
+    return epoch_micros(F.col(column)) if dict(log.dtypes)[column] == "timestamp_ntz" else F.col(column)
+
+
+def position_reached(labels: Iterable[str]) -> int | None:
+    """Where the last of the batches with these labels ended."""
+    return max((int(label.partition("_")[2]) for label in labels if "_" in label), default=None)
+
 
-    Parquet readers skip nothing for a filter on `timestamp_ntz`, so the log is split into one folder per day in
-    a single pass, rather than scanned again for every day.
+def daily_deliveries(log: DataFrame, loaded: Iterable[str] = (), column: str = "received_at") -> dict[str, DataFrame]:
+    """The rows of each calendar day that the deliveries with the labels `loaded` did not hold, by label and in order.
+
+    A label tells the day, how far into it the delivery reached, and how many rows the day then had. The next
+    delivery of that day holds the later rows, or the whole day again if earlier ones have turned up too.
+
+    Parquet readers skip nothing for a filter on `timestamp_ntz`, so what is due is split into one folder per day
+    in a single pass, rather than scanned again for every day.
     """
     spark, prefix = log.sparkSession, "delivery_day="
-    days = Folder(spark, f"{scratch_folder(spark)}/days")
-    log.withColumn("delivery_day", F.col(column).cast("date")).write.parquet(days.location, partitionBy="delivery_day")
-    return {
-        name.removeprefix(prefix): spark.read.schema(log.schema).parquet(f"{days.location}/{name}")
-        for name in days.names()
-        if name.startswith(prefix)
-    }
+    day, micros = F.col(column).cast("date").cast("string"), epoch_micros(F.col(column))
+    fields = [label.split("_") for label in loaded if "_" in label]
+    marks = {date: (int(last), int(rows)) for date, last, rows in fields}
+
+    def is_loaded() -> Column:
+        reach = F.from_json(F.lit(json.dumps({date: last for date, (last, _) in marks.items()})), "map<string, bigint>")
+        return F.coalesce(micros <= reach[day], F.lit(False))
+
+    found = sorted(log.groupBy(day).agg(F.max(micros), F.count("*"), F.count_if(is_loaded())).collect())
+    marks = {date: marks[date] for date, _, _, known in found if date in marks and marks[date][1] == known}
+    due = {date: f"{date}_{last}_{rows}" for date, last, rows, known in found if date not in marks or rows > known}
+    if not due:
+        return {}
+    days = f"{scratch_folder(spark)}/days"
+    log.where(~is_loaded()).withColumn("delivery_day", day).write.parquet(days, partitionBy="delivery_day")
+    return {label: spark.read.schema(log.schema).parquet(f"{days}/{prefix}{date}") for date, label in due.items()}
+
+
+def delivery_day(label: str) -> str:
+    """The day of the delivery with this label."""
+    return label.partition("_")[0]
