@@ -2,7 +2,8 @@
 
 A row is timely if the two differ by at most `max_delay`; the others are written to `set_aside`. Once the
 stream has reached some `received_at`, no timely row can lie more than `max_delay` before it. Everything
-before that frontier is settled, and results that depend only on settled time are final.
+before that frontier is settled, and results that depend only on settled time are final. The frontier is stored
+and never moves back; a row that comes out of turn and lies behind it is set aside too.
 """
 
 from abc import ABC, abstractmethod
@@ -22,7 +23,7 @@ from holdfast.operators.liveness import check_ttl, merge_spans, single_beats
 from holdfast.operators.ownership import ownership_terms
 from holdfast.operators.ranking import latest_rows
 from holdfast.session import materialize, scratch_scope
-from holdfast.sources.tables import KeyedTable, Outputs
+from holdfast.sources.tables import Outputs
 
 END_OF_TIME_MICROS = 2**62
 
@@ -59,25 +60,33 @@ class SettlingStream(ABC):
         return stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.out.path("progress"))
 
     def close(self) -> DataFrame:
-        """Declare that the input has ended, settle all that is pending, and return every result."""
+        """Declare that the input has ended for good, settle all that is pending, and return every result."""
         self._advance(self.pending.read(), END_OF_TIME_MICROS, "closed")
-        return self.results.read()
+        return self.snapshot()
+
+    @scratch_scope()
+    def snapshot(self) -> DataFrame:
+        """Every result if the input ends here. Those that more rows could change replace the table `provisional`."""
+        ending = self.settle(self.pending.read(), from_epoch_micros(F.lit(END_OF_TIME_MICROS)))
+        return self.results.read().unionByName(self.out.publish("provisional", ending.results))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self.pending.has("closed"):
             raise RuntimeError(f"the stream at {self.out.location} was closed and takes no more rows")
-        label, timely = f"batch-{batch_id}", is_timely(self.max_delay)
-        self.set_aside.append(batch.where(~timely), label)
-        arriving = self.admit(batch.where(timely))
+        settled = int(self.pending.labels()[-1].partition("_")[2]) if self.pending.exists() else -END_OF_TIME_MICROS
         reached = batch.agg(epoch_micros(F.max("received_at"))).first()[0]
-        frontier = -END_OF_TIME_MICROS if reached is None else reached - self.max_delay // MICROSECOND
+        frontier = settled if reached is None else max(settled, reached - self.max_delay // MICROSECOND)
+        label = f"batch-{batch_id}_{frontier}"
+        counts = is_timely(self.max_delay) & (epoch_micros(F.col("ts")) >= settled)
+        self.set_aside.append_compacting(batch.where(~counts), label)
+        arriving = self.admit(batch.where(counts))
         self._advance(self.pending.read(like=arriving).unionByName(arriving), frontier, label)
 
     @scratch_scope()
     def _advance(self, rows: DataFrame, frontier_micros: int, label: str) -> None:
         if not self.pending.has(label):
             settlement = self.settle(rows, from_epoch_micros(F.lit(frontier_micros)))
-            self.results.append(settlement.results, label)
+            self.results.append_compacting(settlement.results, label)
             self.pending.replace(settlement.pending, label)
 
 
@@ -151,7 +160,7 @@ class UnpublishedFiles(SettlingStream):
 
     def settle(self, rows, frontier):
         ts, is_file = F.col("ts"), F.isnotnull("kind")
-        files, pointers = rows.where(is_file).distinct(), rows.where(~is_file)
+        files, pointers = rows.where(is_file), rows.where(~is_file)
         matches = lookup(pointers, files.select("file_path", ts.alias("written_at")), "file_path", "inner")
         published = matches.where(F.col("written_at").between(ts - self.within, ts + self.within)).select("file_path")
         waiting = materialize(files.join(published.distinct(), "file_path", "left_anti"))
@@ -160,50 +169,29 @@ class UnpublishedFiles(SettlingStream):
         return Settlement(unpublished, waiting.unionByName(pointers).where(~overdue))
 
 
-def write_rates(
-    changes: DataFrame, out: Outputs, window: str = "5 minutes", max_delay: timedelta = MAX_DELAY
-) -> list[DataStreamWriter]:
-    """Writers that keep the store's load per window and namespace up to date in the keyed table `rates`.
+class WriteRates(SettlingStream):
+    """Counts a stream of store changes per window and namespace, redeliveries once, as each window is settled."""
 
-    Counting needs no order and is combined before the shuffle, so Spark's own state serves here. A timely row
-    may run `max_delay` ahead of its arrival and another as far behind, hence the doubled watermark.
-    """
-    watermark = 2 * max_delay + timedelta(seconds=1)
-    written_bytes = F.when(~is_delete(), F.octet_length("value"))
-    rates = (
-        changes.where(is_timely(max_delay))
-        .select(
+    def __init__(self, out: Outputs, window: timedelta = timedelta(minutes=5), max_delay: timedelta = MAX_DELAY):
+        super().__init__(out, max_delay)
+        self.window = window
+
+    def admit(self, timely):
+        micros = epoch_micros(F.col("ts"))
+        return timely.select(
             "seq",
-            F.timestamp_micros(epoch_micros(F.col("ts"))).alias("instant"),
+            from_epoch_micros(micros - F.pmod(micros, F.lit(self.window // MICROSECOND))).alias("window_start"),
             namespace(F.col("path")).alias("namespace"),
             is_delete().alias("is_delete"),
-            F.coalesce(written_bytes, F.lit(0)).alias("bytes"),
-        )
-        .withWatermark("instant", f"{watermark // MICROSECOND} microseconds")
-        .dropDuplicates(["seq", "instant"])
-        .groupBy(F.window("instant", window), "namespace")
-        .agg(
-            F.count("*").alias("changes"), F.count_if("is_delete").alias("deletes"), F.sum("bytes").alias("value_bytes")
+            F.coalesce(F.when(~is_delete(), F.octet_length("value")), F.lit(0)).alias("bytes"),
         )
-        .select(
-            from_epoch_micros(F.unix_micros("window.start")).alias("window_start"),
-            "namespace",
-            F.expr("changes - deletes").alias("writes"),
-            "deletes",
-            "value_bytes",
-            "changes",
+
+    def settle(self, rows, frontier):
+        ended = F.col("window_start") + self.window <= frontier
+        windows = rows.where(ended).distinct().groupBy("window_start", "namespace")
+        rates = windows.agg(
+            F.count_if(~F.col("is_delete")).alias("writes"),
+            F.count_if("is_delete").alias("deletes"),
+            F.sum("bytes").alias("value_bytes"),
         )
-    )
-    table, set_aside = rates_table(out), out.table("set_aside")
-    counting = rates.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
-    untimely = changes.where(~is_timely(max_delay))
-    setting_aside = untimely.writeStream.foreachBatch(lambda batch, number: set_aside.append(batch, f"batch-{number}"))
-    return [
-        counting.option("checkpointLocation", out.path("progress")),
-        setting_aside.option("checkpointLocation", out.path("set_aside_progress")),
-    ]
-
-
-def rates_table(out: Outputs) -> KeyedTable:
-    """The windows written so far. A window's count only grows, so merging a batch twice changes nothing."""
-    return out.keyed_table("rates", ["window_start", "namespace"], "changes")
+        return Settlement(rates, rows.where(~ended))

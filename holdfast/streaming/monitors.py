@@ -1,4 +1,8 @@
-"""The streaming jobs, each replayed over the stored tables in several deliveries with a restart between them."""
+"""The streaming jobs, each replayed over the stored tables in several deliveries with a restart between them.
+
+Run again on the same output folder, a job continues with the rows that its tables have gained. Those that go by
+event time therefore keep what only the end of the input decides in `provisional`, apart from their final `results`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +10,10 @@ from pyspark.sql import functions as F
 from holdfast.functions.states import is_delete, is_held, published_address
 from holdfast.operators.retention import check_limit
 from holdfast.plans.views import counter_log
-from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 from holdfast.streaming import ordered
-from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, rates_table, write_rates
-from holdfast.streaming.replay import DELIVERIES, Feed, replay, sized_for_state
+from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, WriteRates
+from holdfast.streaming.replay import DELIVERIES, Feed, replay
 
 CHANGES_AS_RECEIVED = Feed("kv_changes", "received_at")
 HEARTBEATS_AS_RECEIVED = Feed("heartbeats", "received_at")
@@ -125,7 +128,7 @@ def stream_sessions(
     """Follow the heartbeats and emit each session once it has lapsed and no late beat can change it."""
     job = LapsedSessions(Outputs(spark, output_dir))
     replay(data_dir, job.out, [HEARTBEATS_AS_RECEIVED], job.writer, deliveries)
-    return job.close()
+    return job.snapshot()
 
 
 def stream_unconfirmed_leaders(
@@ -134,7 +137,7 @@ def stream_unconfirmed_leaders(
     """Alert when a leader holds a lock for more than ten seconds without publishing its address."""
     job = UnconfirmedLeaders(Outputs(spark, output_dir))
     replay(data_dir, job.out, [LOCKS_AS_RECEIVED], job.writer, deliveries)
-    return job.close()
+    return job.snapshot()
 
 
 def stream_unpublished_files(
@@ -147,17 +150,16 @@ def stream_unpublished_files(
         return job.writer(job.combine(files, changes))
 
     replay(data_dir, job.out, [FILES_AS_WRITTEN, CHANGES_AS_RECEIVED], connect, deliveries)
-    return job.close()
+    return job.snapshot()
 
 
 def stream_write_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Count writes, deletes and bytes per top-level namespace in five-minute windows, redeliveries once."""
-    out = Outputs(spark, output_dir)
-    sized = Outputs(sized_for_state(read_table(spark, data_dir, "kv_changes")), out.location)
-    replay(data_dir, sized, [CHANGES_AS_RECEIVED], lambda changes: write_rates(changes, out), deliveries)
-    return rates_table(out).read().drop("changes")
+    job = WriteRates(Outputs(spark, output_dir))
+    replay(data_dir, job.out, [CHANGES_AS_RECEIVED], job.writer, deliveries)
+    return job.snapshot()
 
 
 def _announce_leaders(data_dir: str, out: Outputs, deliveries: int, received: str | None) -> DataFrame:

@@ -63,7 +63,7 @@ def fold_by_key(
         fresh = lookup(batch, known.drop("_rows"), keys).where(F.isnull("_seen") | (F.col(order) > F.col("_seen")))
         emitted, remembered = step(materialize(past.unionByName(fresh.drop("_seen").withColumn("fresh", F.lit(True)))))
         for name, rows in emitted.items():
-            output(name).append(rows.drop("fresh"), label)
+            output(name).append_compacting(rows.drop("fresh"), label)
         memory.merge(pack(remembered), label)
 
     return stream.writeStream.foreachBatch(process).option("checkpointLocation", out.path("progress"))

@@ -3,24 +3,14 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.session import session_with
-from holdfast.sources.batches import even_batches
-from holdfast.sources.folders import Folder
+from holdfast.sources.batches import even_batches, position_number, position_reached
 from holdfast.sources.inputs import read_table
-from holdfast.sources.tables import Outputs
+from holdfast.sources.tables import Outputs, Table
 
 DELIVERIES = 3
-ROWS_PER_STATE_PARTITION = 500_000
-HEAP_ROWS_PER_CORE = 2_000_000
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 class Feed(NamedTuple):
@@ -35,43 +25,37 @@ def replay(
     data_dir: str,
     out: Outputs,
     feeds: Sequence[Feed],
-    connect: Callable[..., DataStreamWriter | list[DataStreamWriter]],
+    connect: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Deliver whole tables into inbox folders in consecutive ranges, and let streaming queries consume them.
+    """Deliver whole tables into inbox tables in consecutive ranges, and let a streaming query consume them.
 
-    The feeds advance together. `connect` gets one stream per feed, with the table's declared schema. Its
-    queries are started anew from their saved progress for each delivery and stop when they have caught up, as
-    scheduled runs would. A replay that was stopped continues with its unfinished delivery.
+    The feeds advance together. `connect` gets one stream per feed, with the table's declared schema. Its query
+    is started anew from its saved progress for each delivery and stops when it has caught up, as scheduled runs
+    would. It sees only published deliveries, each once.
+
+    A later replay first hands over what any inbox lacks up to the position reached, and then goes on from there,
+    however the tables have grown and into however many `deliveries` the rest is cut.
     """
-    spark = out.spark
-    tables = [read_table(spark, data_dir, feed.table).drop(*feed.unread) for feed in feeds]
+    tables = [read_table(out.spark, data_dir, feed.table).drop(*feed.unread) for feed in feeds]
     inboxes = [out.table(f"inbox/{feed.table}") for feed in feeds]
-    finished = Folder(spark, out.path("delivered"))
-    for batch in even_batches([table.select(feed.order) for feed, table in zip(feeds, tables)], deliveries):
-        if batch.label in finished.names():
-            continue
-        streams = []
+
+    def consume() -> None:
+        connect(*map(_published, inboxes, tables)).trigger(availableNow=True).start().awaitTermination()
+
+    reached = position_reached(label for inbox in inboxes for label in inbox.labels())
+    if reached is not None:
+        for feed, table, inbox in zip(feeds, tables, inboxes):
+            due, delivered = table.where(position_number(table, feed.order) <= reached), inbox.read(like=table)
+            if not inbox.exists() or due.count() > delivered.count():
+                inbox.append(due.exceptAll(delivered))
+        consume()
+    for batch in even_batches([table.select(feed.order) for feed, table in zip(feeds, tables)], deliveries, reached):
         for feed, table, inbox in zip(feeds, tables, inboxes):
             inbox.append(batch.rows(table, feed.order), batch.label)
-            streams.append(spark.readStream.schema(table.schema).parquet(f"{inbox.location}/data/*"))
-        writers = connect(*streams)
-        for writer in writers if isinstance(writers, list) else [writers]:
-            writer.trigger(availableNow=True).start().awaitTermination()
-        finished.touch(batch.label)
-
+        consume()
 
-def sized_for_state(table: DataFrame) -> SparkSession:
-    """A session that suits the state which replaying `table` in update mode builds up, about one entry per row.
 
-    Adaptive execution never merges state partitions, and even an empty one writes files in every batch, so a
-    small table gets few. A large one keeps its state in RocksDB rather than on the heap.
-    """
-    spark, partitions = table.sparkSession, "spark.sql.shuffle.partitions"
-    rows, cores = table.count(), spark.sparkContext.defaultParallelism
-    settings = {
-        partitions: str(min(int(spark.conf.get(partitions)), max(rows // ROWS_PER_STATE_PARTITION, cores))),
-        # The next delivery evicts old state anyway, so no extra batch needs to run for that.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    return session_with(spark, settings | (STATE_ON_DISK if rows > HEAP_ROWS_PER_CORE * cores else {}))
+def _published(inbox: Table, like: DataFrame) -> DataFrame:
+    folders = ",".join(inbox.folders())
+    return inbox.spark.readStream.schema(like.schema).parquet(f"{inbox.location}/data/{{{folders}}}")

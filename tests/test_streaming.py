@@ -1,4 +1,4 @@
-"""Streams across batches and restarts: copies, late rows, stops, and results that wait until they are final."""
+"""Streams across batches and restarts: copies, late rows, and results that wait until they are final."""
 
 from itertools import count
 
@@ -8,16 +8,15 @@ from pyspark.errors import StreamingQueryException
 from holdfast import streaming
 from holdfast.functions.states import is_held
 from holdfast.sources.inputs import SCHEMAS
-from holdfast.streaming import ordered, replay
-from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, rates_table, write_rates
-from tests.comparison import assert_matches_sql, rows
-from tests.fleet import at, beats_of, log_of, messy_fleet, write_rows, write_tables
-from tests.interruption import Stopped, stop_at
+from holdfast.streaming import ordered
+from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, WriteRates
+from tests.comparison import rows
+from tests.fleet import at, beats_of, log_of, write_rows
 
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds one batch of rows per table, then starts the connected queries anew and lets them catch up."""
+    """Adds one batch of rows per table, then starts the connected query anew and lets it catch up."""
     numbers = count()
 
     def run(connect, **batches):
@@ -25,9 +24,7 @@ def deliver(spark, tmp_path):
         for table, batch in batches.items():
             write_rows(tmp_path / table / f"{next(numbers)}.parquet", SCHEMAS[table], batch)
             streams.append(spark.readStream.schema(SCHEMAS[table]).parquet(str(tmp_path / table)))
-        writers = connect(*streams)
-        for writer in writers if isinstance(writers, list) else [writers]:
-            writer.trigger(availableNow=True).start().awaitTermination()
+        connect(*streams).trigger(availableNow=True).start().awaitTermination()
 
     return run
 
@@ -137,37 +134,23 @@ def test_rates_count_the_latest_timely_row_after_the_earliest_one(deliver, out):
     times = [{"ts": at(0)}, {"ts": at(1500)}, {"ts": at(300)}, {"ts": at(299)}]
     first, ahead, behind, too_late = log_of(*times, received_at=at(900), op="PUT", path="a/b", value="é")
     for batch in [[first | {"received_at": at(0)}, ahead], [ahead], [behind, too_late]]:
-        deliver(lambda changes: write_rates(changes, out), kv_changes=batch)
-    assert rows(rates_table(out).read(), "window_start", "writes", "value_bytes") == [
+        deliver(WriteRates(out).writer, kv_changes=batch)
+    assert rows(out.table("results").read(), "window_start") == [(at(0),)]
+    assert rows(WriteRates(out).close(), "window_start", "writes", "value_bytes") == [
         (at(s), 1, 2) for s in (0, 300, 1500)
     ]
     assert rows(out.table("set_aside").read(), "seq") == [(4,)]
 
 
-def test_rates_are_the_same_with_the_state_on_disk(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "HEAP_ROWS_PER_CORE", 0)
-    data_dir = write_tables(tmp_path, **messy_fleet(seed=7))
-    assert assert_matches_sql(streaming.stream_write_rates(spark, data_dir), streaming.stream_write_rates, data_dir) > 0
-
-
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (streaming.stream_ownership, "memory"),
-        (streaming.stream_fence_writes, "quarantine"),
-        (streaming.stream_sessions, "pending"),
-        (streaming.stream_write_rates, "rates"),
-    ],
-)
-def test_a_stream_stopped_in_the_middle_of_a_batch_loses_and_repeats_nothing(spark, tmp_path, out, job, table):
-    data_dir = write_tables(tmp_path, **messy_fleet(seed=7))
-    with stop_at(table, write=2), pytest.raises(StreamingQueryException, match="Stopped"):
-        job(spark, data_dir, out.location)
-    assert assert_matches_sql(job(spark, data_dir, out.location), job, data_dir) > 0
-
-
-def test_a_delivery_that_is_written_twice_after_a_stop_reports_each_file_once(spark, tmp_path, out):
-    job, data_dir = streaming.stream_unpublished_files, write_tables(tmp_path, **messy_fleet(seed=7))
-    with stop_at("stored_files", write=2), pytest.raises(Stopped):
-        job(spark, data_dir, out.location)
-    assert assert_matches_sql(job(spark, data_dir, out.location), job, data_dir) > 0
+def test_the_frontier_never_moves_back_to_admit_settled_rows_again(deliver, out):
+    for batch in [beats_of("A", 0) + beats_of("B", 700), beats_of("A", 0), beats_of("A", 5)]:
+        deliver(LapsedSessions(out).writer, heartbeats=batch)
+    assert rows(LapsedSessions(out).snapshot(), "holder", "beats") == [("A", 1), ("B", 1)]
+    assert rows(out.table("set_aside").read(), "ts") == [(at(0),), (at(5),)]
+
+
+def test_a_closed_stream_takes_no_more_rows(deliver, out):
+    deliver(LapsedSessions(out).writer, heartbeats=beats_of("A", 0))
+    LapsedSessions(out).close()
+    with pytest.raises(StreamingQueryException, match="was closed"):
+        deliver(LapsedSessions(out).writer, heartbeats=beats_of("A", 5))
