@@ -10,7 +10,7 @@ from holdfast.operators.changelog import (
     value_history,
 )
 from holdfast.operators.claims import replay_claims
-from holdfast.operators.graphs import connected_components, follow_chains, nearest_sources
+from holdfast.operators.graphs import connected_components, follow_chains, nearest_sources, reachable
 from holdfast.operators.joins import as_of, lookup, match_prefixes, points_within
 from holdfast.operators.layout import build_keys, cluster_keys, cluster_layouts, parse_keys
 from holdfast.operators.liveness import heartbeat_sessions, stoppable_sessions
@@ -62,6 +62,7 @@ __all__ = [
     "parse_keys",
     "points_within",
     "purge_terminated",
+    "reachable",
     "recovery_points",
     "replay_claims",
     "replay_compare_and_set",

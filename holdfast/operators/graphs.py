@@ -2,6 +2,7 @@
 
 Walking one step per Spark job would take as many jobs as the longest chain has links. Everything here doubles
 its stride instead, and writes each pass to the shared folder, so that a lost executor costs at most one pass.
+A pass is freed as soon as the next one has taken its place.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,11 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup
-from holdfast.session import materialize
-
-# A stride is doubled only while that joins at most so many pairs per original edge, or few pairs in all.
-MAX_PAIRS_PER_EDGE = 8
-FEW_PAIRS = 1_000_000
+from holdfast.session import materialize, release
 
 _WALK = ["_next", "root", "length", "total"]
 
@@ -48,7 +45,7 @@ def follow_chains(
     relays = materialize(walks.join(paused_at, "_node", "left_semi").select("_node", *_WALK))
     unfinished, before = relays.where("_next IS NOT NULL").count(), None
     while unfinished not in (0, before):
-        relays = materialize(_extend(relays, relays))
+        relays = _next_pass(relays, _extend(relays, relays))
         unfinished, before = relays.where("_next IS NOT NULL").count(), unfinished
 
     # Every pass finishes the shortest open walk that has an end, so those that are left go in circles.
@@ -101,53 +98,98 @@ def _extend(walks: DataFrame, relays: DataFrame) -> DataFrame:
     return walks.where("_next IS NULL").unionByName(continued)
 
 
+def _next_pass(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
+    written = materialize(rows)
+    if previous is not None:
+        release(previous)
+    return written
+
+
 def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """Spread `starts` (`node`, `hops`, `source`) along `edges` (`src`, `dst`, `hops`) until nothing improves.
+    """Spread distinct `starts` (`node`, `hops`, `source`) along `edges` (`src`, `dst`, `hops`) until nothing improves.
 
     Every reachable node ends with its fewest hops and, among the sources at that distance, the least one.
-    Starts from which no edge leaves are ignored. After each pass the edges are replaced by paths of twice as
-    many edges, unless they would multiply.
+    Starts from which no edge leaves are ignored. A pass follows each path for as long as its nodes sort close
+    together, writes only the nodes that it has improved, and then lengthens the edges.
     """
     edges = materialize(edges)
     starts = starts.join(edges.select(F.col("src").alias("node")).distinct(), "node", "left_semi")
-    reached = starts.withColumn("_improved", F.lit(True))
-    edge_count = edges.count()
-    budget, doubling = max(MAX_PAIRS_PER_EDGE * edge_count, FEW_PAIRS), True
-    while edge_count > 0:
-        reached = materialize(_relax(reached, edges))
-        if reached.where("_improved").isEmpty():
-            break
-        if doubling:
-            edge_count = _count_two_step_paths(edges)
-            doubling = 0 < edge_count <= budget
-        if doubling:
-            edges, reached = materialize(_two_step_paths(edges)), reached.withColumn("_improved", F.lit(True))
-    return reached.drop("_improved")
-
-
-def _relax(reached: DataFrame, edges: DataFrame) -> DataFrame:
-    """Offer the distances that have just improved to the nodes one edge further, and flag those that gain."""
-    frontier = reached.where("_improved").select(F.col("node").alias("src"), F.col("hops").alias("_base"), "source")
-    offers = lookup(edges, frontier, "src", "inner").select(
-        F.col("dst").alias("node"), (F.col("_base") + F.col("hops")).alias("hops"), "source"
-    )
-    # On a tie the known distance sorts before the offer, so only a strictly better offer improves a node.
-    options = reached.withColumn("_improved", F.lit(False)).unionByName(offers.withColumn("_improved", F.lit(True)))
-    best = options.groupBy("node").agg(F.min(F.struct("hops", "source", "_improved")).alias("_best"))
-    return best.select("node", "_best.*")
+    reached = improvements = materialize(starts.withColumn("hops", F.col("hops").cast("bigint")))
+    while True:
+        # On a tie the known distance sorts before the offer, so only a strictly better offer improves a node.
+        offers = _spread_in_batches(edges, reached).withColumn("_offered", F.lit(True))
+        best = _least(reached.withColumn("_offered", F.lit(False)).unionByName(offers), "_offered")
+        improved = materialize(best.where("_offered").drop("_offered"))
+        if improved.isEmpty():
+            release(edges)
+            return reached
+        improvements = improvements.unionByName(improved)
+        reached, edges = _least(improvements), _next_pass(edges, _lengthened(edges))
+
+
+def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `group` of `starts` with every `node` that `edges` (`src`, `dst`) lead to from its own, once."""
+    edges = materialize(edges.where("src != dst").select("src", "dst", F.lit(0).alias("hops")).distinct())
+    reached = materialize(starts.select("group", "node").distinct())
+    while True:
+        onward = lookup(reached.toDF("group", "src"), edges, "src", "inner").select("group", F.col("dst").alias("node"))
+        found = materialize(onward.distinct().join(reached, ["group", "node"], "left_anti"))
+        if found.isEmpty():
+            release(edges)
+            return reached
+        reached, edges = reached.unionByName(found), _next_pass(edges, _lengthened(edges))
 
 
-def _count_two_step_paths(edges: DataFrame) -> float:
-    ends = edges.select(F.stack(F.lit(2), "dst", F.lit(True), "src", F.lit(False)).alias("node", "arrives"))
-    degrees = ends.groupBy("node").agg(F.count_if("arrives").alias("entering"), F.count("*").alias("all"))
-    paths = F.col("entering").cast("double") * (F.col("all") - F.col("entering"))
-    return degrees.select(F.sum(paths)).first()[0] or 0
+def _least(distances: DataFrame, *ties: str) -> DataFrame:
+    best = F.min(F.struct("hops", "source", *ties)).alias("_best")
+    return distances.groupBy("node").agg(best).select("node", "_best.*")
 
 
-def _two_step_paths(edges: DataFrame) -> DataFrame:
+def _lengthened(edges: DataFrame) -> DataFrame:
+    """The edges for the next pass, given that all reached nodes have been taken one step along `edges`.
+
+    An edge that leaves a narrow node is replaced by the paths of two edges that end with it. A node is narrow if
+    it has no more such paths than edges, so chains and trees double their stride and a hub multiplies nothing.
+    """
+    ends = edges.select(F.stack(F.lit(2), "dst", F.lit(True), "src", F.lit(False)).alias("src", "arrives"))
+    entering, leaving = F.count_if("arrives").cast("double"), F.count_if(~F.col("arrives"))
+    hubs = ends.groupBy("src").agg((entering * leaving > entering + leaving).alias("_hub")).where("_hub")
     first = edges.select("src", F.col("dst").alias("_via"), F.col("hops").alias("_first"))
-    paths = lookup(first, edges.withColumnRenamed("src", "_via"), "_via", "inner").where("src != dst")
-    return paths.groupBy("src", "dst").agg(F.min(F.col("_first") + F.col("hops")).alias("hops"))
+    second = lookup(edges, hubs, "src", "left_anti").withColumnRenamed("src", "_via")
+    paths = lookup(first, second, "_via", "inner").where("src != dst").withColumn("hops", F.expr("_first + hops"))
+    longer = paths.select("src", "dst", "hops").unionByName(lookup(edges, hubs, "src", "left_semi"))
+    return longer.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+
+
+def _spread_in_batches(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The best distances that each Arrow batch of the sorted edges can offer by its own edges alone."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, size = pa.concat_arrays([batch["_from"], batch["_to"]]).dictionary_encode(), batch.num_rows
+            src, dst = ends.indices.to_numpy().reshape(2, size)
+            # A distance and the rank of its source make one number, which compares as the pair does.
+            by_source = pc.sort_indices(batch["source"]).to_numpy()
+            given = batch["_base"].fill_null(0).to_numpy() * size + np.argsort(by_source)
+            steps, never = batch["hops"].to_numpy().astype(np.int64) * size, np.iinfo(np.int64).max
+            best, active = np.full(len(ends.dictionary), never), np.flatnonzero(batch["_base"].is_valid())
+            np.minimum.at(best, src[active], given[active])
+            known = best.copy()
+            while len(active):
+                before = best.copy()
+                np.minimum.at(best, dst[active], before[src[active]] + steps[active])
+                active = np.flatnonzero((best < before)[src])
+            gained = np.unique(dst, return_index=True)[1]
+            gained = gained[(best < known)[dst[gained]]]
+            hops, rank = np.divmod(best[dst[gained]], size)
+            yield pa.record_batch(
+                {"node": batch["dst"].take(gained), "hops": hops, "source": batch["source"].take(by_source[rank])}
+            )
+
+    rows = lookup(edges, reached.select(F.col("node").alias("src"), F.col("hops").alias("_base"), "source"), "src")
+    ends = {"_from": F.to_json(F.array("src")), "_to": F.to_json(F.array("dst"))}
+    ordered = rows.repartitionByRange("src", "dst").sortWithinPartitions("src").withColumns(ends)
+    return ordered.mapInArrow(spread, reached.select("node", "hops", "source").schema.toNullable())
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -181,10 +223,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     In each pass every group joins its least neighbour, if that is less than itself, and the resulting trees
     are merged. The number of linked groups at least halves every two passes.
     """
-    labels = nodes.withColumn("component", F.col("node"))
+    labels, written = nodes.withColumn("component", F.col("node")), None
     while True:
         ordered = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        edges = materialize(ordered.where("src != dst").distinct())
+        edges = written = _next_pass(written, ordered.where("src != dst").distinct())
         if edges.isEmpty():
             return labels
         hooks = edges.groupBy("src").agg(F.min("dst").alias("dst"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import connected_components, follow_chains, graphs, nearest_sources
+from holdfast.operators import connected_components, follow_chains, graphs, nearest_sources, reachable
 from holdfast.session import materialize
 from tests.comparison import in_order, rows
 from tests.fleet import frame
@@ -66,9 +66,8 @@ def test_chains_end_at_a_root_a_missing_parent_or_never(tiny_batches, passes):
 
 
 @pytest.mark.parametrize("edge_count", [90, 900])
-def test_nearest_sources_equal_a_breadth_first_search(tiny_batches, monkeypatch, edge_count):
-    """The sparse graph doubles its stride. The dense one would multiply, so it must do without."""
-    monkeypatch.setattr(graphs, "FEW_PAIRS", 0)
+def test_nearest_sources_equal_a_breadth_first_search(tiny_batches, edge_count):
+    """The sparse graph has narrow nodes to lengthen its edges through. The dense one has only hubs."""
     chance = random.Random(edge_count)
     edges = [(chance.randrange(60), chance.randrange(60)) for _ in range(edge_count)]
     assert search(tiny_batches, edges, [3, 17, 99]) == breadth_first(edges, [3, 17, 99])
@@ -80,6 +79,25 @@ def test_a_deep_ladder_of_junctions_is_crossed_in_growing_strides(spark, passes)
     assert len(passes) < 25
 
 
+def test_a_long_scattered_line_is_walked_in_doubling_strides(tiny_batches, passes):
+    line = random.Random(1).sample(range(500), 500)
+    edges = frame(tiny_batches, "src int, dst int", zip(line, line[1:])).withColumn("hops", F.lit(1))
+    found = graphs.shortest_paths(edges, frame(tiny_batches, "node int, hops int, source int", [(line[0], 0, 0)]))
+    assert rows(found, "hops", "node") == list(enumerate(line))
+    assert len(passes) < 25
+
+
+def test_each_group_reaches_what_a_search_from_its_starts_finds(spark):
+    chance = random.Random(4)
+    edges = [(chance.randrange(70), chance.randrange(70)) for _ in range(90)] + [(n, n + 1) for n in range(69, 200)]
+    starts = {"a": [3, 17], "b": [17], "c": [69, 150], "d": [999]}
+    listed = frame(
+        spark, "group string, node int", [(group, node) for group, nodes in starts.items() for node in nodes]
+    )
+    expected = [(group, node) for group, nodes in starts.items() for node, _, _ in breadth_first(edges, nodes)]
+    assert rows(reachable(frame(spark, "src int, dst int", edges), listed)) == expected
+
+
 def test_components_take_the_name_of_their_least_node(tiny_batches):
     chance = random.Random(2)
     line = chance.sample(range(80), 80)
