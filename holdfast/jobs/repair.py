@@ -1,4 +1,4 @@
-"""Repair of a damaged dump, so that every job left in it can restart.
+"""Repair of a damaged dump, so that every job in it can restart or is listed as lost.
 
 The store is repaired as of the moment of the dump, which is also when the files were listed. Each step takes
 and returns entries with a `repair` column that names what was last done to them:
@@ -6,11 +6,13 @@ and returns entries with a `repair` column that names what was last done to them
     RESTORED_KEY      the log holds a write that the dump lacks
     RESTORED_VALUE    the log's last write is at least as new as the dump's entry and differs from it
     REMOVED_LEFTOVER  the log deleted the key after the dump's entry was written
-    REPOINTED         the pointer led to no readable file, but an earlier pointer of the same key does
-    DROPPED_POINTER   no pointer of the key is readable; without its graph, a job must be submitted again
+    REPOINTED         the pointer led to no usable file, but an earlier one since the key's last delete does
+    DROPPED_POINTER   no such pointer is usable; without its graph, a job must be submitted again
     RESET_STATUS      the status could not be read and was taken from the catalog
     ADVANCED_COUNTER  the counter was missing, unreadable or behind, and now lies past every known id
     RELEASED_LOCK     nothing was wrong but that a dead session held the key
+
+A file is usable if it can be read and nothing that it needs, however indirectly, is lost.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +29,11 @@ from holdfast.functions.states import (
     is_held,
 )
 from holdfast.operators.joins import greatest, lookup
-from holdfast.operators.layout import cluster_layouts, counter_value, parse_keys
+from holdfast.operators.layout import cluster_layouts, counter_value, job_readings, parse_keys
 from holdfast.operators.ranking import latest_rows
 from holdfast.plans.keys import find_stale_counters
-from holdfast.plans.views import changes_until, readable_files
+from holdfast.plans.storage import broken_files
+from holdfast.plans.views import changes_until, checkpoint_keys, for_each_cluster, readable_files
 from holdfast.session import materialize
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
@@ -39,7 +42,8 @@ from holdfast.sources.tables import Outputs
 def store_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore lost keys from the log, mend pointers, statuses and counters, and release dead locks.
 
-    Writes the repaired `snapshot` and returns the `repairs`: one row per key that differs from the dump.
+    Writes the repaired `snapshot` and the `lost_jobs`, which no longer have a graph key in it. Returns the
+    `repairs`: one row per key that differs from the dump.
     """
     out = Outputs(spark, output_dir)
     snapshot = read_table(spark, data_dir, "kv_snapshot")
@@ -58,7 +62,9 @@ def store_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None
     entries = materialize(entries.withColumn("changed", differs(entry, F.col("dumped"))))
     # Repairs take the dump's last index: newer than every replayed write, older than every write still to come.
     index = F.when(F.col("changed"), greatest(snapshot, "modify_index")).otherwise(F.col("modify_index"))
-    out.publish("snapshot", entries.where("present").select("path", "value", index.alias("modify_index"), "holder"))
+    repaired = entries.where("present").select("path", "value", index.alias("modify_index"), "holder")
+    out.publish("lost_jobs", lost_jobs(entries, layouts))
+    out.publish("snapshot", repaired)
     repairs = entries.where("changed").select(
         "path",
         "kind",
@@ -91,17 +97,27 @@ def restore_from_log(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return entries.where("present OR dumped IS NOT NULL").drop("logged")
 
 
+def lost_jobs(entries: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per cluster, the jobs whose graph key the `repair` removed, with the `restore_version` left to resubmit from."""
+    jobs = for_each_cluster(job_readings(entries.where("NOT present").select("path", "repair")), layouts, "graph")
+    place = ["checkpoint_folder", "job_id"]
+    left = checkpoint_keys(entries.where("present"), layouts).withColumnRenamed("folder", "checkpoint_folder")
+    points = left.groupBy(*place).agg(F.max("version_id").alias("restore_version"))
+    return jobs.join(points, place, "left").select("cluster_id", "job_id", "repair", "restore_version")
+
+
 def mend_pointers(entries: DataFrame, changes: DataFrame, files: DataFrame) -> DataFrame:
-    """Point graph and checkpoint keys at their last readable file, and drop those that never had one.
+    """Point graph and checkpoint keys at the last usable file of their current life, and drop those without one.
 
-    One unreadable checkpoint blocks a job's recovery, so dropping its key lets the job use the others.
+    One unusable checkpoint blocks a job's recovery, so dropping its key lets the job use the others.
     """
-    readable = readable_files(files).withColumnRenamed("file_path", "value")
-    entries = lookup(entries, readable, "value")
+    whole = readable_files(files).join(broken_files(files), "file_path", "left_anti")
+    usable = materialize(whole.withColumnRenamed("file_path", "value"))
+    entries = lookup(entries, usable, "value")
     broken = F.col("present") & F.col("kind").isin(*PAYLOAD_KINDS) & F.isnull("readable")
-    written = lookup(changes.where(~is_delete()), entries.where(broken).select("path"), "path", "left_semi")
-    usable = lookup(written, readable, "value", "left_semi")
-    fallbacks = usable.groupBy("path").agg(F.max_by("value", "seq").alias("older"))
+    history = lookup(lookup(changes, entries.where(broken).select("path"), "path", "left_semi"), usable, "value")
+    last_good = latest_rows(history.where(is_delete() | F.isnotnull("readable")), "path", "seq")
+    fallbacks = last_good.where(~is_delete()).select("path", F.col("value").alias("older"))
     entries = lookup(entries.withColumn("broken", broken), fallbacks, "path")
     found = F.isnotnull("older")
     repair = F.when(found, "REPOINTED").otherwise("DROPPED_POINTER")

@@ -66,7 +66,11 @@ def storage_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_state_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that depends, directly or through others, on a lost file, with the nearest such loss."""
-    files = read_table(spark, data_dir, "stored_files")
+    return broken_files(read_table(spark, data_dir, "stored_files"))
+
+
+def broken_files(files: DataFrame) -> DataFrame:
+    """The files from which refs lead to a name that is not stored, with the `hops` to the nearest `lost_path`."""
     needs = file_dependencies(files)
     stored = files.select(F.col("file_path").alias("node"), "kind")
     lost = materialize(needs.select(F.col("dst").alias("node")).distinct().join(stored, "node", "left_anti"))

@@ -6,6 +6,8 @@ from holdfast.jobs import store_repair_run
 from holdfast.jobs.recovery import plan_failover
 from holdfast.operators import cluster_layouts
 from holdfast.plans.keys import find_stale_counters
+from holdfast.plans.storage import broken_files
+from holdfast.plans.views import checkpoint_keys
 from holdfast.sources.inputs import read_table
 from tests.comparison import rows
 from tests.fleet import JOB_A, JOB_B, JOB_C, at, beats_of, log_of, messy_fleet, write_tables
@@ -83,6 +85,35 @@ def test_every_job_in_the_repaired_sample_can_restart(spark, sample_dir, out):
     repaired = out.table("snapshot").read()
     assert plan_failover(repaired, layouts, files).where("action LIKE 'BAD%'").isEmpty()
     assert find_stale_counters(repaired, layouts).isEmpty()
+    broken = broken_files(files)
+    assert not checkpoint_keys(dump, layouts).join(broken, "file_path").isEmpty()
+    assert checkpoint_keys(repaired, layouts).join(broken, "file_path").isEmpty()
+    before, after, lost = (
+        set(rows(jobs, "cluster_id", "job_id"))
+        for jobs in (
+            plan_failover(dump, layouts, files), plan_failover(repaired, layouts, files), out.table("lost_jobs").read()
+        )
+    )
+    assert lost and before - after <= lost and lost.isdisjoint(after)
+
+
+def test_a_broken_chain_is_unusable_and_no_pointer_comes_back_from_before_a_delete(spark, tmp_path, out):
+    graph, checkpoints = f"app/jobgraphs/{JOB_A}", f"app/checkpoints/{JOB_A}"
+    entries = {graph: "vault://lost", f"{checkpoints}1": "vault://good", f"{checkpoints}2": "vault://broken"}
+    data_dir = write_tables(
+        tmp_path,
+        ha_clusters=[{"cluster_id": 1}],
+        kv_changes=log_of({"value": "vault://good"}, {"op": "DELETE"}, {"value": "vault://lost"}, op="PUT", path=graph),
+        kv_snapshot=[{"path": path, "value": value, "modify_index": 3} for path, value in entries.items()],
+        stored_files=[
+            {"file_path": "vault://good", "content": b"x"},
+            {"file_path": "vault://broken", "content": b"x", "refs": ["vault://state"]},
+            {"file_path": "vault://state", "refs": ["vault://lost"]},
+        ],
+    )
+    dropped = store_repair_run(spark, data_dir, out.location).where("repair = 'DROPPED_POINTER'")
+    assert rows(dropped, "path") == [(f"{checkpoints}2",), (graph,)]
+    assert rows(out.table("lost_jobs").read()) == [(1, JOB_A, "DROPPED_POINTER", 1)]
 
 
 def test_applying_the_repairs_to_a_messy_dump_gives_the_repaired_one(spark, tmp_path, out):
