@@ -27,20 +27,21 @@ def checkpoint_recovery(
     """
     out = Outputs(spark, output_dir)
     layouts = cluster_layouts(read_table(spark, data_dir, "ha_clusters"))
-    files = read_table(spark, data_dir, "stored_files")
+    snapshot, files = read_table(spark, data_dir, "kv_snapshot"), read_table(spark, data_dir, "stored_files")
     job = ["folder", "job_id"]
     key = [*job, "version_id", "path", "file_path"]
-    keys = materialize(_resolved_checkpoints(read_table(spark, data_dir, "kv_snapshot"), layouts, files))
+    keys = materialize(_resolved_checkpoints(snapshot, layouts, readable_files(files)))
     unreadable = out.publish("unreadable", keys.where("NOT resolved").select(*key))
     if strict:
         require_none(unreadable, "a job has a checkpoint that cannot be read")
 
     intact = delete_keys(keys.select(*key), unreadable, job)
     recovered = out.publish("recovered", lookup(intact, files.select("file_path", "content"), "file_path", "inner"))
-    digests = recovered.select(
-        *job, F.col("version_id").alias("restore_version"), F.sha2("content", 256).alias("restore_sha256")
-    )
-    jobs = lookup(summarize_recovery(keys, job, "version_id"), digests, [*job, "restore_version"])
+    summary = summarize_recovery(keys, job, "version_id")
+    point = [*job, "restore_version"]
+    restored = recovered.withColumnRenamed("version_id", "restore_version").join(summary, point, "left_semi")
+    jobs = summary.join(restored.select(*point, F.sha2("content", 256).alias("restore_sha256")), point, "left")
+    jobs = jobs.select(*summary.columns, "restore_sha256")
     return for_each_cluster(jobs, layouts, "checkpoint").select("cluster_id", *jobs.drop("folder").columns)
 
 
@@ -103,10 +104,11 @@ def plan_failover(snapshot: DataFrame, layouts: DataFrame, files: DataFrame) ->
     Done jobs are skipped. The others restore their greatest checkpoint, or start fresh if they have none,
     unless something that they need cannot be read.
     """
+    readable = materialize(readable_files(files))
     graph_keys = job_readings(snapshot.select("path", F.col("value").alias("file_path")))
-    jobs = lookup(for_each_cluster(graph_keys, layouts, "graph"), readable_files(files), "file_path")
+    jobs = lookup(for_each_cluster(graph_keys, layouts, "graph"), readable, "file_path")
     jobs = with_job_entry(with_job_entry(jobs, snapshot, "status"), snapshot, "counter")
-    checkpoints = _resolved_checkpoints(snapshot, layouts, files).withColumnRenamed("folder", "checkpoint_folder")
+    checkpoints = _resolved_checkpoints(snapshot, layouts, readable).withColumnRenamed("folder", "checkpoint_folder")
     place = ["checkpoint_folder", "job_id"]
     jobs = lookup(jobs, summarize_recovery(checkpoints, place, "version_id"), place)
 
@@ -129,5 +131,5 @@ def plan_failover(snapshot: DataFrame, layouts: DataFrame, files: DataFrame) ->
     )
 
 
-def _resolved_checkpoints(snapshot: DataFrame, layouts: DataFrame, files: DataFrame) -> DataFrame:
-    return resolve_payloads(checkpoint_keys(snapshot, layouts), readable_files(files), "file_path", "readable")
+def _resolved_checkpoints(snapshot: DataFrame, layouts: DataFrame, readable: DataFrame) -> DataFrame:
+    return resolve_payloads(checkpoint_keys(snapshot, layouts), readable, "file_path", "readable")

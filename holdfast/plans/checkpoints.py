@@ -14,6 +14,7 @@ from holdfast.operators.ranking import latest_rows
 from holdfast.operators.statistics import exact_percentiles
 from holdfast.operators.timeline import Timeline
 from holdfast.plans.views import current_checkpoints
+from holdfast.session import materialize
 from holdfast.sources.inputs import read_table
 
 
@@ -115,11 +116,12 @@ def subtask_state_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkpoint_health_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkpoint counts, bytes and exact duration percentiles per cluster and day, per cluster and in all."""
     duration = micros_between(F.col("triggered_at"), F.col("ts"))
-    checkpoints = (
+    checkpoints = materialize(
         read_table(spark, data_dir, "completed_checkpoints")
         .select("seq", "job_id", "cluster_id", "state_bytes", "ts", "triggered_at")
         .distinct()
         .withColumns({"day": F.col("ts").cast("date"), "duration": F.when(F.expr("ts >= triggered_at"), duration)})
+        .drop("seq", "ts", "triggered_at")
     )
     groups = ["level", "cluster_id", "checkpoint_day"]
     levels = F.expr("stack(3, 'CLUSTER_DAY', cluster_id, day, 'CLUSTER', cluster_id, NULL, 'FLEET', NULL, NULL)")
