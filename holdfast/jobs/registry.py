@@ -1,17 +1,28 @@
-"""The job registry, which stores each job's status under the session that wrote it."""
+"""The job registry, which stores each job's status under the session that wrote it.
+
+An instance continues from the table `registry`, whose last label tells how far into the calls it reaches. Every
+call's answer goes to `replies` before the registry moves past it, so a stopped run can simply be repeated.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.states import REGISTRY_WRITES
 from holdfast.operators.claims import replay_claims
-from holdfast.plans.views import holder_sessions
-from holdfast.session import materialize
+from holdfast.operators.joins import lookup
+from holdfast.operators.measures import LastKnown
+from holdfast.operators.ranking import latest_rows
+from holdfast.operators.timeline import Timeline
+from holdfast.plans.views import BEFORE_ANY_SEQ, holder_sessions
+from holdfast.session import materialize, scratch_scope
+from holdfast.sources.batches import even_batches, position_reached
 from holdfast.sources.inputs import read_table
-from holdfast.sources.tables import Outputs
+from holdfast.sources.tables import KeyedTable, Outputs
+
+REGISTRY_SCHEMA = "job_id string, status string, owner string"
 
 
-def job_registry_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def job_registry_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 1) -> DataFrame:
     """Store status writes unless another live session holds the job's key, then look up every known job.
 
     Writes the jobs with a stored status to `registry`, and the blocked calls with the `owner` that blocked them
@@ -19,30 +30,92 @@ def job_registry_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     out = Outputs(spark, output_dir)
     calls = read_table(spark, data_dir, "status_calls")
-    writes = materialize(decide_writes(calls, read_table(spark, data_dir, "heartbeats")))
-    refused = out.publish("refused", writes.where("refused").drop("refused"))
-    moves_owner = F.expr("op = 'CLEAR' OR holder IS NOT NULL")
-    registry = out.publish(
-        "registry",
-        writes.where("NOT refused")
-        .groupBy("job_id")
-        .agg(F.max_by("op", "seq").alias("status"), F.max_by("owner", F.when(moves_owner, F.col("seq"))).alias("owner"))
-        .where("status != 'CLEAR'"),
-    )
+    serve_calls(out, calls, read_table(spark, data_dir, "heartbeats"), runs)
+    refused = out.publish("refused", reply_table(out).read().where("reply = 'REFUSED'").select(*calls.columns, "owner"))
     jobs = read_table(spark, data_dir, "job_catalog").select("job_id").union(calls.select("job_id")).distinct()
     refusals = refused.groupBy("job_id").agg(F.count("*").alias("refused"))
-    answers = jobs.join(registry, "job_id", "left").join(refusals, "job_id", "left")
+    answers = jobs.join(out.table("registry").read(), "job_id", "left").join(refusals, "job_id", "left")
     return answers.fillna({"status": "PENDING", "refused": 0})
 
 
-def decide_writes(calls: DataFrame, heartbeats: DataFrame) -> DataFrame:
-    """The calls that write, each marked `refused` if a different, live `owner` held the job's key.
+def job_registry_handover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Serve all calls, reads included, by several instances in turn, and return each call's reply.
 
-    A clear always succeeds and frees the key. A write without a session always succeeds and claims nothing.
+    The `reply` is `STORED`, `REFUSED`, `CLEARED`, `READ` or `IGNORED`, with the job's status and owner after it.
     """
-    writes = calls.where(F.col("op").isin(*REGISTRY_WRITES))
-    clears, holder = F.col("op") == "CLEAR", F.col("holder")
-    claims = writes.where(clears | holder.isNotNull()).withColumn("holder", F.when(~clears, holder))
-    decided = replay_claims(claims, materialize(holder_sessions(heartbeats)), "job_id", "seq")
-    everything = decided.unionByName(writes.where(~clears & holder.isNull()), allowMissingColumns=True)
-    return everything.withColumn("refused", F.coalesce(holder != F.col("owner"), F.lit(False)))
+    out = Outputs(spark, output_dir)
+    serve_calls(out, read_table(spark, data_dir, "status_calls"), read_table(spark, data_dir, "heartbeats"), runs)
+    return reply_table(out).read().select("seq", "job_id", "reply", "status", "owner")
+
+
+def reply_table(out: Outputs) -> KeyedTable:
+    """The answer to each call. A call that is served again, after a stop, has one answer all the same."""
+    return out.keyed_table("replies", "seq", "attempt")
+
+
+def serve_calls(out: Outputs, calls: DataFrame, heartbeats: DataFrame, runs: int) -> None:
+    """Serve the calls beyond the stored position, in that many consecutive `runs`."""
+    reached = position_reached(out.table("registry").labels())
+    if reached is not None:
+        _serve_stragglers(out, calls.where(F.col("seq") <= reached), heartbeats)
+    for batch in even_batches([calls.select("seq")], runs, reached):
+        with scratch_scope():
+            stored = out.table("registry").read(like=REGISTRY_SCHEMA)
+            replies = materialize(answer_calls(stored, batch.rows(calls, "seq"), heartbeats))
+            _record_replies(out, replies)
+            out.table("registry").replace(_registry_after(stored, replies), batch.label)
+
+
+def answer_calls(stored: DataFrame, calls: DataFrame, heartbeats: DataFrame) -> DataFrame:
+    """Each distinct call with its `reply` and the job's `status` and `owner` after it, starting from `stored`."""
+    asked = calls.groupBy("job_id").agg(F.min("ts").alias("ts")).join(stored, "job_id")
+    openings = asked.withColumnsRenamed({"status": "op", "owner": "holder"}).withColumn("seq", F.lit(BEFORE_ANY_SEQ))
+    op, holder = F.col("op"), F.col("holder")
+    writes, clears = op.isin(*REGISTRY_WRITES), op == "CLEAR"
+    # A clear always succeeds and frees the key. A write without a session always succeeds and claims nothing.
+    claims, log = clears | (writes & holder.isNotNull()), calls.unionByName(openings)
+
+    def sessions_of(holders: DataFrame) -> DataFrame:
+        beats = lookup(heartbeats.select("holder", "ts", "op", "ok"), holders, "holder", "left_semi")
+        return holder_sessions(materialize(beats))
+
+    claiming = materialize(log.where(claims).withColumn("holder", F.when(~clears, holder)))
+    decided = replay_claims(claiming, sessions_of, "job_id", "seq")
+    refused = F.coalesce(holder != F.col("owner"), F.lit(False))
+    reply = F.when(clears, "CLEARED").when(refused, "REFUSED").when(writes, "STORED").when(op == "GET", "READ")
+    served = Timeline.of(calls, "job_id", "seq").scan(
+        decided.unionByName(log.where(~claims), allowMissingColumns=True),
+        distinct=True,
+        written=LastKnown(F.when(writes & ~refused, op)),
+        claimed=LastKnown(F.when(claims, F.struct("owner"))),
+    )
+    status = F.when(F.col("written") != "CLEAR", F.col("written")).otherwise("PENDING")
+    answers = [reply.otherwise("IGNORED").alias("reply"), status.alias("status"), "claimed.owner"]
+    return served.where(F.col("seq") > BEFORE_ANY_SEQ).select(*calls.columns, *answers)
+
+
+@scratch_scope()
+def _serve_stragglers(out: Outputs, passed: DataFrame, heartbeats: DataFrame) -> None:
+    """Serve anew, from their first call, just the jobs of which a call turned up behind the stored position.
+
+    The replies come last here, because it is by their absence that such calls are found.
+    """
+    unanswered = passed.join(out.table("replies").read().select("seq"), "seq", "left_anti")
+    jobs = materialize(unanswered.select("job_id").distinct())
+    if not jobs.isEmpty():
+        stored = out.table("registry").read()
+        replies = materialize(answer_calls(stored.limit(0), lookup(passed, jobs, "job_id", "left_semi"), heartbeats))
+        out.table("registry").replace(_registry_after(stored, replies))
+        _record_replies(out, replies)
+
+
+def _record_replies(out: Outputs, replies: DataFrame) -> None:
+    table = reply_table(out)
+    table.merge(replies.withColumn("attempt", F.lit(len(table.labels()))))
+
+
+def _registry_after(stored: DataFrame, replies: DataFrame) -> DataFrame:
+    last = latest_rows(replies, "job_id", "seq").select(*stored.columns)
+    return stored.join(last, "job_id", "left_anti").unionByName(last.where("status != 'PENDING'"))

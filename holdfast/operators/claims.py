@@ -5,17 +5,15 @@ over each key's calls in one task, the replay asks for every call at once: if th
 be the next to succeed? The calls that really succeed are then the chain that starts at the key's first call.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
 
 from holdfast.functions.columns import differs
 from holdfast.operators.graphs import shortest_paths
-from holdfast.operators.joins import as_of, lookup
+from holdfast.operators.joins import as_of, as_of_timeline, lookup
 from holdfast.operators.measures import Following, LastKnown, RunningCount, RunningMax
 from holdfast.operators.timeline import Timeline
 from holdfast.session import materialize
@@ -25,11 +23,12 @@ BLOCK_BITS = 3
 _NEVER = 2**63 - 1
 
 
-def replay_claims(calls: DataFrame, sessions: DataFrame, key: str, order: str) -> DataFrame:
+def replay_claims(calls: DataFrame, sessions_of: Callable[[DataFrame], DataFrame], key: str, order: str) -> DataFrame:
     """Add to each distinct call the key's `owner` after it. A call was refused if that is not its `holder`.
 
-    A call with a holder claims the key at its `ts`, and fails if another holder owns the key and has a row in
-    `sessions` that covers that time, both ends included. A call without a holder always frees the key.
+    A call with a holder claims the key at its `ts`, and fails if another holder owns the key and has a session
+    that covers that time, both ends included. A call without a holder always frees the key. `sessions_of` is
+    asked once, and only for the holders whose claim another holder follows.
     """
     timeline = Timeline.of(calls, key, order)
     turns = timeline.scan(calls, distinct=True, _turn=RunningCount(), _next_holder=Following("holder"))
@@ -38,7 +37,7 @@ def replay_claims(calls: DataFrame, sessions: DataFrame, key: str, order: str) -
 
     turn = F.col("_turn")
     successor = F.when(F.col("_challenged"), F.coalesce("_successor", F.lit(_NEVER))).otherwise(turn + 1)
-    turns = turns.join(_successors(turns, sessions, key), [key, "_turn"], "left").withColumn("_successor", successor)
+    turns = turns.join(_successors(turns, sessions_of, key), [key, "_turn"], "left").withColumn("_successor", successor)
     turns = timeline.scan(turns, _reach=RunningMax("_successor", before=True))
     contested = F.coalesce(F.col("_reach") > turn, F.lit(False))
     turns = materialize(turns.select(*calls.columns, "_turn", "_successor", contested.alias("_contested")))
@@ -51,61 +50,40 @@ def replay_claims(calls: DataFrame, sessions: DataFrame, key: str, order: str) -
 
 
 def _chain(stretches: DataFrame, key: str) -> DataFrame:
-    """The turns that are reached from an uncontested one by following successors.
-
-    Each batch of sorted turns is walked from its first uncontested one. That leaves undecided only the turns
-    before it, whose stretch began in another batch.
-    """
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            due, reached = None, []
-            for turn, successor, contested in zip(*batch.drop_columns(key).to_pydict().values()):
-                if not contested or turn == due:
-                    due = successor
-                    reached.append(True)
-                else:
-                    reached.append(None if due is None else False)
-            yield batch.append_column("_reached", pa.array(reached, pa.bool_()))
-
-    schema = StructType([*stretches.schema.fields, StructField("_reached", BooleanType())])
-    ordered = stretches.repartitionByRange(key, "_turn").sortWithinPartitions(key, "_turn")
-    walked = materialize(ordered.mapInArrow(walk, schema))
-
+    """The contested turns that are reached from an uncontested one by following successors."""
     here, there = F.struct(key, "_turn"), F.struct(key, F.col("_successor").alias("_turn"))
     zero = F.lit(0).alias("hops")
-    undecided = walked.where("_reached IS NULL").select(here.alias("dst"))
-    links = walked.where("_reached IS NOT FALSE").select(here.alias("src"), there.alias("dst"), zero)
-    known = walked.where("_reached").select(here.alias("node"), zero, F.lit(0).alias("source"))
-    further = shortest_paths(lookup(links, undecided, "dst", "left_semi"), known)
-    return known.union(further).select("node.*").distinct()
+    links = stretches.select(here.alias("src"), there.alias("dst"), zero)
+    contested = stretches.where("_contested").select(here.alias("dst"))
+    sure = stretches.where("NOT _contested").select(here.alias("node"), zero, F.lit(0).alias("source"))
+    return shortest_paths(lookup(links, contested, "dst", "left_semi"), sure).select("node.*")
 
 
-def _successors(turns: DataFrame, sessions: DataFrame, key: str) -> DataFrame:
+def _successors(turns: DataFrame, sessions_of: Callable[[DataFrame], DataFrame], key: str) -> DataFrame:
     """For each challenged claim, the first later call that its holder would not block; no row if there is none.
 
     A search looks at a few blocks per pass. It skips a block that one session of the holder covers whole, and
     moves up a level if it skipped them all, or down into the first that it could not skip. A long ownership
     therefore costs a logarithmic number of comparisons, not one per call that it blocks.
     """
-    blocks = materialize(_blocks(turns, key))
-    lives = sessions.select("holder", F.col("started_at").alias("_earliest"), "expires_at")
+    blocks, challenged = materialize(_blocks(turns, key)), turns.where("_challenged")
+    sessions = sessions_of(challenged.select("holder").distinct())
+    lives = materialize(sessions.select("holder", F.col("started_at").alias("_earliest"), "expires_at"))
+    timeline = as_of_timeline(challenged.withColumnRenamed("ts", "_earliest"), lives, "holder", "_earliest")
     blocked = (F.col("state.expires_at") >= F.col("_latest")) & ~F.col("_frees")
     skipped = F.coalesce(blocked & differs(F.col("holder"), F.col("_sole_holder")), F.lit(False))
     search = [key, "_turn", "holder", "_level", "_from", "_width"]
     level, start, width, stop = F.col("_level"), F.col("_from"), F.col("_width"), F.col("_stop")
     first_parent = F.shiftright(start, BLOCK_BITS)
     parents = F.sequence(first_parent, first_parent + width - 1)
-    searches = turns.where("_challenged").withColumns(
-        {"_level": F.lit(0), "_from": F.col("_turn") + 1, "_width": F.lit(2)}
-    )
+    searches = challenged.withColumns({"_level": F.lit(0), "_from": F.col("_turn") + 1, "_width": F.lit(2)})
     found = []
     while True:
         probes = searches.select(*search, F.explode(parents).alias("_parent"))
-        probes = materialize(lookup(probes, blocks, [key, "_level", "_parent"], "inner").where("_block >= _from"))
+        probes = lookup(probes, blocks, [key, "_level", "_parent"], "inner").where("_block >= _from")
         searching = lookup(lives, searches.select("holder").distinct(), "holder", "left_semi")
         outcomes = materialize(
-            as_of(probes, searching, "holder", "_earliest")
+            as_of(probes, searching, "holder", "_earliest", timeline=timeline)
             .groupBy(*search)
             .agg(F.min(F.when(~skipped, F.col("_block"))).alias("_stop"), F.max("_block").alias("_last"))
         )

@@ -50,9 +50,10 @@ def test_claims_are_decided_as_if_in_turn(spark_with, scenario):
     calls, sessions = scenario()
     log = [("job", seq, at(second), holder) for seq, (second, holder) in enumerate(calls)]
     lives = [(holder, at(start), at(end)) for holder, start, end in sessions]
+    known = frame(spark, "holder string, started_at timestamp_ntz, expires_at timestamp_ntz", lives)
     decided = replay_claims(
         frame(spark, "key string, seq bigint, ts timestamp_ntz, holder string", log + log[::9]),
-        frame(spark, "holder string, started_at timestamp_ntz, expires_at timestamp_ntz", lives),
+        lambda holders: known.join(holders, "holder"),
         "key",
         "seq",
     )
