@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.states import TERMINAL_STATUSES
+from holdfast.functions.times import moment
 from holdfast.operators.joins import lookup
 from holdfast.operators.layout import DEFAULT_RETENTION, cluster_layouts
+from holdfast.operators.manifests import resolve_payloads
 from holdfast.operators.merge import lookup_with_default
 from holdfast.operators.ranking import newest_rows
 from holdfast.plans.views import current_checkpoints
@@ -13,7 +16,7 @@ from holdfast.sources import payloads
 from holdfast.sources.batches import even_batches
 from holdfast.sources.inputs import read_table
 from holdfast.sources.payloads import PayloadStore
-from holdfast.sources.tables import Outputs
+from holdfast.sources.tables import Outputs, Table
 
 IDENTITY = ["job_id", "checkpoint_id", "seq"]
 PAYLOAD = ["state_bytes", "operator_states"]
@@ -35,6 +38,64 @@ def checkpoint_store_run(spark: SparkSession, data_dir: str, output_dir: str | N
     return stored.select("job_id", "checkpoint_id", "recency", "seq", "payload_id", "state_bytes")
 
 
+def checkpoint_store_lifecycle(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, handover: str = "2025-03-08 00:00:00"
+) -> DataFrame:
+    """Add checkpoints until the `handover`, recover from the written store, add the rest, and remove ended jobs.
+
+    Writes the `store`, the `refused` checkpoints, each job's `recovery`, the pointers that were `unreadable` then,
+    and the `retired` ones. Returns what each job recovered, lost by ending, and kept. Each phase is recorded
+    before the next changes the store, so a rerun goes on where the last run stopped.
+    """
+    out = Outputs(spark, output_dir)
+    completed = read_table(spark, data_dir, "completed_checkpoints")
+    catalog, clusters = read_table(spark, data_dir, "job_catalog"), read_table(spark, data_dir, "ha_clusters")
+    limits = materialize(job_limits(catalog, clusters))
+    barred, early = limits.where("retention < 1"), F.col("ts") < moment(handover)
+    out.publish("refused", lookup(completed, barred, "job_id", "inner"))
+
+    first_instance = PayloadStore(spark, out.path("store"))
+    if not first_instance.manifest.exists():
+        add_checkpoints(first_instance, completed.where(early), limits)
+
+    store, recovery, retired = PayloadStore(spark, out.path("store")), out.table("recovery"), out.table("retired")
+    if not recovery.exists():
+        recovery.replace(recover_store(store, out.table("unreadable")))
+    if not retired.exists():
+        if not (damaged := recovery.read().where("recovered = 0")).isEmpty():
+            store.withdraw(store.manifest.read().join(damaged, "job_id", "left_semi"))
+        add_checkpoints(store, completed.where(~early), limits)
+        ended = catalog.where(F.col("last_status").isin(*TERMINAL_STATUSES))
+        retired.replace(store.manifest.read().join(ended, "job_id", "left_semi"))
+    store.withdraw(retired.read())
+
+    jobs = completed.select("job_id").distinct().join(barred, "job_id", "left_anti")
+    return _life_reports(jobs.join(recovery.read(), "job_id", "left"), retired.read(), store.manifest.read())
+
+
+def _life_reports(recoveries: DataFrame, retired: DataFrame, kept: DataFrame) -> DataFrame:
+    removed = retired.groupBy("job_id").agg(F.count("*").alias("retired"))
+    ids = kept.groupBy("job_id").agg(F.sort_array(F.collect_list("checkpoint_id")).alias("kept_ids"))
+    jobs = recoveries.join(removed, "job_id", "left").join(ids, "job_id", "left").fillna(0, ["recovered", "retired"])
+    return jobs.withColumn("kept_ids", F.coalesce("kept_ids", F.array()))
+
+
+def recover_store(store: PayloadStore, unreadable: Table) -> DataFrame:
+    """Per job, how many checkpoints are `recovered` from a written store, and the id and size of the greatest.
+
+    A job with a pointer whose payload is missing recovers nothing, and such pointers replace the table `unreadable`.
+    """
+    sizes = store.payloads.read().select("payload_id", F.struct("state_bytes").alias("payload"))
+    pointers = materialize(resolve_payloads(store.manifest.read(), sizes))
+    unreadable.replace(pointers.where("NOT resolved").select(*IDENTITY, "payload_id"))
+    whole = F.bool_and("resolved")
+    return pointers.groupBy("job_id").agg(
+        F.when(whole, F.count("*")).otherwise(0).alias("recovered"),
+        F.when(whole, F.max("checkpoint_id")).alias("restore_version"),
+        F.when(whole, F.max_by("payload.state_bytes", "checkpoint_id")).alias("restore_bytes"),
+    )
+
+
 def job_limits(catalog: DataFrame, clusters: DataFrame) -> DataFrame:
     """The `retention` limit of every job whose cluster is known."""
     return lookup(catalog, cluster_layouts(clusters), "cluster_id", "inner").select("job_id", "retention")

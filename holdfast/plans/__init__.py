@@ -12,7 +12,7 @@ from holdfast.plans.checkpoints import (
     version_summary,
 )
 from holdfast.plans.counters import assign_sequence, next_sequence, reissued_ids, split_brain_overlaps
-from holdfast.plans.feeds import approx_hot_keys, feed_delivery_audit
+from holdfast.plans.feeds import approx_hot_keys, feed_delivery_audit, silent_write_failures
 from holdfast.plans.incidents import failover_cause_groups, shared_host_domains
 from holdfast.plans.keys import (
     build_keys,
@@ -105,6 +105,7 @@ __all__ = [
     "scan_prefix",
     "session_lapse_impact",
     "shared_host_domains",
+    "silent_write_failures",
     "snapshot_diff",
     "snapshot_reconciliation",
     "split_brain_overlaps",

@@ -1,17 +1,23 @@
-"""Queries on how the feeds are delivered and where their load lies."""
+"""Queries on how the feeds are delivered, where their load lies, and what never reached them."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.states import MAX_DELAY
+from holdfast.functions.states import MAX_DELAY, is_delete
 from holdfast.functions.times import MICROSECOND, micros_between
 from holdfast.operators.changelog import mark_overtaken
+from holdfast.operators.joins import as_of, lookup
+from holdfast.operators.layout import cluster_folders, cluster_layouts
 from holdfast.operators.statistics import frequent_values
 from holdfast.operators.timeline import Timeline
+from holdfast.session import materialize
 from holdfast.sources.inputs import read_table
 
 # The error allowed in a hot key's count, as a fraction of the count that makes a key hot.
 HOT_KEY_TOLERANCE = 0.4
+_ANY_VALUE = "*"
 
 
 def feed_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +30,43 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.001) ->
     return frequent_values(read_table(spark, data_dir, "kv_changes"), "path", share, HOT_KEY_TOLERANCE * share)
 
 
+def silent_write_failures(spark: SparkSession, data_dir: str, within_seconds: int = 60) -> DataFrame:
+    """Checkpoints, graphs and counter settings that a caller reported as done, but that the store never wrote.
+
+    A call is confirmed by a write to its key at most `within_seconds` before or after it; a counter must also get
+    the value that was set. The `finding` is `NO_LAYOUT` if the job's key cannot be known, else `NOT_STORED`.
+    """
+    within = timedelta(seconds=within_seconds)
+    catalog = read_table(spark, data_dir, "job_catalog").select("job_id", "cluster_id")
+    folders = cluster_folders(cluster_layouts(read_table(spark, data_dir, "ha_clusters")))
+    calls = lookup(lookup(_writing_calls(spark, data_dir), catalog, "job_id"), folders, ["cluster_id", "kind"])
+    call = ["kind", "seq", "job_id", "ts", F.concat("folder", "job_id", "suffix").alias("path")]
+    probes = materialize(calls.select(*call, "value", (F.col("ts") + within).alias("at")))
+
+    is_number, anything = F.col("value").rlike(r"\A-?[0-9]{1,19}\z"), F.lit(_ANY_VALUE)
+    confirms = F.explode(F.when(is_number, F.array(anything, "value")).otherwise(F.array(anything)))
+    changes = read_table(spark, data_dir, "kv_changes")
+    writes = changes.where(~is_delete()).select("path", confirms.alias("value"), F.col("ts").alias("at"))
+    # If any write lies in a call's span, the last one before the span's end does.
+    confirmed = F.coalesce(F.col("state.at") >= F.col("ts") - within, F.lit(False))
+    failures = as_of(probes, writes, ["path", "value"], "at").where(~confirmed).drop("value", "at", "state").distinct()
+    return failures.withColumn("finding", F.when(F.isnull("path"), "NO_LAYOUT").otherwise("NOT_STORED"))
+
+
+def _writing_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that should lead to a write, with what follows the job id in its key and the `value` it needs."""
+
+    def calls(table: str, kind: str, condition: str, *details: str) -> DataFrame:
+        chosen = read_table(spark, data_dir, table).where(condition)
+        return chosen.selectExpr("seq", "job_id", "ts", *details).withColumn("kind", F.lit(kind))
+
+    graphs = calls("graph_calls", "graph", "op = 'PUT' AND graph IS NOT NULL")
+    checkpoints = calls("completed_checkpoints", "checkpoint", "true", "string(checkpoint_id) AS suffix")
+    counters = calls("counter_calls", "counter", "op = 'SET' AND set_to IS NOT NULL", "string(set_to) AS value")
+    every = graphs.unionByName(checkpoints, allowMissingColumns=True).unionByName(counters, allowMissingColumns=True)
+    return every.fillna({"suffix": "", "value": _ANY_VALUE})
+
+
 def _audit(spark: SparkSession, data_dir: str, feed: str, key: str) -> DataFrame:
     log = read_table(spark, data_dir, feed)
     day = F.col("received_at").cast("date").alias("received_day")

@@ -6,7 +6,7 @@ from holdfast import jobs
 from holdfast.errors import ValidationError
 from holdfast.jobs.checkpoint_store import add_checkpoints
 from holdfast.jobs.graph_store import apply_graph_calls
-from holdfast.jobs.histories import load_lock_states, load_session_calls
+from holdfast.jobs.histories import load_lock_states, load_session_calls, read_sessions, read_terms
 from holdfast.jobs.merges import merge_delivery, merged_entries, start_from_dump
 from holdfast.operators import orphaned_payloads
 from holdfast.sources.inputs import read_table
@@ -33,7 +33,7 @@ def assert_unique(table, column):
 
 
 @pytest.mark.parametrize("job", [jobs.checkpoint_store_run, jobs.job_graph_store_run])
-@pytest.mark.parametrize(("table", "write"), [("manifest", 2), ("payloads", 3)])
+@pytest.mark.parametrize(("table", "write"), [("payloads", 2), ("manifest", 2), ("evictions", 1)])
 def test_a_stopped_store_has_no_dangling_pointer_and_a_rerun_tidies_up(spark, messy, out, job, table, write):
     def nothing_dangles():
         store = PayloadStore(spark, out.path("store"))
@@ -83,9 +83,9 @@ def test_a_late_lock_state_splits_a_term_and_renumbers_the_later_ones(spark, tmp
     states = log_of(*[{"holder": holder} for holder in ["Z", "A", None, "A", "B"]], resource="lock")
     log = read_table(spark, write_tables(tmp_path, leader_log=states), "leader_log")
     load_lock_states(out, log.where("seq != 3"), "first")
-    assert rows(out.table("terms").read(), "term_no", "start_seq") == [(1, 1), (2, 2), (3, 5)]
+    assert rows(read_terms(out), "term_no", "start_seq") == [(1, 1), (2, 2), (3, 5)]
     load_lock_states(out, log.where("seq = 3"), "late")
-    assert rows(out.table("terms").read(), "term_no", "start_seq") == [(1, 1), (2, 2), (3, 4), (4, 5)]
+    assert rows(read_terms(out), "term_no", "start_seq") == [(1, 1), (2, 2), (3, 4), (4, 5)]
 
 
 def test_an_open_session_lapses_when_any_later_call_moves_the_clock(spark, tmp_path, out):
@@ -93,9 +93,9 @@ def test_an_open_session_lapses_when_any_later_call_moves_the_clock(spark, tmp_p
         spark, write_tables(tmp_path, heartbeats=beats_of("A", 0) + beats_of("B", 60, ok=False)), "heartbeats"
     )
     load_session_calls(out, calls.where("ok"), "first")
-    assert rows(out.table("sessions").read(), "end_reason") == [("OPEN",)]
+    assert rows(read_sessions(out), "end_reason") == [("OPEN",)]
     load_session_calls(out, calls.where("NOT ok"), "second")
-    assert rows(out.table("sessions").read(), "end_reason") == [("LAPSED",)]
+    assert rows(read_sessions(out), "end_reason") == [("LAPSED",)]
     assert rows(out.table("errors").read(), "holder") == [("B",)]
 
 
@@ -151,6 +151,85 @@ def test_the_registry_refuses_a_write_only_while_another_owner_lives(spark, tmp_
     assert rows(out.table("refused").read(), "seq", "holder", "owner") == [(2, "B", "A")]
 
 
+@pytest.mark.parametrize("table", ["replies", "registry"])
+def test_a_stopped_handover_goes_on_with_later_and_straggling_calls(spark, messy, tmp_path, out, table):
+    fleet = messy_fleet(seed=4)
+    fleet["status_calls"] = [call for call in fleet["status_calls"] if call["seq"] < 300 and call["seq"] % 40]
+    with stop_at(table, 2), pytest.raises(Stopped):
+        jobs.job_registry_handover(spark, write_tables(tmp_path, **fleet), out.location)
+    for job in (jobs.job_registry_handover, jobs.job_registry_run):
+        assert_matches_sql(job(spark, messy, out.location, runs=1), job, messy)
+
+
+def test_the_next_instance_needs_only_the_stored_registry(spark, tmp_path, out):
+    first, second = log_of({"op": "RUNNING", "holder": "A"}, {"op": "DONE", "holder": "B"}, job_id=JOB_A)
+    for call in (first, second):
+        data_dir = write_tables(tmp_path / call["op"], status_calls=[call], heartbeats=beats_of("A", 0))
+        replies = jobs.job_registry_handover(spark, data_dir, out.location)
+    assert rows(replies) == [(1, JOB_A, "STORED", "RUNNING", "A"), (2, JOB_A, "REFUSED", "RUNNING", "A")]
+
+
+@pytest.mark.parametrize(("table", "write"), [("recovery", 1), ("retired", 1), ("evictions", 2)])
+def test_a_stopped_life_cycle_finishes_and_then_returns_the_same_rows(spark, messy, out, table, write):
+    job = jobs.checkpoint_store_lifecycle
+    stop_then_finish(job, spark, messy, out, table, write)
+    assert_matches_sql(job(spark, messy, out.location), job, messy)
+    store = PayloadStore(spark, out.path("store"))
+    assert rows(store.payloads.read(), "payload_id") == rows(store.manifest.read(), "payload_id")
+
+
+def test_a_job_whose_payload_went_missing_recovers_nothing_and_carries_on(spark, tmp_path, out):
+    added = log_of(
+        *[{"job_id": job, "checkpoint_id": n, "state_bytes": n} for job in (JOB_A, JOB_B) for n in (9, 10)],
+        {"job_id": JOB_A, "checkpoint_id": 11, "ts": at(6 * 86_400)},
+    )
+    catalog = [{"job_id": JOB_A, "cluster_id": 1}, {"job_id": JOB_B, "cluster_id": 1, "last_status": "FINISHED"}]
+    clusters = [{"cluster_id": 1, "max_retained": 3}]
+    data_dir = write_tables(tmp_path, completed_checkpoints=added, job_catalog=catalog, ha_clusters=clusters)
+    with stop_at("unreadable"), pytest.raises(Stopped):
+        jobs.checkpoint_store_lifecycle(spark, data_dir, out.location)
+    # The loss is made up for the test.
+    payloads = PayloadStore(spark, out.path("store")).payloads
+    payloads.replace(payloads.read().where(f"payload_id != '{JOB_A}/9/1'"))
+    assert rows(jobs.checkpoint_store_lifecycle(spark, data_dir, out.location)) == [
+        (JOB_A, 0, None, None, 0, [11]),
+        (JOB_B, 2, 10, 10, 2, []),
+    ]
+    assert rows(out.table("unreadable").read(), "job_id", "checkpoint_id") == [(JOB_A, 9)]
+
+
+def test_an_export_holds_whole_jobs_only_and_publishes_their_keys_last(spark, tmp_path, out):
+    def file(name, *refs):
+        return {"file_path": name, "size_bytes": 10, "content": b"", "refs": list(refs)}
+
+    keys = {
+        f"jobgraphs/{JOB_A}": "a",
+        f"jobstatus/{JOB_A}": "DONE",
+        f"jobgraphs/{JOB_B}": "b",
+        f"checkpoints/{JOB_B}1": None,
+    }
+    data_dir = write_tables(
+        tmp_path,
+        ha_clusters=[{"cluster_id": 1}],
+        kv_snapshot=[{"path": f"app/{key}", "value": value} for key, value in keys.items()],
+        stored_files=[
+            file("a", "shared", None), file("shared", "loop"), file("loop", "shared"), file("b", "loop", "lost")
+        ],
+    )
+    with stop_at("needs"), pytest.raises(Stopped):
+        jobs.job_bundle_export(spark, data_dir, out.location)
+    assert out.table("files").exists() and not out.table("keys").exists()
+    assert rows(jobs.job_bundle_export(spark, data_dir, out.location)) == [
+        (1, JOB_A, 3, 30, 20, 0, True),
+        (1, JOB_B, 3, 30, 20, 1, False),
+    ]
+    assert rows(out.table("files").read(), "file_path") == [("a",), ("loop",), ("shared",)]
+    assert rows(out.table("keys").read(), "job_id", "kind") == [(JOB_A, "graph"), (JOB_A, "status")]
+    assert rows(out.table("failures").read(), "problem", "file_path") == [
+        ("MISSING_FILE", "lost"), ("UNREADABLE_KEY", None)
+    ]
+
+
 @pytest.mark.parametrize(
     ("job", "report"),
     [
