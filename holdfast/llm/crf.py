@@ -13,7 +13,7 @@ _FITTING_STEPS = 60
 
 
 class ChainModel(NamedTuple):
-    """A labelling scores `features @ weights` for each item labelled 1, and `transitions[a, b]` for each a, b in a row."""
+    """A labelling scores `features @ weights` for each item labelled 1, and `transitions` for each step."""
 
     weights: np.ndarray
     transitions: np.ndarray

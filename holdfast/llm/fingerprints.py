@@ -50,7 +50,9 @@ class PrefixHashes:
         own = self._span(start, length) * other.powers[:, other_start] % _MODULI
         return (own == other._span(other_start, length) * self.powers[:, start] % _MODULI).all(axis=0)
 
-    def extension(self, start: np.ndarray, other: "PrefixHashes", other_start: np.ndarray, backward: bool) -> np.ndarray:
+    def extension(
+        self, start: np.ndarray, other: "PrefixHashes", other_start: np.ndarray, backward: bool
+    ) -> np.ndarray:
         """How many code points agree from the two starts on, or `backward` from just before them."""
         room = (start, other_start) if backward else (self.lengths - start, other.lengths - other_start)
         low, high = np.zeros_like(self.lengths), np.minimum(*room)
@@ -76,7 +78,9 @@ def common_extension(left: Column | str, left_start: Column, right: Column | str
     return by_chunk(_extensions, "bigint", text_or_empty(left), text_or_empty(right), *starts)
 
 
-def spans_equal(left: Column | str, left_start: Column, right: Column | str, right_start: Column, length: Column) -> Column:
+def spans_equal(
+    left: Column | str, left_start: Column, right: Column | str, right_start: Column, length: Column
+) -> Column:
     """Whether two spans of that `length` are equal; null if a number is null or a span is not within its text."""
     numbers = (F.coalesce(number.cast("bigint"), F.lit(-1)) for number in (left_start, right_start, length))
     return by_chunk(_equalities, "boolean", text_or_empty(left), text_or_empty(right), *numbers)

@@ -19,10 +19,8 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
 
 def hand_back(rows: DataFrame, original: DataFrame, *added: str) -> DataFrame:
     """Undo `set_aside`: the columns of `original`, then the `added` ones, which replace their namesakes."""
-    given = [
-        F.col(f"{_GIVEN}{place}").alias(name) for place, name in enumerate(original.columns) if name.lower() not in added
-    ]
-    return rows.select(*given, *added)
+    kept = {place: name for place, name in enumerate(original.columns) if name.lower() not in added}
+    return rows.select(*[F.col(f"{_GIVEN}{place}").alias(name) for place, name in kept.items()], *added)
 
 
 def row_hash(rows: DataFrame, seed: int = 0) -> Column:
@@ -65,7 +63,8 @@ def cell_offsets(cells: DataFrame, group: str, levels: Sequence[str]) -> DataFra
     """
     *outer, inner = levels
     parent = [group, *outer]
-    offsets = cells.withColumn("offset", F.sum("count").over(Window.partitionBy(*parent).orderBy(inner)) - F.col("count"))
+    so_far = F.sum("count").over(Window.partitionBy(*parent).orderBy(inner))
+    offsets = cells.withColumn("offset", so_far - F.col("count"))
     if not outer:
         return offsets
     above = cell_offsets(cells.groupBy(*parent).agg(F.sum("count").alias("count")), group, outer)
@@ -88,8 +87,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int,
 
     Null ids and labels are skipped. Any label but 0 reads as 1, and 1 wins where a document has both.
     """
-    known = labels.select(F.col(key).cast("bigint").alias("id"), (F.col(label).cast("int") != 0).alias("label")).dropna()
+    number = F.col(key).cast("bigint").alias("id")
+    known = labels.select(number, (F.col(label).cast("int") != 0).alias("label")).dropna()
     drawn = known.groupBy("id").agg(F.max("label").cast("int").alias("label")).orderBy(F.xxhash64("id")).limit(limit)
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("content"))
-    sample = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.max(text_or_empty("content")).alias("content"))
+    texts = docs.select(number, F.col(text).alias("content")).join(F.broadcast(drawn), "id")
+    sample = texts.groupBy("id", "label").agg(F.max(text_or_empty("content")).alias("content"))
     return sample.withColumn("draw", F.xxhash64("content"))

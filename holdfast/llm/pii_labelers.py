@@ -22,14 +22,15 @@ _STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Court|Drive|Lane|Place|Road|Rd|Street
 _LOOSE_WITH_DIGITS = [
     ("ip", re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}::?){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")),
     ("card", re.compile(r"\b(?:[0-9]{13,19}|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b")),
-    ("phone", re.compile(r"(?:\([0-9]{2,4}\) ?|\b[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b|\b0[0-9](?:[ ./-]?[0-9]){7,10}\b")),
+    ("phone", re.compile(r"(?:\([0-9]{2,4}\) ?|\b[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}\b")),
+    ("phone", re.compile(r"\b0[0-9](?:[ ./-]?[0-9]){7,10}\b")),
     ("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b")),
     ("national_id", re.compile(r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b")),
     ("secret", re.compile(r"(?<![A-Za-z0-9_+-])(?=[A-Za-z_+-]*[0-9])(?=[0-9_+-]*[A-Za-z])[A-Za-z0-9_+-]{20,}")),
     ("address", re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITALIZED}){{1,3}} (?:{_STREET_TYPES})\b")),
 ]
 _SPELLED_AT = re.compile(r"[\[(](?:at|AT)[\])]")
-_SPELLED_MAIL = re.compile(r"(?<![\w.+-])[\w.+-]+ ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+", re.IGNORECASE)
+_SPELLED_MAIL = re.compile(r"(?i)(?<![\w.+-])[\w.+-]+ ?[\[(]at[\])] ?[\w-]+(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]+)+")
 _NAME = re.compile(rf"({_CAPITALIZED}) (?!\1\b)(?=({_CAPITALIZED})\b)")
 
 KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "secret", "address", "name")
@@ -92,7 +93,8 @@ def propose(text: str) -> dict[Span, bool]:
     """Every span that may be personal data, and whether that is certain."""
 
     def span(kind: str, start: int, end: int) -> Span:
-        return Span(kind, start, end, text[start:end], text[max(start - _CONTEXT_CHARACTERS, 0) : start], text[end : end + 1])
+        before = text[max(start - _CONTEXT_CHARACTERS, 0) : start]
+        return Span(kind, start, end, text[start:end], before, text[end : end + 1])
 
     loose = [("name", match.start(), match.end(2)) for match in _NAME.finditer(text)]
     strict = [("email", *place) for place in _mail_addresses(text)]

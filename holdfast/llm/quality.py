@@ -103,7 +103,8 @@ def _judged(docs: DataFrame, model: crf.ChainModel, limits: Limits, text: str) -
     rows = set_aside(docs, found=by_chunk(partial(_measure, model), kind, text_or_empty(text))).select("*", "found.*")
     words = F.col("n_words")
     failed = (words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * words)
-    return rows.withColumns({"base_failed": failed, "kept": ~failed & (F.col("content_share") >= limits.min_content_share)})
+    mostly_content = F.col("content_share") >= limits.min_content_share
+    return rows.withColumns({"base_failed": failed, "kept": ~failed & mostly_content})
 
 
 class _Lines:

@@ -27,7 +27,7 @@ class Tokenizer:
 
     def __init__(self, path: str | None = None):
         if path is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"give the path of a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
+            raise ValueError(f"name a rank file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
         self.rank_file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
         self.end_of_text = max(map(int, self.rank_file.split()[1::2])) + 1
 
@@ -53,8 +53,8 @@ class Tokenizer:
         cut[spaces[~np.isin(data[spaces + 1], _SPACE_LEADS)]] = cut[offsets] = True
         cuts = np.flatnonzero(cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        distinct = map(self.encoding.encode_ordinary, pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False))
-        encoded = pa.array(distinct, pa.list_(pa.int32())).take(pieces.indices)
+        distinct = pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = pa.array(map(self.encoding.encode_ordinary, distinct), pa.list_(pa.int32())).take(pieces.indices)
         bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return np.insert(encoded.values.to_numpy(), bounds[1:], self.end_of_text), bounds + np.arange(len(bounds))
 
@@ -75,7 +75,8 @@ def token_sequences(
         parts = -(-np.diff(bounds) // max_length)
         row = np.repeat(np.arange(len(texts)), parts)
         starts = bounds[row] + max_length * ranges(np.zeros_like(parts), parts)
-        return lists_by_row(row, pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids), len(texts))
+        pieces = pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids)
+        return lists_by_row(row, pieces, len(texts))
 
     encoded = by_chunk(sequences, "array<array<int>>", text_or_empty(text), limit=_ENCODING_BYTES)
     parts = docs.select(key, encoded.alias("parts")).select(key, F.posexplode("parts").alias("part", "token_ids"))

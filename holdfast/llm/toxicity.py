@@ -140,8 +140,11 @@ def _select_terms(examples: DataFrame, settings: Settings) -> tuple[pa.Array, np
     sizes = {(fold, label): count for fold, label, count in examples.groupBy("fold", "label").count().collect()}
     listed = by_chunk(_distinct_terms, "array<string>", "content", limit=_COUNTING_BYTES)
     terms = examples.withColumn("terms", listed).select("fold", "label", F.explode("terms").alias("term"))
-    cells = [(fold, label) for fold in range(FOLDS) for label in (0, 1)]
-    having = [F.count_if(F.expr(f"fold = {fold} AND label = {label}")).alias(f"n{fold}{label}") for fold, label in cells]
+    having = [
+        F.count_if((F.col("fold") == fold) & (F.col("label") == label)).alias(f"n{fold}{label}")
+        for fold in range(FOLDS)
+        for label in (0, 1)
+    ]
 
     def evidence(folds: list[int]) -> Column:
         found = [sum(F.col(f"n{fold}{label}") for fold in folds) for label in (0, 1)]
@@ -152,14 +155,16 @@ def _select_terms(examples: DataFrame, settings: Settings) -> tuple[pa.Array, np
     ranked = terms.groupBy("term").agg(*having).withColumn("evidence", evidence(list(range(FOLDS))))
     ranked = ranked.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
     chosen = ranked.limit(settings.max_terms).select("term", *[g >= settings.min_evidence for g in without]).collect()
-    return pa.array([row[0] for row in chosen], pa.string()), np.array([row[1:] for row in chosen], bool).reshape(-1, FOLDS)
+    in_fold = np.array([row[1:] for row in chosen], bool).reshape(-1, FOLDS)
+    return pa.array([row.term for row in chosen], pa.string()), in_fold
 
 
 def _g_statistic(found: list[Column], total: list[int], min_odds_ratio: float) -> Column:
     """Of a term that `found` of the `total` examples of each label have; 0 if their odds are too much alike."""
 
     def entropy(*counts: Column) -> Column:
-        return sum(counts) * F.log(F.greatest(sum(counts), F.lit(1))) - sum(n * F.log(F.greatest(n, F.lit(1))) for n in counts)
+        whole, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in (sum(counts), *counts))
+        return whole - sum(parts)
 
     lacking = [everyone - having for everyone, having in zip(total, found)]
     odds_ratio = (found[1] + 0.5) * (lacking[0] + 0.5) / ((found[0] + 0.5) * (lacking[1] + 0.5))

@@ -34,7 +34,12 @@ class Rule(NamedTuple):
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], order: int = 4, min_context: int = 3, threshold: float = 0.5, url: str = "url"
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    order: int = 4,
+    min_context: int = 3,
+    threshold: float = 0.5,
+    url: str = "url",
 ) -> DataFrame:
     """Add `host`, `path`, the longest fitting `rule`, the `verdict`, `log_ratio` and `block_probability`.
 
@@ -56,7 +61,8 @@ def judge_urls(
     calibrates = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0
     urls = rows.select("id", "address", F.col("fit.verdict").alias("ruled"), calibrates.alias("calibrates"))
     urls = materialize(urls.distinct())
-    grams = urls.select("id", F.when(~F.col("calibrates"), F.col("ruled")).alias("teaches"), _grams(order).alias("gram"))
+    teaches = F.when(~F.col("calibrates"), F.col("ruled"))
+    grams = urls.select("id", teaches.alias("teaches"), _grams(order).alias("gram"))
     ratios = materialize(_log_ratios(grams, order, min_context))
     mean = F.sum("ratio") / F.count("*") / _SCALE
     scores = materialize(lookup(grams, ratios, "gram", "inner").groupBy("id").agg(mean.alias("log_ratio")))
@@ -87,7 +93,8 @@ def _grams(order: int) -> Column:
 
 def _log_ratios(grams: DataFrame, order: int, min_context: int) -> DataFrame:
     """For each distinct gram, the log-probability of its last character under block less that under allow."""
-    counts = materialize(grams.groupBy("gram").agg(*[F.count_if(F.col("teaches") == side).alias(side) for side in VERDICTS]))
+    taught = [F.count_if(F.col("teaches") == side).alias(side) for side in VERDICTS]
+    counts = materialize(grams.groupBy("gram").agg(*taught))
     endings = counts.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
     endings = endings.withColumn("ending", F.right("gram", F.col("depth") + 1))
 
