@@ -1,7 +1,7 @@
 """Session defaults, and scratch space that every executor can reach."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -92,6 +92,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return copy
 
 
+def materialize_only(compute: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what `compute` returns for the `arguments`, and discard every copy that it made on the way."""
+    with scratch_scope():
+        copy = materialize(compute(*arguments))
+        _scope.get().remove(_copies[copy])
+    if (made := _scope.get()) is not None:
+        made.append(_copies[copy])
+    return copy
+
+
 def release(copy: DataFrame) -> None:
     """Discard a copy that `materialize` returned, once nothing will read it again. Other rows are left alone."""
     if folder := _copies.pop(copy, None):

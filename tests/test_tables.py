@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from holdfast.errors import ValidationError
-from holdfast.session import materialize, release, scratch_folder, scratch_scope, shared_folder
+from holdfast.session import materialize, materialize_only, release, scratch_folder, scratch_scope, shared_folder
 from holdfast.sources import tables
 from holdfast.sources.backup import read_backup, write_backup
 from holdfast.sources.folders import Folder
@@ -129,6 +129,18 @@ def test_only_a_materialized_copy_can_be_released(spark):
     assert not folder.names()
 
 
+def test_a_result_outlives_the_copies_that_led_to_it(spark):
+    folders = []
+
+    def doubled(numbers):
+        step = materialize(numbers)
+        folders.append(Folder(spark, step.inputFiles()[0].rpartition("/")[0]))
+        return step.selectExpr("2 * id AS id")
+
+    assert rows(materialize_only(doubled, spark.range(2))) == [(0,), (2,)]
+    assert not folders[0].names()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
