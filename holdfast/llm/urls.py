@@ -40,12 +40,14 @@ def judge_urls(
     min_context: int = 3,
     threshold: float = 0.5,
     url: str = "url",
+    reviewed: str | None = None,
 ) -> DataFrame:
     """Add `host`, `path`, the longest fitting `rule`, the `verdict`, `log_ratio` and `block_probability`.
 
     `log_ratio` is the mean over a URL's characters of how much likelier the block model finds them, each given
     up to `order` characters before it that were seen at least `min_context` times. Without a rule, a URL is
-    blocked if its calibrated `block_probability` is above `threshold`.
+    blocked if its calibrated `block_probability` is above `threshold`. `reviewed` may name a column of verdicts
+    that people gave, from which the models also learn where no rule fits.
 
     A null URL is empty. It has an empty host and path, as has any without `://`, and is judged by the models.
     Between rules of one length, block wins. A repeated URL is counted once. If the rules fit no URL, every
@@ -55,11 +57,14 @@ def judge_urls(
         raise ValueError(f"the order must not be negative, min_context must be positive and verdicts one of {VERDICTS}")
     host, path = (F.regexp_extract("address", "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     lower_host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    rows = set_aside(pages, address=text_or_empty(url)).withColumns({"host": lower_host, "path": path})
+    review = F.when(F.col(reviewed).isin(*VERDICTS), F.col(reviewed)) if reviewed else F.lit(None)
+    rows = set_aside(pages, address=text_or_empty(url), review=review).withColumns({"host": lower_host, "path": path})
     rows = rows.withColumns({"id": digest("address"), "fit": _longest_rule(rules)})
 
     calibrates = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0
-    urls = rows.select("id", "address", F.col("fit.verdict").alias("ruled"), calibrates.alias("calibrates"))
+    urls = rows.select(
+        "id", "address", F.coalesce("fit.verdict", "review").alias("ruled"), calibrates.alias("calibrates")
+    )
     urls = materialize(urls.distinct())
     teaches = F.when(~F.col("calibrates"), F.col("ruled"))
     grams = urls.select("id", teaches.alias("teaches"), _grams(order).alias("gram"))

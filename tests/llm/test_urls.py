@@ -62,6 +62,15 @@ def test_the_models_judge_hosts_that_no_rule_names(judged):
     assert [(row.rule, row.verdict) for row in judged[300:]] == [(None, ALLOW)] * 40 + [(None, BLOCK)] * 40
 
 
+def test_reviewed_urls_teach_the_models_without_any_rule(spark):
+    listed = [(url, side) for side in TOPICS for url in made_up(side, "a.example", 60)]
+    asked = [("http://casino-loan.example/xxx", None), ("http://museum.example/history", "unsure")]
+    result = judge_urls(frame(spark, "url string, review string", listed + asked), [], reviewed="review")
+    assert rows(result.where("url NOT LIKE '%.a.example/%'"), "url", "verdict") == [
+        (asked[0][0], BLOCK), (asked[1][0], ALLOW)
+    ]
+
+
 def test_the_ratio_equals_that_of_two_plain_witten_bell_models(judged):
     taught = {side: {row.url for row in judged[:300] if row.verdict == side and not row.held_out} for side in TOPICS}
     for row in judged[::47]:
