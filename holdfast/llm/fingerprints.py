@@ -121,8 +121,10 @@ def _comparisons(left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
 
 
 def _powers(count: int) -> np.ndarray:
-    """At least the first `count` powers of each base."""
-    powers, factor = np.ones_like(_MODULI), np.array(BASES, np.uint64)[:, None]
-    while powers.shape[1] < count:
-        powers, factor = np.hstack([powers, powers * factor % _MODULI]), factor * factor % _MODULI
+    """The first `count` powers of each base."""
+    powers, factor = np.ones((len(PRIMES), count), np.uint32), np.array(BASES, np.uint64)[:, None]
+    known = 1
+    while known < count:
+        powers[:, known : 2 * known] = powers[:, : min(known, count - known)] * factor % _MODULI
+        known, factor = 2 * known, factor * factor % _MODULI
     return powers
