@@ -5,7 +5,7 @@ substrings. Equal windows have equal anchors, so the suffix array falls apart in
 Spark deals out to the tasks. Neighbouring windows mostly share their anchor and travel together as a *run*.
 
 1. Only anchors are shuffled at first. A run whose anchor occurs once cannot repeat and is not looked at again.
-2. The other runs are cut out of their texts, and runs with the same bytes are reduced to the earliest one.
+2. The stretches of other runs are cut out of the texts, and runs with the same bytes are reduced to the earliest.
 3. Each bucket's suffixes are sorted, which shows the first occurrence of every window.
 4. Any other window of those runs is a repeat, and its bytes are cut from the text.
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.chunks import (
+    CHUNK_BYTES,
     by_chunk,
     chunk_ranges,
     cut_bytes,
@@ -37,7 +38,7 @@ from holdfast.llm.chunks import (
 from holdfast.llm.frames import hand_back, id_or_last, set_aside
 from holdfast.llm.suffix_sort import rank_suffixes, symbols_of
 from holdfast.operators.joins import lookup
-from holdfast.session import materialize
+from holdfast.session import materialize, release
 
 ANCHOR_BYTES = 32
 _BLOCK_WINDOWS = 1 << 15
@@ -67,13 +68,13 @@ def remove_repeats(
     rows = set_aside(docs, doc=id_or_last(key), tie=F.xxhash64(content), content=content)
     texts = rows.select(*_DOCUMENT, "content")
 
-    suspects = materialize(_suspect_runs(texts, length))
-    runs = lookup(texts, suspects, _DOCUMENT, "inner").mapInArrow(
-        partial(_cut_out_runs, length), f"{_RUN}, anchor bigint, bytes binary"
-    )
-    firsts = _first_occurrences(materialize(_earliest(runs, "anchor", "bytes")), length, bucket_runs)
+    suspects = materialize(_suspect_stretches(texts, length))
+    runs = _distinct_runs(lookup(texts, suspects, _DOCUMENT, "inner"), length)
+    firsts = _first_occurrences(runs, length, bucket_runs)
     firsts = firsts.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
     verdicts = materialize(suspects.join(firsts, _DOCUMENT, "left"))
+    release(suspects)
+    release(runs)
 
     kind = "removed array<struct<start: bigint, end: bigint>>, remainder binary"
     result = by_chunk(partial(_cut_repeats, length), kind, "content", "suspects", "firsts")
@@ -81,17 +82,29 @@ def remove_repeats(
     return hand_back(cut, docs, "removed", "remainder")
 
 
-def _suspect_runs(texts: DataFrame, length: int) -> DataFrame:
-    """For each document that has any, the runs whose anchor occurs more than once.
+def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
+    """For each document that has any, the stretches of windows whose anchor occurs more than once.
 
-    An anchor that a task sees again is known to repeat. Only its first run there is sent to be counted and the
-    others are salted, so a passage that fills the corpus does not fill one task.
+    An anchor that a task sees again is known to repeat. Only its first run there is sent to be counted. The others
+    are joined up and salted, so a passage that fills the corpus does not fill one task.
     """
-    runs = texts.mapInArrow(partial(_list_runs, length), f"{_RUN}, anchor bigint, recurs boolean, counted boolean")
+    runs = texts.mapInArrow(partial(_list_anchors, length), f"{_RUN}, anchor bigint, recurs boolean, counted boolean")
     salt = F.when(~F.col("counted"), F.xxhash64(*_DOCUMENT, "start"))
     met = F.count("*").over(Window.partitionBy("anchor", salt)) > 1
     suspects = runs.withColumn("met", met).where("recurs OR met")
-    return suspects.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("suspects"))
+    return suspects.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "windows")).alias("suspects"))
+
+
+def _distinct_runs(texts: DataFrame, length: int) -> DataFrame:
+    """The earliest of each set of suspect runs with the same bytes.
+
+    The stretches are written out first, so that the shuffles of the texts and of the runs are never on disk together.
+    """
+    stretches = materialize(texts.mapInArrow(partial(_cut_out_stretches, length), f"{_RUN}, content binary"))
+    runs = stretches.mapInArrow(partial(_cut_into_runs, length), f"{_RUN}, anchor bigint, bytes binary")
+    distinct = materialize(_earliest(runs, "anchor", "bytes"))
+    release(stretches)
+    return distinct
 
 
 def _earliest(runs: DataFrame, *same: str) -> DataFrame:
@@ -118,18 +131,19 @@ def _first_occurrences(runs: DataFrame, length: int, bucket_runs: int) -> DataFr
     return firsts.unionByName(_earliest(windows, "bytes").drop("bytes"))
 
 
-def _list_runs(length: int, batches: Batches) -> Batches:
-    for batch in batches:
-        for rows in chunk_ranges(batch["content"], limit=_TALLY_BYTES):
-            data, offsets = flat_bytes(batch["content"][rows])
-            blocks = range(0, len(data) - length + 1, _BLOCK_WINDOWS)
-            if not blocks:
-                continue
-            found = [_runs_in_block(data, offsets, first, length) for first in blocks]
-            row, start, windows, anchor = map(np.concatenate, zip(*found))
+def _list_anchors(length: int, batches: Batches) -> Batches:
+    for texts in _chunks(batches, _TALLY_BYTES):
+        if blocks := list(_runs_by_block(*flat_bytes(texts["content"]), length)):
+            row, start, windows, anchor = map(np.concatenate, zip(*blocks))
             _, first, which, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
-            flags = {"recurs": counts[which] > 1, "counted": first[which] == np.arange(len(anchor))}
-            yield _run_batch(batch[rows], row, start, windows, anchor=anchor.view(np.int64), **flags)
+            counted = first[which] == np.arange(len(anchor))
+            sent = np.flatnonzero(counted | run_heads(row, counted))
+            details = {"anchor": anchor[sent], "recurs": counts[which[sent]] > 1, "counted": counted[sent]}
+            yield _run_batch(texts, row[sent], start[sent], np.add.reduceat(windows, sent), **details)
+
+
+def _runs_by_block(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    return (_runs_in_block(data, offsets, first, length) for first in range(0, len(data) - length + 1, _BLOCK_WINDOWS))
 
 
 def _runs_in_block(data: np.ndarray, offsets: np.ndarray, first: int, length: int) -> tuple[np.ndarray, ...]:
@@ -153,23 +167,27 @@ def _runs_in_block(data: np.ndarray, offsets: np.ndarray, first: int, length: in
     start = np.maximum(first + heads, offsets[row])
     windows = np.minimum(first + heads + sizes, offsets[row + 1] - length + 1) - start
     inside = windows > 0
-    return row[inside], (start - offsets[row])[inside], windows[inside], hashes[place[inside]]
+    return row[inside], (start - offsets[row])[inside], windows[inside], hashes[place[inside]].view(np.int64)
 
 
-def _cut_out_runs(length: int, batches: Batches) -> Batches:
-    """The suspect runs with their bytes, less those whose bytes occur earlier close by."""
-    for batch in batches:
-        for rows in chunk_ranges(batch["content"]):
-            chunk = batch[rows].sort_by([(name, "ascending") for name in _DOCUMENT])
-            data, offsets = flat_bytes(chunk["content"])
-            row, start, windows = _flat_runs(chunk["suspects"])
-            anchor, position = chunk["suspects"].flatten().field("anchor").to_numpy(), offsets[row] + start
-            order = np.argsort(position)
-            for part in np.array_split(order, len(order) // _BLOCK_WINDOWS + 1):
-                sizes = windows[part] + length - 1
-                pieces = cut_bytes(data[ranges(position[part], sizes)], offsets_of(sizes)).dictionary_encode()
-                new = part[np.unique(pieces.indices.to_numpy(), return_index=True)[1]]
-                yield _run_batch(chunk, row[new], start[new], windows[new], anchor=anchor[new], bytes=pieces.dictionary)
+def _cut_out_stretches(length: int, batches: Batches) -> Batches:
+    for texts in _chunks(batches):
+        data, offsets = flat_bytes(texts["content"])
+        row, start, end = _stretches(_windows_in(texts["suspects"], offsets), offsets)
+        content = _pieces(data, start, end - start + length - 1)
+        yield _run_batch(texts, row, start - offsets[row], end - start, content=content)
+
+
+def _cut_into_runs(length: int, batches: Batches) -> Batches:
+    """The runs of some stretches with their bytes, less those whose bytes occur earlier close by."""
+    for chunk in _chunks(batches):
+        stretches = chunk.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+        data, offsets = flat_bytes(stretches["content"])
+        for row, start, windows, anchor in _runs_by_block(data, offsets, length):
+            pieces = _pieces(data, offsets[row] + start, windows + length - 1).dictionary_encode()
+            new = np.unique(pieces.indices.to_numpy(), return_index=True)[1]
+            start += stretches["start"].to_numpy()[row]
+            yield _run_batch(stretches, row[new], start[new], windows[new], anchor=anchor[new], bytes=pieces.dictionary)
 
 
 def _sort_buckets(length: int, batches: Batches) -> Batches:
@@ -207,14 +225,8 @@ def _whole_buckets(batches: Batches) -> Batches:
 
 def _cut_repeats(length: int, texts: pa.Array, suspects: pa.Array, firsts: pa.Array) -> pa.Array:
     data, offsets = flat_bytes(texts)
-
-    def windows_of(lists: pa.Array) -> np.ndarray:
-        row, start, windows = _flat_runs(lists)
-        return _covered(offsets[row] + start, offsets[row] + start + windows, len(data))
-
-    repeats = windows_of(suspects) & ~windows_of(firsts)
-    start, end = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
-    row, end = np.searchsorted(offsets, start, side="right") - 1, end + length - 1
+    row, start, end = _stretches(_windows_in(suspects, offsets) & ~_windows_in(firsts, offsets), offsets)
+    end = end + length - 1
     opens = run_heads(row) | (start > np.roll(end, 1))
     row, start, end = row[opens], start[opens], end[np.roll(opens, -1)]
     lost = np.bincount(row, end - start, len(texts)).astype(np.int64)
@@ -232,11 +244,29 @@ def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes, out=changes)[:-1] > 0
 
 
-def _flat_runs(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    runs, row = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    return row, runs.field("start").to_numpy(), runs.field("windows").to_numpy()
+def _windows_in(lists: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Which windows lie in the stretches that are listed for their text. A null list has none."""
+    listed = lists.flatten()
+    start = np.repeat(offsets[:-1], lists.value_lengths().fill_null(0).to_numpy()) + listed.field("start").to_numpy()
+    return _covered(start, start + listed.field("windows").to_numpy(), offsets[-1])
+
+
+def _stretches(chosen: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each stretch of chosen windows. None crosses texts, as no window starts near an end."""
+    start, end = np.flatnonzero(np.diff(chosen, prepend=False, append=False)).reshape(-1, 2).T
+    return np.searchsorted(offsets, start, side="right") - 1, start, end
+
+
+def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return cut_bytes(data[ranges(starts, sizes)], offsets_of(sizes))
+
+
+def _chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
+    return (batch[rows] for batch in batches for rows in chunk_ranges(batch["content"], limit=limit))
 
 
-def _run_batch(owners: pa.RecordBatch, row: np.ndarray, start: np.ndarray, windows: np.ndarray, **more) -> pa.RecordBatch:
+def _run_batch(
+    owners: pa.RecordBatch, row: np.ndarray, start: np.ndarray, windows: np.ndarray, **more
+) -> pa.RecordBatch:
     columns = {name: owners[name].take(row) for name in _DOCUMENT}
     return pa.record_batch(columns | {"start": start.astype(np.int32), "windows": windows.astype(np.int32)} | more)
