@@ -88,6 +88,8 @@ def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     An anchor that a task sees again is known to repeat. Only its first run there is sent to be counted. The others
     are joined up and salted, so a passage that fills the corpus does not fill one task.
     """
+    # Sorted, a task that is run again after an executor was lost picks the same runs to count.
+    texts = texts.sortWithinPartitions(*_DOCUMENT)
     runs = texts.mapInArrow(partial(_list_anchors, length), f"{_RUN}, anchor bigint, recurs boolean, counted boolean")
     salt = F.when(~F.col("counted"), F.xxhash64(*_DOCUMENT, "start"))
     met = F.count("*").over(Window.partitionBy("anchor", salt)) > 1
