@@ -83,7 +83,7 @@ def judge_urls(
 def _longest_rule(rules: Sequence[Rule]) -> Column:
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
     listed = constant(
-        [rule._asdict() | {"host": f".{rule.host}", "rule": rule.host + rule.path} for rule in ranked],
+        [rule._asdict() | {"host": f".{rule.host.lower()}", "rule": rule.host + rule.path} for rule in ranked],
         "array<struct<verdict: string, host: string, path: string, rule: string>>",
     )
     dotted = F.concat(F.lit("."), "host")
