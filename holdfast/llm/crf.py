@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_FITTING_STEPS = 60
+_MAX_STEPS = 200
+_TOLERANCE = 1e-4
 
 
 class ChainModel(NamedTuple):
@@ -36,33 +37,45 @@ def viterbi(model: ChainModel, features: np.ndarray, place: np.ndarray) -> np.nd
 def fit(prior: ChainModel, features: np.ndarray, labels: np.ndarray, place: np.ndarray, strength: float) -> ChainModel:
     """Maximize the conditional likelihood of `labels`, less a penalty of that `strength` for leaving `prior`.
 
-    Each parameter follows the sign of its gradient, with a step that grows until the sign turns (Rprop).
+    The objective is concave, and BFGS with step halving climbs it until a step would gain next to nothing.
     """
     start = np.concatenate([prior.weights, prior.transitions.ravel()])
 
     def model_of(values: np.ndarray) -> ChainModel:
         return ChainModel(values[:-4], values[-4:].reshape(2, 2))
 
-    values, steps, before = start, np.full(len(start), 0.1), np.zeros(len(start))
-    for _ in range(_FITTING_STEPS):
-        signs = np.sign(gradient(model_of(values), features, labels, place) - strength * (values - start))
-        turned = signs * before < 0
-        steps = np.minimum(steps * np.where(turned, 0.5, np.where(before != 0, 1.2, 1)), 1)
-        before = signs * ~turned
-        values = values + steps * before
+    def objective(values: np.ndarray) -> tuple[float, np.ndarray]:
+        value, slope = log_likelihood(model_of(values), features, labels, place)
+        return value - strength / 2 * np.sum((values - start) ** 2), slope - strength * (values - start)
+
+    values, (value, slope), identity = start, objective(start), np.eye(len(start))
+    inverse_curvature = identity / strength
+    for _ in range(_MAX_STEPS):
+        step = inverse_curvature @ slope
+        if step @ slope < _TOLERANCE:
+            break
+        while (reached := objective(values + step))[0] < value:
+            step /= 2
+        turn = slope - reached[1]
+        shear = identity - np.outer(step, turn) / (step @ turn)
+        inverse_curvature = shear @ inverse_curvature @ shear.T + np.outer(step, step) / (step @ turn)
+        values, (value, slope) = values + step, reached
     return model_of(values)
 
 
-def gradient(model: ChainModel, features: np.ndarray, labels: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Of the log-likelihood, for the weights and then the transitions: observed less expected counts."""
-    emissions = _emissions(model, features)
+def log_likelihood(
+    model: ChainModel, features: np.ndarray, labels: np.ndarray, place: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """Of the `labels`, and its gradient for the weights and then the transitions: observed less expected counts."""
+    emissions, remaining, later = _emissions(model, features), _places_from_end(place), np.flatnonzero(place)
     forward = _sweep(emissions, model.transitions, place, np.logaddexp)
-    backward = _sweep(emissions[::-1], model.transitions.T, _places_from_end(place)[::-1], np.logaddexp)[::-1]
-    later = np.flatnonzero(place)
+    backward = _sweep(emissions[::-1], model.transitions.T, remaining[::-1], np.logaddexp)[::-1]
     singles = _normalized(forward + backward - emissions)
     pairs = _normalized((forward[later - 1, :, None] + model.transitions + backward[later, None, :]).reshape(-1, 4))
     observed = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
-    return np.concatenate([features.T @ (labels - singles[:, 1]), observed - pairs.sum(axis=0)])
+    score = emissions[:, 1] @ labels + observed @ model.transitions.ravel()
+    gradient = np.concatenate([features.T @ (labels - singles[:, 1]), observed - pairs.sum(axis=0)])
+    return score - np.logaddexp(*forward[remaining == 0].T).sum(), gradient
 
 
 def _emissions(model: ChainModel, features: np.ndarray) -> np.ndarray:

@@ -40,7 +40,7 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
     ]
 
 
-def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
+def test_fitting_reaches_the_top_of_the_likelihood_over_all_labellings():
     chance = np.random.default_rng(0)
     values, features, labels = chance.normal(size=7), chance.normal(size=(len(PLACE), 3)), chance.integers(
         2, size=len(PLACE)
@@ -55,7 +55,12 @@ def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
         return sum(chosen) - sum(np.logaddexp.reduce(scores) for _, scores in tried)
 
     slopes = [(likelihood(values + step) - likelihood(values - step)) / 2e-6 for step in 1e-6 * np.eye(7)]
-    assert crf.gradient(model_of(values), features, labels, PLACE) == pytest.approx(slopes, abs=1e-5)
+    value, gradient = crf.log_likelihood(model_of(values), features, labels, PLACE)
+    assert value == pytest.approx(likelihood(values)) and gradient == pytest.approx(slopes, abs=1e-5)
+
+    fitted = crf.fit(model_of(np.zeros(7)), features, labels, PLACE, strength=2)
+    pull = 2 * np.concatenate([fitted.weights, fitted.transitions.ravel()])
+    assert crf.log_likelihood(fitted, features, labels, PLACE)[1] == pytest.approx(pull, abs=0.05)
 
 
 def test_the_counts_of_hand_worked_and_odd_texts(spark):
