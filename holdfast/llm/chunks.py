@@ -7,10 +7,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 256
 
 
@@ -22,6 +24,16 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session sets it.
+
+    Spark's default suits narrow rows. A batch of texts fills it, and each task holds several copies outside the
+    heap. The setting has to stay, since results are computed only when the caller writes them.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def chunk_ranges(*columns: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with about `limit` bytes of text each. A longer text is never cut."""
     sizes = np.full(len(columns[0]), _ROW_BYTES)
@@ -39,6 +51,7 @@ def by_chunk(compute: Callable[..., pa.Array], kind: str, *columns: Column | str
         chunks = chunk_ranges(*arrays, limit=limit)
         return pa.concat_arrays([compute(*[array[rows] for array in arrays]) for rows in chunks])
 
+    use_small_batches(SparkSession.active())
     # The flag only keeps the optimizer from computing the column again for each filter on it.
     return F.arrow_udf(over_batch, kind).asNondeterministic()(*columns)
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.chunks import (
+    BATCH_BYTES,
     CHUNK_BYTES,
     by_chunk,
     chunk_ranges,
@@ -34,6 +35,7 @@ from holdfast.llm.chunks import (
     run_heads,
     runs_of,
     scramble,
+    use_small_batches,
 )
 from holdfast.llm.frames import hand_back, id_or_last, set_aside
 from holdfast.llm.suffix_sort import rank_suffixes, symbols_of
@@ -42,7 +44,6 @@ from holdfast.session import materialize, release
 
 ANCHOR_BYTES = 32
 _BLOCK_WINDOWS = 1 << 15
-_TALLY_BYTES = 16 << 20
 _DOCUMENT = ["doc", "tie"]
 _RUN = "doc bigint, tie bigint, start int, windows int"
 
@@ -64,6 +65,7 @@ def remove_repeats(
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"repeats must be at least {ANCHOR_BYTES} bytes long, not {length}")
+    use_small_batches(docs.sparkSession)
     content = F.coalesce(F.col(text), F.lit("")).cast("binary")
     rows = set_aside(docs, doc=id_or_last(key), tie=F.xxhash64(content), content=content)
     texts = rows.select(*_DOCUMENT, "content")
@@ -134,7 +136,7 @@ def _first_occurrences(runs: DataFrame, length: int, bucket_runs: int) -> DataFr
 
 
 def _list_anchors(length: int, batches: Batches) -> Batches:
-    for texts in _chunks(batches, _TALLY_BYTES):
+    for texts in _chunks(batches, BATCH_BYTES):
         if blocks := list(_runs_by_block(*flat_bytes(texts["content"]), length)):
             row, start, windows, anchor = map(np.concatenate, zip(*blocks))
             _, first, which, counts = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)

@@ -38,7 +38,7 @@ _DOUBT = 0.5
 # What each column of `_support` adds to the log-odds before calibration.
 _STARTING_WEIGHTS = np.array([-4.0, 4.0, 2.0, 1.0])
 _COUNTS = "counts array<struct<term: int, count: int>>, words bigint"
-_COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
