@@ -14,7 +14,7 @@ from holdfast.llm.pii import fit_span_model, mask_personal_data
 from holdfast.llm.quality import drop_low_quality, fit_line_model
 from holdfast.llm.queries import SOURCE_WEIGHTS, read_corpus
 from holdfast.llm.tokens import Tokenizer, token_sequences
-from holdfast.session import materialize
+from holdfast.session import materialize_only, release
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
+
+    A stage's input and working copies are freed once its result is written.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
+        release(given)
     return docs
