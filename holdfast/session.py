@@ -13,6 +13,8 @@ from holdfast.sources.folders import ScratchFolder
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Spark describes the plan for its web page at every adaptive step, even when the page is off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -15,6 +15,10 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "1",
+        "spark.ui.retainedJobs": "1",
+        "spark.ui.retainedStages": "1",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
