@@ -1,7 +1,8 @@
 """Operators that turn a raw text corpus into training data. Nothing else in the library depends on them.
 
 Unless it says otherwise, an operator returns the rows it was given with its own columns added. A given column
-that has the name of an added one is replaced; all others pass through, whatever they are called.
+that has the name of an added one is replaced; all others pass through, whatever they are called. Texts are
+always processed whole, however long, and ids are whole numbers.
 """
 
 import sys

@@ -90,7 +90,8 @@ def compare(left: Column | str, right: Column | str) -> Column:
     """A struct of both fingerprints, the texts' common `prefix`, their common `suffix` beyond it, and `likeness`.
 
     Prefix and suffix enclose the stretch that was edited. `likeness` is the share of the longer text that they
-    cover: 1 for equal texts, empty ones included, and near 0 for unrelated ones.
+    cover: 1 for equal texts, empty ones included, and near 0 for unrelated ones. Each row is compared whole and on
+    its own, so repeated rows agree and other columns play no role.
     """
     kind = "left string, right string, prefix bigint, suffix bigint, likeness double"
     return by_chunk(_comparisons, kind, text_or_empty(left), text_or_empty(right))

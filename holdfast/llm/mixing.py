@@ -49,9 +49,10 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe, text: str = "text", source: str = "source") -> DataFrame:
     """Add each document's `size` in words, its `source_size` and source's `target`, and the `copies` to take.
 
-    A source is walked in order of size, so the words taken miss its target by less than its longest document.
-    A null text has no words, and a null source is a source. Repeated rows are separate documents, and a hash of
-    the row orders those of equal size.
+    A source is walked in order of size, so the words taken miss its target by less than its longest document. A null
+    text has no words, and a null source is a source. Repeated rows are separate documents, and a hash of the row
+    orders those of equal size. An empty table stays empty, and a given column passes through unless an added one has
+    its name.
     """
     return hand_back(_planned(docs, recipe, text, source), docs, "size", "source_size", "target", "copies")
 

@@ -50,10 +50,11 @@ def pack(
 ) -> DataFrame:
     """Add each sequence's `padded_length`, its `batch`, numbered from 0 without gaps, and its `place` in that.
 
-    A batch holds sequences of one bucket, as many as fit into `token_budget` once padded; only the last of a
-    bucket may be short. Sequences are shuffled by a hash of the row and the `seed`, so reruns agree, and repeated
-    rows get places of their own. A length that is null or below 1 counts as 1; one above the budget is an error.
-    Only the histogram, with one entry per length up to the budget, leaves the executors.
+    A batch holds sequences of one bucket, as many as fit into `token_budget` once padded; only the last of a bucket
+    may be short. Sequences are shuffled by a hash of the row and the `seed`, so reruns agree, and repeated rows get
+    places of their own. A length that is null or below 1 counts as 1; one above the budget is an error. Only the
+    histogram, with one entry per length up to the budget, leaves the executors. An empty table stays empty, and a
+    given column passes through unless an added one has its name.
     """
     if not 1 <= buckets <= MAX_BUCKETS:
         raise ValueError(f"there must be from 1 to {MAX_BUCKETS} buckets, not {buckets}")

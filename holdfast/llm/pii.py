@@ -73,9 +73,10 @@ def fit_span_model(docs: DataFrame, text: str = "text") -> SpanModel:
 def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """Add `spans`: the `kind`, `start` and `end` of each, in code points with the end excluded, by kind and start.
 
-    A well-formed email address, IPv4 address, card number or international phone number is `certain`, and such
-    spans may overlap. Any other is added if the classifier gives it at least `threshold` and it overlaps neither
-    one of those nor an added span further left. A null or empty text has none. Rows are searched one by one.
+    A well-formed email address, IPv4 address, card number or international phone number is `certain`, and such spans
+    may overlap. Any other is added if the classifier gives it at least `threshold` and it overlaps neither one of
+    those nor an added span further left. A null or empty text has none. Rows are searched one by one. An empty table
+    stays empty, and a given column passes through unless an added one has its name.
     """
 
     def search(texts: pa.Array) -> pa.Array:

@@ -85,7 +85,8 @@ def judge_quality(
     The counts are `n_words`, the code points in them (`word_chars`), `n_symbols`, lines equal to an earlier one
     (`n_dup_lines`), and words in a run of three that occurs twice or more (`n_repeat_words`). `base_failed` is
     decided by the counts alone. A null or empty text has no words and no content, and is not kept. Each row is
-    judged on its own whole text, so repeated rows get the same result.
+    judged on its own whole text, so repeated rows get the same result. An empty table stays empty, and a given
+    column passes through unless an added one has its name.
     """
     added = [*_COUNTS, "base_failed", "kept", "content_share", "boilerplate_lines"]
     return hand_back(_judged(docs, model, limits, text), docs, *added)

@@ -59,9 +59,10 @@ def remove_repeats(
     cross documents, and are judged on the input. Adds `removed`, the maximal cut spans as byte offsets with the
     end excluded, and `remainder`, the bytes left; a cut may fall inside a character.
 
-    A null text is empty, and a text shorter than `length` stays whole. Null keys come last. Rows equal in key
-    and text are one document and get the same result; different texts under one key are ordered by their hash.
-    A bucket of more than `bucket_runs` different runs is spread over the tasks, which changes no result.
+    A null text is empty, and a text shorter than `length` stays whole. Null keys come last. Rows equal in key and
+    text are one document and get the same result; different texts under one key are ordered by their hash. A bucket
+    of more than `bucket_runs` different runs is spread over the tasks, which changes no result. An empty table stays
+    empty, and a given column passes through unless an added one has its name.
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"repeats must be at least {ANCHOR_BYTES} bytes long, not {length}")

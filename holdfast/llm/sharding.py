@@ -85,9 +85,10 @@ def assign_shards(
 ) -> DataFrame:
     """Rebalance `slot_map` for `docs`, and add `size`, `virtual_slot`, `map_version`, `shard` and `position`.
 
-    `size` is the text's UTF-8 bytes, none for null, plus the overhead of a record. `position` numbers the rows of
-    a shard from 0 without gaps. Rows with one key share a slot, in the order of a hash of their values; a row
-    without a key is placed by its text. Only the bytes per slot leave the executors.
+    `size` is the text's UTF-8 bytes, none for null, plus the overhead of a record. `position` numbers the rows of a
+    shard from 0 without gaps. Rows with one key share a slot, in the order of a hash of their values; a row without
+    a key is placed by its text. Only the bytes per slot leave the executors. An empty table stays empty, and a given
+    column passes through unless an added one has its name.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
     slot = F.pmod(F.xxhash64(F.coalesce(F.col(key).cast("string"), text)), F.lit(slot_map.slots)).cast("int")

@@ -65,7 +65,8 @@ def token_sequences(
     """One row per sequence of at most `max_length` tokens: `key`, `part` from 0, `token_ids` and `n_tokens`.
 
     A longer document goes on in further parts, so no token is lost. Every document ends with the end-of-text id,
-    which is all that a null or empty one has. Repeated rows give repeated sequences.
+    which is all that a null or empty one has. Repeated rows give repeated sequences. An empty table stays empty, and
+    no other column is read or returned.
     """
     if max_length < 1:
         raise ValueError(f"a sequence must hold at least one token, not {max_length}")

@@ -95,9 +95,9 @@ def score_toxicity(
     `label`, `similarity`) votes with its squared similarity. `score` is the probability of label 1 that such a
     `vote`, resting on as much of a text, had in cross-validation. Document frequencies come from all documents.
 
-    A score depends on the text alone, so repeated texts agree. A null or empty text has no neighbours and scores
-    as low as other texts without evidence, as does every text when there are no labels. A hash of their texts
-    orders equally near examples.
+    A score depends on the text alone, so repeated texts agree. A null or empty text has no neighbours and scores as
+    low as other texts without evidence, as does every text when there are no labels. A hash of their texts orders
+    equally near examples. An empty table stays empty, and no other column is read or returned.
     """
     examples = materialize(_examples(labelled_sample(docs, labels, label, settings.max_examples, text, key)))
     vocabulary, in_fold = _select_terms(examples, settings)

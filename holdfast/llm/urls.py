@@ -51,7 +51,8 @@ def judge_urls(
 
     A null URL is empty. It has an empty host and path, as has any without `://`, and is judged by the models.
     Between rules of one length, block wins. A repeated URL is counted once. If the rules fit no URL, every
-    probability is one half.
+    probability is one half. An empty table stays empty, and a given column passes through unless an added one has
+    its name.
     """
     if order < 0 or min_context < 1 or any(rule.verdict not in VERDICTS for rule in rules):
         raise ValueError(f"the order must not be negative, min_context must be positive and verdicts one of {VERDICTS}")
