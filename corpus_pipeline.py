@@ -2,8 +2,13 @@
 
 Each stage takes a session, what the stage before it kept, and the input folder. All but the last return rows
 with the columns they were given, so further columns pass through and an empty table stays empty.
+
+    python corpus_pipeline.py --input /data/corpus --output /data/batches
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,7 @@ from holdfast.llm.pii import fit_span_model, mask_personal_data
 from holdfast.llm.quality import drop_low_quality, fit_line_model
 from holdfast.llm.queries import SOURCE_WEIGHTS, read_corpus
 from holdfast.llm.tokens import Tokenizer, token_sequences
-from holdfast.session import materialize_only, release
+from holdfast.session import build_session, materialize_only, release
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
         release(given)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its sequences, with their token ids and batches, as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.input).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
