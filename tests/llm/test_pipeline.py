@@ -51,5 +51,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert sorted(decode(row.token_ids[:-1]) for row in packed.collect()) == [text for (text,) in rows(mixed, "text")]
 
 
-def test_an_empty_corpus_gives_no_batches(spark, folder):
-    assert rows(corpus_pipeline.run(spark, folder([]))) == []
+def test_the_command_writes_an_empty_table_for_an_empty_corpus(spark, folder, out):
+    corpus_pipeline.main(["--input", folder([]), "--output", out.location])
+    written = spark.read.parquet(out.location)
+    assert written.columns == ["doc_id", "part", "token_ids", "n_tokens", "padded_length", "batch", "place"]
+    assert written.isEmpty()
