@@ -30,7 +30,8 @@ def checkpoint_recovery(
     snapshot, files = read_table(spark, data_dir, "kv_snapshot"), read_table(spark, data_dir, "stored_files")
     job = ["folder", "job_id"]
     key = [*job, "version_id", "path", "file_path"]
-    keys = materialize(_resolved_checkpoints(snapshot, layouts, readable_files(files)))
+    pointers = checkpoint_keys(snapshot, layouts)
+    keys = materialize(resolve_payloads(pointers, readable_files(files), "file_path", "readable"))
     unreadable = out.publish("unreadable", keys.where("NOT resolved").select(*key))
     if strict:
         require_none(unreadable, "a job has a checkpoint that cannot be read")
@@ -104,11 +105,13 @@ def plan_failover(snapshot: DataFrame, layouts: DataFrame, files: DataFrame) ->
     Done jobs are skipped. The others restore their greatest checkpoint, or start fresh if they have none,
     unless something that they need cannot be read.
     """
-    readable = materialize(readable_files(files))
+    # Joined plainly both times, the readable files are scanned and shuffled once.
+    readable = readable_files(files)
     graph_keys = job_readings(snapshot.select("path", F.col("value").alias("file_path")))
-    jobs = lookup(for_each_cluster(graph_keys, layouts, "graph"), readable, "file_path")
+    jobs = for_each_cluster(graph_keys, layouts, "graph").join(readable, "file_path", "left")
     jobs = with_job_entry(with_job_entry(jobs, snapshot, "status"), snapshot, "counter")
-    checkpoints = _resolved_checkpoints(snapshot, layouts, readable).withColumnRenamed("folder", "checkpoint_folder")
+    pointers = checkpoint_keys(snapshot, layouts).withColumnRenamed("folder", "checkpoint_folder")
+    checkpoints = pointers.join(readable, "file_path", "left").withColumn("resolved", F.isnotnull("readable"))
     place = ["checkpoint_folder", "job_id"]
     jobs = lookup(jobs, summarize_recovery(checkpoints, place, "version_id"), place)
 
@@ -129,7 +132,3 @@ def plan_failover(snapshot: DataFrame, layouts: DataFrame, files: DataFrame) ->
         .withColumn("restore_version", F.when(F.col("action") == "RESTORE", F.col("restore_version")))
         .select("cluster_id", "job_id", "status", "next_id", "action", "restore_version")
     )
-
-
-def _resolved_checkpoints(snapshot: DataFrame, layouts: DataFrame, readable: DataFrame) -> DataFrame:
-    return resolve_payloads(checkpoint_keys(snapshot, layouts), readable, "file_path", "readable")

@@ -3,8 +3,11 @@
 import pytest
 
 from holdfast import plans
+from holdfast.jobs.recovery import plan_failover
+from holdfast.operators import cluster_layouts
 from holdfast.operators.timeline import SLICE_ROWS_SETTING
 from holdfast.plans.views import changes_after
+from holdfast.sources.inputs import read_table
 from tests.comparison import final_plan
 
 
@@ -49,3 +52,10 @@ def test_slicing_hot_keys_does_not_make_the_plan_read_its_source_again(spark_wit
     spark = spark_with({SLICE_ROWS_SETTING: "20", "spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(query(spark, sample_dir(0.001)))
     assert "_slice" in plan and plan.count(f"/{table}.parquet") == 1
+
+
+def test_the_failover_plan_reads_the_files_once(spark_with, sample_dir):
+    spark = spark_with({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    tables = ("kv_snapshot", "ha_clusters", "stored_files")
+    snapshot, clusters, files = (read_table(spark, sample_dir(0.001), table) for table in tables)
+    assert final_plan(plan_failover(snapshot, cluster_layouts(clusters), files)).count("/stored_files.parquet") == 1
