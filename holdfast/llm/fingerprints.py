@@ -6,20 +6,41 @@ takes a binary search. All positions are code points from 0, and a null text is
 fingerprints can be stored and compared across runs, but they are no defence against texts crafted to collide.
 """
 
+from copy import copy
+from functools import cached_property, partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.llm.chunks import by_chunk, flat_bytes, offsets_of, ranges, records
+from holdfast.llm.chunks import by_chunk, flat_bytes, lists_by_row, offsets_of, ranges, records, run_heads, scramble
 from holdfast.llm.frames import text_or_empty
 
 # The three greatest primes below 2 ** 31, and an arbitrary base for each.
 PRIMES = (2_147_483_647, 2_147_483_629, 2_147_483_587)
 BASES = (911_382_323, 972_663_749, 1_540_483_477)
+BLOCK = 32
 
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
+_SIEVE_MESHES = 1 << 20
+
+
+class Spans(NamedTuple):
+    """Spans of the texts numbered `row` that their partners have at `other_start`, by row and start."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    other_start: np.ndarray
+
+    def covered(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """How many code points of each text, from `first` to just before `last`, lie in a span."""
+        reached = np.where(run_heads(self.row), 0, np.roll(self.end, 1))
+        start, end = np.clip([np.maximum(self.start, reached), self.end], first[self.row], last[self.row])
+        return np.bincount(self.row, end - start, len(first)).astype(np.int64)
 
 
 class PrefixHashes:
@@ -31,14 +52,12 @@ class PrefixHashes:
     def __init__(self, texts: pa.Array):
         self.lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
         self.origins = offsets_of(self.lengths)[:-1]
-        self.powers = _powers(self.lengths.max(initial=0) + 1)
+        self.powers = _powers(BASES, self.lengths.max(initial=0) + 1)
         codes = np.frombuffer(str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4") + np.uint64(1)
         places = ranges(np.zeros_like(self.lengths), self.lengths)
         self.sums = np.zeros((len(PRIMES), len(codes) + 1), np.uint64)
         for sums, powers, prime in zip(self.sums, self.powers, PRIMES):
-            terms = powers[places] * codes
-            terms -= terms // prime * prime
-            np.cumsum(terms, out=sums[1:])
+            np.cumsum(_reduce(powers[places] * codes, prime), out=sums[1:])
 
     def digests(self) -> pa.Array:
         """Each text's length and the hashes of all of it, as 32 hex digits."""
@@ -62,6 +81,56 @@ class PrefixHashes:
             low, high = np.where(agree, middle, low), np.where(agree, high, middle - 1)
         return low
 
+    def spans_in(self, other: "PrefixHashes", block: int) -> Spans:
+        """Look each block of these texts up in the `other` text, and extend it both ways from where it is first found.
+
+        Blocks that continue each other are extended once, and a span that lies within another is left out.
+        """
+        row, start, other_start = self._blocks_in(other, block)
+        opens = run_heads(row, other_start - start, start // block - np.arange(len(row)))
+        row, start, other_start = row[opens], start[opens], other_start[opens]
+        extend = partial(self._take(row).extension, start, other._take(row), other_start)
+        behind, ahead = extend(backward=True), extend(backward=False)
+        spans = np.stack([row, start - behind, start + ahead, other_start - behind])
+        spans = spans[:, np.lexsort((-(start + ahead), start - behind, row))]
+        return Spans(*spans[:, run_heads(np.maximum.accumulate(self.origins[spans[0]] + spans[2]))])
+
+    def _blocks_in(self, other: "PrefixHashes", block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row and both starts of the blocks that the other text has. One prime sieves the places to try."""
+        row, start = self._windows(block, step=block)
+        other_row, other_start = other._windows(block, step=1)
+        sieve = np.zeros(_SIEVE_MESHES, bool)
+        sieve[self._hashes(0, row, start, block).view(np.int64) & (_SIEVE_MESHES - 1)] = True
+        passed = sieve[other._hashes(0, other_row, other_start, block).view(np.int64) & (_SIEVE_MESHES - 1)]
+        other_row, other_start = other_row[passed], other_start[passed]
+        partner = pc.index_in(self._keys(row, start, block), other._keys(other_row, other_start, block))
+        found = np.asarray(partner.is_valid())
+        return row[found], start[found], other_start[partner.drop_null().to_numpy()]
+
+    def _windows(self, length: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.maximum((self.lengths - length) // step + 1, 0)
+        return np.repeat(np.arange(len(counts)), counts), step * ranges(np.zeros_like(counts), counts)
+
+    def _keys(self, row: np.ndarray, start: np.ndarray, length: int) -> pa.Array:
+        keys = scramble(row.astype(np.uint64))
+        for which in range(len(PRIMES)):
+            keys = scramble(keys + self._hashes(which, row, start, length))
+        return pa.array(keys)
+
+    def _hashes(self, which: int, row: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+        """The hash, modulo one of the primes, that each span would have as a text of its own."""
+        first, sums, prime = self.origins[row] + start, self.sums[which], PRIMES[which]
+        return _reduce(_reduce(sums[length:][first] - sums[first], prime) * self._inverses[which][start], prime)
+
+    @cached_property
+    def _inverses(self) -> np.ndarray:
+        return _powers(tuple(pow(base, -1, prime) for base, prime in zip(BASES, PRIMES)), self.powers.shape[1])
+
+    def _take(self, rows: np.ndarray) -> "PrefixHashes":
+        taken = copy(self)
+        taken.lengths, taken.origins = self.lengths[rows], self.origins[rows]
+        return taken
+
     def _span(self, start: np.ndarray | int, length: np.ndarray) -> np.ndarray:
         first = self.origins + start
         return (self.sums[:, first + length] - self.sums[:, first]) % _MODULI
@@ -86,15 +155,33 @@ def spans_equal(
     return by_chunk(_equalities, "boolean", text_or_empty(left), text_or_empty(right), *numbers)
 
 
-def compare(left: Column | str, right: Column | str) -> Column:
+def shared_spans(left: Column | str, right: Column | str, block: int = BLOCK) -> Column:
+    """The passages of the left text that the right one has too: `start`, `end` (excluded) and `other_start`.
+
+    None is shorter than `block` or could be extended at either end. A common passage of twice that length is always
+    found; only where a part of it also occurs elsewhere may less than a block be missing at its ends. A null or
+    empty text shares nothing.
+    """
+    kind = "array<struct<start: bigint, end: bigint, other_start: bigint>>"
+    return by_chunk(partial(_span_lists, _positive(block)), kind, text_or_empty(left), text_or_empty(right))
+
+
+def compare(left: Column | str, right: Column | str, block: int = BLOCK) -> Column:
     """A struct of both fingerprints, the texts' common `prefix`, their common `suffix` beyond it, and `likeness`.
 
-    Prefix and suffix enclose the stretch that was edited. `likeness` is the share of the longer text that they
-    cover: 1 for equal texts, empty ones included, and near 0 for unrelated ones. Each row is compared whole and on
-    its own, so repeated rows agree and other columns play no role.
+    Prefix and suffix enclose the stretch that was edited. Together with the `shared_spans` between them they cover a
+    part of each text, and `likeness` is the smaller part over the longer text. It is 1 only for equal texts, empty
+    ones included, stays high under scattered edits and moved passages, and is near 0 for unrelated texts. Each row is
+    compared whole and on its own, so repeated rows agree and other columns play no role.
     """
     kind = "left string, right string, prefix bigint, suffix bigint, likeness double"
-    return by_chunk(_comparisons, kind, text_or_empty(left), text_or_empty(right))
+    return by_chunk(partial(_comparisons, _positive(block)), kind, text_or_empty(left), text_or_empty(right))
+
+
+def _positive(block: int) -> int:
+    if block < 1:
+        raise ValueError(f"a block must hold at least one code point, not {block}")
+    return block
 
 
 def _extensions(left_texts: pa.Array, right_texts: pa.Array, *starts: pa.Array) -> pa.Array:
@@ -111,19 +198,33 @@ def _equalities(left_texts: pa.Array, right_texts: pa.Array, *numbers: pa.Array)
     return pa.array(left.same(start * inside, right, other_start * inside, length * inside), mask=~inside)
 
 
-def _comparisons(left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
+def _span_lists(block: int, left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
+    row, start, end, other_start = PrefixHashes(left_texts).spans_in(PrefixHashes(right_texts), block)
+    return lists_by_row(row, records(start=start, end=end, other_start=other_start), len(left_texts))
+
+
+def _comparisons(block: int, left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
     left, right = PrefixHashes(left_texts), PrefixHashes(right_texts)
     shorter, longer = np.minimum(left.lengths, right.lengths), np.maximum(left.lengths, right.lengths)
     start = np.zeros_like(shorter)
     prefix = left.extension(start, right, start, backward=False)
     suffix = np.minimum(left.extension(left.lengths, right, right.lengths, backward=True), shorter - prefix)
-    likeness = np.where(longer > 0, (prefix + suffix) / np.maximum(longer, 1), 1.0)
+    in_left = left.spans_in(right, block).covered(prefix, left.lengths - suffix)
+    in_right = right.spans_in(left, block).covered(prefix, right.lengths - suffix)
+    shared = np.minimum(prefix + suffix + np.minimum(in_left, in_right), longer - 1)
+    likeness = np.where(prefix == longer, 1.0, shared / np.maximum(longer, 1))
     return records(left=left.digests(), right=right.digests(), prefix=prefix, suffix=suffix, likeness=likeness)
 
 
-def _powers(count: int) -> np.ndarray:
+def _reduce(values: np.ndarray, prime: int) -> np.ndarray:
+    """The remainders, in place. NumPy divides by a constant much faster than it takes a remainder."""
+    values -= values // prime * prime
+    return values
+
+
+def _powers(bases: tuple[int, ...], count: int) -> np.ndarray:
     """The first `count` powers of each base."""
-    powers, factor = np.ones((len(PRIMES), count), np.uint32), np.array(BASES, np.uint64)[:, None]
+    powers, factor = np.ones((len(PRIMES), count), np.uint32), np.array(bases, np.uint64)[:, None]
     known = 1
     while known < count:
         powers[:, known : 2 * known] = powers[:, : min(known, count - known)] * factor % _MODULI

@@ -3,9 +3,10 @@
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from holdfast.llm.fingerprints import BASES, PRIMES, common_extension, compare, fingerprint, spans_equal
+from holdfast.llm.fingerprints import BASES, PRIMES, common_extension, compare, fingerprint, shared_spans, spans_equal
 from tests.comparison import rows
 from tests.fleet import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -62,5 +63,36 @@ def test_comparing_locates_an_edit_between_the_common_prefix_and_suffix(spark):
     assert [row.left == row.right for row in found] == [case[-1] == 1 for case in cases]
 
 
+@pytest.mark.parametrize("block", [1, 3, 8])
+def test_shared_spans_equal_those_found_by_searching_and_slicing(spark, block):
+    chance = random.Random(block)
+
+    def expected(left, right):
+        spans = []
+        for start in range(0, len(left) - block + 1, block):
+            if (other := right.find(left[start : start + block])) >= 0:
+                behind = len(os.path.commonprefix([left[:start][::-1], right[:other][::-1]]))
+                spans.append((start - behind, start + len(os.path.commonprefix([left[start:], right[other:]]))))
+        return sorted({(a, b) for a, b in spans if not any(c <= a and b <= d and d - c > b - a for c, d in spans)})
+
+    cases = [["".join(chance.choices("a😀b", [6, 2, 1], k=chance.randrange(70))) for _ in "ab"] for _ in range(400)]
+    cases += [[None, "abc"], ["abc", None], ["", ""], ["a" * 50, "a" * 20]]
+    pairs = frame(spark, "a string, b string", cases)
+    for left, right, spans in pairs.select("a", "b", shared_spans("a", "b", block)).collect():
+        assert [(span.start, span.end) for span in spans] == expected(left or "", right or "")
+        assert all(right.startswith(left[span.start : span.end], span.other_start) for span in spans)
+
+
+def test_likeness_outlasts_scattered_edits_and_moves_and_is_symmetric(spark):
+    text = prose(1, 30_000)
+    edited = " ".join("😀" if place % 50 == 0 else word for place, word in enumerate(text.split(" "))) + "!"
+    cases = [(edited, 0.97, 0.99), (text[9000:] + text[:9000], 0.999, 1), (f"({text}{text})", 0.49, 0.5)]
+    cases.append((prose(2, 30_000), 0, 0.01))
+    pairs = frame(spark, "a string, b string", [(text, other) for other, *_ in cases])
+    found = pairs.select(compare("a", "b").alias("there"), compare("b", "a").alias("back")).collect()
+    for row, (_, low, high) in zip(found, cases, strict=True):
+        assert low <= row.there.likeness == row.back.likeness < high
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(documents(spark, []).select(fingerprint("text"))) == []
