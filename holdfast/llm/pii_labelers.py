@@ -137,6 +137,16 @@ def well_formed(span: Span) -> int:
     return 1 if valid else -1
 
 
+def telling_form(span: Span) -> int:
+    """Pattern: `well_formed`, except that bare groups of digits do not speak for a value that is in doubt.
+
+    Order numbers and placeholders have that form too. As an independent vote it would outvote the labelers that
+    recognize them every time, until those had lost all their reliability.
+    """
+    in_doubt = span.kind in ("phone", "national_id") and placeholder(span) + explained_away(span) + announced(span) < 0
+    return min(well_formed(span), 0) if in_doubt else well_formed(span)
+
+
 def placeholder(span: Span) -> int:
     """Pattern: against values that are plainly made up, or only a piece of a longer number."""
     invented = re.search(r"(?i)(\w)(?:\W?\1){7}|01234567|example|dummy", span.value) and span.kind != "email"
@@ -178,7 +188,7 @@ def assigned(span: Span) -> int:
 
 # Each labeler with the share of its votes that is assumed to be right until the corpus shows otherwise.
 LABELERS: dict[Callable[[Span], int], float] = {
-    well_formed: 0.95,
+    telling_form: 0.95,
     placeholder: 0.97,
     listed: 0.8,
     place_or_body: 0.95,

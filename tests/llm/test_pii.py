@@ -11,7 +11,7 @@ from holdfast.llm import queries
 from holdfast.llm.pii import estimate_reliabilities, find_personal_data, fit_span_model, mask_personal_data
 from holdfast.llm.pii_labelers import LABELERS, listed, propose
 from tests.comparison import rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes, without_clashes
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -98,6 +98,36 @@ def test_personal_data_is_masked_and_other_texts_are_left_alone(spark):
     assert masked == [*MASKED.values(), *HARMLESS, *ODD_TEXTS, *MASKED.values(), long + " [EMAIL]"]
 
 
+def test_the_classifier_finds_planted_spans_in_documents_that_it_has_not_seen(spark):
+    chance = random.Random(5)
+
+    def planted(seed):
+        phone = f"{chance.randrange(200, 999)}-555-{chance.randrange(1000, 9999)}"
+        number = f"{chance.randrange(100, 660)}-{chance.randrange(10, 99)}-{chance.randrange(1000, 9999)}"
+        code, name = chance.randbytes(16).hex(), "".join(chance.choices(SYLLABLES, k=3)).title()
+        kind, lead, value = chance.choice(
+            [
+                ("phone", chance.choice(["call ", "tel: ", "on "]), phone),
+                ("national_id", chance.choice(["ssn ", "under "]), number),
+                ("secret", chance.choice(["token=", "the password is "]), code),
+                ("name", chance.choice(["dear ", "with "]), f"{chance.choice(['Maria', 'Wei', 'Pierre'])} {name}"),
+                ("address", chance.choice(["lives at ", "near "]), f"{chance.randrange(1, 999)} {name} Street"),
+                (None, chance.choice(["order ", "invoice "]), phone),
+                (None, chance.choice(["commit ", "checksum: "]), code),
+                (None, "in ", f"{chance.choice(['James', name])} Park"),
+            ]
+        )
+        before = f"{prose(seed, 20)} {lead}"
+        return f"{before}{value} {prose(-seed, 20)}", (seed, kind, len(before), len(before) + len(value))
+
+    texts, truths = zip(*map(planted, range(1200)))
+    docs = documents(spark, texts)
+    searched = find_personal_data(docs.where("doc_id >= 600"), fit_span_model(docs.where("doc_id < 600")))
+    found = {(row.doc_id, *span[:3]) for row in searched.collect() for span in row.spans}
+    expected = {truth for truth in truths[600:] if truth[1]}
+    assert len(found & expected) >= 0.95 * max(len(found), len(expected))
+
+
 def test_spans_count_code_points_and_certain_ones_may_overlap(spark):
     docs = with_clashes(documents(spark, ["😀 root@10.0.0.1, call 212-555-0147", None], [None, 1]))
     assert rows(without_clashes(find_personal_data(docs, fit_span_model(docs))), "doc_id", "spans") == [
