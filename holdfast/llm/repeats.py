@@ -37,7 +37,7 @@ from holdfast.llm.chunks import (
     scramble,
     use_small_batches,
 )
-from holdfast.llm.frames import hand_back, id_or_last, set_aside
+from holdfast.llm.frames import hand_back, id_or_last, set_aside, text_or_empty
 from holdfast.llm.suffix_sort import rank_suffixes, symbols_of
 from holdfast.operators.joins import lookup
 from holdfast.session import materialize, release
@@ -85,6 +85,19 @@ def remove_repeats(
     return hand_back(cut, docs, "removed", "remainder")
 
 
+def drop_repeats(docs: DataFrame, length: int = 100, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The rows and columns of `docs`, with the spans of `remove_repeats` cut from each text.
+
+    A character that a span covers only in part stays whole, so the result is valid text for any further step.
+    A null text stays null, and one that only repeats earlier ones becomes empty.
+    """
+    rows = set_aside(docs, id=F.col(key), content=F.make_valid_utf8(text))
+    shortened = by_chunk(_without_spans, "string", text_or_empty("content"), "removed")
+    cut = remove_repeats(rows, length, text="content", key="id").withColumn("shortened", shortened)
+    place = [name.lower() for name in docs.columns].index(text.lower())
+    return hand_back(cut.withColumn(rows.columns[place], F.when(F.isnotnull("content"), F.col("shortened"))), docs)
+
+
 def _suspect_stretches(texts: DataFrame, length: int) -> DataFrame:
     """For each document that has any, the stretches of windows whose anchor occurs more than once.
 
@@ -241,6 +254,15 @@ def _cut_repeats(length: int, texts: pa.Array, suspects: pa.Array, firsts: pa.Ar
     )
 
 
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(texts)
+    origins, listed = offsets[pc.list_parent_indices(spans).to_numpy()], spans.flatten()
+    cut = _covered(origins + listed.field("start").to_numpy(), origins + listed.field("end").to_numpy(), len(data))
+    characters = np.flatnonzero(data & 0xC0 != 0x80)
+    kept = np.repeat(np.logical_or.reduceat(~cut, characters), np.diff(characters, append=len(data)))
+    return cut_bytes(data[kept], offsets_of(kept)[offsets]).cast(pa.string())
+
+
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of `size` places lie in any of the spans."""
     changes = np.zeros(size + 1, np.int32)

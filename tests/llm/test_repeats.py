@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm import queries
-from holdfast.llm.repeats import remove_repeats
+from holdfast.llm.repeats import drop_repeats, remove_repeats
 from holdfast.llm.suffix_sort import rank_suffixes
 from tests.comparison import in_order, rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
@@ -88,3 +88,12 @@ def test_the_report_on_the_sample_equals_brute_force(spark, sample_dir):
         for (doc_id, text), (spans, kept) in zip(docs, by_brute_force(text for _, text in docs))
     ]
     assert rows(queries.repeated_passages(spark, sample_dir(0.01))) == expected
+
+
+def test_dropping_repeats_keeps_the_columns_and_never_splits_a_character(spark):
+    # The marks before the passage end in the same byte, and those after it start with the same byte.
+    passage = prose(1, 60)
+    texts = [f"é{passage}é", f"©{passage}è!", passage, None, "", prose(2)]
+    shortened = drop_repeats(with_clashes(documents(spark, texts)))
+    assert shortened.dtypes == with_clashes(documents(spark, texts)).dtypes
+    assert rows(without_clashes(shortened)) == list(enumerate([texts[0], "©è!", "", None, "", prose(2)]))
