@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads, batches and passes repeat their plans, and one of them alone fills Spark's cache of 100 compiled classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # For writes whose completion is known without a marker file.
