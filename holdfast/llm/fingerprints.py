@@ -27,6 +27,9 @@ BLOCK = 32
 _MODULI = np.array(PRIMES, np.uint64)[:, None]
 _SIEVE_MESHES = 1 << 20
 
+# For each text, a first position and the one after the last.
+Stretch = tuple[np.ndarray, np.ndarray]
+
 
 class Spans(NamedTuple):
     """Spans of the texts numbered `row` that their partners have at `other_start`, by row and start."""
@@ -81,12 +84,12 @@ class PrefixHashes:
             low, high = np.where(agree, middle, low), np.where(agree, high, middle - 1)
         return low
 
-    def spans_in(self, other: "PrefixHashes", block: int) -> Spans:
-        """Look each block of these texts up in the `other` text, and extend it both ways from where it is first found.
+    def spans_in(self, stretch: Stretch, other: "PrefixHashes", other_stretch: Stretch, block: int) -> Spans:
+        """Look each block of a stretch up in that of the `other` text, and extend it both ways from its first match.
 
         Blocks that continue each other are extended once, and a span that lies within another is left out.
         """
-        row, start, other_start = self._blocks_in(other, block)
+        row, start, other_start = self._blocks_in(stretch, other, other_stretch, block)
         opens = run_heads(row, other_start - start, start // block - np.arange(len(row)))
         row, start, other_start = row[opens], start[opens], other_start[opens]
         extend = partial(self._take(row).extension, start, other._take(row), other_start)
@@ -95,10 +98,12 @@ class PrefixHashes:
         spans = spans[:, np.lexsort((-(start + ahead), start - behind, row))]
         return Spans(*spans[:, run_heads(np.maximum.accumulate(self.origins[spans[0]] + spans[2]))])
 
-    def _blocks_in(self, other: "PrefixHashes", block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _blocks_in(
+        self, stretch: Stretch, other: "PrefixHashes", other_stretch: Stretch, block: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row and both starts of the blocks that the other text has. One prime sieves the places to try."""
-        row, start = self._windows(block, step=block)
-        other_row, other_start = other._windows(block, step=1)
+        row, start = _windows(*stretch, block, step=block)
+        other_row, other_start = _windows(*other_stretch, block, step=1)
         sieve = np.zeros(_SIEVE_MESHES, bool)
         sieve[self._hashes(0, row, start, block).view(np.int64) & (_SIEVE_MESHES - 1)] = True
         passed = sieve[other._hashes(0, other_row, other_start, block).view(np.int64) & (_SIEVE_MESHES - 1)]
@@ -107,10 +112,6 @@ class PrefixHashes:
         found = np.asarray(partner.is_valid())
         return row[found], start[found], other_start[partner.drop_null().to_numpy()]
 
-    def _windows(self, length: int, step: int) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.maximum((self.lengths - length) // step + 1, 0)
-        return np.repeat(np.arange(len(counts)), counts), step * ranges(np.zeros_like(counts), counts)
-
     def _keys(self, row: np.ndarray, start: np.ndarray, length: int) -> pa.Array:
         keys = scramble(row.astype(np.uint64))
         for which in range(len(PRIMES)):
@@ -199,7 +200,9 @@ def _equalities(left_texts: pa.Array, right_texts: pa.Array, *numbers: pa.Array)
 
 
 def _span_lists(block: int, left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
-    row, start, end, other_start = PrefixHashes(left_texts).spans_in(PrefixHashes(right_texts), block)
+    left, right = PrefixHashes(left_texts), PrefixHashes(right_texts)
+    zero = np.zeros_like(left.lengths)
+    row, start, end, other_start = left.spans_in((zero, left.lengths), right, (zero, right.lengths), block)
     return lists_by_row(row, records(start=start, end=end, other_start=other_start), len(left_texts))
 
 
@@ -209,13 +212,24 @@ def _comparisons(block: int, left_texts: pa.Array, right_texts: pa.Array) -> pa.
     start = np.zeros_like(shorter)
     prefix = left.extension(start, right, start, backward=False)
     suffix = np.minimum(left.extension(left.lengths, right, right.lengths, backward=True), shorter - prefix)
-    in_left = left.spans_in(right, block).covered(prefix, left.lengths - suffix)
-    in_right = right.spans_in(left, block).covered(prefix, right.lengths - suffix)
+    edited = prefix, left.lengths - suffix
+    in_left = left.spans_in(edited, right, (prefix, right.lengths - suffix), block).covered(*edited)
+    # Only the smaller part counts, so where the left has none the right needs no search.
+    other_edited = prefix, np.where(in_left > 0, right.lengths - suffix, prefix)
+    in_right = right.spans_in(other_edited, left, edited, block).covered(*other_edited)
     shared = np.minimum(prefix + suffix + np.minimum(in_left, in_right), longer - 1)
     likeness = np.where(prefix == longer, 1.0, shared / np.maximum(longer, 1))
     return records(left=left.digests(), right=right.digests(), prefix=prefix, suffix=suffix, likeness=likeness)
 
 
+def _windows(first: np.ndarray, last: np.ndarray, length: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and start of the spans of that `length`, a `step` apart, that fit into each stretch."""
+    counts = np.maximum((last - first - length) // step + 1, 0)
+    starts = np.repeat(first - step * offsets_of(counts)[:-1], counts)
+    starts += np.arange(0, step * len(starts), step)
+    return np.repeat(np.arange(len(counts)), counts), starts
+
+
 def _reduce(values: np.ndarray, prime: int) -> np.ndarray:
     """The remainders, in place. NumPy divides by a constant much faster than it takes a remainder."""
     values -= values // prime * prime
