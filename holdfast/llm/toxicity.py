@@ -2,7 +2,7 @@
 
 A toxic text differs from a clean one in a few words, so over all words its neighbours would be those of its
 topic. Vectors therefore span only the terms that tell the labels apart, and the search among them is exact.
-Terms are lower-case words and their stems, which lets inflected forms meet.
+Terms are lower-case words and their shorter beginnings, the stems, in which inflected forms and compounds meet.
 """
 
 from dataclasses import dataclass
@@ -29,10 +29,12 @@ from holdfast.llm.chunks import (
 )
 from holdfast.llm.frames import labelled_sample, text_or_empty
 from holdfast.llm.logistic import fit_logistic, sigmoid
-from holdfast.session import materialize
+from holdfast.session import materialize, scratch_scope
 
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 FOLDS = 5
+# So many uses of a term in one example count as evidence. More would let a single repetitive text decide.
+_TELLING_USES = 2
 # The weight of an imagined clean neighbour, so that a few distant toxic ones do not decide alone.
 _DOUBT = 0.5
 # What each column of `_support` adds to the log-odds before calibration.
@@ -135,24 +137,29 @@ def _examples(sample: DataFrame) -> DataFrame:
     return examples.withColumn("fold", F.pmod("draw", F.lit(FOLDS)))
 
 
+@scratch_scope()
 def _select_terms(examples: DataFrame, settings: Settings) -> tuple[pa.Array, np.ndarray]:
-    """The terms that tell the labels apart, and for each term and fold whether they also do without that fold."""
-    sizes = {(fold, label): count for fold, label, count in examples.groupBy("fold", "label").count().collect()}
-    listed = by_chunk(_distinct_terms, "array<string>", "content", limit=_COUNTING_BYTES)
-    terms = examples.withColumn("terms", listed).select("fold", "label", F.explode("terms").alias("term"))
-    having = [
-        F.count_if((F.col("fold") == fold) & (F.col("label") == label)).alias(f"n{fold}{label}")
+    """The terms that tell the labels apart, and for each term and fold whether they also do without that fold.
+
+    A term's uses are set against all uses under the same label, as a long text holds many terms by mere chance.
+    """
+    listed = by_chunk(_term_uses, "array<struct<term: string, uses: int>>", "content")
+    terms = examples.withColumn("terms", listed).select("fold", "label", F.inline("terms"))
+    uses = {
+        f"n{fold}{label}": F.when((F.col("fold") == fold) & (F.col("label") == label), F.col("uses")).otherwise(0)
         for fold in range(FOLDS)
         for label in (0, 1)
-    ]
+    }
+    tallies = materialize(terms.groupBy("term").agg(*[F.sum(used).alias(name) for name, used in uses.items()]))
+    sizes = tallies.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in uses]).first()
 
     def evidence(folds: list[int]) -> Column:
         found = [sum(F.col(f"n{fold}{label}") for fold in folds) for label in (0, 1)]
-        total = [sum(sizes.get((fold, label), 0) for fold in folds) for label in (0, 1)]
+        total = [sum(sizes[f"n{fold}{label}"] for fold in folds) for label in (0, 1)]
         return _g_statistic(found, total, settings.min_odds_ratio)
 
     without = [evidence([fold for fold in range(FOLDS) if fold != left_out]) for left_out in range(FOLDS)]
-    ranked = terms.groupBy("term").agg(*having).withColumn("evidence", evidence(list(range(FOLDS))))
+    ranked = tallies.withColumn("evidence", evidence(list(range(FOLDS))))
     ranked = ranked.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
     chosen = ranked.limit(settings.max_terms).select("term", *[g >= settings.min_evidence for g in without]).collect()
     in_fold = np.array([row[1:] for row in chosen], bool).reshape(-1, FOLDS)
@@ -160,7 +167,7 @@ def _select_terms(examples: DataFrame, settings: Settings) -> tuple[pa.Array, np
 
 
 def _g_statistic(found: list[Column], total: list[int], min_odds_ratio: float) -> Column:
-    """Of a term that `found` of the `total` examples of each label have; 0 if their odds are too much alike."""
+    """Of a term that has `found` of the `total` uses under each label; 0 if its odds are too much alike."""
 
     def entropy(*counts: Column) -> Column:
         whole, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in (sum(counts), *counts))
@@ -168,7 +175,7 @@ def _g_statistic(found: list[Column], total: list[int], min_odds_ratio: float) -
 
     lacking = [everyone - having for everyone, having in zip(total, found)]
     odds_ratio = (found[1] + 0.5) * (lacking[0] + 0.5) / ((found[0] + 0.5) * (lacking[1] + 0.5))
-    statistic = 2 * (entropy(*map(F.lit, total)) - entropy(*found) - entropy(*lacking))
+    statistic = 2 * (entropy(*[F.lit(float(uses)) for uses in total]) - entropy(*found) - entropy(*lacking))
     return F.when(F.greatest(odds_ratio, 1 / odds_ratio) >= min_odds_ratio, F.abs(statistic)).otherwise(0.0)
 
 
@@ -227,12 +234,11 @@ def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa
     parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{M}\p{N}]+")
     plain, owner = parts.flatten().cast(pa.string()), pc.list_parent_indices(parts).to_numpy()
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, size), "*", "") for size in STEM_LENGTHS]
-    long_enough = (pc.utf8_length(plain).to_numpy() >= np.array([1, *STEM_LENGTHS])[:, None]).ravel()
-    forms = pa.concat_arrays([plain, *stems])
+    long_enough = (pc.utf8_length(plain).to_numpy() > np.array([0, *STEM_LENGTHS])[:, None]).ravel()
+    forms, owner = pa.concat_arrays([plain, *stems]).filter(long_enough), np.tile(owner, 1 + len(stems))[long_enough]
     vocabulary = forms.unique() if vocabulary is None else vocabulary
     term = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    usable = long_enough & (term >= 0)
-    owner, term = np.tile(owner, 1 + len(stems))[usable], term[usable]
+    owner, term = owner[term >= 0], term[term >= 0]
 
     per_word = np.bincount(owner, minlength=len(words.vocabulary))
     sizes = per_word[words.code]
@@ -241,9 +247,10 @@ def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa
     return _Counts(pairs >> 32, pairs.astype(np.int32), count.astype(np.int32)), vocabulary
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _term_uses(texts: pa.Array) -> pa.Array:
     counts, vocabulary = _count_terms(split_words(texts), None)
-    return lists_by_row(counts.row, vocabulary.take(counts.term), len(texts))
+    uses = records(term=vocabulary.take(counts.term), uses=np.minimum(counts.count, _TELLING_USES))
+    return lists_by_row(counts.row, uses, len(texts))
 
 
 def _known_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:

@@ -53,6 +53,19 @@ def test_unseen_texts_are_judged_by_their_words_alone(spark):
     assert all(0 < row.score < 0.1 and row.neighbours == [] for row in scored[5:])
 
 
+def test_few_examples_teach_a_long_stem_but_one_repetitive_text_teaches_nothing(spark):
+    def compounds(seed):
+        return f"{prose(seed, 60)} quoxling{seed}ly quoxling{seed}ish quoxling{seed}ness"
+
+    toxic = [*map(compounds, range(8)), "teapot " * 80]
+    clean = [f"{prose(seed, 60)} quoxlit quoxlit" for seed in range(100, 200)]
+    asked = [compounds(900), f"{prose(901, 60)} quoxlit", f"{prose(902, 60)} teapot teapot teapot"]
+    labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
+    scored = score_toxicity(documents(spark, toxic + clean + asked), labels).sort("doc_id").collect()[-3:]
+    assert [row.score >= 0.7 for row in scored] == [True, False, False]
+    assert "quoxling*" in scored[0].terms and "teapot" not in scored[2].terms
+
+
 def test_similarities_are_the_greatest_cosines_with_frequencies_from_all_documents(spark):
     chance = random.Random(1)
     bags = [Counter(chance.choices(["ugh", "bah", "pah", "fie"], k=6)) if n % 2 else Counter() for n in range(160)]
