@@ -33,6 +33,8 @@ from holdfast.session import materialize, scratch_scope
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 FOLDS = 5
+# Unrelated words share stems too, so in a vector a stem weighs only this part of a whole word.
+_STEM_WEIGHT = 0.5
 # So many uses of a term in one example count as evidence. More would let a single repetitive text decide.
 _TELLING_USES = 2
 # The weight of an imagined clean neighbour, so that a few distant toxic ones do not decide alone.
@@ -105,7 +107,7 @@ def score_toxicity(
     vocabulary, in_fold = _select_terms(examples, settings)
     count_terms = partial(by_chunk, partial(_known_terms, vocabulary), _COUNTS, limit=_COUNTING_BYTES)
     counted = materialize(docs.select(key, count_terms(text_or_empty(text)).alias("found")).select(key, "found.*"))
-    idf = _inverse_frequencies(counted, len(vocabulary))
+    idf = _inverse_frequencies(counted, len(vocabulary)) * np.where(pc.ends_with(vocabulary, "*"), _STEM_WEIGHT, 1)
 
     vectors = examples.withColumn("found", count_terms("content")).select("id", "label", "draw", "fold", "found.*")
     known = _bounded(materialize(vectors), settings.max_postings)
