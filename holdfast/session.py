@@ -1,6 +1,7 @@
 """Session defaults, and scratch space that every executor can reach."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -11,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.folders import ScratchFolder
 
-DEFAULTS = {
+# Streams keep their memory on disk and read it key by key. A commit uploads only what its batch changed.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+DEFAULTS = STATE_STORE | {
     "spark.ui.enabled": "false",
     # Spark describes the plan for its web page at every adaptive step, even when the page is off.
     "spark.sql.ui.explainMode": "simple",
@@ -30,6 +39,8 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 _copies: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_settings_found: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_settings_lock = threading.Lock()
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -77,20 +88,17 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 
     The copy outlives any executor, and its true size guides the planning of later joins. The shuffle files that
-    led to it are freed at once, so the disk holds those of one step rather than those of a whole job.
+    led to it are freed at once, so the disk holds those of one step rather than those of a whole job. The copy
+    belongs to the session `reader`, by default that of `rows`.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = _new_folder(spark)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.options(**NO_SUCCESS_FILE).parquet(f"{folder.location}/rows")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     copy = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _copies[copy] = folder
     return copy
@@ -112,6 +120,19 @@ def release(copy: DataFrame) -> None:
         folder.discard()
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free shuffle files after each query. Whichever thread leaves last restores the setting that the first found."""
+    with _settings_lock:
+        _settings_found.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES, _settings_found[spark].pop())
+
+
 def _new_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, shared_folder(spark))
     if (made := _scope.get()) is not None:

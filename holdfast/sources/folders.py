@@ -10,36 +10,64 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """The sorted names of the folder's children; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # The whole listing crosses from the JVM as one text, since a call per child would take seconds.
+        listing = self._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has a child of this name."""
+        return self._files.exists(self._child(name))
 
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self, name: str) -> int:
+        """When a child was last changed, in whole seconds since 1970."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime() // 1000
+
     def touch(self, name: str) -> None:
         """Create an empty file in the folder, failing if it exists."""
-        self._files.create(self._path.suffix(f"/{name}"), False).close()
+        self._files.create(self._child(name), False).close()
 
+    def adopt(self, source: "OwnFolder", name: str, new_name: str, modified: int) -> None:
+        """Take over a file from a folder on the same file system, in one step and with this time of change."""
+        self._files.mkdirs(self._path)
+        self._files.setTimes(source._child(name), 1000 * modified, -1)
+        if not self._files.rename(source._child(name), self._child(new_name)):
+            raise OSError(f"could not move {source.location}/{name} to {self.location}/{new_name}")
 
-class ScratchFolder(Folder):
-    """A new, uniquely named folder that this object makes, and that is gone when the application ends.
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")
 
-    It is the only kind of folder that the library ever removes.
-    """
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/holdfast-{uuid.uuid4().hex}")
+class OwnFolder(Folder):
+    """A folder that did not exist before this object made it. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if self._files.exists(self._path):
+            raise FileExistsError(f"{location} exists already; is another job writing there?")
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
+
+
+class ScratchFolder(OwnFolder):
+    """A uniquely named folder that is gone when the application ends, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/holdfast-{uuid.uuid4().hex}")
+        self._files.deleteOnExit(self._path)

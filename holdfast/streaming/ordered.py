@@ -1,9 +1,8 @@
 """Streaming forms of the batch operators, for streams that deliver each key's rows in order.
 
-Spark's keyed state hands all of a key's rows in a batch to one task, which a hot key would stall. These
-operators instead remember, per key, the few past rows that its future depends on, put them in front of each
-batch, and run the batch operator on the whole. So they split hot keys, stay in the JVM, and agree with their
-batch forms by construction.
+These operators remember, per key, the few past rows that its future depends on. They look up the keys of each batch
+in a `Memory`, put the remembered rows in front of the new ones, and run the batch operator on the whole. So they
+split hot keys, stay in the JVM, and agree with their batch forms by construction.
 
 Within a batch, rows may come in any order. A row that is not newer than all earlier batches of its key is a
 copy or was overtaken, and is ignored. Each function returns a writer; choose a trigger and start it. Its
@@ -11,6 +10,7 @@ outputs, state and progress all lie under `out`, where a later query picks them
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 from functools import cache
 from typing import NamedTuple
 
@@ -27,8 +27,9 @@ from holdfast.operators.ranking import latest_rows, newest_rows
 from holdfast.operators.retention import check_limit
 from holdfast.operators.sequences import replay_counters
 from holdfast.operators.timeline import Timeline
-from holdfast.session import materialize, scratch_scope
+from holdfast.session import materialize
 from holdfast.sources.tables import Outputs
+from holdfast.streaming.memory import Memory
 
 
 class Step(NamedTuple):
@@ -38,35 +39,62 @@ class Step(NamedTuple):
     remembered: DataFrame
 
 
+class Expiry(NamedTuple):
+    """Forget a key that has had no row for more than `idle`, by the `clock` column in whose order rows arrive."""
+
+    idle: timedelta
+    clock: str = "received_at"
+
+
 def fold_by_key(
-    stream: DataFrame, keys: Names, order: str, out: Outputs, step: Callable[[DataFrame], Step]
+    stream: DataFrame,
+    keys: Names,
+    order: str,
+    out: Outputs,
+    step: Callable[[DataFrame, list[str]], Step],
+    expiry: Expiry | None = None,
 ) -> DataStreamWriter:
     """Call `step` on each batch's new rows, flagged `fresh`, together with the rows remembered for its keys.
 
     A key's last row, or one with the same order, must be among those remembered. Outputs are published before
     the memory and under the batch's number, so a batch that is run again after a stop repeats no row.
+
+    With an `expiry`, a key that returns after a pause starts anew, even within a batch. The key columns that `step`
+    is given then include one that tells these spells apart.
     """
-    keys = names(keys)
-    fields = [column for column in stream.columns if column not in keys]
-    memory, output = out.keyed_table("memory", keys, "_seen"), cache(out.table)
+    keys, output = names(keys), cache(out.table)
+    fields = F.struct(*[column for column in stream.columns if column not in keys])
+    kind = stream.select(F.array(fields)).schema[0].dataType
+
+    def process(batch: DataFrame, known: DataFrame, label: str) -> DataFrame:
+        spell = [*keys, "_spell"] if expiry else keys
+        if expiry:
+            batch, known = _number_spells(batch, known, keys, order, expiry), known.withColumn("_spell", F.lit(0))
+        past = known.select(*spell, F.inline("value"), F.lit(False).alias("fresh"))
+        seen = known.select(*spell, F.array_max(F.col("value")[order]).alias("_seen"))
+        fresh = lookup(batch, seen, spell).where(F.isnull("_seen") | (F.col(order) > F.col("_seen"))).drop("_seen")
+        emitted, remembered = step(materialize(past.unionByName(fresh.withColumn("fresh", F.lit(True)))), spell)
+        for name, rows in emitted.items():
+            output(name).append_compacting(rows.drop("fresh", "_spell"), label)
+        values = remembered.groupBy(*spell).agg(F.collect_list(fields).alias("value"))
+        if not expiry:
+            return values
+        ends = batch.groupBy(*keys).agg(F.max("_spell").alias("_spell"), F.max(expiry.clock).alias("active_at"))
+        return values.join(ends, spell)
 
-    def pack(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.max(order).alias("_seen"), F.collect_list(F.struct(*fields)).alias("_rows"))
+    if expiry:
+        stream = stream.withColumn("active_at", F.col(expiry.clock))
+    return Memory(out, keys, kind, expiry and expiry.idle).writer(stream, process)
 
-    @scratch_scope()
-    def process(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if memory.has(label):
-            return
-        known = memory.read_keys(batch, like=pack(batch))
-        past = known.select(*keys, F.inline("_rows"), F.lit(False).alias("fresh"))
-        fresh = lookup(batch, known.drop("_rows"), keys).where(F.isnull("_seen") | (F.col(order) > F.col("_seen")))
-        emitted, remembered = step(materialize(past.unionByName(fresh.drop("_seen").withColumn("fresh", F.lit(True)))))
-        for name, rows in emitted.items():
-            output(name).append_compacting(rows.drop("fresh"), label)
-        memory.merge(pack(remembered), label)
 
-    return stream.writeStream.foreachBatch(process).option("checkpointLocation", out.path("progress"))
+def _number_spells(batch: DataFrame, known: DataFrame, keys: list[str], order: str, expiry: Expiry) -> DataFrame:
+    """Add `_spell`: how many pauses that are too long lie between a key's remembered rows and this one."""
+    rows = batch.unionByName(known.select(*keys, "active_at"), allowMissingColumns=True)
+    timeline = Timeline.of(rows, keys, ["active_at", order])
+    rows = timeline.scan(rows, distinct=True, _before=Previous("active_at"))
+    rows = timeline.scan(rows, _pauses=RunningCount(F.col("active_at") > F.col("_before") + expiry.idle))
+    numbered = rows.where(F.isnotnull(order)).select(*batch.columns, F.col("_pauses").cast("int").alias("_spell"))
+    return materialize(numbered.drop("active_at"))
 
 
 def stream_latest_state(changes: DataFrame, keys: Names, order: str, out: Outputs) -> DataStreamWriter:
@@ -82,7 +110,7 @@ def stream_latest_state(changes: DataFrame, keys: Names, order: str, out: Output
 def stream_sequence(log: DataFrame, keys: Names, order: str, op: str, set_to: str, out: Outputs) -> DataStreamWriter:
     """Append the `NEXT` calls with their gapless `id` to `ids`. A counter is remembered as one `SET` call."""
 
-    def step(rows: DataFrame) -> Step:
+    def step(rows: DataFrame, keys: list[str]) -> Step:
         calls = materialize(replay_counters(rows, keys, order, op, set_to).drop("life"))
         counters = latest_rows(calls, keys, order).withColumns({op: F.lit("SET"), set_to: F.col("next_id")})
         return Step({"ids": calls.where("id IS NOT NULL").drop("next_id")}, counters)
@@ -91,10 +119,13 @@ def stream_sequence(log: DataFrame, keys: Names, order: str, op: str, set_to: st
 
 
 def stream_retention(versions: DataFrame, keys: Names, order: str, n: int, out: Outputs) -> DataStreamWriter:
-    """Keep the last `n` rows of each key, and append the others to `evictions` with the row of their `evictor`."""
+    """Keep the last `n` rows of each key, and append the others to `evictions` with the row of their `evictor`.
+
+    A key's entry in the state store is the list of those rows, which a batch replaces only if it has rows of that key.
+    """
     check_limit(n)
 
-    def step(rows: DataFrame) -> Step:
+    def step(rows: DataFrame, keys: list[str]) -> Step:
         timeline = Timeline.of(rows, keys, order)
         paired = timeline.look_ahead(timeline.scan(rows, distinct=True), n, "evictor", F.struct(*versions.columns))
         paired = paired.select(*versions.columns, "evictor")
@@ -111,22 +142,24 @@ def stream_changes(
     out: Outputs,
     present: Column | None = None,
     received: str | None = None,
+    expiry: Expiry | None = None,
 ) -> DataStreamWriter:
     """Append to `changes` each `present` row whose `values` differ from those that its key last showed.
 
     With `received`, rows that were overtaken within their batch are ignored like those overtaken across
-    batches, so that the result does not depend on where batches end.
+    batches, so that the result does not depend on where batches end. With an `expiry`, the state stops growing as
+    keys come and go, and a key that returns shows its values anew.
     """
     present = F.lit(True) if present is None else F.coalesce(present, F.lit(False))
 
-    def step(rows: DataFrame) -> Step:
+    def step(rows: DataFrame, keys: list[str]) -> Step:
         timeline = Timeline.of(rows, keys, order)
         rows = _in_turn(rows, timeline, received)
         changes = distinct_until_changed(rows, keys, order, values, present, timeline).where("fresh")
         last_of_each_sort = latest_rows(rows.withColumn("_present", present), [*names(keys), "_present"], order)
         return Step({"changes": Timeline.release(changes)}, last_of_each_sort)
 
-    return fold_by_key(stream, keys, order, out, step)
+    return fold_by_key(stream, keys, order, out, step, expiry)
 
 
 def stream_ownership(
@@ -134,7 +167,7 @@ def stream_ownership(
 ) -> DataStreamWriter:
     """Append the `ACQUIRED` and `REVOKED` events of a stream of lock states to `events`."""
 
-    def step(rows: DataFrame) -> Step:
+    def step(rows: DataFrame, resource: list[str]) -> Step:
         timeline = Timeline.of(rows, resource, order)
         events = ownership_transitions(_in_turn(rows, timeline, received), resource, order, timeline).where("fresh")
         return Step({"events": Timeline.release(events)}, latest_rows(rows, resource, order))
@@ -152,7 +185,7 @@ def stream_fencing(
     locks = ownership.select(*names(resource), order, F.struct("holder", "token").alias("_lock"))
     is_lock = F.isnotnull("_lock")
 
-    def step(rows: DataFrame) -> Step:
+    def step(rows: DataFrame, resource: list[str]) -> Step:
         states = rows.where(is_lock).select(*names(resource), order, "_lock.*")
         fenced = materialize(fence_writes(rows.where(F.col("fresh") & ~is_lock).drop("_lock"), states, resource, order))
         accepted = F.col("verdict") == "ACCEPTED"
@@ -173,8 +206,8 @@ def stream_stalls(counter_calls: DataFrame, completed: DataFrame, after: int, ou
     calls = counter_calls.where("op = 'NEXT'").select("job_id", "seq", "ts", F.lit(True).alias("takes_id"))
     checkpoints = completed.select("job_id", "seq", "checkpoint_id", F.lit(False).alias("takes_id"))
 
-    def step(rows: DataFrame) -> Step:
-        timeline = Timeline.of(rows, "job_id", ["seq", "takes_id"])
+    def step(rows: DataFrame, job: list[str]) -> Step:
+        timeline = Timeline.of(rows, job, ["seq", "takes_id"])
         events = timeline.scan(
             rows, distinct=True, turn=RunningCount(), took=Previous(takes), last_checkpoint_id=LastKnown(
                 "checkpoint_id"
@@ -187,7 +220,7 @@ def stream_stalls(counter_calls: DataFrame, completed: DataFrame, after: int, ou
             .select("seq", "job_id", "ts", F.col("stall.ts").alias("stalled_since"), "last_checkpoint_id")
         )
         # The last `after` calls are enough: with that many remembered, a longer stall is already past its alert.
-        return Step({"alerts": alerts}, newest_rows(rows.distinct(), ["job_id", "takes_id"], "seq", after))
+        return Step({"alerts": alerts}, newest_rows(rows.distinct(), [*job, "takes_id"], "seq", after))
 
     return fold_by_key(calls.unionByName(checkpoints, allowMissingColumns=True), "job_id", "seq", out, step)
 

@@ -5,6 +5,7 @@ boundaries are common. It keeps only the promises of the real tables: required c
 columns are unique, and log rows with the same `seq` are copies.
 """
 
+import os
 import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -54,6 +55,15 @@ def write_rows(file: Path, schema: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))), file)
 
 
+def stream_of(spark: SparkSession, folder: Path, schema: str, batches: Sequence[Sequence[Mapping]]) -> DataFrame:
+    """A stream that delivers the batches one at a time. Those that the folder has already stay as they are."""
+    for number, batch in enumerate(batches):
+        if not (file := folder / f"{number}.parquet").exists():
+            write_rows(file, schema, batch)
+            os.utime(file, (number + 1, number + 1))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(folder))
+
+
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write an input folder. Tables that are not given are empty."""
     for name, schema in SCHEMAS.items():

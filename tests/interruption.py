@@ -1,10 +1,12 @@
 """Stopping a job at its most awkward moment: after it has written a table's data, before it publishes it."""
 
+import re
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
 from holdfast.sources.folders import Folder
+from holdfast.streaming.memory import COMPLETE
 
 
 class Stopped(Exception):
@@ -13,13 +15,21 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at(table: str, write: int = 1):
-    """Raise `Stopped` in place of the given publication, counted from 1, of the table whose path ends so."""
-    touch, writes = Folder.touch, count(1)
+    """Raise `Stopped` in place of the given publication, counted from 1, of the table, journal or inbox so named."""
+    touch, adopt, writes = Folder.touch, Folder.adopt, count(1)
+    publication = re.compile(rf"/{re.escape(table)}/(commits/[^/]+|[^/]+/{COMPLETE}|\d+\.parquet)$")
 
-    def interrupted(folder: Folder, name: str) -> None:
-        if folder.location.endswith(f"/{table}/commits") and next(writes) == write:
+    def stop_before(folder: Folder, name: str) -> None:
+        if publication.search(f"{folder.location}/{name}") and next(writes) == write:
             raise Stopped(table)
+
+    def interrupted_touch(folder: Folder, name: str) -> None:
+        stop_before(folder, name)
         touch(folder, name)
 
-    with patch.object(Folder, "touch", interrupted):
+    def interrupted_adopt(folder: Folder, source: Folder, name: str, new_name: str, modified: int) -> None:
+        stop_before(folder, new_name)
+        adopt(folder, source, name, new_name, modified)
+
+    with patch.multiple(Folder, touch=interrupted_touch, adopt=interrupted_adopt):
         yield
