@@ -46,17 +46,21 @@ def upsert(snapshot: DataFrame, updates: DataFrame, keys: Names, order: str, ver
     """Let each key's last update win, even with nulls; `action` is `INSERTED`, `UPDATED` or `KEPT`.
 
     Snapshot columns that the updates lack stay as they are, and are null for a new key.
+
+    The last updates are written out first, so that Spark knows their true size. It broadcasts a small batch to the
+    snapshot, which is then scanned but never shuffled. For a large batch, a snapshot that is bucketed by its keys
+    is not shuffled either. A full outer join would allow no broadcast, so new keys are found apart, by keys alone.
     """
     keys = names(keys)
     values = [column for column in snapshot.columns if column in updates.columns and column not in [*keys, version]]
     last = latest_rows(updates, keys, order).select(*keys, F.struct(F.col(order).alias(version), *values).alias("_new"))
-    new = F.col("_new")
-    action = F.when(new.isNull(), "KEPT").when(F.col("_stored"), "UPDATED").otherwise("INSERTED")
+    last, new = materialize(last), F.col("_new")
+    stored = snapshot.join(last, keys, "left").withColumn("action", F.when(new.isNull(), "KEPT").otherwise("UPDATED"))
+    inserted = last.join(snapshot.select(*keys).join(last, keys, "left_semi"), keys, "left_anti")
     return (
-        snapshot.withColumn("_stored", F.lit(True))
-        .join(last, keys, "full")
+        stored.unionByName(inserted.withColumn("action", F.lit("INSERTED")), allowMissingColumns=True)
         .withColumns({name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in [version, *values]})
-        .select(*snapshot.columns, action.alias("action"))
+        .select(*snapshot.drop("action").columns, "action")
     )
 
 
@@ -82,10 +86,11 @@ def upsert_if_version(
 ) -> ConditionalMerge:
     """Check all requests against the unchanged snapshot; per key, the first that `expected` its version wins.
 
-    An absent key has version 0. Each verdict is `APPLIED` or `CONFLICT`, beside the `found_version`.
+    An absent key has version 0. Each verdict is `APPLIED` or `CONFLICT`, beside the `found_version`. As with
+    `upsert`, a small batch does not shuffle the snapshot.
     """
     keys = names(keys)
-    checked = _with_stored_version(requests.distinct(), snapshot, keys, version)
+    checked = _with_stored_version(requests.distinct(), _entries_for(requests, snapshot, keys), keys, version)
     winners = checked.where(F.col(expected) == F.col("found_version")).groupBy(*keys).agg(F.min(order).alias("_first"))
     verdicts = lookup(checked, winners, keys).withColumn("verdict", _verdict(F.col(order) == F.col("_first")))
     return _apply(snapshot, verdicts.drop("_first"), keys, order, version)
@@ -99,8 +104,9 @@ def replay_compare_and_set(
     Each verdict comes with the `found_version` at its turn and the number of `conflicts_before` it in a row.
     """
     keys = names(keys)
-    applied = _applied_requests(snapshot, requests, keys, order, expected, version).withColumn("_applied", F.lit(True))
-    turns = _with_stored_version(lookup(requests, applied, [*keys, order]), snapshot, keys, version)
+    entries = _entries_for(requests, snapshot, keys)
+    applied = _applied_requests(entries, requests, keys, order, expected, version).withColumn("_applied", F.lit(True))
+    turns = _with_stored_version(lookup(requests, applied, [*keys, order]), entries, keys, version)
     timeline = Timeline.of(requests, keys, order)
     turns = timeline.scan(materialize(turns) if timeline.cuts else turns, distinct=True, _turn=RunningCount())
     turns = timeline.scan(turns, _last=LastKnown(F.when(F.col("_applied"), F.struct(order, "_turn")), before=True))
@@ -144,6 +150,11 @@ def _applied_requests(
     return chains.where("root").select(*keys, order)
 
 
+def _entries_for(requests: DataFrame, snapshot: DataFrame, keys: list[str]) -> DataFrame:
+    """The entries that any request names. The keys are written out, so that Spark broadcasts them if they are few."""
+    return snapshot.join(materialize(requests.select(*keys).distinct()), keys, "left_semi")
+
+
 def _with_stored_version(rows: DataFrame, snapshot: DataFrame, keys: list[str], version: str) -> DataFrame:
     stored = snapshot.select(*keys, F.col(version).alias("found_version"))
     return lookup_with_default(rows, stored, keys, "found_version", default=0)

@@ -43,6 +43,19 @@ def rows_scanned(result: DataFrame) -> list[int]:
     return [scan.metrics().apply("numOutputRows").value() for scan in scans]
 
 
+def rows_shuffled(result: DataFrame, column: str = "") -> int:
+    """Run a query of a session without adaptive execution, and count the rows of its shuffles, or those of a column."""
+
+    def count(step) -> int:
+        below = sum(count(step.children().apply(place)) for place in range(step.children().size()))
+        if step.nodeName() != "Exchange" or column not in ["", *step.schema().fieldNames()]:
+            return below
+        return below + step.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = result.select(*columns) if columns else result
