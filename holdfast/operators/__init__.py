@@ -1,5 +1,6 @@
 """General operators from DataFrames to DataFrames. Callers name the key and order columns."""
 
+from holdfast.operators.bloom import sieve
 from holdfast.operators.changelog import (
     change_feed,
     compact,
@@ -68,6 +69,7 @@ __all__ = [
     "replay_compare_and_set",
     "resolve_payloads",
     "retain_last_n",
+    "sieve",
     "stoppable_sessions",
     "upsert",
     "upsert_if_version",

@@ -7,6 +7,7 @@ from holdfast.functions.paths import parent_folder
 from holdfast.functions.states import PAYLOAD_KINDS
 from holdfast.functions.times import moment
 from holdfast.operators import manifests
+from holdfast.operators.bloom import sieve
 from holdfast.operators.graphs import nearest_sources
 from holdfast.operators.joins import match_prefixes
 from holdfast.session import materialize
@@ -21,13 +22,13 @@ NO_CLUSTER = -1
 def resolve_payloads(spark: SparkSession, data_dir: str, strict: bool = False, with_content: bool = False) -> DataFrame:
     """Follow every pointer in the store to its file, and show which ones dangle or cannot be read.
 
-    `with_content` adds the payload itself. With `strict`, an unresolved pointer is an error.
+    `with_content` adds the payload itself. With `strict`, an unresolved pointer is an error. A Bloom filter of the
+    pointers drops the other files in the scan, so that they are neither hashed nor shuffled.
     """
     pointers = _values(read_table(spark, data_dir, "kv_snapshot")).where(F.col("file_path").startswith(POINTER_SCHEME))
     content = ["content"] if with_content else []
-    files = read_table(spark, data_dir, "stored_files").select(
-        "file_path", "size_bytes", F.sha2("content", 256).alias("payload_sha256"), *content
-    )
+    named = sieve(read_table(spark, data_dir, "stored_files"), pointers, "file_path")
+    files = named.select("file_path", "size_bytes", F.sha2("content", 256).alias("payload_sha256"), *content)
     return manifests.resolve_payloads(pointers, files, "file_path", "payload_sha256", strict).select(
         "path", "file_path", "resolved", "size_bytes", "payload_sha256", *content
     )
@@ -44,16 +45,14 @@ def orphaned_payloads(spark: SparkSession, data_dir: str, older_than: str = IN_F
 def storage_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge every file to the cluster with the longest matching storage dir, and show what nothing refers to."""
     files = read_table(spark, data_dir, "stored_files")
-    dirs = read_table(spark, data_dir, "ha_clusters").groupBy("storage_dir").agg(F.min("cluster_id").alias("owner"))
-    owners = match_prefixes(files.select("file_path"), "file_path", dirs, "storage_dir")
-    owners = owners.groupBy("file_path").agg(F.max_by("owner", F.length("storage_dir")).alias("owner"))
+    owners = file_owners(files, read_table(spark, data_dir, "ha_clusters"))
     pointers = _values(read_table(spark, data_dir, "kv_snapshot")).select("file_path")
     named = pointers.union(files.select(F.explode("refs"))).distinct().withColumn("named", F.lit(True))
     unnamed = F.isnull("named")
     return (
         files.join(owners, "file_path", "left")
         .join(named, "file_path", "left")
-        .groupBy(F.coalesce("owner", F.lit(NO_CLUSTER)).alias("cluster_id"), "kind")
+        .groupBy(F.coalesce("cluster_id", F.lit(NO_CLUSTER)).alias("cluster_id"), "kind")
         .agg(
             F.count("*").alias("files"),
             F.sum("size_bytes").alias("total_bytes"),
@@ -64,6 +63,14 @@ def storage_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_owners(files: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The longest `storage_dir` that each `file_path` starts with, if any, and the lowest `cluster_id` that has it."""
+    dirs = clusters.groupBy("storage_dir").agg(F.min("cluster_id").alias("cluster_id"))
+    matches = match_prefixes(files.select("file_path"), "file_path", dirs, "storage_dir")
+    longest = [F.max_by(name, F.length("storage_dir")).alias(name) for name in ("cluster_id", "storage_dir")]
+    return matches.groupBy("file_path").agg(*longest)
+
+
 def broken_state_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that depends, directly or through others, on a lost file, with the nearest such loss."""
     return broken_files(read_table(spark, data_dir, "stored_files"))
