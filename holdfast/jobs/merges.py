@@ -11,6 +11,7 @@ from holdfast.plans.views import changes_after
 from holdfast.session import scratch_scope
 from holdfast.sources.batches import daily_deliveries
 from holdfast.sources.inputs import read_table
+from holdfast.sources.snapshots import publish_snapshot
 from holdfast.sources.tables import KeyedTable, Outputs
 
 ENTRY = ["path", "value", "holder", "modify_index"]
@@ -21,7 +22,7 @@ def upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) ->
     snapshot = read_table(spark, data_dir, "kv_snapshot")
     updates = changes_after(read_table(spark, data_dir, "kv_changes"), snapshot).where(~is_delete())
     merged = merge.upsert(snapshot.select(*ENTRY), updates, "path", "seq", version="modify_index")
-    return Outputs(spark, output_dir).publish("snapshot", merged)
+    return publish_snapshot(Outputs(spark, output_dir), merged)
 
 
 def upsert_if_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +33,7 @@ def upsert_if_version(spark: SparkSession, data_dir: str, output_dir: str | None
     out = Outputs(spark, output_dir)
     snapshot, requests = read_table(spark, data_dir, "kv_snapshot"), _requests(spark, data_dir)
     merged = merge.upsert_if_version(snapshot, requests, "path", "seq", "expected_index", "modify_index")
-    out.publish("snapshot", merged.snapshot)
+    publish_snapshot(out, merged.snapshot)
     out.publish("retry", merged.verdicts.where("verdict = 'CONFLICT'"))
     return merged.verdicts.select("seq", "path", F.col("found_version").alias("current_index"), "verdict")
 
@@ -41,7 +42,7 @@ def compare_and_set_replay(spark: SparkSession, data_dir: str, output_dir: str |
     """Try the queued conditional writes one after another, as the store would, and write the new `snapshot`."""
     snapshot, requests = read_table(spark, data_dir, "kv_snapshot"), _requests(spark, data_dir)
     merged = merge.replay_compare_and_set(snapshot, requests, "path", "seq", "expected_index", "modify_index")
-    Outputs(spark, output_dir).publish("snapshot", merged.snapshot)
+    publish_snapshot(Outputs(spark, output_dir), merged.snapshot)
     found = F.col("found_version").alias("found_index")
     return merged.verdicts.select("seq", "path", "verdict", found, "conflicts_before")
 

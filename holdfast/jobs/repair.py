@@ -36,6 +36,7 @@ from holdfast.plans.storage import broken_files
 from holdfast.plans.views import changes_until, checkpoint_keys, for_each_cluster, readable_files
 from holdfast.session import materialize
 from holdfast.sources.inputs import read_table
+from holdfast.sources.snapshots import publish_snapshot
 from holdfast.sources.tables import Outputs
 
 
@@ -64,7 +65,7 @@ def store_repair_run(spark: SparkSession, data_dir: str, output_dir: str | None
     index = F.when(F.col("changed"), greatest(snapshot, "modify_index")).otherwise(F.col("modify_index"))
     repaired = entries.where("present").select("path", "value", index.alias("modify_index"), "holder")
     out.publish("lost_jobs", lost_jobs(entries, layouts))
-    out.publish("snapshot", repaired)
+    publish_snapshot(out, repaired)
     repairs = entries.where("changed").select(
         "path",
         "kind",

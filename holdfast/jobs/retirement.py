@@ -13,6 +13,7 @@ from holdfast.operators.merge import delete_keys
 from holdfast.plans.storage import IN_FLIGHT_SINCE, file_dependencies
 from holdfast.session import materialize
 from holdfast.sources.inputs import read_table
+from holdfast.sources.snapshots import publish_snapshot
 from holdfast.sources.tables import Outputs
 
 RETIRED_KINDS = (*JOB_KINDS, "checkpoint")
@@ -36,7 +37,7 @@ def job_retirement_run(spark: SparkSession, data_dir: str, output_dir: str | Non
         .agg(F.max(pointer).alias("file_path"))
     )
 
-    surviving = out.publish("snapshot", delete_keys(snapshot, keys, "path"))
+    surviving = publish_snapshot(out, delete_keys(snapshot, keys, "path"))
     pointed_to = keys.select("job_id", "file_path").distinct()
     pointed_to = lookup(pointed_to, files.select("file_path", "size_bytes"), "file_path", "inner")
     freed = materialize(orphaned_payloads(pointed_to, surviving.withColumnRenamed("value", "file_path"), "file_path"))

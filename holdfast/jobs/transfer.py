@@ -1,4 +1,4 @@
-"""Moving the store: out to portable files and back, or into a new layout."""
+"""Moving the store: out to portable files and back, into ranges of paths, or into a new layout."""
 
 import uuid
 
@@ -11,6 +11,7 @@ from holdfast.operators.merge import delete_keys
 from holdfast.session import materialize
 from holdfast.sources.backup import read_backup, write_backup
 from holdfast.sources.inputs import read_table
+from holdfast.sources.snapshots import publish_snapshot, scan_prefix
 from holdfast.sources.tables import Outputs
 
 
@@ -25,6 +26,18 @@ def store_backup_restore(spark: SparkSession, data_dir: str, output_dir: str | N
     return out.publish("restored", read_backup(spark, backup, out.table("quarantine")))
 
 
+def snapshot_range_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prefix: str = "prod/"
+) -> DataFrame:
+    """Rewrite the dump as a `snapshot` in ranges of paths, so that a listing reads only what holds its prefix.
+
+    Returns the entries under `prefix` as listed from there.
+    """
+    out = Outputs(spark, output_dir)
+    publish_snapshot(out, read_table(spark, data_dir, "kv_snapshot"), new_ranges=True)
+    return scan_prefix(spark, out.path("snapshot"), prefix)
+
+
 def layout_migration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, root: str = "fleet/"
 ) -> DataFrame:

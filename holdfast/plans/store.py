@@ -12,13 +12,13 @@ from holdfast.operators.measures import Following, Previous, RunningSum
 from holdfast.operators.timeline import Timeline
 from holdfast.plans.views import changes_after, changes_until
 from holdfast.session import materialize
-from holdfast.sources import inputs
-from holdfast.sources.inputs import read_table
+from holdfast.sources import snapshots
+from holdfast.sources.inputs import read_table, table_location
 
 
 def scan_prefix(spark: SparkSession, data_dir: str, prefix: str = "prod/", keys_only: bool = False) -> DataFrame:
     """List the stored keys under a prefix, at any depth, with the last segment of each path."""
-    return inputs.scan_prefix(spark, inputs.table_location(data_dir, "kv_snapshot"), prefix, keys_only)
+    return snapshots.scan_prefix(spark, table_location(data_dir, "kv_snapshot"), prefix, keys_only)
 
 
 def delete_keys(spark: SparkSession, data_dir: str) -> DataFrame:

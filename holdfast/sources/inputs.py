@@ -6,9 +6,6 @@ All times are UTC.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from holdfast.functions.paths import leaf
 
 _LOG = "seq bigint, ts timestamp_ntz"
 
@@ -44,14 +41,3 @@ def table_location(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
-
-
-def scan_prefix(spark: SparkSession, location: str, prefix: str, keys_only: bool = False) -> DataFrame:
-    """List the entries of a dump whose path starts with the literal `prefix`, each with its last segment.
-
-    The prefix is pushed down to the Parquet reader. With `keys_only`, no column but the path is read.
-    """
-    entries = spark.read.schema(SCHEMAS["kv_snapshot"]).parquet(location)
-    details = [] if keys_only else ["value", "modify_index"]
-    path = F.col("path")
-    return entries.where(path.startswith(prefix)).select("path", leaf(path).alias("leaf"), *details)
