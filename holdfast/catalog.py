@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from holdfast import jobs, models, plans, streaming
+from holdfast.jobs.archive import scrub_archive
 
 Query = Callable[..., DataFrame]
 
@@ -16,6 +17,11 @@ def all_queries() -> dict[str, Query]:
     return {name: getattr(package, name) for package in (plans, jobs, streaming, models) for name in package.__all__}
 
 
+def all_commands() -> dict[str, Query]:
+    """The queries, and the jobs whose input is what another job has written."""
+    return all_queries() | {"scrub_archive": scrub_archive}
+
+
 def equivalent_sql(query: Query) -> str | None:
     """Plain DuckDB SQL for the query's result with default arguments; none where that is not exact."""
     file = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"

@@ -5,7 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 
-from holdfast.catalog import Query, all_queries
+from holdfast.catalog import Query, all_commands
 from holdfast.errors import ValidationError
 from holdfast.session import build_session
 from holdfast.sources.tables import Outputs
@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Run a query or job on recovery metadata.")
     commands = parser.add_subparsers(required=True, metavar="NAME")
-    for name, query in sorted(all_queries().items()):
+    for name, query in sorted(all_commands().items()):
         description = inspect.getdoc(query)
         command = commands.add_parser(
             name,

@@ -1,21 +1,19 @@
 """The checkpoint store, which keeps the checkpoints that each job added last."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.columns import Names, names
 from holdfast.functions.states import TERMINAL_STATUSES
 from holdfast.functions.times import moment
 from holdfast.operators.joins import lookup
 from holdfast.operators.layout import DEFAULT_RETENTION, cluster_layouts
-from holdfast.operators.manifests import resolve_payloads
 from holdfast.operators.merge import lookup_with_default
-from holdfast.operators.ranking import newest_rows
-from holdfast.plans.views import current_checkpoints
+from holdfast.operators.ranking import latest_rows, newest_rows
 from holdfast.session import materialize, scratch_scope
-from holdfast.sources import payloads
 from holdfast.sources.batches import even_batches
 from holdfast.sources.inputs import read_table
-from holdfast.sources.payloads import PayloadStore
+from holdfast.sources.payloads import POINTER, PayloadStore
 from holdfast.sources.tables import Outputs, Table
 
 IDENTITY = ["job_id", "checkpoint_id", "seq"]
@@ -43,57 +41,74 @@ def checkpoint_store_lifecycle(
 ) -> DataFrame:
     """Add checkpoints until the `handover`, recover from the written store, add the rest, and remove ended jobs.
 
-    Writes the `store`, the `refused` checkpoints, each job's `recovery`, the pointers that were `unreadable` then,
-    and the `retired` ones. Returns what each job recovered, lost by ending, and kept. Each phase is recorded
-    before the next changes the store, so a rerun goes on where the last run stopped.
+    Writes the `store`, the `refused` checkpoints, those found by the `recovery`, the pointers that were `unreadable`
+    then, and the `retired` ones. Returns what each job recovered, lost by ending, and kept.
+
+    The table `added` records which rows the store has been given. A later run goes on with the others, whether the
+    last one was stopped or the input has grown since, and returns what a single run on all of it would.
     """
     out = Outputs(spark, output_dir)
     completed = read_table(spark, data_dir, "completed_checkpoints")
     catalog, clusters = read_table(spark, data_dir, "job_catalog"), read_table(spark, data_dir, "ha_clusters")
     limits = materialize(job_limits(catalog, clusters))
-    barred, early = limits.where("retention < 1"), F.col("ts") < moment(handover)
+    barred, early, added = limits.where("retention < 1"), F.col("ts") < moment(handover), out.table("added")
     out.publish("refused", lookup(completed, barred, "job_id", "inner"))
 
-    first_instance = PayloadStore(spark, out.path("store"))
-    if not first_instance.manifest.exists():
-        add_checkpoints(first_instance, completed.where(early), limits)
+    if not added.exists():
+        add_checkpoints(PayloadStore(spark, out.path("store")), completed.where(early), limits)
+        added.append(completed.where(early).select("seq"))
 
     store, recovery, retired = PayloadStore(spark, out.path("store")), out.table("recovery"), out.table("retired")
     if not recovery.exists():
         recovery.replace(recover_store(store, out.table("unreadable")))
-    if not retired.exists():
-        if not (damaged := recovery.read().where("recovered = 0")).isEmpty():
-            store.withdraw(store.manifest.read().join(damaged, "job_id", "left_semi"))
-        add_checkpoints(store, completed.where(~early), limits)
-        ended = catalog.where(F.col("last_status").isin(*TERMINAL_STATUSES))
-        retired.replace(store.manifest.read().join(ended, "job_id", "left_semi"))
-    store.withdraw(retired.read())
+    unusable = store.manifest.read().join(recovery.read().where("NOT recoverable"), "seq", "left_semi")
+    if not unusable.isEmpty():
+        store.withdraw(unusable)
+
+    remaining = materialize(completed.select(*IDENTITY, "ts", "state_bytes").join(added.read(), "seq", "left_anti"))
+    if not remaining.where(early).isEmpty():
+        recovery.replace(_with_stragglers(recovery.read(), remaining.where(early).drop("ts"), limits))
+    if not remaining.isEmpty():
+        add_checkpoints(store, completed, limits, only=remaining)
+        added.append_compacting(remaining.select("seq"))
+
+    ended = catalog.where(F.col("last_status").isin(*TERMINAL_STATUSES))
+    leaving = store.manifest.read().join(ended, "job_id", "left_semi").select(*IDENTITY)
+    retired.replace(within_limits(retired.read(like=leaving).unionByName(leaving), "job_id", limits).select(*IDENTITY))
+    store.withdraw(leaving.select(checkpoint_payload_id()))
 
     jobs = completed.select("job_id").distinct().join(barred, "job_id", "left_anti")
-    return _life_reports(jobs.join(recovery.read(), "job_id", "left"), retired.read(), store.manifest.read())
+    return _life_reports(jobs, recovery.read().where("recoverable"), retired.read(), store.manifest.read())
+
+
+def _with_stragglers(found: DataFrame, stragglers: DataFrame, limits: DataFrame) -> DataFrame:
+    """What the recovery would have found, had the first instance been given these rows of its time too."""
+    held = within_limits(found.drop("recoverable").unionByName(stragglers), "job_id", limits)
+    verdicts = found.select("job_id", "recoverable").distinct()
+    return lookup_with_default(held, verdicts, "job_id", "recoverable", True).select(*found.columns)
 
 
-def _life_reports(recoveries: DataFrame, retired: DataFrame, kept: DataFrame) -> DataFrame:
+def _life_reports(jobs: DataFrame, recovered: DataFrame, retired: DataFrame, kept: DataFrame) -> DataFrame:
+    restored = recovered.groupBy("job_id").agg(
+        F.count("*").alias("recovered"),
+        F.max("checkpoint_id").alias("restore_version"),
+        F.max_by("state_bytes", "checkpoint_id").alias("restore_bytes"),
+    )
     removed = retired.groupBy("job_id").agg(F.count("*").alias("retired"))
     ids = kept.groupBy("job_id").agg(F.sort_array(F.collect_list("checkpoint_id")).alias("kept_ids"))
-    jobs = recoveries.join(removed, "job_id", "left").join(ids, "job_id", "left").fillna(0, ["recovered", "retired"])
-    return jobs.withColumn("kept_ids", F.coalesce("kept_ids", F.array()))
+    jobs = jobs.join(restored, "job_id", "left").join(removed, "job_id", "left").join(ids, "job_id", "left")
+    return jobs.fillna(0, ["recovered", "retired"]).withColumn("kept_ids", F.coalesce("kept_ids", F.array()))
 
 
 def recover_store(store: PayloadStore, unreadable: Table) -> DataFrame:
-    """Per job, how many checkpoints are `recovered` from a written store, and the id and size of the greatest.
+    """The checkpoints of a written store with the `state_bytes` in their payloads, and whether they are `recoverable`.
 
-    A job with a pointer whose payload is missing recovers nothing, and such pointers replace the table `unreadable`.
+    None of a job's are if one of its payloads is lost or damaged. Such pointers replace the table `unreadable`.
     """
-    sizes = store.payloads.read().select("payload_id", F.struct("state_bytes").alias("payload"))
-    pointers = materialize(resolve_payloads(store.manifest.read(), sizes))
-    unreadable.replace(pointers.where("NOT resolved").select(*IDENTITY, "payload_id"))
-    whole = F.bool_and("resolved")
-    return pointers.groupBy("job_id").agg(
-        F.when(whole, F.count("*")).otherwise(0).alias("recovered"),
-        F.when(whole, F.max("checkpoint_id")).alias("restore_version"),
-        F.when(whole, F.max_by("payload.state_bytes", "checkpoint_id")).alias("restore_bytes"),
-    )
+    found = materialize(store.read().select(*IDENTITY, *POINTER, "state_bytes", "problem"))
+    unreadable.replace(found.where("problem IS NOT NULL").drop("state_bytes"))
+    harmed = unreadable.read().select("job_id", F.lit(False).alias("recoverable")).distinct()
+    return lookup_with_default(found.select(*IDENTITY, "state_bytes"), harmed, "job_id", "recoverable", True)
 
 
 def job_limits(catalog: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -101,26 +116,29 @@ def job_limits(catalog: DataFrame, clusters: DataFrame) -> DataFrame:
     return lookup(catalog, cluster_layouts(clusters), "cluster_id", "inner").select("job_id", "retention")
 
 
+def checkpoint_payload_id() -> Column:
+    """The id of a checkpoint's payload. Content that is written again under the same checkpoint id gets another."""
+    return F.concat_ws("/", *IDENTITY).alias("payload_id")
+
+
+def within_limits(checkpoints: DataFrame, owner: Names, limits: DataFrame) -> DataFrame:
+    """The checkpoint ids that each `owner` added last, as many as its job's limit allows, with their `recency`."""
+    current = latest_rows(checkpoints, [*names(owner), "checkpoint_id"], "seq")
+    highest_limit = limits.agg(F.greatest(F.max("retention"), F.lit(DEFAULT_RETENTION))).first()[0]
+    ranked = newest_rows(current, owner, "seq", highest_limit)
+    return lookup_with_default(ranked, limits, "job_id", "retention", DEFAULT_RETENTION).where("recency <= retention")
+
+
 @scratch_scope()
-def add_checkpoints(store: PayloadStore, completed: DataFrame, limits: DataFrame) -> None:
-    """Add checkpoints to what the store holds, and evict those beyond each job's limit.
+def add_checkpoints(
+    store: PayloadStore, completed: DataFrame, limits: DataFrame, only: DataFrame | None = None
+) -> None:
+    """Add checkpoints, or `only` some of them, to what the store holds, and evict those beyond each job's limit.
 
     Eviction is decided on the slim manifest, so a checkpoint that arrives and is evicted within one run is
     never stored. The outcome does not depend on how checkpoints are spread over runs or on their order.
     """
-    completed = completed.withColumn("payload_id", F.concat_ws("/", *IDENTITY))
-    arriving = completed.select(*IDENTITY)
-    candidates = current_checkpoints(store.manifest.read(like=arriving).select(*IDENTITY).union(arriving))
-    highest_limit = limits.agg(F.greatest(F.max("retention"), F.lit(DEFAULT_RETENTION))).first()[0]
-    ranked = newest_rows(candidates, "job_id", "seq", highest_limit)
-    kept = lookup_with_default(ranked, limits, "job_id", "retention", DEFAULT_RETENTION).where("recency <= retention")
-    manifest = materialize(kept.select(*IDENTITY, "recency", F.concat_ws("/", *IDENTITY).alias("payload_id")))
-    store.publish(manifest, completed.select("payload_id", *PAYLOAD))
-
-
-def write_with_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive every checkpoint as a payload behind a slim manifest, and return the `archive` as read back."""
-    checkpoints = current_checkpoints(read_table(spark, data_dir, "completed_checkpoints")).select(*IDENTITY, *PAYLOAD)
-    location = Outputs(spark, output_dir).path("archive")
-    archive = payloads.write_with_manifest(checkpoints, ["job_id", "checkpoint_id"], PAYLOAD, location).read()
-    return archive.select(*IDENTITY, "state_bytes", F.array_size("operator_states").alias("operators"))
+    arriving = (completed if only is None else only).select(*IDENTITY)
+    kept = within_limits(store.manifest.read(like=arriving).select(*IDENTITY).union(arriving), "job_id", limits)
+    manifest = materialize(kept.select(*IDENTITY, "recency", checkpoint_payload_id()))
+    store.publish(manifest, completed.select(checkpoint_payload_id(), *PAYLOAD))

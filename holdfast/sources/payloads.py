@@ -1,57 +1,123 @@
-"""A sink that keeps large payloads apart from the slim manifest that points to them."""
+"""A sink that keeps large payloads apart from the slim pointers to them, and reads that outlast damage.
+
+A pointer has the payload's id, the data file that holds it, and a checksum of its content. Reading follows the
+pointers to just those files and verifies every payload, so a lost or damaged file harms only the pointers into it.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.columns import Names, names
+from holdfast.errors import require_none
+from holdfast.functions.columns import Names, differs, names
 from holdfast.operators.joins import lookup
-from holdfast.operators.manifests import orphaned_payloads
+from holdfast.operators.ranking import latest_rows
 from holdfast.session import materialize, scratch_scope
+from holdfast.sources.folders import Folder
 from holdfast.sources.tables import Commit, Table
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+POINTER = ["payload_id", "data_file", "checksum"]
+# Why a pointer is not resolved: its file is gone, the file does not yield the payload, or yields another content.
+MISSING_FILE, MISSING_PAYLOAD, BAD_CHECKSUM = "MISSING_FILE", "MISSING_PAYLOAD", "BAD_CHECKSUM"
+
+_PLACE = ["payload_id", "data_file"]
+_EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+}
+# A damaged page is never decoded. It ends the reading of its file, and of no other.
+_SKIP_DAMAGE = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True, "parquet.page.verify-checksum.enabled": True}
+
+
+def checksum_of(columns: Sequence[str]) -> Column:
+    """64 bits that change with any value in the columns, also from null to empty, but not with the session."""
+    return F.xxhash64(F.to_json(F.struct(*columns), _EXACT_JSON))
 
 
 class PayloadTable(Table):
-    """Payloads with a unique `payload_id`, any of which can be evicted without copying the others.
+    """Payloads in files that never change. Any of them can be evicted without copying the others.
 
-    An eviction is a mark in the table `evictions`. A folder is rewritten only once most of its payloads are
-    marked, and is then listed by `unused_folders`.
+    An eviction is a mark in the table `evictions`. The columns are recorded in the empty table `shape`, so that no
+    payload file has to be readable for the others to be read.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.evictions = Table(spark, f"{location}/evictions")
+        self._shape = Table(spark, f"{location}/shape")
+
+    def store(self, payloads: DataFrame, label: str = "") -> DataFrame:
+        """Write rows of a unique `payload_id` and its content, and return their pointers as read back."""
+        content = [column for column in payloads.columns if column not in POINTER]
+        checksum = F.col("checksum") if "checksum" in payloads.columns else checksum_of(content)
+        rows = payloads.select("payload_id", checksum.alias("checksum"), *content)
+        self._shape.replace(rows.limit(0), "shape")
+        self.append(rows, label)
+        return self._rows_of([write for write in self.writes() if write.label == label][-1:]).select(*POINTER)
 
     def read(self, like: DataFrame | str | None = None) -> DataFrame:
-        """The payloads that were not evicted."""
-        return self._unmarked(self._current()).drop("_folder") if self.evictions.exists() else super().read(like)
+        """The payloads that were not evicted and can still be read, unverified, each with its own pointer."""
+        return self._unmarked() if self.exists() else super()._rows_of([], like)
 
-    @scratch_scope()
-    def keep_only(self, pointers: DataFrame) -> None:
-        """Evict the payloads that none of the `pointers` names."""
-        stored = materialize(self._unmarked(self._current()).select("_folder", "payload_id"))
-        self.evictions.append_compacting(orphaned_payloads(stored, pointers))
-        living = dict(stored.join(pointers, "payload_id", "left_semi").groupBy("_folder").count().collect())
-        dead = dict(self._marks(self._current()).groupBy("_folder").count().collect())
-        for commit in self._current():
-            if dead.get(commit.folder, 0) > living.get(commit.folder, 0):
-                self._publish(self._unmarked([commit]).drop("_folder"), f"{commit.number}-{commit.number}", "")
-
-    def _marks(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.evictions.read().where(F.col("_folder").isin([commit.folder for commit in commits]))
-
-    def _unmarked(self, commits: Sequence[Commit]) -> DataFrame:
-        rows = self._rows_of(commits).withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
-        if not self.evictions.exists():
-            return rows
-        return rows.join(self._marks(commits), ["_folder", "payload_id"], "left_anti").select(*rows.columns)
+    def resolve(self, pointers: DataFrame) -> DataFrame:
+        """Add to each pointer its verified content, or else nulls and the `problem`.
+
+        Only the files that the pointers name are read; as with any listing, the driver holds one name per file.
+        Checksums are computed in the scan, so content that the caller does not select is never shuffled.
+        """
+        named = {name for (name,) in pointers.select("data_file").dropna().distinct().collect()}
+        folders = {name.partition("/")[0] for name in named}
+        listed = {f"{folder}/{name}" for folder in folders for name in Folder(self.spark, self._data(folder)).names()}
+        rows = self._scan(sorted(named & listed))
+        content = [column for column in rows.columns if column not in POINTER]
+        found = lookup(pointers, rows.select(*_PLACE, checksum_of(content).alias("_found"), *content), _PLACE)
+        problem = (
+            F.when(F.isnull("data_file") | F.col("data_file").isin(sorted(named - listed)), MISSING_FILE)
+            .when(F.isnull("_found"), MISSING_PAYLOAD)
+            .when(differs(F.col("_found"), F.col("checksum")), BAD_CHECKSUM)
+        )
+        verified = [F.when(problem.isNull(), F.col(column)).alias(column) for column in content]
+        return found.select(*pointers.columns, *verified, problem.alias("problem"))
+
+    def evict(self, pointers: DataFrame, label: str = "") -> None:
+        """Mark the payloads of these pointers as gone. Nothing else is read or written for that."""
+        self.evictions.append_compacting(pointers.select(*_PLACE), label)
+
+    def usage(self) -> dict[Commit, tuple[int, int]]:
+        """How many payloads of each write are still there, and how many were evicted."""
+        living, dead = (dict(rows.groupBy(_folder()).count().collect()) for rows in (self._unmarked(), self._marks()))
+        return {write: (living.get(write.folder, 0), dead.get(write.folder, 0)) for write in self.writes()}
+
+    def retire_dead(self) -> None:
+        """Let the writes go of which no payload is left, so that `unused_folders` lists them."""
+        for write, (living, _) in self.usage().items():
+            if not living:
+                self.retire(write)
+
+    def _marks(self) -> DataFrame:
+        return self.evictions.read(like="payload_id string, data_file string").where(_folder().isin(self.folders()))
+
+    def _unmarked(self) -> DataFrame:
+        return self._rows_of(self.writes()).join(self._marks(), _PLACE, "left_anti")
+
+    def _rows_of(self, commits: Sequence[Commit], like: DataFrame | str | None = None) -> DataFrame:
+        present = set(Folder(self.spark, f"{self.location}/data").names())
+        return self._scan([commit.folder for commit in commits if commit.folder in present])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        shape = self._shape.read()
+        if not paths:
+            return shape.limit(0).withColumn("data_file", F.lit(None).cast("string"))
+        rows = self.spark.read.schema(shape.schema).options(**_SKIP_DAMAGE).parquet(*map(self._data, paths))
+        return rows.withColumn("data_file", F.substring_index("_metadata.file_path", "/", -2))
 
 
 class PayloadStore:
-    """Two tables under one location, `manifest` and `payloads`, joined by `payload_id`.
+    """Two tables under one location: the `manifest`, whose rows each hold a pointer, and the `payloads`.
 
     A payload is stored before its pointer is published, and discarded only after its pointer is gone. A stop
     at any moment can thus leave payloads that nothing points to, but never a pointer that dangles.
@@ -61,38 +127,94 @@ class PayloadStore:
         self.manifest = Table(spark, f"{location}/manifest")
         self.payloads = PayloadTable(spark, f"{location}/payloads")
 
-    def publish(self, manifest: DataFrame, offered: DataFrame) -> None:
+    @scratch_scope()
+    def publish(self, manifest: DataFrame, offered: DataFrame, offered_ids: DataFrame | None = None) -> None:
         """Make `manifest` the store's content, taking the payloads that are not stored yet from `offered`.
 
-        The manifest is read twice, so materialize it if it is costly to compute.
+        What to write is decided on ids alone; give `offered_ids`, one per offered row, if they are cheaper to read
+        elsewhere. The manifest is read twice, so materialize it if it is costly to compute.
         """
         was_used = self.payloads.exists()
-        stored = self.payloads.read(like=offered).select("payload_id")
-        missing = manifest.select("payload_id").distinct().join(stored, "payload_id", "left_anti")
-        self.payloads.append(lookup(offered, missing, "payload_id", "left_semi").dropDuplicates(["payload_id"]))
-        self.manifest.replace(manifest)
+        missing = manifest.select("payload_id").distinct()
+        places = [self.manifest.read().select(*POINTER)] if self.manifest.exists() else []
         if was_used:
-            self.payloads.keep_only(self.manifest.read())
+            places.append(self.payloads.read().select(*POINTER))
+            missing = missing.join(places[-1], "payload_id", "left_anti")
+        places.append(self.payloads.store(_once_each(offered, offered if offered_ids is None else offered_ids, missing)))
+        self.manifest.replace(_pointing_to(manifest, places))
+        if was_used:
+            self._sweep()
 
     def withdraw(self, pointers: DataFrame) -> None:
         """Remove these pointers from the manifest, and then their payloads."""
         held = self.manifest.read()
         self.manifest.replace(lookup(held, pointers.select("payload_id").distinct(), "payload_id", "left_anti"))
-        self.payloads.keep_only(self.manifest.read())
+        self._sweep()
+
+    def read(self, where: Column | str = "true", strict: bool = False) -> DataFrame:
+        """The manifest rows `where` a condition holds, each with its verified content or else its `problem`.
 
-    def read(self) -> DataFrame:
-        """Every manifest row with its payload's columns."""
-        return lookup(self.manifest.read(), self.payloads.read(), "payload_id")
+        With `strict`, any problem raises a `ValidationError`.
+        """
+        rows = self.payloads.resolve(self.manifest.read().where(where))
+        if strict:
+            require_none(rows.where("problem IS NOT NULL").select(*_PLACE, "problem"), "a payload is lost or damaged")
+        return rows
+
+    def _sweep(self) -> None:
+        """Evict the payloads that no pointer names, and move the last ones out of folders that are mostly evicted."""
+        held = self.manifest.read()
+        self.payloads.evict(self.payloads.read().join(held, _PLACE, "left_anti"))
+        sparse = {write: living for write, (living, dead) in self.payloads.usage().items() if dead > living}
+        if any(sparse.values()):
+            leaving = held.where(_folder().isin([write.folder for write in sparse])).select(*POINTER).distinct()
+            moved = self.payloads.store(self.payloads.resolve(leaving).where("problem IS NULL").drop("problem"))
+            self.manifest.replace(_pointing_to(held, [held.select(*POINTER), moved]))
+        for write in sparse:
+            self.payloads.retire(write)
 
 
 @scratch_scope()
 def write_with_manifest(rows: DataFrame, keys: Names, payload_columns: Sequence[str], location: str) -> PayloadStore:
     """Split a wide table into payloads and a manifest of its other columns, and store both.
 
-    A payload's id is a digest of its keys and content, so writing the same rows again stores nothing twice.
+    A payload's id is a digest of its keys and content, so repeated rows and repeated calls store nothing twice. The
+    rows are read once for the manifest and again for the payloads, which go from there straight to their files.
     """
-    digest = F.sha2(F.to_json(F.struct(*names(keys), *payload_columns), _EXACT_TIMES), 256)
-    identified = materialize(rows.withColumn("payload_id", digest))
+    digest = F.sha2(F.to_json(F.struct(*names(keys), "checksum"), _EXACT_JSON), 256)
+    identified = rows.withColumn("checksum", checksum_of(payload_columns)).withColumn("payload_id", digest)
+    slim = materialize(identified.drop(*payload_columns, "checksum"))
     store = PayloadStore(rows.sparkSession, location)
-    store.publish(identified.drop(*payload_columns), identified.select("payload_id", *payload_columns))
+    store.publish(slim.distinct(), identified.select("payload_id", "checksum", *payload_columns), slim)
     return store
+
+
+def _folder() -> Column:
+    return F.substring_index("data_file", "/", 1)
+
+
+def _pointing_to(manifest: DataFrame, places: Sequence[DataFrame]) -> DataFrame:
+    """Give each manifest row the pointer for its `payload_id` from the last of the `places` that has one."""
+    ranked = [pointers.withColumn("_choice", F.lit(choice)) for choice, pointers in enumerate(places)]
+    chosen = latest_rows(reduce(DataFrame.unionByName, ranked), "payload_id", ["_choice", "data_file"])
+    return lookup(manifest.drop("data_file", "checksum"), chosen.drop("_choice"), "payload_id")
+
+
+def _once_each(offered: DataFrame, offered_ids: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One offered row for each `wanted` id.
+
+    The rows are joined with the shorter of two lists, the ids to pass on as they are or all others, which Spark
+    broadcasts if its size allows. Only the payloads that are offered several times are then shuffled.
+    """
+    offers = offered_ids.groupBy("payload_id").count()
+    offers = materialize(offers.join(wanted.withColumn("wanted", F.lit(True)), "payload_id", "left"))
+    single, repeated = (F.isnotnull("wanted") & test for test in (F.col("count") == 1, F.col("count") > 1))
+    singles, repeats, total = offers.agg(F.count_if(single), F.count_if(repeated), F.count("*")).first()
+
+    def having(condition: Column, how: str) -> DataFrame:
+        return lookup(offered, materialize(offers.where(condition).select("payload_id")), "payload_id", how)
+
+    if singles == total:
+        return offered
+    straight = having(single, "left_semi") if 2 * singles <= total else having(~single, "left_anti")
+    return straight.unionByName(having(repeated, "left_semi").dropDuplicates(["payload_id"])) if repeats else straight

@@ -20,6 +20,7 @@ from holdfast.session import NO_SUCCESS_FILE, scratch_folder
 from holdfast.sources.folders import Folder
 
 APPEND, REPLACE = "append", "replace"
+NO_FOLDER = "none"
 MERGES_PER_COMPACTION = 8
 BUCKETS = 1024
 
@@ -54,8 +55,10 @@ class Table:
         self.spark = spark
         self.location = location
         self._markers = Folder(spark, f"{location}/commits")
-        self._commits = [Commit(*name.split(".")) for name in self._markers.names() if name[0].isdigit()]
-        self._schema = None
+        self._commits, self._current, self._schema = [], [], None
+        for name in self._markers.names():
+            if name[0].isdigit():
+                self._note(Commit(*name.split(".")))
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -69,17 +72,21 @@ class Table:
         """Whether a write with this label was published."""
         return label in self.labels()
 
+    def writes(self) -> list[Commit]:
+        """The writes that hold the current rows, in order."""
+        return list(self._current)
+
     def folders(self) -> list[str]:
         """The names of the folders under `data/` that hold the current rows."""
-        return [commit.folder for commit in self._current()]
+        return [commit.folder for commit in self._current]
 
     def read(self, like: DataFrame | str | None = None) -> DataFrame:
         """The current rows. Before the first write, that is no rows, shaped `like` a DataFrame or schema."""
-        return self._rows_of(self._current(), like)
+        return self._rows_of(self._current, like)
 
     def read_labelled(self, labels: Container[str], like: DataFrame | str) -> DataFrame:
         """The rows that were appended with one of these labels."""
-        return self._rows_of([commit for commit in self._current() if commit.label in labels], like)
+        return self._rows_of([commit for commit in self._current if commit.label in labels], like)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows."""
@@ -98,6 +105,10 @@ class Table:
         """Make `rows` the whole content of the table."""
         self._publish(rows, REPLACE, label)
 
+    def retire(self, first: Commit, last: Commit | None = None) -> None:
+        """Let the rows of the writes from `first` to `last` leave the table, without reading or writing any."""
+        self._commit(f"{first.number}-{(last or first).number}", "", NO_FOLDER)
+
     def unused_folders(self) -> list[str]:
         """Replaced or never published data. It can be removed once no job is reading or writing it."""
         used = set(self.folders())
@@ -107,13 +118,17 @@ class Table:
     def _data(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
-    def _current(self) -> list[Commit]:
-        current = []
-        for commit in self._commits:
-            if commit.mode != APPEND:
-                current = [earlier for earlier in current if not commit.replaces(earlier)]
-            current.append(commit)
-        return current
+    def _commit(self, mode: str, label: str, folder: str) -> None:
+        commit = Commit(f"{len(self._commits):010d}", mode, label, folder)
+        self._markers.touch(".".join(commit))
+        self._note(commit)
+
+    def _note(self, commit: Commit) -> None:
+        self._commits.append(commit)
+        if commit.mode != APPEND:
+            self._current = [earlier for earlier in self._current if not commit.replaces(earlier)]
+        if commit.folder != NO_FOLDER:
+            self._current.append(commit)
 
     def _rows_of(self, commits: Sequence[Commit], like: DataFrame | str | None = None) -> DataFrame:
         if not commits:
@@ -131,7 +146,7 @@ class Table:
         A write is folded in only once those after it add up to half its size. Each row is thus rewritten a
         logarithmic number of times, and small writes never cause a large one.
         """
-        current, tail, size = self._current(), [], 0
+        current, tail, size = self._current, [], 0
         for commit in reversed(current if len(current) >= MERGES_PER_COMPACTION else []):
             own = Folder(self.spark, self._data(commit.folder)).size()
             if tail and own > 2 * size:
@@ -146,10 +161,9 @@ class Table:
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         if label and self.has(label):
             return
-        commit = Commit(f"{len(self._commits):010d}", mode, label, uuid.uuid4().hex)
-        rows.write.options(**self.write_options).parquet(self._data(commit.folder))
-        self._markers.touch(".".join(commit))
-        self._commits.append(commit)
+        folder = uuid.uuid4().hex
+        rows.write.options(**self.write_options).parquet(self._data(folder))
+        self._commit(mode, label, folder)
         self._schema = rows.schema
 
 
@@ -195,11 +209,15 @@ class KeyedTable(Table):
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.lookup_keys), F.lit(BUCKETS)).cast("int")
 
+    def _file_order(self) -> list[Column]:
+        return [F.col("_bucket")]
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_rows(versions, self.keys, self.version)
 
     def _publish(self, rows: DataFrame, mode: str, label: str) -> None:
-        super()._publish(rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"), mode, label)
+        bucketed = rows.withColumn("_bucket", self._bucket())
+        super()._publish(bucketed.sortWithinPartitions(*self._file_order()), mode, label)
 
 
 class Outputs:

@@ -1,5 +1,7 @@
 """What the batch jobs write besides their result, and how they behave when stopped, repeated or strict."""
 
+from datetime import datetime
+
 import pytest
 
 from holdfast import jobs
@@ -12,6 +14,7 @@ from holdfast.operators import orphaned_payloads
 from holdfast.sources.inputs import read_table
 from holdfast.sources.payloads import PayloadStore
 from tests.comparison import assert_matches_sql, rows
+from tests.damage import data_file, garble, rewrite
 from tests.fleet import JOB_A, JOB_B, at, beats_of, frame, log_of, messy_fleet, write_tables
 from tests.interruption import Stopped, stop_at
 
@@ -178,6 +181,28 @@ def test_a_stopped_life_cycle_finishes_and_then_returns_the_same_rows(spark, mes
     assert rows(store.payloads.read(), "payload_id") == rows(store.manifest.read(), "payload_id")
 
 
+def test_a_life_cycle_goes_on_as_its_input_grows_before_and_after_the_handover(spark, messy, tmp_path, out):
+    job, fleet = jobs.checkpoint_store_lifecycle, messy_fleet(seed=4)
+    for until in (datetime(2025, 3, 6, 12), datetime(2025, 3, 8, 16, 23)):
+        arrived = [row for row in fleet["completed_checkpoints"] if row["ts"] < until]
+        part = write_tables(tmp_path / str(until.day), **fleet | {"completed_checkpoints": arrived})
+        assert_matches_sql(job(spark, part, out.location), job, part)
+    assert_matches_sql(job(spark, messy, out.location), job, messy)
+
+
+def test_a_garbled_file_costs_only_its_own_jobs_their_recovery(spark, tmp_path, out):
+    added = log_of(*[{"job_id": job, "checkpoint_id": 1, "state_bytes": 5} for job in (JOB_A, JOB_B)])
+    data_dir, store = write_tables(tmp_path, completed_checkpoints=added), PayloadStore(spark, out.path("store"))
+    completed, limits = read_table(spark, data_dir, "completed_checkpoints"), "job_id string, retention int"
+    add_checkpoints(store, completed.where("seq = 1"), frame(spark, limits, []))
+    with stop_at("unreadable"), pytest.raises(Stopped):
+        jobs.checkpoint_store_lifecycle(spark, data_dir, out.location)
+    garble(data_file(store, "seq = 1"))
+    report = jobs.checkpoint_store_lifecycle(spark, data_dir, out.location)
+    assert rows(report) == [(JOB_A, 0, None, None, 0, []), (JOB_B, 1, 1, 5, 0, [1])]
+    assert rows(out.table("unreadable").read(), "job_id", "problem") == [(JOB_A, "MISSING_PAYLOAD")]
+
+
 def test_a_job_whose_payload_went_missing_recovers_nothing_and_carries_on(spark, tmp_path, out):
     added = log_of(
         *[{"job_id": job, "checkpoint_id": n, "state_bytes": n} for job in (JOB_A, JOB_B) for n in (9, 10)],
@@ -188,9 +213,8 @@ def test_a_job_whose_payload_went_missing_recovers_nothing_and_carries_on(spark,
     data_dir = write_tables(tmp_path, completed_checkpoints=added, job_catalog=catalog, ha_clusters=clusters)
     with stop_at("unreadable"), pytest.raises(Stopped):
         jobs.checkpoint_store_lifecycle(spark, data_dir, out.location)
-    # The loss is made up for the test.
-    payloads = PayloadStore(spark, out.path("store")).payloads
-    payloads.replace(payloads.read().where(f"payload_id != '{JOB_A}/9/1'"))
+    file = data_file(PayloadStore(spark, out.path("store")), "seq = 1")
+    rewrite(file, lambda payloads: [payload for payload in payloads if payload["payload_id"] != f"{JOB_A}/9/1"])
     assert rows(jobs.checkpoint_store_lifecycle(spark, data_dir, out.location)) == [
         (JOB_A, 0, None, None, 0, [11]),
         (JOB_B, 2, 10, 10, 2, []),
