@@ -11,7 +11,7 @@ repeated load is therefore safe to run again, also after its day has grown.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.states import SESSION_TTL
+from holdfast.functions.states import SESSION_TTL, is_held
 from holdfast.operators.joins import greatest, lookup
 from holdfast.operators.liveness import stoppable_sessions
 from holdfast.operators.ownership import ownership_terms
@@ -21,10 +21,12 @@ from holdfast.sources.batches import daily_deliveries, delivery_day
 from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import KeyedTable, Outputs
 
+_ALWAYS = 2**63 - 1
 _MOMENT = "struct<seq: bigint, ts: timestamp_ntz>"
 TERM_SCHEMA = (
     f"resource string, start_seq bigint, term_no bigint, holder string, token string, valid_from {_MOMENT}, "
-    f"valid_to {_MOMENT}, confirmed_at {_MOMENT}, address string, moved boolean, revision bigint, removed boolean"
+    f"valid_to {_MOMENT}, confirmed_at {_MOMENT}, address string, moved boolean, needed_until bigint, "
+    "revision bigint, removed boolean"
 )
 SESSION_SCHEMA = (
     "holder string, started_at timestamp_ntz, last_seen timestamp_ntz, beats bigint, stopped_at timestamp_ntz, "
@@ -57,7 +59,8 @@ def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
         return
     arriving = delivery.select("resource", "seq", "ts", "holder", "token", "address")
     archive.append(arriving, label)
-    stored = terms.read_keys(arriving, like=TERM_SCHEMA).where("NOT removed")
+    first_seq = F.lit(arriving.select(F.min("seq")).first()[0]).cast("bigint")
+    stored = terms.read_keys(arriving, TERM_SCHEMA, where=F.col("needed_until") >= first_seq).where("NOT removed")
     points = materialize(_term_points(stored, arriving))
     since = points.select("resource", "since")
 
@@ -65,15 +68,35 @@ def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
     archived = archived.where(F.col("seq") >= points.select(F.min("since")).scalar())
     reread = lookup(archived, since, "resource", "inner").where("seq >= since").drop("since")
     states = _states_before(points).unionByName(reread).unionByName(arriving).withColumn("at", F.struct("seq", "ts"))
-    rebuilt = ownership_terms(materialize(states), "resource", "seq", ts="at").drop("predecessor")
-    earlier = points.select("resource", F.coalesce(F.col("term_no") - 1, F.lit(0)).alias("earlier"))
-    rebuilt = lookup(rebuilt, earlier, "resource").withColumn("term_no", F.expr("term_no + earlier")).drop("earlier")
     reopened = lookup(stored, since, "resource", "inner").where("start_seq >= since")
-    _revise(terms, reopened.select(*terms.keys), rebuilt, label)
+    marks = reopened.select(*terms.keys, F.lit(_ALWAYS).alias("needed_until"))
+    _revise(terms, marks, _rebuilt_terms(materialize(states), points), label)
+
+
+class _Terms(KeyedTable):
+    """Terms, of which a load needs only those whose `needed_until` its earliest row does not pass.
+
+    A resource's last term and the marks of removal are always needed, and lie on pages of their own. Skipping a term
+    may uncover an older revision of it, but a later term of the resource is then read too, and only that counts.
+    """
+
+    def _file_order(self) -> list[Column]:
+        return [F.col("needed_until") == _ALWAYS, *super()._file_order()]
 
 
 def _terms(out: Outputs) -> KeyedTable:
-    return out.keyed_table("terms", ["resource", "start_seq"], "revision", "resource")
+    return _Terms(out.spark, out.path("terms"), ["resource", "start_seq"], "revision", "resource")
+
+
+def _rebuilt_terms(states: DataFrame, points: DataFrame) -> DataFrame:
+    """The terms of the reopened `states`, numbered on from the stored ones."""
+    earlier = points.select("resource", (F.col("term_no") - 1).alias("earlier"))
+    known = earlier.unionByName(states.where(is_held()).select("resource", "seq"), allowMissingColumns=True)
+    totals = known.groupBy("resource").agg(F.zeroifnull(F.max("earlier")).alias("earlier"), F.max("seq").alias("last"))
+    terms = lookup(ownership_terms(states, "resource", "seq", ts="at"), totals, "resource")
+    needed_until = F.when(F.col("valid_to.seq") <= F.col("last"), F.col("last")).otherwise(_ALWAYS)
+    numbered = terms.withColumns({"term_no": F.expr("term_no + earlier"), "needed_until": needed_until})
+    return numbered.drop("predecessor", "earlier", "last")
 
 
 def _term_points(stored: DataFrame, arriving: DataFrame) -> DataFrame:

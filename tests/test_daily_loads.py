@@ -107,3 +107,23 @@ def test_a_week_long_period_is_extended_without_reading_or_writing_the_past(
     assert max(scanned) <= len(week) / 7
     assert out.table(table).read().count() - stored <= 3
     assert assert_matches_sql(getattr(histories, f"read_{table}")(out), job, data_dir) == 500
+
+
+def test_a_day_without_late_rows_reads_no_old_closed_term(spark_with, tmp_path, monkeypatch):
+    spark, scanned = spark_with({"spark.sql.adaptive.enabled": "false"}), []
+    states = log_of(*[{"resource": f"R{n % 50}", "holder": f"H{n}"} for n in range(30_100)])
+    data_dir, out = write_tables(tmp_path, leader_log=states), Outputs(spark)
+    log = read_table(spark, data_dir, "leader_log")
+    histories.load_lock_states(out, log.where("seq <= 30000 AND seq != 77"), "first")
+
+    def measuring(step):
+        scanned.extend(rows_scanned(step))
+        return materialize(step)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(histories, "materialize", measuring)
+        histories.load_lock_states(out, materialize(log.where("seq > 30000")), "punctual")
+    # Each of the three files has one page on which its last closed terms meet the open ones.
+    assert max(scanned) <= 3 * 2000 + 50
+    histories.load_lock_states(out, log.where("seq = 77"), "late")
+    assert assert_matches_sql(histories.read_terms(out), jobs.leader_history_run, data_dir) == 30_100
