@@ -4,145 +4,223 @@ A row is timely if the two differ by at most `max_delay`; the others are written
 stream has reached some `received_at`, no timely row can lie more than `max_delay` before it. Everything
 before that frontier is settled, and results that depend only on settled time are final. The frontier is stored
 and never moves back; a row that comes out of turn and lies behind it is set aside too.
+
+Rows that have to wait are stored by deadline. Each is written once, with the span of frontiers to which it matters,
+and is read only by the batches whose move of the frontier touches that span. Nothing is rewritten for waiting longer,
+and a write leaves the table unread when its last deadline has passed.
 """
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.functions.columns import Names
+from holdfast.functions.columns import Names, names
 from holdfast.functions.paths import namespace
-from holdfast.functions.states import MAX_DELAY, PAYLOAD_KINDS, SESSION_TTL, is_beat, is_delete, is_held, is_timely
+from holdfast.functions.states import MAX_DELAY, PAYLOAD_KINDS, SESSION_TTL, is_beat, is_delete, is_timely
 from holdfast.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
 from holdfast.operators.joins import lookup
 from holdfast.operators.liveness import check_ttl, merge_spans, single_beats
 from holdfast.operators.ownership import ownership_terms
 from holdfast.operators.ranking import latest_rows
-from holdfast.session import materialize, scratch_scope
-from holdfast.sources.tables import Outputs
+from holdfast.operators.timeline import Timeline
+from holdfast.session import NO_SUCCESS_FILE, materialize, scratch_scope
+from holdfast.sources.tables import Outputs, Table
+from holdfast.streaming.memory import Memory
 
 END_OF_TIME_MICROS = 2**62
 
 
+class Advance(NamedTuple):
+    """A move of the frontier, in microseconds. It settles the times from `start` up to, but not including, `end`."""
+
+    start: int
+    end: int
+
+    def settles(self, time: Column) -> Column:
+        """Whether this very move settles the time."""
+        return epoch_micros(time).between(self.start, self.end - 1)
+
+
+def held(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Mark `rows` as needed by every move of the frontier that settles a time from `first` to `last`."""
+    return rows.withColumns({"_first": epoch_micros(first), "_last": epoch_micros(last)})
+
+
+class PendingRows(Table):
+    """The rows that wait for the frontier, one write per batch, labelled with the frontier after it.
+
+    Files are sorted by deadline and have small pages, so the Parquet reader skips the rows that are not due.
+    """
+
+    write_options = NO_SUCCESS_FILE | {"parquet.page.row.count.limit": "1000"}
+
+    def frontier(self) -> int:
+        """How far time is settled."""
+        return _frontier_in(self.writes()[-1].label) if self.exists() else -END_OF_TIME_MICROS
+
+    def hold(self, rows: DataFrame, label: str, horizon: timedelta) -> None:
+        """Store the `held` rows that the labelled frontier has not passed. None lies more than `horizon` beyond it."""
+        frontier = _frontier_in(label)
+        self.append(rows.where(F.col("_last") >= frontier).sortWithinPartitions("_first"), label)
+        oldest_needed = frontier - horizon // MICROSECOND
+        if spent := list(takewhile(lambda write: _frontier_in(write.label) < oldest_needed, self.writes())):
+            self.retire(spent[0], spent[-1])
+
+
+def _frontier_in(label: str) -> int:
+    return int(label.partition("_")[2])
+
+
 class Settlement(NamedTuple):
-    """The results that have become final, and the rows on which later results still depend."""
+    """The results that have become final, and any `held` summaries that later results will depend on."""
 
     results: DataFrame
-    pending: DataFrame
+    summaries: DataFrame | None = None
 
 
 class SettlingStream(ABC):
     """Holds timely rows in the table `pending` and appends to `results` as the frontier passes them.
 
     Unlike a watermark, the frontier can be pushed to the end of time by `close`, and each batch is an ordinary
-    Spark job in which hot keys are split.
+    Spark job in which hot keys are split. No row may be held for more than `reach` past the latest `ts` so far.
     """
 
-    def __init__(self, out: Outputs, max_delay: timedelta = MAX_DELAY):
+    def __init__(self, out: Outputs, reach: timedelta, max_delay: timedelta):
         self.out = out
         self.max_delay = max_delay
-        self.pending, self.results, self.set_aside = map(out.table, ("pending", "results", "set_aside"))
+        self.pending = PendingRows(out.spark, out.path("pending"))
+        self.results, self.set_aside = out.table("results"), out.table("set_aside")
+        self._horizon = 2 * max_delay + reach
 
     @abstractmethod
     def admit(self, timely: DataFrame) -> DataFrame:
-        """Reduce newly arrived rows to what is worth holding."""
+        """Reduce newly arrived rows to what is worth having, `held` for as long as it is."""
 
     @abstractmethod
-    def settle(self, rows: DataFrame, frontier: Column) -> Settlement:
-        """Decide what can be decided, given that no further row will lie before `frontier`."""
+    def settle(self, rows: DataFrame, advance: Advance) -> Settlement:
+        """Decide what this move of the frontier makes final, from the rows that are held for it."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that feeds `stream` into this job; choose a trigger and start it."""
-        return stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.out.path("progress"))
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            timely, label = self._receive(batch, f"batch-{batch_id}")
+            self._advance(self.admit(timely), label)
+
+        return stream.writeStream.foreachBatch(process).option("checkpointLocation", self.out.path("progress"))
 
     def close(self) -> DataFrame:
         """Declare that the input has ended for good, settle all that is pending, and return every result."""
-        self._advance(self.pending.read(), END_OF_TIME_MICROS, "closed")
+        self._advance(self.pending.read().limit(0), f"closed_{END_OF_TIME_MICROS}")
         return self.snapshot()
 
     @scratch_scope()
     def snapshot(self) -> DataFrame:
         """Every result if the input ends here. Those that more rows could change replace the table `provisional`."""
-        ending = self.settle(self.pending.read(), from_epoch_micros(F.lit(END_OF_TIME_MICROS)))
+        ending = self._settle_until(self.pending.read(), END_OF_TIME_MICROS)
         return self.results.read().unionByName(self.out.publish("provisional", ending.results))
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.pending.has("closed"):
+    def _receive(self, batch: DataFrame, name: str) -> tuple[DataFrame, str]:
+        """Set the rows aside that do not count. Returns the others, and a label that tells the new frontier."""
+        settled = self.pending.frontier()
+        if settled == END_OF_TIME_MICROS:
             raise RuntimeError(f"the stream at {self.out.location} was closed and takes no more rows")
-        settled = int(self.pending.labels()[-1].partition("_")[2]) if self.pending.exists() else -END_OF_TIME_MICROS
         reached = batch.agg(epoch_micros(F.max("received_at"))).first()[0]
-        frontier = settled if reached is None else max(settled, reached - self.max_delay // MICROSECOND)
-        label = f"batch-{batch_id}_{frontier}"
-        counts = is_timely(self.max_delay) & (epoch_micros(F.col("ts")) >= settled)
+        label = f"{name}_{settled if reached is None else max(settled, reached - self.max_delay // MICROSECOND)}"
+        # A batch that is run again after it moved the frontier must count the same rows as the first time.
+        earlier = [other for other in self.pending.labels() if other and other != label]
+        counts = is_timely(self.max_delay)
+        if earlier:
+            counts &= epoch_micros(F.col("ts")) >= _frontier_in(earlier[-1])
         self.set_aside.append_compacting(batch.where(~counts), label)
-        arriving = self.admit(batch.where(counts))
-        self._advance(self.pending.read(like=arriving).unionByName(arriving), frontier, label)
+        return batch.where(counts), label
 
     @scratch_scope()
-    def _advance(self, rows: DataFrame, frontier_micros: int, label: str) -> None:
-        if not self.pending.has(label):
-            settlement = self.settle(rows, from_epoch_micros(F.lit(frontier_micros)))
-            self.results.append_compacting(settlement.results, label)
-            self.pending.replace(settlement.pending, label)
+    def _advance(self, arriving: DataFrame, label: str) -> None:
+        if self.pending.has(label):
+            return
+        rows = arriving.unionByName(self.pending.read(like=arriving))
+        results, summaries = self._settle_until(rows, _frontier_in(label))
+        self.results.append_compacting(results, label)
+        self.pending.hold(arriving if summaries is None else arriving.unionByName(summaries), label, self._horizon)
+
+    def _settle_until(self, rows: DataFrame, frontier: int) -> Settlement:
+        advance = Advance(self.pending.frontier(), frontier)
+        due = rows.where((F.col("_first") < advance.end) & (F.col("_last") >= advance.start))
+        return self.settle(due.drop("_first", "_last"), advance)
 
 
 class LapsedSessions(SettlingStream):
-    """Emits the sessions of each key in a stream of heartbeats once no beat can extend them."""
+    """Emits the sessions of each key in a stream of heartbeats once no beat can extend them.
+
+    A beat waits until it is settled, as copies may yet come. It then joins the summary of its open session, which is
+    held until it would expire. A batch thus writes its own beats, the sessions that they extend, and those that lapse.
+    """
 
     def __init__(
         self, out: Outputs, keys: Names = "holder", ttl: timedelta = SESSION_TTL, max_delay: timedelta = MAX_DELAY
     ):
-        super().__init__(out, max_delay)
+        super().__init__(out, ttl, max_delay)
         check_ttl(ttl)
-        self.keys = keys
+        self.keys = names(keys)
         self.ttl = ttl
 
     def admit(self, timely):
-        return single_beats(timely.where(is_beat()), self.keys, "ts")
+        beats = single_beats(timely.where(is_beat()), self.keys, "ts")
+        return held(beats, F.col("last_seen"), F.col("last_seen"))
 
-    def settle(self, rows, frontier):
-        # Settled beats collapse into one row per open session. Later ones stay apart, as copies may yet come.
-        settled = F.col("started_at") < frontier
-        sessions = materialize(merge_spans(rows.where(settled), self.keys, self.ttl))
-        lapsed = F.col("expires_at") < frontier
-        still_open = sessions.where(~lapsed).drop("expires_at")
-        return Settlement(sessions.where(lapsed), still_open.unionByName(rows.where(~settled).distinct()))
+    def settle(self, rows, advance):
+        # A summary that was replaced may not have expired yet, but a key has only one open session: its latest.
+        is_new = advance.settles(F.col("last_seen"))
+        spans = latest_rows(rows.where(~is_new), self.keys, "last_seen").unionByName(rows.where(is_new))
+        sessions = materialize(merge_spans(spans, self.keys, self.ttl, Timeline.of(rows, self.keys, "started_at")))
+        extended = held(sessions.where(is_new), F.col("last_seen"), F.col("expires_at")).drop("expires_at")
+        return Settlement(sessions.where(advance.settles(F.col("expires_at"))), extended)
 
 
 class UnconfirmedLeaders(SettlingStream):
-    """Alerts on terms in a stream of lock states that neither publish an address nor end within `grace`."""
+    """Alerts on terms in a stream of lock states that neither publish an address nor end within `grace`.
+
+    Whether a state opens a term depends on the one before it, however old. So a `Memory` has each resource's last
+    state, and that is held again with the next states that arrive.
+    """
+
+    _STATE = ("ts", "seq", "holder", "token", "address")
 
     def __init__(self, out: Outputs, grace: timedelta = timedelta(seconds=10), max_delay: timedelta = MAX_DELAY):
-        super().__init__(out, max_delay)
+        super().__init__(out, grace, max_delay)
         self.grace = grace
 
+    def writer(self, stream):
+        def process(batch: DataFrame, known: DataFrame, name: str) -> DataFrame:
+            timely, label = self._receive(batch, name)
+            states = timely.select("resource", *self._STATE).unionByName(known.select("resource", "value.*"))
+            self._advance(self.admit(states), label)
+            return latest_rows(states, "resource", ["ts", "seq"]).withColumn("value", F.struct(*self._STATE))
+
+        return Memory(self.out, "resource", stream.select(*self._STATE).schema).writer(stream, process)
+
     def admit(self, timely):
-        return timely.select("resource", "ts", "seq", "holder", "token", "address")
+        latest = timely.groupBy("resource").agg(F.max("ts").alias("latest"))
+        return held(lookup(timely, latest, "resource"), F.col("ts"), F.col("latest") + self.grace).drop("latest")
 
-    def settle(self, rows, frontier):
-        # A term is decided once its deadline is settled. Of the rows up to there, only each resource's last
-        # is kept, without its seq, so that the term which it continues is recognized but not decided again.
+    def settle(self, rows, advance):
         deadline = F.col("valid_from") + self.grace
         answered = F.coalesce(F.least("confirmed_at", "valid_to") <= deadline, F.lit(False))
-        alerts = (
-            ownership_terms(rows, "resource", ["ts", "seq"])
-            .where(F.isnotnull("start_seq") & (deadline < frontier) & ~answered)
-            .select("resource", "start_seq", "holder", deadline.alias("deadline"))
-        )
-        decided = F.col("ts") + self.grace < frontier
-        owners = latest_rows(rows.where(decided), "resource", ["ts", "seq"]).where(is_held()).drop("seq")
-        return Settlement(alerts, rows.where(~decided).unionByName(owners, allowMissingColumns=True))
+        alerts = ownership_terms(rows, "resource", ["ts", "seq"]).where(advance.settles(deadline) & ~answered)
+        return Settlement(alerts.select("resource", "start_seq", "holder", deadline.alias("deadline")))
 
 
 class UnpublishedFiles(SettlingStream):
     """Reports payload files to which no pointer was written `within` some time of the file, before or after."""
 
     def __init__(self, out: Outputs, within: timedelta = timedelta(seconds=60), max_delay: timedelta = MAX_DELAY):
-        super().__init__(out, max_delay)
+        super().__init__(out, 2 * within, max_delay)
         self.within = within
 
     @staticmethod
@@ -154,44 +232,45 @@ class UnpublishedFiles(SettlingStream):
         return files.unionByName(changes, allowMissingColumns=True)
 
     def admit(self, timely):
+        # A file is decided `within` after its time. A pointer matters to the deadlines of the files around it.
+        ts, is_payload = F.col("ts"), F.col("kind").isin(*PAYLOAD_KINDS)
         is_pointer = F.isnull("kind") & ~is_delete() & F.isnotnull("file_path")
-        is_payload = F.col("kind").isin(*PAYLOAD_KINDS)
-        return timely.where(is_payload | is_pointer).select("file_path", "kind", "ts", "size_bytes")
+        rows = timely.where(is_payload | is_pointer).select("file_path", "kind", "ts", "size_bytes")
+        margin = F.when(is_payload, timedelta(0)).otherwise(self.within)
+        return held(rows, ts + self.within - margin, ts + self.within + margin)
 
-    def settle(self, rows, frontier):
+    def settle(self, rows, advance):
         ts, is_file = F.col("ts"), F.isnotnull("kind")
-        files, pointers = rows.where(is_file), rows.where(~is_file)
-        matches = lookup(pointers, files.select("file_path", ts.alias("written_at")), "file_path", "inner")
+        files, pointers = rows.where(is_file).withColumnRenamed("ts", "written_at"), rows.where(~is_file)
+        matches = lookup(pointers, files.select("file_path", "written_at"), "file_path", "inner")
         published = matches.where(F.col("written_at").between(ts - self.within, ts + self.within)).select("file_path")
-        waiting = materialize(files.join(published.distinct(), "file_path", "left_anti"))
-        overdue = ts + self.within < frontier
-        unpublished = waiting.where(overdue).withColumnRenamed("ts", "written_at")
-        return Settlement(unpublished, waiting.unionByName(pointers).where(~overdue))
+        return Settlement(files.join(published.distinct(), "file_path", "left_anti"))
 
 
 class WriteRates(SettlingStream):
     """Counts a stream of store changes per window and namespace, redeliveries once, as each window is settled."""
 
     def __init__(self, out: Outputs, window: timedelta = timedelta(minutes=5), max_delay: timedelta = MAX_DELAY):
-        super().__init__(out, max_delay)
+        super().__init__(out, window, max_delay)
         self.window = window
 
     def admit(self, timely):
         micros = epoch_micros(F.col("ts"))
-        return timely.select(
+        changes = timely.select(
             "seq",
             from_epoch_micros(micros - F.pmod(micros, F.lit(self.window // MICROSECOND))).alias("window_start"),
             namespace(F.col("path")).alias("namespace"),
             is_delete().alias("is_delete"),
             F.coalesce(F.when(~is_delete(), F.octet_length("value")), F.lit(0)).alias("bytes"),
         )
+        last_moment = F.col("window_start") + (self.window - MICROSECOND)
+        return held(changes, last_moment, last_moment)
 
-    def settle(self, rows, frontier):
-        ended = F.col("window_start") + self.window <= frontier
-        windows = rows.where(ended).distinct().groupBy("window_start", "namespace")
+    def settle(self, rows, advance):
+        windows = rows.distinct().groupBy("window_start", "namespace")
         rates = windows.agg(
             F.count_if(~F.col("is_delete")).alias("writes"),
             F.count_if("is_delete").alias("deletes"),
             F.sum("bytes").alias("value_bytes"),
         )
-        return Settlement(rates, rows.where(~ended))
+        return Settlement(rates)
