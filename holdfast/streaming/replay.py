@@ -1,16 +1,28 @@
-"""Backfilling a stream from stored tables."""
+"""Backfilling a stream from stored tables, in batches whose size does not depend on that of the tables."""
 
-from collections.abc import Callable, Sequence
+import math
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from holdfast.sources.batches import even_batches, position_number, position_reached
-from holdfast.sources.inputs import read_table
-from holdfast.sources.tables import Outputs, Table
+from holdfast.session import NO_SUCCESS_FILE, STATE_STORE, session_with
+from holdfast.sources.batches import position_number
+from holdfast.sources.folders import Folder, ScratchFolder
+from holdfast.sources.inputs import read_table, table_location
+from holdfast.sources.tables import Outputs
+from holdfast.streaming.memory import catch_up
 
 DELIVERIES = 3
+BATCH_BYTES = 4 << 30
+FILES_PER_BATCH = 64
+MIN_FILE_BYTES = 16 << 10
 
 
 class Feed(NamedTuple):
@@ -21,41 +33,100 @@ class Feed(NamedTuple):
     unread: Sequence[str] = ()
 
 
+class Inbox:
+    """A folder of Parquet files that hold consecutive ranges of `_position`, to be streamed a few at a time.
+
+    A file stream takes files in the order in which they were last changed. Each file is therefore moved in whole,
+    in its turn, and dated a second after the one before. Wherever a batch ends, all earlier rows have been read.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self.folder = Folder(spark, location)
+        self.files = [name for name in self.folder.names() if name[0].isdigit()]
+
+    def read(self) -> DataFrame:
+        """All rows that were delivered."""
+        return self.spark.read.schema(self.schema).parquet(self.folder.location)
+
+    def stream(self, spark: SparkSession, batch_bytes: int) -> DataFrame:
+        """The rows as a stream of that session, in batches of at most `batch_bytes`, or else of a single file."""
+        files = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        return files.parquet(self.folder.location)
+
+    def lacking(self, rows: DataFrame) -> tuple[DataFrame, float]:
+        """Those of `rows` that were not delivered yet, and their share of all.
+
+        Counting the positions tells whether any lie behind the one reached. Only then are whole rows compared.
+        """
+        position = F.col("_position")
+        reached, delivered = self.read().agg(F.max(position), F.count("*")).first() if self.files else (None, 0)
+        if reached is None:
+            return rows, 1.0
+        behind, beyond = rows.agg(F.count_if(position <= reached), F.count_if(position > reached)).first()
+        lacking = rows.where(position > reached)
+        if behind > delivered:
+            lacking = lacking.unionByName(rows.where(position <= reached).exceptAll(self.read()))
+        return lacking, (beyond + max(behind - delivered, 0)) / max(behind + beyond, 1)
+
+    def deliver(self, rows: DataFrame, files: int, deliveries: int) -> Iterator[None]:
+        """Cut `rows` into about so many `files`, and move these in, pausing after each of some `deliveries`."""
+        staging = ScratchFolder(self.spark, f"{self.folder.location}_staging")
+        try:
+            ranges = rows.repartitionByRange(max(files, deliveries), "_position").write
+            ranges.options(maxRecordsPerFile=0, **NO_SUCCESS_FILE).parquet(staging.location, mode="append")
+            parts = [name for name in staging.names() if name.startswith("part-")]
+            parts.sort(key=lambda name: int(name.split("-")[1]))
+            modified = max(int(time.time()), self.folder.modified(self.files[-1]) if self.files else 0)
+            for number, part in enumerate(parts, start=1):
+                name = f"{len(self.files):010d}.parquet"
+                self.folder.adopt(staging, part, name, modified + number)
+                self.files.append(name)
+                if number * deliveries // len(parts) > (number - 1) * deliveries // len(parts):
+                    yield
+        finally:
+            staging.discard()
+
+
 def replay(
     data_dir: str,
     out: Outputs,
     feeds: Sequence[Feed],
     connect: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Deliver whole tables into inbox tables in consecutive ranges, and let a streaming query consume them.
+    """Deliver whole tables into the folder `inbox` in their order, and let a streaming query consume them.
 
-    The feeds advance together. `connect` gets one stream per feed, with the table's declared schema. Its query
-    is started anew from its saved progress for each delivery and stops when it has caught up, as scheduled runs
-    would. It sees only published deliveries, each once.
+    The feeds share the inbox, so they advance together and rows of one position come in one batch. `connect` gets
+    one stream per feed, with the table's declared schema. Its query is started anew from its saved progress for
+    each of the `deliveries` and stops when it has caught up, as scheduled runs would. It reads at most
+    `batch_bytes` at a time, however large a delivery is.
 
-    A later replay first hands over what any inbox lacks up to the position reached, and then goes on from there,
-    however the tables have grown and into however many `deliveries` the rest is cut.
+    A later replay goes on with the rows that the inbox lacks, however the tables have grown.
     """
+    if deliveries < 1 or batch_bytes < 1:
+        raise ValueError(f"deliveries and batch_bytes must be at least one, not {deliveries} and {batch_bytes}")
     tables = [read_table(out.spark, data_dir, feed.table).drop(*feed.unread) for feed in feeds]
-    inboxes = [out.table(f"inbox/{feed.table}") for feed in feeds]
+    tagged = [
+        table.withColumns({"_feed": F.lit(feed.table), "_position": position_number(table, feed.order)})
+        for feed, table in zip(feeds, tables)
+    ]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    inbox, streaming = Inbox(out.spark, out.path("inbox"), rows.schema), session_with(out.spark, STATE_STORE)
 
     def consume() -> None:
-        connect(*map(_published, inboxes, tables)).trigger(availableNow=True).start().awaitTermination()
-
-    reached = position_reached(label for inbox in inboxes for label in inbox.labels())
-    if reached is not None:
-        for feed, table, inbox in zip(feeds, tables, inboxes):
-            due, delivered = table.where(position_number(table, feed.order) <= reached), inbox.read(like=table)
-            if not inbox.exists() or due.count() > delivered.count():
-                inbox.append(due.exceptAll(delivered))
-        consume()
-    for batch in even_batches([table.select(feed.order) for feed, table in zip(feeds, tables)], deliveries, reached):
-        for feed, table, inbox in zip(feeds, tables, inboxes):
-            inbox.append(batch.rows(table, feed.order), batch.label)
-        consume()
-
+        stream = inbox.stream(streaming, batch_bytes)
+        streams = [stream.where(F.col("_feed") == feed.table)[table.columns] for feed, table in zip(feeds, tables)]
+        catch_up(connect(*streams))
 
-def _published(inbox: Table, like: DataFrame) -> DataFrame:
-    folders = ",".join(inbox.folders())
-    return inbox.spark.readStream.schema(like.schema).parquet(f"{inbox.location}/data/{{{folders}}}")
+    lacking, share = inbox.lacking(rows)
+    if not share:
+        consume()
+        return
+    size = share * sum(Folder(out.spark, table_location(data_dir, feed.table)).size() for feed in feeds)
+    files = math.ceil(size / max(batch_bytes / FILES_PER_BATCH, MIN_FILE_BYTES))
+    with closing(inbox.deliver(lacking, files, deliveries)) as pauses:
+        for _ in pauses:
+            consume()
