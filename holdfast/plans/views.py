@@ -1,6 +1,6 @@
 """Derived tables that several queries and jobs start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.states import SESSION_TTL, TERMINAL_STATUSES, is_beat
@@ -17,13 +17,17 @@ def current_checkpoints(completed: DataFrame) -> DataFrame:
     return latest_rows(completed, ["job_id", "checkpoint_id"], "seq")
 
 
-def counter_log(calls: DataFrame) -> DataFrame:
-    """Counter calls as the sequence operators take them: a shutdown with a terminal status is a `RESET`."""
+def counter_action() -> Column:
+    """A counter call's `op` as the sequence operators take it: a shutdown with a terminal status is a `RESET`."""
     op = F.col("op")
     ends_job = (op == "SHUTDOWN") & F.col("job_status").isin(*TERMINAL_STATUSES)
     effective = (op == "NEXT") | ((op == "SET") & F.col("set_to").isNotNull())
-    action = F.when(ends_job, "RESET").when(effective, op).otherwise("NONE")
-    return calls.select("seq", "job_id", action.alias("op"), "set_to")
+    return F.when(ends_job, "RESET").when(effective, op).otherwise("NONE").alias("op")
+
+
+def counter_log(calls: DataFrame) -> DataFrame:
+    """Counter calls with only what the sequence operators need."""
+    return calls.select("seq", "job_id", counter_action(), "set_to")
 
 
 def changes_after(changes: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from holdfast.streaming.monitors import (
     leader_discovery_stream,
+    stream_active_leaders,
     stream_changes,
+    stream_checkpoint_service,
     stream_checkpoint_stalls,
     stream_fence_writes,
     stream_latest_state,
@@ -17,7 +19,9 @@ from holdfast.streaming.monitors import (
 
 __all__ = [
     "leader_discovery_stream",
+    "stream_active_leaders",
     "stream_changes",
+    "stream_checkpoint_service",
     "stream_checkpoint_stalls",
     "stream_fence_writes",
     "stream_latest_state",

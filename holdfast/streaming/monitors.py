@@ -1,19 +1,27 @@
 """The streaming jobs, each replayed over the stored tables in several deliveries with a restart between them.
 
+A batch reads at most `batch_bytes` of its tables, so larger tables give more batches rather than larger ones.
+
 Run again on the same output folder, a job continues with the rows that its tables have gained. Those that go by
 event time therefore keep what only the end of the input decides in `provisional`, apart from their final `results`.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.states import is_delete, is_held, published_address
+from holdfast.jobs.checkpoint_store import job_limits
 from holdfast.operators.retention import check_limit
 from holdfast.plans.views import counter_log
+from holdfast.session import materialize
+from holdfast.sources.inputs import read_table
 from holdfast.sources.tables import Outputs
 from holdfast.streaming import ordered
 from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, WriteRates
-from holdfast.streaming.replay import DELIVERIES, Feed, replay
+from holdfast.streaming.replay import BATCH_BYTES, DELIVERIES, Feed, replay
+from holdfast.streaming.service import CheckpointService
 
 CHANGES_AS_RECEIVED = Feed("kv_changes", "received_at")
 HEARTBEATS_AS_RECEIVED = Feed("heartbeats", "received_at")
@@ -21,11 +29,16 @@ LOCKS_AS_RECEIVED = Feed("leader_log", "received_at")
 LOCKS_IN_ORDER = Feed("leader_log", "seq")
 CALLS_IN_ORDER = Feed("counter_calls", "seq", unread=["token"])
 CHECKPOINTS_IN_ORDER = Feed("completed_checkpoints", "seq", unread=["operator_states", "state_bytes", "triggered_at"])
+PAYLOADS_IN_ORDER = Feed("completed_checkpoints", "seq", unread=["cluster_id", "token", "triggered_at", "base_id"])
 FILES_AS_WRITTEN = Feed("stored_files", "written_at", unread=["content", "refs"])
 
 
 def stream_latest_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep a compacted copy of the store, with deletion marks, up to date from its change stream."""
     out = Outputs(spark, output_dir)
@@ -33,13 +46,17 @@ def stream_latest_state(
     def connect(changes):
         return ordered.stream_latest_state(changes.drop("ts", "received_at"), "path", "seq", out)
 
-    replay(data_dir, out, [CHANGES_AS_RECEIVED], connect, deliveries)
+    replay(data_dir, out, [CHANGES_AS_RECEIVED], connect, deliveries, batch_bytes)
     contents = [F.when(~is_delete(), F.col(name)).alias(name) for name in ("value", "holder")]
     return out.keyed_table("state", "path", "seq").read().select("path", "seq", is_delete().alias("deleted"), *contents)
 
 
 def stream_sequence(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Hand out gapless ids per job from a stream of counter calls, continuing the numbering after a restart."""
     out = Outputs(spark, output_dir)
@@ -47,12 +64,17 @@ def stream_sequence(
     def connect(calls):
         return ordered.stream_sequence(counter_log(calls), "job_id", "seq", "op", "set_to", out)
 
-    replay(data_dir, out, [CALLS_IN_ORDER], connect, deliveries)
+    replay(data_dir, out, [CALLS_IN_ORDER], connect, deliveries, batch_bytes)
     return out.table("ids").read().select("seq", "job_id", "id")
 
 
 def stream_retention(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES, limit: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    limit: int = 3,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep a bounded checkpoint history per job, and emit each checkpoint as a later addition evicts it."""
     check_limit(limit)
@@ -62,27 +84,56 @@ def stream_retention(
         additions = completed.select("job_id", "seq", "checkpoint_id", "ts")
         return ordered.stream_retention(additions, "job_id", "seq", limit, out)
 
-    replay(data_dir, out, [CHECKPOINTS_IN_ORDER], connect, deliveries)
+    replay(data_dir, out, [CHECKPOINTS_IN_ORDER], connect, deliveries, batch_bytes)
     evictor = [F.col("evictor.checkpoint_id").alias("evicted_by"), F.col("evictor.ts").alias("evicted_at")]
     return out.table("evictions").read().select("seq", "job_id", "checkpoint_id", *evictor)
 
 
 def leader_discovery_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Watch the locks as they are received and announce each new address or token. A watcher never goes back."""
-    return _announce_leaders(data_dir, Outputs(spark, output_dir), deliveries, received="received_at")
+    return _announce_leaders(data_dir, Outputs(spark, output_dir), deliveries, batch_bytes, "received_at")
+
+
+def stream_active_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    idle_seconds: int = 300,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Announce leaders like `leader_discovery_stream`, but forget locks that fall idle, as those of ended jobs do.
+
+    The state then follows the number of active locks. A lock that is heard of again after more than `idle_seconds`
+    is announced anew, as it would be by a watcher that has just started.
+    """
+    expiry = ordered.Expiry(timedelta(seconds=idle_seconds), "received_at")
+    return _announce_leaders(data_dir, Outputs(spark, output_dir), deliveries, batch_bytes, "received_at", expiry)
 
 
 def stream_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Announce each new address or token from a lock stream that is in its true order, so that none is missed."""
-    return _announce_leaders(data_dir, Outputs(spark, output_dir), deliveries, received=None)
+    return _announce_leaders(data_dir, Outputs(spark, output_dir), deliveries, batch_bytes, received=None)
 
 
 def stream_ownership(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Emit acquired and revoked events live from the lock states, ignoring those that arrive after newer ones."""
     out = Outputs(spark, output_dir)
@@ -90,12 +141,16 @@ def stream_ownership(
     def connect(log):
         return ordered.stream_ownership(log.drop("address"), "resource", "seq", out, received="received_at")
 
-    replay(data_dir, out, [LOCKS_AS_RECEIVED], connect, deliveries)
+    replay(data_dir, out, [LOCKS_AS_RECEIVED], connect, deliveries, batch_bytes)
     return out.table("events").read().select("resource", "seq", "event", "ts", "holder", "token")
 
 
 def stream_fence_writes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Gate a stream of checkpoints by the stream of lock states, admitting only those of the current leader."""
     out = Outputs(spark, output_dir)
@@ -104,13 +159,18 @@ def stream_fence_writes(
         writes = completed.select("job_id", "seq", "checkpoint_id", "token")
         return ordered.stream_fencing(writes, log.withColumnRenamed("resource", "job_id"), "job_id", "seq", out)
 
-    replay(data_dir, out, [CHECKPOINTS_IN_ORDER, LOCKS_IN_ORDER], connect, deliveries)
+    replay(data_dir, out, [CHECKPOINTS_IN_ORDER, LOCKS_IN_ORDER], connect, deliveries, batch_bytes)
     fenced = out.table("accepted").read().unionByName(out.table("quarantine").read())
     return fenced.select("seq", "job_id", "checkpoint_id", "verdict", "lock_seq")
 
 
 def stream_checkpoint_stalls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES, after: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    after: int = 5,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Alert, once per stall, when a job has taken several checkpoint ids without completing a checkpoint."""
     out = Outputs(spark, output_dir)
@@ -118,30 +178,60 @@ def stream_checkpoint_stalls(
     def connect(calls, completed):
         return ordered.stream_stalls(calls, completed, after, out)
 
-    replay(data_dir, out, [CALLS_IN_ORDER, CHECKPOINTS_IN_ORDER], connect, deliveries)
+    replay(data_dir, out, [CALLS_IN_ORDER, CHECKPOINTS_IN_ORDER], connect, deliveries, batch_bytes)
     return out.table("alerts").read()
 
 
+def stream_checkpoint_service(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Keep every job's id counter and checkpoint store running while jobs shut down and start again.
+
+    Returns one row per life of a job: the shutdown that ended it, if any, the checkpoints and bytes that it then held
+    or holds now, and the counter afterwards. Writes `payloads`, `lives` with their pointers, and `refused` rows.
+    """
+    limits = job_limits(read_table(spark, data_dir, "job_catalog"), read_table(spark, data_dir, "ha_clusters"))
+    job = CheckpointService(Outputs(spark, output_dir), materialize(limits))
+    replay(data_dir, job.out, [CALLS_IN_ORDER, PAYLOADS_IN_ORDER], job.writer, deliveries, batch_bytes)
+    return job.lives.read().select("job_id", "life", "end_seq", "held_ids", "held_bytes", "next_id")
+
+
 def stream_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Follow the heartbeats and emit each session once it has lapsed and no late beat can change it."""
     job = LapsedSessions(Outputs(spark, output_dir))
-    replay(data_dir, job.out, [HEARTBEATS_AS_RECEIVED], job.writer, deliveries)
+    replay(data_dir, job.out, [HEARTBEATS_AS_RECEIVED], job.writer, deliveries, batch_bytes)
     return job.snapshot()
 
 
 def stream_unconfirmed_leaders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Alert when a leader holds a lock for more than ten seconds without publishing its address."""
     job = UnconfirmedLeaders(Outputs(spark, output_dir))
-    replay(data_dir, job.out, [LOCKS_AS_RECEIVED], job.writer, deliveries)
+    replay(data_dir, job.out, [LOCKS_AS_RECEIVED], job.writer, deliveries, batch_bytes)
     return job.snapshot()
 
 
 def stream_unpublished_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Report graph and checkpoint files whose pointer was not written within a minute of the file."""
     job = UnpublishedFiles(Outputs(spark, output_dir))
@@ -149,23 +239,34 @@ def stream_unpublished_files(
     def connect(files, changes):
         return job.writer(job.combine(files, changes))
 
-    replay(data_dir, job.out, [FILES_AS_WRITTEN, CHANGES_AS_RECEIVED], connect, deliveries)
+    replay(data_dir, job.out, [FILES_AS_WRITTEN, CHANGES_AS_RECEIVED], connect, deliveries, batch_bytes)
     return job.snapshot()
 
 
 def stream_write_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count writes, deletes and bytes per top-level namespace in five-minute windows, redeliveries once."""
     job = WriteRates(Outputs(spark, output_dir))
-    replay(data_dir, job.out, [CHANGES_AS_RECEIVED], job.writer, deliveries)
+    replay(data_dir, job.out, [CHANGES_AS_RECEIVED], job.writer, deliveries, batch_bytes)
     return job.snapshot()
 
 
-def _announce_leaders(data_dir: str, out: Outputs, deliveries: int, received: str | None) -> DataFrame:
+def _announce_leaders(
+    data_dir: str,
+    out: Outputs,
+    deliveries: int,
+    batch_bytes: int,
+    received: str | None,
+    expiry: ordered.Expiry | None = None,
+) -> DataFrame:
     def connect(log):
-        published = log.withColumn("address", published_address())
-        return ordered.stream_changes(published, "resource", "seq", ["address", "token"], out, is_held(), received)
+        log = log.withColumn("address", published_address())
+        return ordered.stream_changes(log, "resource", "seq", ["address", "token"], out, is_held(), received, expiry)
 
-    replay(data_dir, out, [LOCKS_AS_RECEIVED if received else LOCKS_IN_ORDER], connect, deliveries)
+    replay(data_dir, out, [LOCKS_AS_RECEIVED if received else LOCKS_IN_ORDER], connect, deliveries, batch_bytes)
     return out.table("changes").read().select("resource", "seq", "ts", "address", "token")
