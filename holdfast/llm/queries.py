@@ -1,12 +1,15 @@
 """The corpus operators with their production parameters, each over a whole table of an input folder.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality, toxic) for some
-of them, and `pages` (page_id, url, html).
+of them, `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label).
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.extraction import extract_main_text
 from holdfast.llm.mixing import Recipe, cycling_weights, plan_mix
 from holdfast.llm.near_duplicates import group_near_duplicates
 from holdfast.llm.packing import pack
@@ -17,6 +20,9 @@ from holdfast.llm.sharding import SlotMap, assign_shards
 from holdfast.llm.tokens import Tokenizer, token_sequences
 from holdfast.llm.toxicity import score_toxicity
 from holdfast.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from holdfast.llm.vector_codes import encode_vectors, fit_codebooks
+from holdfast.operators.joins import lookup
+from holdfast.session import materialize
 from holdfast.sources.inputs import table_location
 from holdfast.sources.tables import Outputs
 
@@ -119,3 +125,23 @@ def shard_assignment(spark: SparkSession, data_dir: str, output_dir: str | None
         "virtual_slot",
         "map_version",
     )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article by removing its site's template and what its markup sets apart."""
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", n_chars, "template_chars", "furniture_chars")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every usable embedding to 16 bytes, with its own error and that of all rows with its label."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # In a struct, the null label is a key like any other.
+    coded = encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("group"))
+    coded = materialize(coded)
+    digest = sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return lookup(coded, coded.groupBy("group").agg(F.sum("error").alias("label_error")), "group").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -54,7 +54,7 @@ def without_clashes(result: DataFrame) -> DataFrame:
 def assert_agrees_with_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result must have the rows of the SQL file with that name, in the columns which that states."""
     with duckdb.connect() as db:
-        for table in ("documents", "pages"):
+        for table in ("documents", "pages", "embeddings"):
             db.read_parquet(table_location(data_dir, table)).create_view(table)
         expected = db.sql(files("holdfast.llm").joinpath(f"sql/{name}.sql").read_text())
         assert rows(result, *expected.columns) == in_order(expected.fetchall())
