@@ -106,7 +106,7 @@ def test_writing_the_same_payloads_again_stores_nothing_twice(spark, out):
     write_with_manifest(wide, "key", ["body"], out.location)
     store = write_with_manifest(wide.where("key != 'a'"), "key", ["body"], out.location)
     assert rows(store.read(), "key", "body") == [("b", b"same"), ("c", None)]
-    assert store.manifest.read().columns == ["key", "payload_id"]
+    assert store.manifest.read().columns == ["key", "payload_id", "data_file", "checksum"]
     assert store.payloads.read().count() == 2
 
 
