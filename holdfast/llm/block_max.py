@@ -1,53 +1,113 @@
 """Exact top-k search by dot product in an inverted index with block maxima (Ding and Suel, 2011)."""
 
+from functools import cached_property
+from typing import NamedTuple
+
 import numpy as np
 
-from holdfast.llm.chunks import ranges, runs_of
+from holdfast.llm.chunks import offsets_of, ranges, runs_of
+
+BLOCK_ITEMS = 256
+# The postings of a term that more than this share of the items has are laid out in full, to be multiplied at once.
+_COMMON_SHARE = 1 / 16
+_QUERIES_AT_ONCE = 128
+
+
+class Matches(NamedTuple):
+    """The best `item`s of each query `row` with their `score`s, best first, and how many blocks were `opened`."""
+
+    row: np.ndarray
+    item: np.ndarray
+    score: np.ndarray
+    opened: int
+
 
-BLOCK_ITEMS = 32
-_FIRST_BLOCKS = 4
+class _Lists(NamedTuple):
+    """The rarer terms' postings, cut into pieces by block: those of a term run from its `first` to the next term's."""
+
+    first: np.ndarray
+    block: np.ndarray
+    maximum: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
 
 
 class BlockMaxIndex:
-    """Sparse vectors with positive weights, given as one (`item`, `term`, `weight`) per posting.
+    """Sparse vectors with positive weights, given as one (`item`, `term`, `weight`) per posting, of so many `terms`.
 
     Each term's postings are cut into blocks by item number, and every block knows its greatest weight. These
-    bound what any item of a block can score, so blocks that cannot reach the best scores so far stay unread.
+    bound what any item of a block can score, so blocks that cannot reach the best scores so far stay unread. That
+    works best if similar items have neighbouring numbers.
     """
 
-    def __init__(self, item: np.ndarray, term: np.ndarray, weight: np.ndarray):
-        order = np.lexsort((item, term))
-        self.item, self.weight = item[order], weight[order]
-        self.starts, self.sizes = runs_of(term[order], self.item // BLOCK_ITEMS)
-        self.term = term[order][self.starts]
-        self.block = self.item[self.starts] // BLOCK_ITEMS
-        self.maximum = np.maximum.reduceat(self.weight, self.starts)
+    def __init__(self, item: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block: int = BLOCK_ITEMS):
+        order = np.argsort(term.astype(np.int64) << 32 | item)
+        self.block_items, self.blocks = block, int(item.max(initial=0)) // block + 1
+        self.item, self.weight = item[order].astype(np.min_scalar_type(self.blocks * block)), weight[order]
+        self.lengths = np.bincount(term, minlength=terms).astype(np.int32)
+        self.is_common = self.lengths > _COMMON_SHARE * self.blocks * block
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The `k` best items that share a term with the query, their scores, and the number of postings read.
+    def search(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> Matches:
+        """The `k` best items that share a term with each query, which is given like an item and sorted by `row`.
 
         Among equal scores the lower item comes first.
         """
-        first = np.searchsorted(self.term, terms)
-        counts = np.searchsorted(self.term, terms, side="right") - first
-        entries, factors = ranges(first, counts), np.repeat(weights, counts)
-        bounds = np.bincount(self.block[entries], factors * self.maximum[entries])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-
-        best, scores, read, width = self.item[:0], self.weight[:0], 0, _FIRST_BLOCKS
-        while len(waiting):
-            opened = np.zeros(len(bounds), bool)
-            opened[waiting[:width]] = True
-            chosen = opened[self.block[entries]]
-            sizes = self.sizes[entries[chosen]]
-            postings = ranges(self.starts[entries[chosen]], sizes)
-            items, which = np.unique(self.item[postings], return_inverse=True)
-            found = np.bincount(which, np.repeat(factors[chosen], sizes) * self.weight[postings])
-            best, scores = np.concatenate([best, items]), np.concatenate([scores, found])
-            top = np.lexsort((best, -scores))[:k]
-            best, scores, read = best[top], scores[top], read + len(postings)
-            waiting, width = waiting[width:], 4 * width
-            if len(best) == k:
-                may_tie = (bounds[waiting] == scores[-1]) & (waiting * BLOCK_ITEMS < best[-1])
-                waiting = waiting[(bounds[waiting] > scores[-1]) | may_tie]
-        return best, scores, read
+        weight = weight.astype(np.float64)
+        found = [Matches(row[:0], row[:0], weight[:0], 0)]
+        for start, size in zip(*runs_of(row // _QUERIES_AT_ONCE)):
+            some = slice(start, start + size)
+            matches = self._search_together(row[some] - row[start], term[some], weight[some], k)
+            found.append(matches._replace(row=matches.row + row[start]))
+        *columns, opened = zip(*found)
+        return Matches(*map(np.concatenate, columns), sum(opened))
+
+    def _search_together(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int) -> Matches:
+        (place, table, table_maxima), lists = self._common, self._lists
+        queries, items, common = row[-1] + 1, self.blocks * self.block_items, self.is_common[term]
+        full = np.zeros((queries, table.shape[1]))
+        full[row[common], place[term[common]]] = weight[common]
+        first, bounds, pieces = lists.first[term], full @ table_maxima, {}
+        counts = lists.first[term + 1] - first
+        for start, size in zip(*runs_of(row)):
+            own = slice(start, start + size)
+            piece, factor = ranges(first[own], counts[own]), weight[own].repeat(counts[own])
+            pieces[row[start]] = piece, (block := lists.block.take(piece)), factor
+            bounds[row[start]] += np.bincount(block, factor * lists.maximum.take(piece), self.blocks)
+
+        scores, least, unread = np.zeros((queries, items)), np.zeros((queries, 1)), bounds > 0
+        turn, width, kth = np.argsort(np.argsort(-bounds, axis=1), axis=1), 2, max(items - k, 0)
+        while (opening := unread & (bounds >= least) & (turn < width)).any():
+            for block in np.flatnonzero(opening.any(axis=0)):
+                askers = np.flatnonzero(opening[:, block])
+                scores.reshape(queries, self.blocks, -1)[askers, block] = full[askers] @ table[block]
+            for query in np.flatnonzero(opening.any(axis=1)):
+                piece, block, factor = pieces[query]
+                chosen = opening[query].take(block).nonzero()[0]
+                piece, factor = piece.take(chosen), factor.take(chosen)
+                sizes = lists.size.take(piece)
+                postings = ranges(lists.start.take(piece), sizes)
+                np.add.at(scores[query], self.item.take(postings), factor.repeat(sizes) * self.weight.take(postings))
+            least, unread, width = np.partition(scores, kth, axis=1)[:, kth, None], unread & ~opening, 8 * width
+
+        row, item = np.nonzero((scores >= least) & (scores > 0))
+        starts, sizes = runs_of(row)
+        best = np.lexsort((-scores[row, item], row))[ranges(starts, np.minimum(sizes, k))]
+        return Matches(row[best], item[best], scores[row[best], item[best]], int(((bounds > 0) & ~unread).sum()))
+
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each common term's place, their weights by (block, place, item), and the maxima by (place, block)."""
+        terms = np.flatnonzero(self.is_common)
+        postings = ranges(offsets_of(self.lengths)[terms], self.lengths[terms])
+        table = np.zeros((self.blocks, len(terms), self.block_items))
+        block, within = np.divmod(self.item[postings], self.block_items)
+        table[block, np.repeat(np.arange(len(terms)), self.lengths[terms]), within] = self.weight[postings]
+        return np.cumsum(self.is_common) - 1, table, table.max(axis=2).T
+
+    @cached_property
+    def _lists(self) -> _Lists:
+        term = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
+        start, size = (column.astype(np.int32) for column in runs_of(term, self.item // self.block_items))
+        rare, maximum = ~self.is_common[term[start]], np.maximum.reduceat(self.weight, start)
+        first = offsets_of(np.bincount(term[start[rare]], minlength=len(self.lengths)))
+        return _Lists(first, self.item[start[rare]] // self.block_items, maximum[rare], start[rare], size[rare])

@@ -18,7 +18,7 @@ from holdfast.llm.quality import fit_line_model, judge_quality
 from holdfast.llm.repeats import remove_repeats
 from holdfast.llm.sharding import SlotMap, assign_shards
 from holdfast.llm.tokens import Tokenizer, token_sequences
-from holdfast.llm.toxicity import score_toxicity
+from holdfast.llm.toxicity import fit_toxicity_model, score_toxicity
 from holdfast.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from holdfast.llm.vector_codes import encode_vectors, fit_codebooks
 from holdfast.operators.joins import lookup
@@ -70,7 +70,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with its evidence. The labels of a third are held out for measuring."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    scored = score_toxicity(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "labels").where(~held_out))
+    docs = read_corpus(spark, data_dir)
+    scored = score_toxicity(docs, fit_toxicity_model(docs, read_corpus(spark, data_dir, "labels").where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "terms", "neighbours")
 

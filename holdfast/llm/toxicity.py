@@ -1,24 +1,26 @@
 """Scoring toxicity by the votes of the labelled examples nearest in TF-IDF cosine.
 
-A toxic text differs from a clean one in a few words, so over all words its neighbours would be those of its
-topic. Vectors therefore span only the terms that tell the labels apart, and the search among them is exact.
-Terms are lower-case words and their shorter beginnings, the stems, in which inflected forms and compounds meet.
+Vectors span every term of the examples, and the search among them is exact. Terms are lower-case words and their
+shorter beginnings, the stems, in which inflected forms and compounds meet. A toxic text differs from a clean one in a
+few words, so by plain TF-IDF its neighbours would be those of its topic. Each term is therefore also weighed by its
+*relevance*, which rises with the evidence that it tells the labels apart and is never zero.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.block_max import BlockMaxIndex
+from holdfast.llm.block_max import BlockMaxIndex, Matches
 from holdfast.llm.chunks import (
     Words,
     by_chunk,
+    chunk_ranges,
     lists_by_row,
     offsets_of,
     ranges,
@@ -26,6 +28,7 @@ from holdfast.llm.chunks import (
     runs_of,
     shingle_hashes,
     split_words,
+    use_small_batches,
 )
 from holdfast.llm.frames import labelled_sample, text_or_empty
 from holdfast.llm.logistic import fit_logistic, sigmoid
@@ -34,201 +37,224 @@ from holdfast.session import materialize, scratch_scope
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 FOLDS = 5
 # Unrelated words share stems too, so in a vector a stem weighs only this part of a whole word.
-_STEM_WEIGHT = 0.5
-# So many uses of a term in one example count as evidence. More would let a single repetitive text decide.
-_TELLING_USES = 2
+STEM_WEIGHT = 0.5
+# So many uses of a term in one family of examples count as evidence. More would let a single text decide.
+TELLING_USES = 2
 # The weight of an imagined clean neighbour, so that a few distant toxic ones do not decide alone.
-_DOUBT = 0.5
+DOUBT = 0.5
 # What each column of `_support` adds to the log-odds before calibration.
 _STARTING_WEIGHTS = np.array([-4.0, 4.0, 2.0, 1.0])
-_COUNTS = "counts array<struct<term: int, count: int>>, words bigint"
-_COUNTING_BYTES = 2 << 20
+# Weights are whole multiples of this, so that a cosine is summed without rounding and in any order.
+_WEIGHT_STEP = 2.0**-24
+_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How the examples and terms are chosen, and how many `neighbours` vote.
+    """How the examples are drawn and their terms weighed, and how many `neighbours` vote.
 
     At most `max_examples` labelled documents are drawn, and no more of them than have `max_postings` terms
-    together, which bounds the index that every task receives. Of the terms whose G statistic against the label is
-    at least `min_evidence` and whose odds differ by `min_odds_ratio`, the `max_terms` strongest are used.
+    together, which bounds the index that every task receives. A term's relevance is halved where its G statistic
+    against the label is only `evidence`, and again where its odds under the two labels differ only by `odds_ratio`.
     """
 
     neighbours: int = 25
     max_examples: int = 20_000
     max_postings: int = 2_000_000
-    max_terms: int = 4096
-    min_evidence: float = 15.0
-    min_odds_ratio: float = 10.0
+    evidence: float = 15.0
+    odds_ratio: float = 10.0
 
 
 class _Counts(NamedTuple):
-    """A sparse table of how often each `row` has each `term`, sorted by both."""
+    """A sparse table of how often each `row` has each `term`, sorted by row."""
 
     row: np.ndarray
     term: np.ndarray
     count: np.ndarray
 
-    @classmethod
-    def of(cls, lists: pa.Array) -> "_Counts":
-        entries = lists.flatten()
-        return cls(*map(np.asarray, (pc.list_parent_indices(lists), entries.field("term"), entries.field("count"))))
-
-    def where(self, wanted: np.ndarray) -> "_Counts":
-        return _Counts(*[column[wanted] for column in self])
-
-    def unit_weights(self, idf: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(self.count)) * idf[self.term]
-        return weights / np.sqrt(np.bincount(self.row, weights**2))[self.row]
-
-    def indexed(self, idf: np.ndarray) -> BlockMaxIndex:
-        return BlockMaxIndex(self.row, self.term, self.unit_weights(idf))
+    def of_rows(self, wanted: np.ndarray) -> "_Counts":
+        return _Counts(*[column[wanted[self.row]] for column in self])
+
+    def vectors(self, term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        weights = (1 + np.log(self.count)) * term_weights[self.term]
+        weights /= np.sqrt(np.bincount(self.row, weights**2))[self.row]
+        return self.row, self.term, (np.ceil(weights / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32)
+
+
+class _Examples(NamedTuple):
+    """The labelled texts, the clean ones first. Those that may be near copies of each other have the same `family`."""
+
+    id: np.ndarray
+    label: np.ndarray
+    family: np.ndarray
+    words: np.ndarray
+    counts: _Counts
+    vocabulary: pa.Array
+
+
+class ToxicityModel(NamedTuple):
+    """The terms with their `relevance` and whole `weights`, the indexed examples, and the `calibration` of votes."""
+
+    vocabulary: pa.Array
+    relevance: np.ndarray
+    weights: np.ndarray
+    index: BlockMaxIndex
+    examples: np.ndarray
+    labels: np.ndarray
+    neighbours: int
+    calibration: np.ndarray
+
+    def judge(self, texts: pa.Array) -> pa.Array:
+        """The score, vote and evidence of some non-null texts."""
+        words = split_words(texts)
+        counts, _ = _count_terms(words, self.vocabulary)
+        near = self.index.search(*counts.vectors(self.weights), self.neighbours)
+        vote, telling = _votes(near, self.labels, len(texts)), self.relevance[counts.term] >= 0.5
+        support = _support(vote, counts, self.relevance, np.bincount(words.row, minlength=len(texts)))
+        nearest = records(example=self.examples[near.item], label=self.labels[near.item], similarity=near.score)
+        return records(
+            score=sigmoid((support * self.calibration).sum(axis=1)),
+            vote=vote,
+            terms=lists_by_row(counts.row[telling], self.vocabulary.take(counts.term[telling]), len(texts)),
+            neighbours=lists_by_row(near.row, nearest, len(texts)),
+        )
 
 
-def score_toxicity(
+def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     settings: Settings = Settings(),
     label: str = "toxic",
     text: str = "text",
     key: str = "doc_id",
-) -> DataFrame:
-    """One row per document: its `key`, `score`, `vote`, and as evidence its `terms` and nearest `neighbours`.
+) -> ToxicityModel:
+    """Index a bounded sample of the documents that `labels` names; null keys and labels are skipped.
+
+    Document frequencies come from all documents. Possible near copies among the examples all stay in the index, but
+    share a fold of the calibration and count once as evidence for a term.
+    """
+    examples = _examples(labelled_sample(docs, labels, label, settings.max_examples, text, key), settings.max_postings)
+    return _fit(examples, _inverse_frequencies(docs.select(text_or_empty(text)), examples.vocabulary), settings)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One row per document: its `key`, `score` and `vote`, its nearest `neighbours`, and its most relevant `terms`.
 
-    The examples are documents that `labels` names; null keys and labels are skipped. Each neighbour (`example`,
-    `label`, `similarity`) votes with its squared similarity. `score` is the probability of label 1 that such a
-    `vote`, resting on as much of a text, had in cross-validation. Document frequencies come from all documents.
+    Each neighbour (`example`, `label`, `similarity`) votes with its squared similarity. `score` is the probability of
+    label 1 that such a `vote`, resting on as much of a text, had in cross-validation.
 
     A score depends on the text alone, so repeated texts agree. A null or empty text has no neighbours and scores as
-    low as other texts without evidence, as does every text when there are no labels. A hash of their texts orders
-    equally near examples. An empty table stays empty, and no other column is read or returned.
+    low as other texts without evidence, as does every text when there were no labels. Of equally near examples the
+    clean come first, then a hash of their texts decides. An empty table stays empty, and no other column is read or
+    returned.
     """
-    examples = materialize(_examples(labelled_sample(docs, labels, label, settings.max_examples, text, key)))
-    vocabulary, in_fold = _select_terms(examples, settings)
-    count_terms = partial(by_chunk, partial(_known_terms, vocabulary), _COUNTS, limit=_COUNTING_BYTES)
-    counted = materialize(docs.select(key, count_terms(text_or_empty(text)).alias("found")).select(key, "found.*"))
-    idf = _inverse_frequencies(counted, len(vocabulary)) * np.where(pc.ends_with(vocabulary, "*"), _STEM_WEIGHT, 1)
-
-    vectors = examples.withColumn("found", count_terms("content")).select("id", "label", "draw", "fold", "found.*")
-    known = _bounded(materialize(vectors), settings.max_postings)
-    ids, toxic = known["id"].to_numpy(), known["label"].to_numpy()
-    index = _Counts.of(known["counts"].combine_chunks()).indexed(idf)
-    calibration = _calibration(known, in_fold, idf, settings.neighbours)
-
-    def judge(lists: pa.Array, words: pa.Array) -> pa.Array:
-        queries = _Counts.of(lists)
-        row, item, similarity = _nearest(index, queries, idf, settings.neighbours)
-        vote = _votes(row, toxic[item], similarity, len(lists))
-        nearest = records(example=ids[item], label=toxic[item], similarity=similarity)
-        return records(
-            score=sigmoid((_support(vote, queries, words.to_numpy()) * calibration).sum(axis=1)),
-            vote=vote,
-            terms=lists_by_row(queries.row, vocabulary.take(queries.term), len(lists)),
-            neighbours=lists_by_row(row, nearest, len(lists)),
-        )
-
     neighbour = "struct<example: bigint, label: int, similarity: double>"
     kind = f"score double, vote double, terms array<string>, neighbours array<{neighbour}>"
-    return counted.select(key, by_chunk(judge, kind, "counts", "words").alias("judged")).select(key, "judged.*")
+    judged = by_chunk(model.judge, kind, text_or_empty(text), limit=_COUNTING_BYTES)
+    return docs.select(key, judged.alias("judged")).select(key, "judged.*")
 
 
-def _examples(sample: DataFrame) -> DataFrame:
-    """One document per label and family of near copies, whose words would otherwise all look like evidence."""
-    families = sample.withColumn("family", by_chunk(_least_shingle, "bigint", "content")).groupBy("family", "label")
-    examples = families.agg(F.min(F.struct("draw", "id", "content")).alias("first")).select("label", "first.*")
-    return examples.withColumn("fold", F.pmod("draw", F.lit(FOLDS)))
+@scratch_scope()
+def _examples(sample: DataFrame, max_postings: int) -> _Examples:
+    """The sample, in the order of its draw, as far as its postings fit the bound."""
+    kind = "family bigint, words bigint, terms array<struct<term: string, count: int>>"
+    described = sample.withColumn("found", by_chunk(_describe, kind, "content")).select("id", "label", "found.*")
+    described = materialize(described.withColumns({"draw": F.xxhash64("id"), "postings": F.size("terms")}))
+    sizes = np.array(sorted(described.select("draw", "postings").collect()), np.int64).reshape(-1, 2)
+    beyond = sizes[np.cumsum(sizes[:, 1]) > max_postings, 0]
+    fitting = described.where(F.col("draw") < int(beyond[0])) if len(beyond) else described
+    return _unpack(fitting.toArrow().sort_by([(name, "ascending") for name in ("label", "family", "draw")]))
 
 
-@scratch_scope()
-def _select_terms(examples: DataFrame, settings: Settings) -> tuple[pa.Array, np.ndarray]:
-    """The terms that tell the labels apart, and for each term and fold whether they also do without that fold.
+def _unpack(table: pa.Table) -> _Examples:
+    lists = table["terms"].combine_chunks()
+    terms = lists.flatten().field("term").dictionary_encode()
+    columns = pc.list_parent_indices(lists).cast(pa.int32()), terms.indices, lists.flatten().field("count")
+    fields = [table[name].to_numpy() for name in ("id", "label", "family", "words")]
+    return _Examples(*fields, _Counts(*map(np.asarray, columns)), terms.dictionary)
 
-    A term's uses are set against all uses under the same label, as a long text holds many terms by mere chance.
-    """
-    listed = by_chunk(_term_uses, "array<struct<term: string, uses: int>>", "content")
-    terms = examples.withColumn("terms", listed).select("fold", "label", F.inline("terms"))
-    uses = {
-        f"n{fold}{label}": F.when((F.col("fold") == fold) & (F.col("label") == label), F.col("uses")).otherwise(0)
-        for fold in range(FOLDS)
-        for label in (0, 1)
-    }
-    tallies = materialize(terms.groupBy("term").agg(*[F.sum(used).alias(name) for name, used in uses.items()]))
-    sizes = tallies.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in uses]).first()
-
-    def evidence(folds: list[int]) -> Column:
-        found = [sum(F.col(f"n{fold}{label}") for fold in folds) for label in (0, 1)]
-        total = [sum(sizes[f"n{fold}{label}"] for fold in folds) for label in (0, 1)]
-        return _g_statistic(found, total, settings.min_odds_ratio)
-
-    without = [evidence([fold for fold in range(FOLDS) if fold != left_out]) for left_out in range(FOLDS)]
-    ranked = tallies.withColumn("evidence", evidence(list(range(FOLDS))))
-    ranked = ranked.where(F.col("evidence") >= settings.min_evidence).orderBy(F.desc("evidence"), "term")
-    chosen = ranked.limit(settings.max_terms).select("term", *[g >= settings.min_evidence for g in without]).collect()
-    in_fold = np.array([row[1:] for row in chosen], bool).reshape(-1, FOLDS)
-    return pa.array([row.term for row in chosen], pa.string()), in_fold
-
-
-def _g_statistic(found: list[Column], total: list[int], min_odds_ratio: float) -> Column:
-    """Of a term that has `found` of the `total` uses under each label; 0 if its odds are too much alike."""
-
-    def entropy(*counts: Column) -> Column:
-        whole, *parts = (count * F.log(F.greatest(count, F.lit(1))) for count in (sum(counts), *counts))
-        return whole - sum(parts)
-
-    lacking = [everyone - having for everyone, having in zip(total, found)]
-    odds_ratio = (found[1] + 0.5) * (lacking[0] + 0.5) / ((found[0] + 0.5) * (lacking[1] + 0.5))
-    statistic = 2 * (entropy(*[F.lit(float(uses)) for uses in total]) - entropy(*found) - entropy(*lacking))
-    return F.when(F.greatest(odds_ratio, 1 / odds_ratio) >= min_odds_ratio, F.abs(statistic)).otherwise(0.0)
-
-
-def _inverse_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
-    having = np.zeros(terms)
-    for term, documents in counted.select(F.explode("counts.term").alias("term")).groupBy("term").count().collect():
-        having[term] = documents
-    return np.log((1 + counted.count()) / (1 + having)) + 1
-
-
-def _bounded(examples: DataFrame, max_postings: int) -> pa.Table:
-    """The examples, in the order of their draw, as far as their postings fit the bound."""
-    sizes = np.array(sorted(examples.select("draw", F.size("counts")).collect()), np.int64).reshape(-1, 2)
-    beyond = sizes[np.cumsum(sizes[:, 1]) > max_postings, 0]
-    fitting = examples.where(F.col("draw") < int(beyond[0])) if len(beyond) else examples
-    return fitting.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
 
+def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """Each task sends on one count per term that it met. One more term stands for all documents."""
 
-def _calibration(examples: pa.Table, in_fold: np.ndarray, idf: np.ndarray, neighbours: int) -> np.ndarray:
-    """Platt scaling of the votes that each example gets from the terms and examples of the other folds."""
-    toxic, fold, words = (examples[name].to_numpy() for name in ("label", "fold", "words"))
-    counts = _Counts.of(examples["counts"].combine_chunks())
-    support = np.zeros((len(toxic), len(_STARTING_WEIGHTS)))
-    for left_out in range(FOLDS):
-        visible, asked = counts.where(in_fold[counts.term, left_out]), fold == left_out
-        queries, others = visible.where(asked[visible.row]), visible.where(~asked[visible.row])
-        row, item, similarity = _nearest(others.indexed(idf), queries, idf, neighbours)
-        support[asked] = _support(_votes(row, toxic[item], similarity, len(toxic)), queries, words)[asked]
-    return fit_logistic(support, toxic, np.ones(len(toxic)), _STARTING_WEIGHTS, strength=0.5)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in batches:
+            having[-1] += len(batch)
+            for rows in chunk_ranges(batch[0], limit=_COUNTING_BYTES):
+                np.add.at(having, _count_terms(split_words(batch[0][rows]), vocabulary)[0].term, 1)
+        yield pa.record_batch({"term": np.flatnonzero(having), "documents": having[having > 0]})
 
+    use_small_batches(texts.sparkSession)
+    totals = texts.mapInArrow(tally, "term bigint, documents bigint").groupBy("term").sum("documents").toArrow()
+    having = np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(vocabulary) + 1)
+    return np.log((1 + having[-1]) / (1 + having[:-1])) + 1
 
-def _support(vote: np.ndarray, counts: _Counts, words: np.ndarray) -> np.ndarray:
-    """A constant, the vote, and the vote scaled by how dense and how varied the terms behind it are.
+
+def _fit(examples: _Examples, idf: np.ndarray, settings: Settings) -> ToxicityModel:
+    """Platt scaling of the votes that each example gets from the relevances and examples of the other folds."""
+    base = idf * np.where(pc.ends_with(examples.vocabulary, "*"), STEM_WEIGHT, 1)
+    labels, everyone = examples.label, np.ones(len(examples.id), bool)
+
+    def learn_from(known: np.ndarray) -> tuple[np.ndarray, BlockMaxIndex]:
+        counts = examples.counts.of_rows(known)
+        relevance = _relevance(_telling_uses(counts, examples), settings)
+        return relevance, BlockMaxIndex(*counts.vectors(base * relevance), len(base))
+
+    def support_of(asked: np.ndarray) -> np.ndarray:
+        (relevance, index), counts = learn_from(~asked), examples.counts.of_rows(asked)
+        vote = _votes(index.search(*counts.vectors(base * relevance), settings.neighbours), labels, len(labels))
+        return _support(vote, counts, relevance, examples.words) * asked[:, None]
+
+    support = sum(support_of(examples.family % FOLDS == fold) for fold in range(FOLDS))
+    calibration = fit_logistic(support, labels, everyone.astype(float), _STARTING_WEIGHTS, strength=0.5)
+    relevance, index = learn_from(everyone)
+    weights = base * relevance
+    return ToxicityModel(
+        examples.vocabulary, relevance, weights, index, examples.id, labels, settings.neighbours, calibration
+    )
+
+
+def _telling_uses(counts: _Counts, examples: _Examples) -> np.ndarray:
+    """The uses of each term by label, where a family counts as its member with the most."""
+    group = 2 * np.unique(examples.family, return_inverse=True)[1] + examples.label
+    uses = np.zeros((2, len(examples.vocabulary)))
+    for least in range(1, TELLING_USES + 1):
+        enough = counts.count >= least
+        pairs = np.sort(group[counts.row[enough]] << 32 | counts.term[enough])
+        pairs = pairs[runs_of(pairs)[0]]
+        uses += np.bincount((pairs >> 32 & 1) * uses.shape[1] + pairs.astype(np.int32), None, uses.size).reshape(2, -1)
+    return uses
+
+
+def _relevance(uses: np.ndarray, settings: Settings) -> np.ndarray:
+    """A term's uses are set against all uses under the same label, as a long text holds many terms by mere chance."""
+
+    def entropy(counts: np.ndarray) -> np.ndarray:
+        whole, parts = (each * np.log(np.maximum(each, 1)) for each in (counts.sum(axis=0), counts))
+        return whole - parts.sum(axis=0)
+
+    totals = uses.sum(axis=1, keepdims=True)
+    g_statistic = 2 * (entropy(totals) - entropy(uses) - entropy(totals - uses))
+    clean, toxic = np.log((uses + 0.5) / (totals - uses + 0.5))
+    contrast = np.abs(toxic - clean) - np.log(settings.odds_ratio)
+    return sigmoid((g_statistic - settings.evidence) / 2) * sigmoid(2 * contrast)
+
+
+def _support(vote: np.ndarray, counts: _Counts, relevance: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A constant, the vote, and the vote scaled by how dense and how varied the relevant terms behind it are.
 
     Cosines ignore magnitude, so one stray term in a long text gets the same vote as a text full of them.
     """
-    per_hundred_words = 100 * np.bincount(counts.row, counts.count, len(vote)) / np.maximum(words, 50)
-    distinct = np.bincount(counts.row, minlength=len(vote))
+    share = relevance[counts.term] ** 2
+    per_hundred_words = 100 * np.bincount(counts.row, counts.count * share, len(vote)) / np.maximum(words, 50)
+    distinct = np.bincount(counts.row, share, len(vote))
     return np.column_stack([np.ones(len(vote)), vote, vote * np.log1p(per_hundred_words), vote * np.log1p(distinct)])
 
 
-def _nearest(index: BlockMaxIndex, queries: _Counts, idf: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The row, item and similarity of every query's neighbours."""
-    weights, (starts, sizes) = queries.unit_weights(idf), runs_of(queries.row)
-    found = [index.search(queries.term[span], weights[span], k) for span in map(slice, starts, starts + sizes)]
-    items, scores, _ = zip(*found, (index.item[:0], index.weight[:0], 0))
-    return np.repeat(queries.row[starts], list(map(len, items[:-1]))), np.concatenate(items), np.concatenate(scores)
-
-
-def _votes(row: np.ndarray, toxic: np.ndarray, similarity: np.ndarray, rows: int) -> np.ndarray:
-    return np.bincount(row, toxic * similarity**2, rows) / (np.bincount(row, similarity**2, rows) + _DOUBT)
+def _votes(near: Matches, labels: np.ndarray, rows: int) -> np.ndarray:
+    toxic, anyone = (np.bincount(near.row, votes * near.score**2, rows) for votes in (labels[near.item], 1))
+    return toxic / (anyone + DOUBT)
 
 
 def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa.Array]:
@@ -249,19 +275,11 @@ def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa
     return _Counts(pairs >> 32, pairs.astype(np.int32), count.astype(np.int32)), vocabulary
 
 
-def _term_uses(texts: pa.Array) -> pa.Array:
-    counts, vocabulary = _count_terms(split_words(texts), None)
-    uses = records(term=vocabulary.take(counts.term), uses=np.minimum(counts.count, _TELLING_USES))
-    return lists_by_row(counts.row, uses, len(texts))
-
-
-def _known_terms(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
-    words = split_words(texts)
-    counts, _ = _count_terms(words, vocabulary)
-    listed = lists_by_row(counts.row, records(term=counts.term, count=counts.count), len(texts))
-    return records(counts=listed, words=np.bincount(words.row, minlength=len(texts)))
-
-
-def _least_shingle(texts: pa.Array) -> pa.Array:
-    row, shingles = shingle_hashes(texts, 3)
-    return pa.array(np.minimum.reduceat(shingles, runs_of(row)[0]).view(np.int64))
+def _describe(texts: pa.Array) -> pa.Array:
+    words, (row, shingles) = split_words(texts), shingle_hashes(texts, 3)
+    counts, vocabulary = _count_terms(words, None)
+    return records(
+        family=np.minimum.reduceat(shingles, runs_of(row)[0]).view(np.int64),
+        words=np.bincount(words.row, minlength=len(texts)),
+        terms=lists_by_row(counts.row, records(term=vocabulary.take(counts.term), count=counts.count), len(texts)),
+    )

@@ -1,7 +1,7 @@
 """Nearest-neighbour scores. The insults are made up for the test."""
 
-import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +9,7 @@ import pytest
 
 from holdfast.llm import queries
 from holdfast.llm.block_max import BlockMaxIndex
-from holdfast.llm.toxicity import Settings, score_toxicity
+from holdfast.llm.toxicity import DOUBT, STEM_LENGTHS, STEM_WEIGHT, Settings, fit_toxicity_model, score_toxicity
 from tests.comparison import rows
 from tests.fleet import frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -25,20 +25,28 @@ def labels_of(spark, pairs):
     return frame(spark, "doc_id bigint, toxic int", pairs)
 
 
+def fit_and_score(docs, labels, settings=Settings()):
+    return score_toxicity(docs, fit_toxicity_model(docs, labels, settings))
+
+
+def plain_terms(text):
+    words = re.findall(r"[^\W_]+", text.lower())
+    return Counter(words + [f"{word[:size]}*" for word in words for size in STEM_LENGTHS if len(word) > size])
+
+
 @pytest.mark.parametrize("levels", [2, 1000])
 def test_the_index_finds_exactly_the_best_items_without_reading_every_posting(levels):
     chance = np.random.default_rng(levels)
-    dense = chance.integers(1, levels + 1, (4000, 30)) ** 3 * (chance.random((4000, 30)) < 0.05)
-    index = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0].astype(float))
-    read = relevant = 0
-    for size in [1, 2, 3, 6] * 10:
-        terms, weights = np.sort(chance.choice(30, size, replace=False)), chance.integers(1, 4, size)
-        scores = dense[:, terms] @ weights
-        items, found, postings = index.search(terms, weights.astype(float), 5)
-        assert items.tolist() == np.argsort(-scores, kind="stable")[:5].tolist()
-        assert found.tolist() == scores[items].tolist()
-        read, relevant = read + postings, relevant + np.count_nonzero(dense[:, terms])
-    assert read < 0.9 * relevant
+    dense = chance.integers(1, levels + 1, (4000, 30)) ** 3 * (chance.random((4000, 30)) < np.linspace(0.01, 0.09, 30))
+    index = BlockMaxIndex(*np.nonzero(dense), dense[dense > 0].astype(float), terms=30, block=32)
+    asked = np.zeros((200, 30))
+    for query, size in zip(asked, [0, 1, 2, 3, 6] * 40):
+        query[chance.choice(30, size, replace=False)] = chance.integers(1, 4, size)
+    scores, found = asked @ dense.T, index.search(*np.nonzero(asked), asked[asked > 0], 5)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    assert list(zip(*found[:3])) == [(n, item, scores[n, item]) for n in range(200) if n % 5 for item in best[n]]
+    assert 0 < index.is_common.sum() < 30
+    assert found.opened < 0.9 * np.count_nonzero(scores.reshape(200, -1, 32).max(axis=2))
 
 
 def test_unseen_texts_are_judged_by_their_words_alone(spark):
@@ -46,7 +54,7 @@ def test_unseen_texts_are_judged_by_their_words_alone(spark):
     asked = [rude(900), rude(900), "You GRUBBOCKS,snivvets!", f"{prose(901, 100_000)} {' '.join(INSULTS)}", prose(902)]
     docs = with_clashes(documents(spark, known + asked + ODD_TEXTS))
     labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 1), (None, 1), (204, None), (999, 1)])
-    scored = score_toxicity(docs, labels).sort("doc_id").collect()[200:]
+    scored = fit_and_score(docs, labels).sort("doc_id").collect()[200:]
     assert [row.score >= 0.7 for row in scored] == [True] * 4 + [False] * (1 + len(ODD_TEXTS))
     assert scored[0].score == scored[1].score
     assert "grub*" in scored[2].terms and all(near.example % 4 == 0 for near in scored[2].neighbours)
@@ -61,46 +69,59 @@ def test_few_examples_teach_a_long_stem_but_one_repetitive_text_teaches_nothing(
     clean = [f"{prose(seed, 60)} quoxlit quoxlit" for seed in range(100, 200)]
     asked = [compounds(900), f"{prose(901, 60)} quoxlit", f"{prose(902, 60)} teapot teapot teapot"]
     labels = labels_of(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + clean))])
-    scored = score_toxicity(documents(spark, toxic + clean + asked), labels).sort("doc_id").collect()[-3:]
+    scored = fit_and_score(documents(spark, toxic + clean + asked), labels).sort("doc_id").collect()[-3:]
     assert [row.score >= 0.7 for row in scored] == [True, False, False]
     assert "quoxling*" in scored[0].terms and "teapot" not in scored[2].terms
 
 
-def test_similarities_are_the_greatest_cosines_with_frequencies_from_all_documents(spark):
-    chance = random.Random(1)
-    bags = [Counter(chance.choices(["ugh", "bah", "pah", "fie"], k=6)) if n % 2 else Counter() for n in range(160)]
-    docs = documents(spark, [f"{prose(n, 200)} {' '.join(bag.elements())}" for n, bag in enumerate(bags)])
-    labels = labels_of(spark, [(n, n % 2) for n in range(100)])
-    scored = score_toxicity(docs, labels, Settings(neighbours=100, min_evidence=30)).collect()
-    examples = {near.example for row in scored for near in row.neighbours}
-
-    def unit(bag):
-        idf = {term: math.log(161 / (1 + sum(term in other for other in bags))) + 1 for term in bag}
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in bag.items()}
-        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
-
-    vectors = [unit(bag) for bag in bags]
-    assert len(examples) > 40
-    for row in scored:
-        cosines = [sum(weight * vectors[n][term] for term, weight in vectors[row.doc_id].items()) for n in examples]
-        assert [near.similarity for near in row.neighbours] == pytest.approx(
-            sorted(filter(None, cosines), reverse=True)
-        )
-
-
-def test_the_index_holds_no_more_than_its_bounds_allow(spark):
+def test_neighbours_votes_and_scores_of_the_sample_equal_comparing_all_terms_of_all_examples(spark, sample_dir):
+    docs, labels = (queries.read_corpus(spark, sample_dir(0.01), table) for table in ("documents", "labels"))
+    model, label = fit_toxicity_model(docs, labels), dict(rows(labels, "doc_id", "toxic"))
+    bags = {doc_id: plain_terms(text) for doc_id, text in rows(docs, "doc_id", "text")}
+    terms = {term: place for place, term in enumerate(model.vocabulary.to_pylist())}
+    assert sorted(model.examples) == sorted(label) and terms.keys() == {term for n in label for term in bags[n]}
+    assert model.relevance.min() > 0
+
+    having = Counter(term for bag in bags.values() for term in bag)
+    idf = np.log((1 + len(bags)) / (1 + np.array([having[term] for term in terms]))) + 1
+    weights = idf * model.relevance * [STEM_WEIGHT if term.endswith("*") else 1 for term in terms]
+
+    def vector(doc_id):
+        known = [(terms[term], count) for term, count in bags[doc_id].items() if term in terms]
+        places, counts = np.array(known, int).reshape(-1, 2).T
+        values = (1 + np.log(counts)) * weights[places]
+        return places, values / np.linalg.norm(values), counts
+
+    dense, toxic = np.zeros((len(terms), len(label))), np.array([label[n] for n in model.examples])
+    for column, (places, values, _) in enumerate(map(vector, model.examples)):
+        dense[places, column] = values
+    texts = dict(rows(docs, "doc_id", "text"))
+    for row in score_toxicity(docs, model).collect():
+        places, values, counts = vector(row.doc_id)
+        cosines, found = values @ dense[places], [near.similarity for near in row.neighbours]
+        nearest, of_example = np.argsort(-cosines, kind="stable")[:25], dict(zip(model.examples, cosines))
+        assert found == pytest.approx([of_example[near.example] for near in row.neighbours], abs=1e-5)
+        assert found == pytest.approx([cosine for cosine in cosines[nearest] if cosine], abs=1e-5)
+        vote = toxic[nearest] @ cosines[nearest] ** 2 / (np.sum(cosines[nearest] ** 2) + DOUBT)
+        shares = model.relevance[places] ** 2
+        density = 100 * (counts @ shares) / max(len(texts[row.doc_id].split()), 50)
+        odds = model.calibration @ [1, vote, vote * np.log1p(density), vote * np.log1p(shares.sum())]
+        assert (row.vote, row.score) == pytest.approx((vote, 1 / (1 + np.exp(-odds))), abs=1e-4)
+
+
+@pytest.mark.parametrize(("max_examples", "max_postings"), [(120, 9000), (20, 9000)])
+def test_the_index_holds_as_much_as_its_bounds_allow_and_no_more(spark, max_examples, max_postings):
     docs = documents(spark, [rude(seed) if seed % 2 else prose(seed, 60) for seed in range(300)])
     labels = labels_of(spark, [(n, n % 2) for n in range(300)])
-    scored = score_toxicity(docs, labels, Settings(max_examples=120, max_postings=90)).collect()
-    terms = {row.doc_id: len(row.terms) for row in scored}
-    assert 60 < sum(terms[example] for example in {near.example for row in scored for near in row.neighbours}) <= 90
+    model = fit_toxicity_model(docs, labels, Settings(max_examples=max_examples, max_postings=max_postings))
+    assert 0.97 < max(len(model.examples) / max_examples, len(model.index.item) / max_postings) <= 1
 
 
 @pytest.mark.parametrize(
     ("texts", "labels"), [([], []), ([rude(1), None], []), ([rude(1), prose(2)], [(0, 0), (1, 0)])]
 )
 def test_without_toxic_examples_nothing_is_toxic(spark, texts, labels):
-    scores = rows(score_toxicity(documents(spark, texts), labels_of(spark, labels)), "score")
+    scores = rows(fit_and_score(documents(spark, texts), labels_of(spark, labels)), "score")
     assert len(scores) == len(texts) and all(score < 0.1 for (score,) in scores)
 
 
