@@ -6,7 +6,7 @@ Spark deals out to the tasks. Neighbouring windows mostly share their anchor and
 
 1. Only anchors are shuffled at first. A run whose anchor occurs once cannot repeat and is not looked at again.
 2. The stretches of other runs are cut out of the texts, and runs with the same bytes are reduced to the earliest.
-3. Each bucket's suffixes are sorted, which shows the first occurrence of every window.
+3. The suffixes of each bucket, or part of a large one, are sorted. That shows the first occurrence of every window.
 4. Any other window of those runs is a repeat, and its bytes are cut from the text.
 
 Hashes only route the work. Whether two windows are equal is always decided on their bytes.
@@ -38,7 +38,7 @@ from holdfast.llm.chunks import (
     use_small_batches,
 )
 from holdfast.llm.frames import hand_back, id_or_last, set_aside, text_or_empty
-from holdfast.llm.suffix_sort import rank_suffixes, symbols_of
+from holdfast.llm.suffix_sort import SYMBOL_BYTES, rank_suffixes, symbols_of
 from holdfast.operators.joins import lookup
 from holdfast.session import materialize, release
 
@@ -61,7 +61,7 @@ def remove_repeats(
 
     A null text is empty, and a text shorter than `length` stays whole. Null keys come last. Rows equal in key and
     text are one document and get the same result; different texts under one key are ordered by their hash. A bucket
-    of more than `bucket_runs` different runs is spread over the tasks, which changes no result. An empty table stays
+    of more than `bucket_runs` different runs is sorted in several parts, which changes no result. An empty table stays
     empty, and a given column passes through unless an added one has its name.
     """
     if length < ANCHOR_BYTES:
@@ -120,33 +120,23 @@ def _distinct_runs(texts: DataFrame, length: int) -> DataFrame:
     """
     stretches = materialize(texts.mapInArrow(partial(_cut_out_stretches, length), f"{_RUN}, content binary"))
     runs = stretches.mapInArrow(partial(_cut_into_runs, length), f"{_RUN}, anchor bigint, bytes binary")
-    distinct = materialize(_earliest(runs, "anchor", "bytes"))
+    earliest = runs.groupBy("anchor", "bytes").agg(F.min(F.struct(*_DOCUMENT, "start", "windows")).alias("place"))
+    distinct = materialize(earliest.select("place.*", "anchor", "bytes"))
     release(stretches)
     return distinct
 
 
-def _earliest(runs: DataFrame, *same: str) -> DataFrame:
-    place = F.struct(*_DOCUMENT, "start", "windows")
-    return runs.groupBy(*same).agg(F.min(place).alias("place")).select("place.*", *same)
-
-
 def _first_occurrences(runs: DataFrame, length: int, bucket_runs: int) -> DataFrame:
     """The stretches of the distinct `runs` whose windows start nowhere earlier.
 
-    A short line that many documents share in ever new surroundings crowds one bucket. Its runs are broken into
-    single windows, which are shuffled by their own bytes.
+    A short line that many documents share in ever new surroundings crowds one bucket. Every bucket is therefore cut
+    into as many parts as its size asks for, mostly one, and all parts are sorted alike.
     """
-    crowded = materialize(runs.groupBy("anchor").count().where(F.col("count") > bucket_runs).select("anchor"))
-    buckets = lookup(runs, crowded, "anchor", "left_anti")
-    buckets = buckets.repartition("anchor").sortWithinPartitions("anchor", *_DOCUMENT, "start")
-    windows = (
-        lookup(runs, crowded, "anchor", "left_semi")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumn("bytes", F.substring("bytes", F.col("shift") + 1, length))
-        .withColumns({"start": F.col("start") + F.col("shift"), "windows": F.lit(1)})
-    )
-    firsts = buckets.mapInArrow(partial(_sort_buckets, length), _RUN)
-    return firsts.unionByName(_earliest(windows, "bytes").drop("bytes"))
+    parts = runs.groupBy("anchor").agg(F.ceil(F.count("*") / bucket_runs).alias("parts"))
+    sized = lookup(runs, materialize(parts.where("parts > 1")), "anchor").fillna(1, ["parts"])
+    pieces = sized.mapInArrow(partial(_cut_into_parts, length), f"{_RUN}, bucket bigint, bytes binary")
+    buckets = pieces.repartition("bucket").sortWithinPartitions("bucket", *_DOCUMENT, "start")
+    return buckets.mapInArrow(partial(_sort_buckets, length), _RUN)
 
 
 def _list_anchors(length: int, batches: Batches) -> Batches:
@@ -199,7 +189,7 @@ def _cut_out_stretches(length: int, batches: Batches) -> Batches:
 def _cut_into_runs(length: int, batches: Batches) -> Batches:
     """The runs of some stretches with their bytes, less those whose bytes occur earlier close by."""
     for chunk in _chunks(batches):
-        stretches = chunk.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+        stretches = _in_corpus_order(chunk)
         data, offsets = flat_bytes(stretches["content"])
         for row, start, windows, anchor in _runs_by_block(data, offsets, length):
             pieces = _pieces(data, offsets[row] + start, windows + length - 1).dictionary_encode()
@@ -208,18 +198,44 @@ def _cut_into_runs(length: int, batches: Batches) -> Batches:
             yield _run_batch(stretches, row[new], start[new], windows[new], anchor=anchor[new], bytes=pieces.dictionary)
 
 
+def _cut_into_parts(length: int, batches: Batches) -> Batches:
+    """Cut runs wherever the part of their windows changes, and leave out pieces whose bytes occur earlier close by.
+
+    A window's part follows from all its bytes, so equal windows stay together however the others are spread.
+    """
+    steps = np.minimum(np.arange(0, length, SYMBOL_BYTES), length - SYMBOL_BYTES)
+    for batch in filter(len, batches):
+        runs = _in_corpus_order(batch)
+        data, offsets = flat_bytes(runs["bytes"])
+        anchor, windows, parts = (runs[name].to_numpy() for name in ("anchor", "windows", "parts"))
+        run, starts = np.repeat(np.arange(len(runs)), windows), ranges(offsets[:-1], windows)
+        part = np.zeros(len(run), np.int64)
+        if len(spread := np.flatnonzero(parts[run] > 1)):
+            symbols, hashes = symbols_of(data), np.uint64(0)
+            for step in steps:
+                hashes = scramble(hashes + symbols[starts[spread] + step])
+            part[spread] = hashes.view(np.int64) % parts[run[spread]]
+
+        heads, sizes = runs_of(run, part)
+        pieces = _pieces(data, starts[heads], sizes + length - 1).dictionary_encode()
+        new = np.unique(pieces.indices.to_numpy(), return_index=True)[1]
+        heads, sizes, owner = heads[new], sizes[new], run[heads[new]]
+        start = runs["start"].to_numpy()[owner] + starts[heads] - offsets[owner]
+        yield _run_batch(runs, owner, start, sizes, bucket=anchor[owner] + part[heads], bytes=pieces.dictionary)
+
+
 def _sort_buckets(length: int, batches: Batches) -> Batches:
     """Find the first occurrences among runs that come bucket by bucket, and in corpus order within each."""
     for runs in _whole_buckets(batches):
         data, offsets = flat_bytes(runs["bytes"])
-        anchor, windows = runs["anchor"].to_numpy(), runs["windows"].to_numpy()
+        bucket, windows = runs["bucket"].to_numpy(), runs["windows"].to_numpy()
         run, starts = np.repeat(np.arange(len(runs)), windows), ranges(offsets[:-1], windows)
 
         # The windows of one run hold their anchor at different places, so they differ and a lone run needs no sort.
-        _, sizes = runs_of(anchor)
+        _, sizes = runs_of(bucket)
         is_first = np.repeat(sizes == 1, sizes)[run]
         rivals = np.flatnonzero(~is_first)
-        ranks = rank_suffixes(data, starts[rivals], anchor[run[rivals]], length)
+        ranks = rank_suffixes(data, starts[rivals], bucket[run[rivals]], length)
         earliest = np.full(len(ranks), len(run))
         np.minimum.at(earliest, ranks, rivals)
         is_first[rivals] = earliest[ranks] == rivals
@@ -234,7 +250,7 @@ def _whole_buckets(batches: Batches) -> Batches:
     held = []
     for batch in batches:
         batch = pa.concat_batches([*held, batch])
-        last = pc.index(batch["anchor"], batch["anchor"][-1]).as_py()
+        last = pc.index(batch["bucket"], batch["bucket"][-1]).as_py()
         held = [batch[last:]]
         if last:
             yield batch[:last]
@@ -288,6 +304,10 @@ def _pieces(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array
     return cut_bytes(data[ranges(starts, sizes)], offsets_of(sizes))
 
 
+def _in_corpus_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
+
+
 def _chunks(batches: Batches, limit: int = CHUNK_BYTES) -> Batches:
     return (batch[rows] for batch in batches for rows in chunk_ranges(batch["content"], limit=limit))
 

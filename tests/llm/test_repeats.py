@@ -3,11 +3,14 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.accumulators import AddingAccumulatorParam
 
-from holdfast.llm import queries
+from holdfast.llm import queries, repeats
 from holdfast.llm.repeats import drop_repeats, remove_repeats
 from holdfast.llm.suffix_sort import rank_suffixes
 from tests.comparison import in_order, rows
@@ -61,6 +64,25 @@ def test_overlapping_periodic_and_borderline_repeats_are_cut_exactly(spark_with,
     assert outcomes(remove_repeats(documents(spark, texts), length, bucket_runs)) == list(by_brute_force(texts, length))
 
 
+def test_the_runs_of_a_crowded_anchor_are_sorted_in_parts_by_several_tasks(spark_with, monkeypatch):
+    spark, chance = spark_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"}), random.Random(0)
+    # Of all its substrings, that of zeros has the least hash, so it anchors every window that holds it.
+    texts = [f"{chance.getrandbits(16):034x}{chr(0) * 32}{chance.getrandbits(1):034x}!{n % 7}" for n in range(30_000)]
+    sorted_by_task = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+    sort_buckets = repeats._sort_buckets
+
+    def counting(length, batches):
+        def counted(batch):
+            sorted_by_task.add(Counter({TaskContext.get().partitionId(): len(batch)}))
+            return batch
+
+        return sort_buckets(length, map(counted, batches))
+
+    monkeypatch.setattr(repeats, "_sort_buckets", counting)
+    assert outcomes(remove_repeats(documents(spark, texts))) == list(by_brute_force(texts))
+    assert len(sorted_by_task.value) > 1 and min(sorted_by_task.value.values()) > 8192
+
+
 def test_odd_and_very_long_texts_with_clashing_columns(spark):
     long = prose(1, 250_000)
     texts = [*ODD_TEXTS, long + long[500:900], "a" * 60, "a" * 60, long[-100:], long[:99]]
