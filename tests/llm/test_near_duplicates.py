@@ -90,6 +90,36 @@ def test_a_large_group_and_a_common_passage_cost_few_comparisons_per_document(sp
     assert sum(compared) < 10 * 1200
 
 
+def product_pages(count):
+    """One text of 300 words with 20 places that each hold one of four words."""
+    template, chance = prose(5, 300).split(), random.Random(0)
+    return [
+        " ".join(f"{word}{chance.randrange(4)}" if place % 15 == 7 else word for place, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+def test_pages_of_a_template_are_verified_against_their_leaders_and_hardly_any_others(spark, monkeypatch):
+    compared, verified, pages = [], near_duplicates._verified, product_pages(400)
+
+    def counting(pairs, *rest):
+        compared.append(pairs.distinct().count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    found = group_near_duplicates(documents(spark, pages))
+    assert rows(found, "doc_id", "class_id", "class_size") == classes_by_brute_force(pages)
+    with_leaders, with_others = compared
+    assert with_leaders <= Similarity().bands * 400 and with_others < 0.01 * (400 * 399 / 2)
+
+
+def test_splitting_crowded_buckets_loses_no_link_just_above_the_threshold(spark):
+    pages = product_pages(150)
+    twins = [" ".join(page.split()[:90] + other.split()[90:]) for page, other in zip(pages[:50], pages[50:])]
+    found = group_near_duplicates(documents(spark, pages + twins), Similarity(block=6))
+    assert rows(found, "doc_id", "class_id", "class_size") == classes_by_brute_force(pages + twins)
+
+
 def test_odd_texts_and_ids_with_clashing_columns(spark):
     long = prose(1, 200_000)
     texts = [*ODD_TEXTS, long, long + " more", "one", "lone", "lone"]
