@@ -51,15 +51,17 @@ def pack(
     """Add each sequence's `padded_length`, its `batch`, numbered from 0 without gaps, and its `place` in that.
 
     A batch holds sequences of one bucket, as many as fit into `token_budget` once padded; only the last of a bucket
-    may be short. Sequences are shuffled by a hash of the row and the `seed`, so reruns agree, and repeated rows get
-    places of their own. A length that is null or below 1 counts as 1; one above the budget is an error. Only the
-    histogram, with one entry per length up to the budget, leaves the executors. An empty table stays empty, and a
-    given column passes through unless an added one has its name.
+    may be short. Sequences are shuffled by a hash of the row and the `seed`, so reruns agree, and the copies of a
+    repeated row are spread like different rows. A length that is null or below 1 counts as 1; one above the budget is
+    an error. Only the histogram, with one entry per length up to the budget, leaves the executors. An empty table stays
+    empty, and a given column passes through unless an added one has its name.
     """
     if not 1 <= buckets <= MAX_BUCKETS:
         raise ValueError(f"there must be from 1 to {MAX_BUCKETS} buckets, not {buckets}")
     rows = set_aside(sequences, length=F.greatest(F.col(length).cast("bigint"), F.lit(1)))
-    rows = materialize(rows.withColumn("draw", row_hash(rows, seed)))
+    origin = {"file": F.col("_metadata.file_name"), "row": F.col("_metadata.row_index")}
+    whole = materialize(rows.withColumn("draw", row_hash(rows, seed))).withColumns(origin)
+    rows = materialize(_with_own_draws(whole.select(*origin, "length", "draw")))
     histogram = dict(rows.groupBy(F.least("length", F.lit(token_budget + 1))).count().collect())
     if max(histogram, default=0) > token_budget:
         raise ValueError(f"a sequence is longer than the budget of {token_budget} tokens")
@@ -77,4 +79,12 @@ def pack(
     offsets = cell_offsets(rows.groupBy(*cell).count(), "padded_length", ["salt"])
     numbered = number_rows(rows, F.broadcast(materialize(offsets)), cell, "draw")
     placed = {"batch": F.expr("first_batch + position DIV capacity"), "place": F.expr("int(position % capacity)")}
-    return hand_back(numbered.withColumns(placed), sequences, "padded_length", "batch", "place")
+    places = numbered.withColumns(placed).select(*origin, "padded_length", *placed)
+    return hand_back(whole.join(places, list(origin)), sequences, "padded_length", *placed)
+
+
+def _with_own_draws(rows: DataFrame) -> DataFrame:
+    """Hash each row's number among its copies into its `draw`. Which copy gets which number changes no result."""
+    cell = ["draw", "file"]
+    numbered = number_rows(rows, cell_offsets(rows.groupBy(*cell).count(), "draw", ["file"]), cell, "row")
+    return numbered.withColumn("draw", F.xxhash64("draw", "position")).drop("position")
