@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +34,11 @@ class Tokenizer:
         return {"rank_file": self.rank_file, "end_of_text": self.end_of_text}
 
     @cached_property
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self):
         """The encoder, which knows no special tokens: their spellings in a text are ordinary text."""
+        # Imported here, so that every other operator works without this optional package.
+        import tiktoken
+
         fields = self.rank_file.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
         return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
