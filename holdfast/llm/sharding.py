@@ -1,7 +1,7 @@
 """Dealing documents into shards of nearly equal bytes through a fixed number of virtual slots.
 
-A document's slot is a hash of its key and text and never changes. Only the small map from slots to shards does. It
-is stored with every version, and rebalancing edits the last one, so most documents stay in the shard they were in.
+A document's slot is a hash of its key and never changes. Only the small map from slots to shards does. It is stored
+with every version, and rebalancing edits the last one, so most documents stay in the shard they were in.
 """
 
 import heapq
@@ -86,13 +86,17 @@ def assign_shards(
     """Rebalance `slot_map` for `docs`, and add `size`, `virtual_slot`, `map_version`, `shard` and `position`.
 
     `size` is the text's UTF-8 bytes, none for null, plus the overhead of a record. `position` numbers the rows of a
-    shard from 0 without gaps. A key or a text that many rows have, null included, is spread over the slots. Rows
-    equal in both share one, in the order of a hash of their values. Only the bytes per slot leave the executors. An
-    empty table stays empty, and a given column passes through unless an added one has its name.
+    shard from 0 without gaps. The key alone decides the slot, so an edited document keeps it. Only a key that has more
+    rows than an average slot, null included, is spread by their texts. Rows equal in both share a slot, in the order
+    of a hash of their values. Only the bytes per slot leave the executors. An empty table stays empty, and a given
+    column passes through unless an added one has its name.
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("bigint") + RECORD_OVERHEAD_BYTES
-    slot = F.pmod(F.xxhash64(F.col(key).cast("string"), text), F.lit(slot_map.slots)).cast("int")
-    rows = set_aside(docs, size=size, virtual_slot=slot)
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    # There are fewer such keys than slots.
+    crowded = docs.groupBy(hashed).count().where(F.col("count") > max(docs.count() / slot_map.slots, 1)).collect()
+    drawn = F.when(hashed.isin([row[0] for row in crowded]), F.xxhash64(hashed, text)).otherwise(hashed)
+    rows = set_aside(docs, size=size, virtual_slot=F.pmod(drawn, F.lit(slot_map.slots)).cast("int"))
     loads = materialize(rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("count")))
     slot_map.rebalance(dict(loads.drop("count").collect()), shards, tolerance)
 
