@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.frames import constant, digest, hand_back, set_aside, text_or_empty
@@ -35,7 +35,7 @@ class Rule(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     order: int = 4,
     min_context: int = 3,
     threshold: float = 0.5,
@@ -47,26 +47,28 @@ def judge_urls(
     `log_ratio` is the mean over a URL's characters of how much likelier the block model finds them, each given
     up to `order` characters before it that were seen at least `min_context` times. Without a rule, a URL is
     blocked if its calibrated `block_probability` is above `threshold`. `reviewed` may name a column of verdicts
-    that people gave, from which the models also learn where no rule fits.
+    that people gave, from which the models also learn where no rule fits. A long list of `rules` is best given
+    as a table with the columns of `Rule`; a rule with a null host or path fits nothing.
 
     A null URL is empty. It has an empty host and path, as has any without `://`, and is judged by the models.
     Between rules of one length, block wins. A repeated URL is counted once. If the rules fit no URL, every
     probability is one half. An empty table stays empty, and a given column passes through unless an added one has
     its name.
     """
-    if order < 0 or min_context < 1 or any(rule.verdict not in VERDICTS for rule in rules):
+    rules = rules if isinstance(rules, DataFrame) else rule_table(pages.sparkSession, rules)
+    if order < 0 or min_context < 1 or not rules.where(~F.col("verdict").isin(*VERDICTS).eqNullSafe(True)).isEmpty():
         raise ValueError(f"the order must not be negative, min_context must be positive and verdicts one of {VERDICTS}")
     host, path = (F.regexp_extract("address", "://([^/?#]*)([^?#]*)", part) for part in (1, 2))
     lower_host = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     review = F.when(F.col(reviewed).isin(*VERDICTS), F.col(reviewed)) if reviewed else F.lit(None)
     rows = set_aside(pages, address=text_or_empty(url), review=review).withColumns({"host": lower_host, "path": path})
-    rows = rows.withColumns({"id": digest("address"), "fit": _longest_rule(rules)})
+    rows = rows.withColumn("id", digest("address"))
 
     calibrates = F.pmod(F.xxhash64("id"), F.lit(CALIBRATION_FOLDS)) == 0
-    urls = rows.select(
-        "id", "address", F.coalesce("fit.verdict", "review").alias("ruled"), calibrates.alias("calibrates")
-    )
-    urls = materialize(urls.distinct())
+    fits = materialize(_longest_rules(rows, rules))
+    urls = rows.select("id", "address", "review").distinct().join(fits, "id", "left")
+    ruled = F.coalesce("fit.verdict", "review").alias("ruled")
+    urls = materialize(urls.select("id", "address", ruled, calibrates.alias("calibrates")).distinct())
     teaches = F.when(~F.col("calibrates"), F.col("ruled"))
     grams = urls.select("id", teaches.alias("teaches"), _grams(order).alias("gram"))
     ratios = materialize(_log_ratios(grams, order, min_context))
@@ -77,18 +79,35 @@ def judge_urls(
     probability = 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept)))
     verdict = F.coalesce("fit.verdict", F.when(probability > threshold, BLOCK).otherwise(ALLOW))
     added = {"rule": F.col("fit.rule"), "verdict": verdict, "block_probability": probability}
-    judged = lookup(rows, scores, "id").withColumns(added)
+    judged = lookup(rows, scores.join(fits, "id", "left"), "id").withColumns(added)
     return hand_back(judged, pages, "host", "path", "rule", "verdict", "log_ratio", "block_probability")
 
 
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule))
-    listed = constant(
-        [rule._asdict() | {"host": f".{rule.host.lower()}", "rule": rule.host + rule.path} for rule in ranked],
-        "array<struct<verdict: string, host: string, path: string, rule: string>>",
-    )
-    dotted = F.concat(F.lit("."), "host")
-    return F.get(F.filter(listed, lambda rule: dotted.endswith(rule.host) & F.col("path").startswith(rule.path)), 0)
+def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    """A list of rules as a table of `verdict`, `host` and `path`."""
+    listed = constant([rule._asdict() for rule in rules], "array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1).select(F.inline(listed))
+
+
+def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `fit` of each URL's `id` that has one, found by equality joins, so that further rules cost a URL nothing.
+
+    A URL looks up each domain that its host lies in, and cuts its path at the lengths of that domain's rules.
+    """
+    named = F.struct("verdict", F.concat("host", "path").alias("rule")).alias("fit")
+    rules = rules.select(F.lower("host").alias("domain"), F.col("path").alias("prefix"), named)
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    deepest = rules.agg(F.max(_labels("domain"))).first()[0] or 1
+    depths = urls.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_labels("host"), F.lit(deepest)))))
+    domain = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("depth")).alias("domain")
+    cuts = lookup(depths.select("id", "path", domain), lengths, "domain", "inner").withColumn("cut", F.explode("lengths"))
+    prefixes = cuts.select("id", "domain", F.left("path", F.col("cut")).alias("prefix"))
+    rank = F.struct(-F.length("fit.rule"), F.col("fit.verdict") != BLOCK, "domain", "fit.rule")
+    return lookup(prefixes, rules, ["domain", "prefix"], "inner").groupBy("id").agg(F.min_by("fit", rank).alias("fit"))
+
+
+def _labels(host: str) -> Column:
+    return F.regexp_count(host, F.lit(r"\.")) + 1
 
 
 def _grams(order: int) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import queries
 from holdfast.llm.frames import digest
 from holdfast.llm.urls import ALLOW, BLOCK, CALIBRATION_FOLDS, Rule, judge_urls
-from tests.comparison import rows
+from tests.comparison import final_plan, rows
 from tests.fleet import frame
 from tests.llm.corpus import assert_agrees_with_sql, with_clashes, without_clashes
 
@@ -107,3 +108,25 @@ def test_without_rules_everything_is_allowed_and_an_empty_table_stays_empty(spar
 
 def test_the_rules_on_the_sample_equal_their_sql(spark, sample_dir):
     assert_agrees_with_sql(queries.url_verdicts(spark, sample_dir(0.01)), "url_rules", sample_dir(0.01))
+
+
+def test_a_table_of_a_hundred_thousand_rules_is_joined_without_python(spark):
+    by_host = spark.range(50_000).selectExpr("'block' AS verdict", "concat('H', id, '.test') AS host", "'/' AS path")
+    by_path = spark.range(50_000).selectExpr("'allow'", "'h0.test'", "nullif(concat('/', id), '/4')")
+    urls = ["http://a.h7.test/x", "http://ah7.test/x", "http://h0.test/123456", "http://h0.test/4", "http://h0.test"]
+    judged = judge_urls(pages(spark, urls), by_host.union(by_path))
+    assert [rule for _, rule in rows(judged, "page_id", "rule")] == ["H7.test/", None, "h0.test/12345", "H0.test/", None]
+    assert not any(step in final_plan(judged) for step in ("Python", "NestedLoop", "Cartesian"))
+
+
+def test_probabilities_are_those_of_two_normal_distributions_fitted_to_the_held_out_urls(spark):
+    urls = set(made_up(ALLOW, "good.test", 200) + made_up(ALLOW, "spam.test", 100) + made_up(BLOCK, "good.test", 100))
+    held_out = F.pmod(F.xxhash64(digest("url")), F.lit(CALIBRATION_FOLDS)) == 0
+    judged = judge_urls(pages(spark, sorted(urls)), RULES, order=0).withColumn("held_out", held_out).collect()
+    sides = [[row.log_ratio for row in judged if row.held_out and row.verdict == side] for side in (ALLOW, BLOCK)]
+    squares = sum(len(side) * statistics.pvariance(side) for side in sides)
+    spread = math.sqrt(squares / (sum(map(len, sides)) - 2))
+    for row in judged:
+        allow, block = (len(s) * statistics.NormalDist(statistics.mean(s), spread).pdf(row.log_ratio) for s in sides)
+        assert row.block_probability == pytest.approx(block / (allow + block), abs=1e-5)
+    assert any(0.01 < row.block_probability < 0.99 for row in judged)
