@@ -19,31 +19,49 @@ from holdfast.llm.pii import fit_span_model, mask_personal_data
 from holdfast.llm.quality import drop_low_quality, fit_line_model
 from holdfast.llm.queries import SOURCE_WEIGHTS, read_corpus
 from holdfast.llm.tokens import Tokenizer, token_sequences
-from holdfast.session import build_session, materialize_only, release
+from holdfast.session import build_session, materialize_only, release, scratch_scope
+from holdfast.sources.tables import Outputs
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short, repetitive and boilerplate texts. The line model learns from the folder's labels."""
+    """Drop null, empty, short, repetitive and boilerplate texts. The line model learns from the folder's labels.
+
+    A text of any length is judged whole and by itself, so repeated rows all stay or all go, whatever their ids.
+    """
     return drop_low_quality(docs, fit_line_model(read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of repeated rows, exact copies and near copies: that with the least id."""
+    """Keep one row of each group of repeated rows, exact copies and near copies: that with the least id.
+
+    Null ids come last, and a hash of the row breaks ties. Null, empty and blank texts are one group, and a text of
+    any length is compared whole.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks, and count `n_chars` anew. A null text stays null."""
+    """Replace personal data and secrets by marks, in texts of any length, and count `n_chars` anew.
+
+    Every row stays, also repeated ones and those with one id. A null text stays null and an empty one empty.
+    """
     return mask_personal_data(docs, fit_span_model(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row from none to three times, so that the sources, the null one too, reach their weights."""
+    """Take each row whole, from none to three times, so that the sources, the null one too, reach their weights.
+
+    A null or empty text has no words. Repeated rows are separate documents, and a hash orders those of equal size.
+    """
     return mix(docs, Recipe(cycling_weights(*SOURCE_WEIGHTS)))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into sequences of token ids and give each its batch. A null text is one end-of-text token."""
+    """Turn every row into sequences of token ids and give each its batch. A very long text gives many sequences.
+
+    A null or empty text is one end-of-text token. A hash orders sequences of one bucket, and spreads repeated rows,
+    such as the copies that mixing made, over the batches.
+    """
     return pack(token_sequences(docs, Tokenizer()))
 
 
@@ -56,15 +74,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next.
 
-    A stage's input and working copies are freed once its result is written.
+    A stage's input and working copies are freed once its result is written. With a `stages_dir`, which must belong to
+    this input alone, the results are kept there as tables, and a run that follows a stop skips the finished stages.
     """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
-        release(given)
+    for name, stage in STAGES:
+        if stages_dir is None:
+            given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
+            release(given)
+            continue
+        result = Outputs(spark, stages_dir).table(name)
+        if not result.exists():
+            with scratch_scope():
+                result.replace(stage(spark, docs, sf_dir))
+        docs = result.read()
     return docs
 
 
@@ -73,8 +99,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True, help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    parser.add_argument("--stages", help="a folder that keeps the result of each stage, to resume from after a stop")
     options = parser.parse_args(arguments)
-    run(build_session(), options.input).write.parquet(options.output)
+    run(build_session(), options.input, options.stages).write.parquet(options.output)
 
 
 if __name__ == "__main__":
