@@ -5,9 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.llm import queries
-from holdfast.llm.mixing import Recipe, cycling_weights, mix, named_weights, plan_mix
+from holdfast.llm.mixing import SALTS, Recipe, cycling_weights, mix, named_weights, plan_mix
 from tests.comparison import final_plan, rows
 from tests.fleet import frame
 from tests.llm.corpus import ODD_TEXTS, assert_agrees_with_sql, with_clashes, without_clashes
@@ -75,3 +76,16 @@ def test_the_mix_of_the_sample_shares_out_all_its_words(spark, sample_dir):
     planned = mixed.collect()
     assert_systematic(planned)
     assert sum({row.source: row.target for row in planned}.values()) == pytest.approx(sum(row.size for row in planned))
+
+
+def test_copies_equal_a_plain_walk_that_counts_the_whole_numbers_crossed(spark):
+    chance = random.Random(3)
+    docs = corpus(spark, {source: [chance.randrange(12) for _ in range(90)] for source in "abc"})
+    draw = F.xxhash64(F.lit(0), *docs.columns, *map(F.isnull, docs.columns))
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(0), "source"), 11) / 2**53
+    planned = plan_mix(docs, Recipe(cycling_weights(1, 2, 5))).withColumns({"draw": draw, "offset": offset})
+    reached = {}
+    for row in sorted(planned.collect(), key=lambda row: (row.size, row.draw % SALTS, row.draw)):
+        before = reached.get(row.source, row.offset)
+        reached[row.source] = before + row.target / row.source_size
+        assert row.copies == math.floor(reached[row.source]) - math.floor(before)

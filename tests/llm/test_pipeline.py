@@ -8,8 +8,9 @@ import corpus_pipeline
 from holdfast.llm.queries import read_corpus
 from holdfast.llm.tokens import Tokenizer
 from holdfast.session import materialize
-from tests.comparison import rows
+from tests.comparison import in_order, rows
 from tests.fleet import write_rows
+from tests.interruption import Stopped, stop_at
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -51,6 +52,39 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert sorted(decode(row.token_ids[:-1]) for row in packed.collect()) == [text for (text,) in rows(mixed, "text")]
 
 
+def test_each_stage_alone_takes_null_empty_long_tied_and_repeated_rows(spark, folder):
+    long = prose(1, 60_000)
+    listed = [*enumerate(ODD_TEXTS), (10, long), (11, prose(2)), (11, prose(2)), (None, prose(2)), (11, prose(3))]
+    data_dir = folder([{"doc_id": doc_id, "text": text} for doc_id, text in listed])
+    docs = with_clashes(read_corpus(spark, data_dir))
+    filtered, distinct, masked, mixed, packed = (stage(spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES)
+    assert rows(filtered, "doc_id", "text") == in_order(listed[len(ODD_TEXTS) :])
+    assert rows(distinct, "doc_id") == [(n,) for n in (0, 3, 4, 5, 6, 10, 11, 11)]
+    assert rows(masked, "doc_id", "text") == rows(mixed, "doc_id", "text") == in_order(listed)
+    encode = Tokenizer().encoding.encode_ordinary
+    assert packed.groupBy().sum("n_tokens").first()[0] == sum(len(encode(text or "")) + 1 for _, text in listed)
+
+
+def test_the_copies_that_mixing_makes_are_spread_over_the_batches(spark, folder):
+    data_dir = folder([{"doc_id": n // 3, "text": prose(n // 3, 400)} for n in range(1800)])
+    packed = corpus_pipeline.pack_batches(spark, read_corpus(spark, data_dir), data_dir)
+    places = rows(packed, "doc_id", "batch", "place")
+    together = [later[2] - earlier[2] for earlier, later in zip(places, places[1:]) if earlier[:2] == later[:2]]
+    assert len(together) < 0.75 * 1200 and together.count(1) < 0.1 * 1200
+
+
+def test_a_stopped_run_skips_the_stages_that_it_had_finished(spark, folder, out, monkeypatch):
+    def drop(number):
+        return lambda spark, docs, sf_dir: calls.append(number) or docs.where(f"doc_id != {number}")
+
+    calls, data_dir = [], folder([{"doc_id": n} for n in range(4)])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"drop{number}", drop(number)) for number in range(3)])
+    with stop_at("drop1"), pytest.raises(Stopped):
+        corpus_pipeline.run(spark, data_dir, out.location)
+    assert rows(corpus_pipeline.run(spark, data_dir, out.location), "doc_id") == [(3,)]
+    assert calls == [0, 1, 1, 2]
+
+
 def test_the_command_writes_an_empty_table_for_an_empty_corpus(spark, folder, out):
     corpus_pipeline.main(["--input", folder([]), "--output", out.location])
     written = spark.read.parquet(out.location)
