@@ -106,7 +106,8 @@ def extract_main_text(
         return found.groupBy("host").agg(F.collect_list("subtree").alias("recurring"), ubiquitous.alias("ubiquitous"))
 
     # Written out, the lists have a known size: Spark broadcasts them if it is small, and else splits a hot host.
-    rows = lookup(set_aside(pages, host=_host(url), content=text_or_empty(html)), materialize_only(lists_by_host), "host")
+    lists = materialize_only(lists_by_host)
+    rows = lookup(set_aside(pages, host=_host(url), content=text_or_empty(html)), lists, "host")
     kind = "text string, template_chars bigint, furniture_chars bigint"
     extracted = rows.withColumn("result", by_chunk(_extract, kind, "content", "recurring", "ubiquitous"))
     return hand_back(extracted.select("*", "result.*"), pages, *_EXTRACT.names)
@@ -147,7 +148,7 @@ def _judge(nodes: Sequence[Node], recurring: Container[int], ubiquitous: Contain
     # A site may hold little but versions of one article. That is ubiquitous from its first line on, yet no template.
     is_ubiquitous = [node.digest in ubiquitous for node in blocks]
     is_version = region is not None and any(is_ubiquitous[:1]) and 2 * sum(is_ubiquitous) > len(blocks)
-    text_slots = _text_slots(nodes, weights, recurring)
+    text_slots = _text_slots(nodes, weights, recurring) if recurring else ()
     headline = None if region is None else _headline_before(region, nodes, furniture)
 
     def is_template(node: Node) -> bool:
@@ -220,7 +221,7 @@ def _marked_region(nodes: Sequence[Node], furniture: Sequence[bool], weights: Se
 
 def _heaviest_container(nodes: Sequence[Node], weights: Sequence[float]) -> Node:
     heavy = [node for node in nodes if weights[node.place] > _CORE_SHARE * weights[0]]
-    containers = [node for node in heavy if len(node.children) > 1 and (node.tag not in PROSE or node.tag == "td")]
+    containers = [node for node in heavy if len(node.parts) > 1 and (node.tag not in PROSE or node.tag == "td")]
     return containers[-1] if containers else nodes[0]
 
 

@@ -1,7 +1,7 @@
 """Reading any HTML, however broken, into a tree of block elements whose leaves are the page's blocks of text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -19,15 +19,17 @@ SILENT = frozenset(
     "audio button canvas datalist iframe noframes noscript object script select style svg template textarea title "
     "video".split()
 )
-# The open elements that a start tag ends by itself, besides a paragraph.
+# Silent elements whose blocks end no element outside them.
+ENCLOSING = ("noscript", "object", "template")
+# The open elements that a start tag ends by itself.
 IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-} | dict.fromkeys(HEADINGS, HEADINGS)
+    **dict.fromkeys(BLOCKS, {"p"}),
+    **dict.fromkeys(HEADINGS, {"p", *HEADINGS}),
+    **dict.fromkeys(("dt", "dd"), {"p", "dt", "dd"}),
+    **dict.fromkeys(("td", "th"), {"p", "td", "th"}),
+    "li": {"p", "li"},
+    "tr": {"p", "td", "th", "tr"},
+}
 TEXT = "#text"
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -38,19 +40,20 @@ class Node:
     """A block element, or with the tag `TEXT` one block of text.
 
     The subtree takes up the places from `place` to before `end` in the page's list of nodes. Equal subtrees have
-    equal digests, whatever their attributes, inline markup, white space and wrappers.
+    equal digests, whatever their attributes, inline markup, white space and wrappers. `parts` are the digests of the
+    children that have text.
     """
 
     tag: str
     attributes: dict[str, str]
     place: int
+    end: int
     parent: int
     text: str = ""
     chars: int = 0
     link_chars: int = 0
-    end: int = 0
     digest: int = 0
-    children: list[int] = field(default_factory=list)
+    parts: list[int] = field(default_factory=list)
 
     def holds(self, other: "Node") -> bool:
         """Whether the other node is this one or lies below it."""
@@ -64,14 +67,16 @@ def read_page(html: str) -> list[Node]:
     reader.close()
     nodes = reader.nodes
     for node in reversed(nodes):
-        node.end = nodes[node.children[-1]].end if node.children else node.place + 1
-        parts = [child for child in map(nodes.__getitem__, node.children) if child.chars]
-        if node.tag == TEXT:
-            node.digest = _digest(f"{nodes[node.parent].tag} {node.text}")
-        elif parts:
-            node.chars, node.link_chars = sum(part.chars for part in parts), sum(part.link_chars for part in parts)
-            digests = [part.digest for part in parts]
-            node.digest = digests[0] if len(parts) == 1 else _digest(f"{node.tag}{digests}")
+        parent = nodes[node.parent]
+        if node.text:
+            node.digest = _digest(f"{parent.tag} {node.text}")
+        elif node.parts:
+            node.digest = node.parts[0] if len(node.parts) == 1 else _digest(f"{node.tag}{node.parts}")
+        if node.chars and node is not parent:
+            parent.parts.append(node.digest)
+            parent.chars += node.chars
+            parent.link_chars += node.link_chars
+        parent.end = max(parent.end, node.end)
     return nodes
 
 
@@ -84,10 +89,10 @@ class _Reader(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.nodes = [Node("html", {}, place=0, parent=0)]
+        self.nodes = [Node("html", {}, place=0, end=1, parent=0)]
         # Each open element's tag, the block that it lies in, and whether its text goes unread or is part of a link.
         self._open = [("", self.nodes[0], False, False)]
-        self._open_tags = Counter()
+        self._open_tags = defaultdict(int)
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
@@ -96,15 +101,14 @@ class _Reader(HTMLParser):
             return
         if tag == "body" and self._open_tags["head"]:
             self.handle_endtag("head")
-        if tag in BLOCKS and not any(self._open_tags[silent] for silent in ("noscript", "template", "object")):
-            while (inner := self._open[-1][1].tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(inner)
+        while self._open[-1][1].tag in IMPLIED_ENDS.get(tag, ()) and not any(map(self._open_tags.get, ENCLOSING)):
+            self.handle_endtag(self._open[-1][1].tag)
         attributes = {name: value or "" for name, value in attrs}
         _, block, silent, linked = self._open[-1]
         if tag in BLOCKS and not silent:
             self._end_block()
             block = self._add(tag, attributes)
-        silent = silent or tag in SILENT or _is_hidden(attributes)
+        silent = silent or tag in SILENT or bool(attrs and _is_hidden(attributes))
         self._open.append((tag, block, silent, linked or (tag == "a" and "href" in attributes)))
         self._open_tags[tag] += 1
 
@@ -141,15 +145,16 @@ class _Reader(HTMLParser):
             self._after_break = True
 
     def _end_block(self) -> None:
+        if not self._pieces:
+            return
         if text := " ".join("".join(self._pieces).split()):
             leaf = self._add(TEXT, {})
             leaf.text, leaf.chars, leaf.link_chars = text, len(text), min(self._link_chars, len(text))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def _add(self, tag: str, attributes: dict[str, str]) -> Node:
-        parent = self._open[-1][1]
-        parent.children.append(len(self.nodes))
-        self.nodes.append(Node(tag, attributes, len(self.nodes), parent.place))
+        place = len(self.nodes)
+        self.nodes.append(Node(tag, attributes, place, place + 1, self._open[-1][1].place))
         return self.nodes[-1]
 
 
