@@ -6,6 +6,7 @@ few words, so by plain TF-IDF its neighbours would be those of its topic. Each t
 *relevance*, which rises with the evidence that it tells the labels apart and is never zero.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -46,7 +47,7 @@ DOUBT = 0.5
 _STARTING_WEIGHTS = np.array([-4.0, 4.0, 2.0, 1.0])
 # Weights are whole multiples of this, so that a cosine is summed without rounding and in any order.
 _WEIGHT_STEP = 2.0**-24
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -157,13 +158,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ke
 @scratch_scope()
 def _examples(sample: DataFrame, max_postings: int) -> _Examples:
     """The sample, in the order of its draw, as far as its postings fit the bound."""
-    kind = "family bigint, words bigint, terms array<struct<term: string, count: int>>"
-    described = sample.withColumn("found", by_chunk(_describe, kind, "content")).select("id", "label", "found.*")
-    described = materialize(described.withColumns({"draw": F.xxhash64("id"), "postings": F.size("terms")}))
-    sizes = np.array(sorted(described.select("draw", "postings").collect()), np.int64).reshape(-1, 2)
+    postings = by_chunk(_size, "bigint", "content")
+    sized = materialize(sample.withColumns({"draw": F.xxhash64("id"), "postings": postings}))
+    sizes = np.array(sorted(sized.select("draw", "postings").collect()), np.int64).reshape(-1, 2)
     beyond = sizes[np.cumsum(sizes[:, 1]) > max_postings, 0]
-    fitting = described.where(F.col("draw") < int(beyond[0])) if len(beyond) else described
-    return _unpack(fitting.toArrow().sort_by([(name, "ascending") for name in ("label", "family", "draw")]))
+    fitting = sized.where(F.col("draw") < int(beyond[0])) if len(beyond) else sized
+    kind = "family bigint, words bigint, terms array<struct<term: string, count: int>>"
+    described = fitting.withColumn("found", by_chunk(_describe, kind, "content"))
+    table = described.select("id", "label", "draw", "found.*").toArrow()
+    return _unpack(table.sort_by([(name, "ascending") for name in ("label", "family", "draw")]))
 
 
 def _unpack(table: pa.Table) -> _Examples:
@@ -259,11 +262,15 @@ def _votes(near: Matches, labels: np.ndarray, rows: int) -> np.ndarray:
 
 def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa.Array]:
     """The terms of each text as numbers in the `vocabulary`, which without one is all their terms."""
-    parts = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\p{L}\p{M}\p{N}]+")
-    plain, owner = parts.flatten().cast(pa.string()), pc.list_parent_indices(parts).to_numpy()
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, size), "*", "") for size in STEM_LENGTHS]
-    long_enough = (pc.utf8_length(plain).to_numpy() > np.array([0, *STEM_LENGTHS])[:, None]).ravel()
-    forms, owner = pa.concat_arrays([plain, *stems]).filter(long_enough), np.tile(owner, 1 + len(stems))[long_enough]
+    # Most words are bare once trimmed, which spares them the far slower pattern.
+    trimmed = pc.ascii_trim(pc.utf8_lower(words.vocabulary), string.punctuation).cast(pa.string())
+    bare = np.array(pc.utf8_is_alnum(trimmed), bool)
+    parts = pc.split_pattern_regex(trimmed.filter(~bare), r"[^\p{L}\p{M}\p{N}]+")
+    plain = pa.concat_arrays([trimmed.filter(bare), parts.flatten()])
+    owner = np.concatenate([np.flatnonzero(bare), np.flatnonzero(~bare)[pc.list_parent_indices(parts).to_numpy()]])
+    whole, *longer = pc.utf8_length(plain).to_numpy() > np.array([0, *STEM_LENGTHS])[:, None]
+    stems = [pc.utf8_replace_slice(plain.filter(cut), size, 2**31, "*") for size, cut in zip(STEM_LENGTHS, longer)]
+    forms, owner = pa.concat_arrays([plain.filter(whole), *stems]), np.hstack([owner[has] for has in (whole, *longer)])
     vocabulary = forms.unique() if vocabulary is None else vocabulary
     term = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
     owner, term = owner[term >= 0], term[term >= 0]
@@ -275,6 +282,10 @@ def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa
     return _Counts(pairs >> 32, pairs.astype(np.int32), count.astype(np.int32)), vocabulary
 
 
+def _size(texts: pa.Array) -> pa.Array:
+    return pa.array(np.bincount(_count_terms(split_words(texts), None)[0].row, minlength=len(texts)))
+
+
 def _describe(texts: pa.Array) -> pa.Array:
     words, (row, shingles) = split_words(texts), shingle_hashes(texts, 3)
     counts, vocabulary = _count_terms(words, None)

@@ -114,7 +114,7 @@ def test_the_index_holds_as_much_as_its_bounds_allow_and_no_more(spark, max_exam
     docs = documents(spark, [rude(seed) if seed % 2 else prose(seed, 60) for seed in range(300)])
     labels = labels_of(spark, [(n, n % 2) for n in range(300)])
     model = fit_toxicity_model(docs, labels, Settings(max_examples=max_examples, max_postings=max_postings))
-    assert 0.97 < max(len(model.examples) / max_examples, len(model.index.item) / max_postings) <= 1
+    assert 0.97 < max(len(model.examples) / max_examples, len(model.index.postings) / max_postings) <= 1
 
 
 @pytest.mark.parametrize(
