@@ -61,7 +61,9 @@ class PayloadTable(Table):
 
     def read(self, like: DataFrame | str | None = None) -> DataFrame:
         """The payloads that were not evicted and can still be read, unverified, each with its own pointer."""
-        return self._unmarked() if self.exists() else super()._rows_of([], like)
+        if not self.exists():
+            return super()._rows_of([], like)
+        return self._rows_of(self.writes()).join(self._marks(), _PLACE, "left_anti")
 
     def resolve(self, pointers: DataFrame) -> DataFrame:
         """Add to each pointer its verified content, or else nulls and the `problem`.
@@ -87,23 +89,20 @@ class PayloadTable(Table):
         """Mark the payloads of these pointers as gone. Nothing else is read or written for that."""
         self.evictions.append_compacting(pointers.select(*_PLACE), label)
 
-    def usage(self) -> dict[Commit, tuple[int, int]]:
-        """How many payloads of each write are still there, and how many were evicted."""
-        living, dead = (dict(rows.groupBy(_folder()).count().collect()) for rows in (self._unmarked(), self._marks()))
+    def usage(self, pointers: DataFrame) -> dict[Commit, tuple[int, int]]:
+        """For each write, how many of all current `pointers` lead into it, and how many payloads it has lost."""
+        living, dead = (dict(rows.groupBy(_folder()).count().collect()) for rows in (pointers, self._marks()))
         return {write: (living.get(write.folder, 0), dead.get(write.folder, 0)) for write in self.writes()}
 
-    def retire_dead(self) -> None:
-        """Let the writes go of which no payload is left, so that `unused_folders` lists them."""
-        for write, (living, _) in self.usage().items():
-            if not living:
+    def retire_dead(self, pointers: DataFrame) -> None:
+        """Let the writes go that evictions have left without any of the `pointers`; `unused_folders` lists them."""
+        for write, (living, dead) in self.usage(pointers).items():
+            if dead and not living:
                 self.retire(write)
 
     def _marks(self) -> DataFrame:
         return self.evictions.read(like="payload_id string, data_file string").where(_folder().isin(self.folders()))
 
-    def _unmarked(self) -> DataFrame:
-        return self._rows_of(self.writes()).join(self._marks(), _PLACE, "left_anti")
-
     def _rows_of(self, commits: Sequence[Commit], like: DataFrame | str | None = None) -> DataFrame:
         present = set(Folder(self.spark, f"{self.location}/data").names())
         return self._scan([commit.folder for commit in commits if commit.folder in present])
@@ -140,7 +139,8 @@ class PayloadStore:
         if was_used:
             places.append(self.payloads.read().select(*POINTER))
             missing = missing.join(places[-1], "payload_id", "left_anti")
-        places.append(self.payloads.store(_once_each(offered, offered if offered_ids is None else offered_ids, missing)))
+        arriving = _once_each(offered, offered if offered_ids is None else offered_ids, missing)
+        places.append(self.payloads.store(arriving))
         self.manifest.replace(_pointing_to(manifest, places))
         if was_used:
             self._sweep()
@@ -165,13 +165,13 @@ class PayloadStore:
         """Evict the payloads that no pointer names, and move the last ones out of folders that are mostly evicted."""
         held = self.manifest.read()
         self.payloads.evict(self.payloads.read().join(held, _PLACE, "left_anti"))
-        sparse = {write: living for write, (living, dead) in self.payloads.usage().items() if dead > living}
+        sparse = {write.folder: living for write, (living, dead) in self.payloads.usage(held).items() if dead > living}
         if any(sparse.values()):
-            leaving = held.where(_folder().isin([write.folder for write in sparse])).select(*POINTER).distinct()
+            leaving = held.where(_folder().isin(list(sparse))).select(*POINTER).distinct()
             moved = self.payloads.store(self.payloads.resolve(leaving).where("problem IS NULL").drop("problem"))
             self.manifest.replace(_pointing_to(held, [held.select(*POINTER), moved]))
-        for write in sparse:
-            self.payloads.retire(write)
+        if sparse:
+            self.payloads.retire_dead(self.manifest.read())
 
 
 @scratch_scope()

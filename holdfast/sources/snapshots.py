@@ -51,5 +51,5 @@ def scan_prefix(spark: SparkSession, location: str, prefix: str, keys_only: bool
     The prefix is pushed down to the Parquet reader. With `keys_only`, no column but the path is read.
     """
     details = [] if keys_only else ["value", "modify_index"]
-    path = F.col("path")
-    return read_snapshot(spark, location).where(path.startswith(prefix)).select(path, leaf(path).alias("leaf"), *details)
+    path, entries = F.col("path"), read_snapshot(spark, location)
+    return entries.where(path.startswith(prefix)).select(path, leaf(path).alias("leaf"), *details)

@@ -61,6 +61,11 @@ class CheckpointService:
         pointers = self.lives.read_keys(jobs).select("job_id", F.inline("pointers"))
         return self.payloads.resolve(pointers.drop("state_bytes"))
 
+    def retire_payloads(self) -> list[str]:
+        """Let the payload folders go that no job needs any more, and list them. This reads the pointers of all jobs."""
+        self.payloads.retire_dead(self.lives.read().select(F.inline("pointers")))
+        return self.payloads.unused_folders()
+
     def _process(self, batch: DataFrame, known: DataFrame, label: str) -> DataFrame:
         jobs, position = known.select("job_id", "value.*"), F.struct(*_POSITION)
         rows = lookup(batch.drop("operator_states"), jobs.select("job_id", "position", "life"), "job_id")

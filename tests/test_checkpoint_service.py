@@ -52,9 +52,9 @@ def test_a_job_that_was_shut_down_starts_another_life_in_the_same_store(spark, s
     assert rows(held, "checkpoint_id", "state_bytes", "problem") == [(0, 110, None)]
     assert rows(service.refused.read(), "seq") == [(5,)]
 
-    service.payloads.retire_dead()
+    assert len(service.retire_payloads()) == 0
     assert rows(service.payloads.read(), "payload_id") == [("a/0/11",), ("b/1/6",)]
-    assert len(service.payloads.unused_folders()) == 1
+    assert len(serve([call(12, "SHUTDOWN", "b")]).retire_payloads()) == 1
 
 
 def test_no_stop_leaves_a_pointer_without_its_payload(serve, out):

@@ -50,6 +50,17 @@ def test_one_pointer_opens_one_file_and_writing_again_mends_a_lost_one(spark, ou
     assert mended.payloads.read().count() == 300
 
 
+def test_a_folder_stays_in_use_while_a_pointer_names_it_even_if_it_cannot_be_read_just_now(spark, out):
+    store = write_with_manifest(wide_rows(spark), "id", ["body"], out.location)
+    file = data_file(store, "id = 0")
+    content = file.read_bytes()
+    truncate(file)
+    store.withdraw(store.manifest.read().where("id > 0"))
+    file.write_bytes(content)
+    assert store.payloads.unused_folders() == []
+    assert rows(store.read(strict=True), "id", "body") == rows(wide_rows(spark, 1))
+
+
 def test_payloads_are_written_once_and_only_repeated_ones_are_shuffled(spark_with, out, monkeypatch):
     spark, write, moved = spark_with({"spark.sql.adaptive.enabled": "false"}), DataFrameWriter.parquet, []
 

@@ -31,7 +31,8 @@ def ten_writes(spark):
 
 
 def test_a_small_batch_is_merged_without_shuffling_the_dump(static):
-    merged = merge.upsert(materialize(scattered_dump(static, 50_000)), ten_writes(static), "path", "seq", "modify_index")
+    dump = materialize(scattered_dump(static, 50_000))
+    merged = merge.upsert(dump, ten_writes(static), "path", "seq", "modify_index")
     assert rows_shuffled(merged, "path") <= 20
     assert rows(merged.groupBy("action").count()) == [("INSERTED", 2), ("KEPT", 49_992), ("UPDATED", 8)]
 

@@ -46,7 +46,8 @@ def thirty_batches(spark, tmp_path_factory):
     def run(job, size):
         folder, (schema, settings) = root / f"{job.__name__}-{size}", WAITING[job]
         stream = job(Outputs(spark, str(folder / "out")), max_delay=timedelta(seconds=90), **settings)
-        catch_up(stream.writer(stream_of(spark, folder / "in", schema, [log[n : n + size] for n in range(0, 300, size)])))
+        batches = [log[first : first + size] for first in range(0, 300, size)]
+        catch_up(stream.writer(stream_of(spark, folder / "in", schema, batches)))
         return stream
 
     root, log = tmp_path_factory.mktemp("waiting"), log_of(*map(row, range(300)), op="PUT", ok=True, path="a/b")
