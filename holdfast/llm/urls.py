@@ -100,7 +100,8 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     deepest = rules.agg(F.max(_labels("domain"))).first()[0] or 1
     depths = urls.withColumn("depth", F.explode(F.sequence(F.lit(1), F.least(_labels("host"), F.lit(deepest)))))
     domain = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("depth")).alias("domain")
-    cuts = lookup(depths.select("id", "path", domain), lengths, "domain", "inner").withColumn("cut", F.explode("lengths"))
+    ruled = lookup(depths.select("id", "path", domain), lengths, "domain", "inner")
+    cuts = ruled.withColumn("cut", F.explode("lengths"))
     prefixes = cuts.select("id", "domain", F.left("path", F.col("cut")).alias("prefix"))
     rank = F.struct(-F.length("fit.rule"), F.col("fit.verdict") != BLOCK, "domain", "fit.rule")
     return lookup(prefixes, rules, ["domain", "prefix"], "inner").groupBy("id").agg(F.min_by("fit", rank).alias("fit"))

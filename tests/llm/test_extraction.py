@@ -49,15 +49,15 @@ def test_counting_alone_finds_the_articles_of_pages_whose_markup_tells_nothing(s
 def test_templates_equal_a_plain_count_over_the_distinct_pages_of_each_host(spark):
     built = [(f"h{n % 7 % 3}", anonymous_page(n % 40, article(n % 40 + 2), n % 2)) for n in range(90)]
     sizes = Counter(host for host, _ in set(built))
-    counts = Counter(
-        (host, digest) for host, page in set(built) for digest in {node.digest for node in read_page(page) if node.chars}
-    )
+    subtrees = {(host, page, node.digest) for host, page in built for node in read_page(page) if node.chars}
+    counts = Counter((host, digest) for host, _, digest in subtrees)
     expected = [
         (host, digest, count, count >= 5 and count / sizes[host] >= 0.6)
         for (host, digest), count in counts.items()
         if count >= 3 and count / sizes[host] >= 0.25
     ]
-    found = site_templates(pages_of(spark, [(f"x://{host}/", page) for host, page in built]), Recurrence(min_share=0.25))
+    pages = pages_of(spark, [(f"x://{host}/", page) for host, page in built])
+    found = site_templates(pages, Recurrence(min_share=0.25))
     assert rows(found, "host", "subtree", "pages", "ubiquitous") == sorted(expected)
 
 
@@ -96,7 +96,8 @@ def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     long = " ".join(["word"] * 300_000)
     cases = [(None, ""), ("", ""), (" \n", ""), ("plain", "plain"), ("<div>" * 20_000 + "deep", "deep"), (long, long)]
     pages = pages_of(spark, [(url, page) for url in (None, "", "http://h") for page, _ in cases])
-    found = without_clashes(extract_main_text(with_clashes(pages.union(pages).union(pages)).withColumn("text", pages.url)))
+    repeated = pages.union(pages).union(pages).withColumn("text", F.col("url"))
+    found = without_clashes(extract_main_text(with_clashes(repeated)))
     assert [text for _, text in rows(found, "page_id", "text")] == [text for _, text in cases * 3 for _ in range(3)]
     assert extract_main_text(pages.limit(0)).count() == 0
     with pytest.raises(ValueError, match="two pages"):

@@ -68,7 +68,8 @@ def test_long_runs_that_match_each_other_at_every_distance_cost_few_comparisons(
 
 
 def test_runs_and_collapsed_texts_equal_a_plain_search_on_odd_and_repeated_rows(spark):
-    texts = [*ODD_TEXTS, "a\u00a0a " * 5, "a\x0ba\ta\na\x0ca\ra", *[" ".join(loops_within_loops(n // 2)) for n in range(30)]]
+    texts = [*ODD_TEXTS, "a\u00a0a " * 5, "a\x0ba\ta\na\x0ca\ra"]
+    texts += [" ".join(loops_within_loops(n // 2)) for n in range(30)]
     found = without_clashes(find_periodic_runs(with_clashes(documents(spark, texts))))
     for text, row in zip(texts, sorted(found.collect()), strict=True):
         words = [word.decode() for word in (text or "").encode().split()]

@@ -115,7 +115,7 @@ def test_a_table_of_a_hundred_thousand_rules_is_joined_without_python(spark):
     by_path = spark.range(50_000).selectExpr("'allow'", "'h0.test'", "nullif(concat('/', id), '/4')")
     urls = ["http://a.h7.test/x", "http://ah7.test/x", "http://h0.test/123456", "http://h0.test/4", "http://h0.test"]
     judged = judge_urls(pages(spark, urls), by_host.union(by_path))
-    assert [rule for _, rule in rows(judged, "page_id", "rule")] == ["H7.test/", None, "h0.test/12345", "H0.test/", None]
+    assert rows(judged, "page_id", "rule") == list(enumerate(["H7.test/", None, "h0.test/12345", "H0.test/", None]))
     assert not any(step in final_plan(judged) for step in ("Python", "NestedLoop", "Cartesian"))
 
 

@@ -57,7 +57,8 @@ def test_a_fit_equals_plain_rounds_on_odd_and_repeated_rows_in_any_partitioning(
         assert np.array_equal(codebooks.entries, expected)
     entry = plain_assignment(parts, expected)[0]
     chosen = np.take_along_axis(expected, entry[:, :, None], axis=1).transpose(1, 0, 2).reshape(-1, 8)
-    coded = without_clashes(encode_vectors(with_clashes(vectors), codebooks)).withColumn("back", codebooks.decode("code"))
+    coded = without_clashes(encode_vectors(with_clashes(vectors), codebooks))
+    coded = coded.withColumn("back", codebooks.decode("code"))
     codes, errors = map(bytes, entry.T.tolist()), ((whole - chosen) ** 2).sum(axis=1).tolist()
     assert rows(coded, "code", "error", "back") == sorted(zip(codes, errors, ((chosen + 0.5) / 256).tolist()))
 
