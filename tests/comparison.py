@@ -48,7 +48,7 @@ def rows_shuffled(result: DataFrame, column: str = "") -> int:
 
     def count(step) -> int:
         below = sum(count(step.children().apply(place)) for place in range(step.children().size()))
-        if step.nodeName() != "Exchange" or column not in ["", *step.schema().fieldNames()]:
+        if step.nodeName() != "Exchange" or column not in step.schema().sql() + step.child().verboseString(100):
             return below
         return below + step.metrics().apply("shuffleRecordsWritten").value()
 
