@@ -79,7 +79,7 @@ class BlockMaxIndex:
             bounds[row[start]] += np.bincount(block, factor * lists.maximum.take(piece), self.blocks)
 
         scores, least, unread = np.zeros((queries, items)), np.zeros((queries, 1)), bounds > 0
-        turn, width, kth = np.argsort(np.argsort(-bounds, axis=1), axis=1), 2, max(items - k, 0)
+        turn, width = np.argsort(np.argsort(-bounds, axis=1), axis=1), 1
         while (opening := unread & (bounds >= least) & (turn < width)).any():
             for block in np.flatnonzero(opening.any(axis=0)):
                 askers = np.flatnonzero(opening[:, block])
@@ -88,7 +88,7 @@ class BlockMaxIndex:
                 piece, block, factor = pieces[query]
                 chosen = opening[query].take(block).nonzero()[0]
                 self._add_pieces(scores[query], piece.take(chosen), factor.take(chosen))
-            least, unread, width = np.partition(scores, kth, axis=1)[:, kth, None], unread & ~opening, 8 * width
+            least, unread, width = _nearly_kth_best(scores, k), unread & ~opening, 16 * width
 
         row, item = np.nonzero((scores >= least) & (scores > 0))
         starts, sizes = runs_of(row)
@@ -121,3 +121,10 @@ class BlockMaxIndex:
         first = offsets_of(np.bincount(term[start], minlength=len(self.lengths)))
         pieces = cut_bytes(postings.view(np.uint8), np.append(start, len(postings)) * postings.itemsize)
         return _Lists(first, block[start], np.maximum.reduceat(postings["weight"], start), pieces)
+
+
+def _nearly_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a score that `k` items reach. Keeping only the better of two items lowers it little."""
+    while scores.shape[1] >= 8 * k and scores.shape[1] % 2 == 0:
+        scores = np.maximum(*np.split(scores, 2, axis=1))
+    return np.sort(scores, axis=1)[:, -k:][:, :1]

@@ -23,8 +23,6 @@ from holdfast.llm.chunks import (
     by_chunk,
     chunk_ranges,
     lists_by_row,
-    offsets_of,
-    ranges,
     records,
     runs_of,
     shingle_hashes,
@@ -47,7 +45,7 @@ DOUBT = 0.5
 _STARTING_WEIGHTS = np.array([-4.0, 4.0, 2.0, 1.0])
 # Weights are whole multiples of this, so that a cosine is summed without rounding and in any order.
 _WEIGHT_STEP = 2.0**-24
-_COUNTING_BYTES = 2 << 20
+_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -275,11 +273,15 @@ def _count_terms(words: Words, vocabulary: pa.Array | None) -> tuple[_Counts, pa
     term = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
     owner, term = owner[term >= 0], term[term >= 0]
 
-    per_word = np.bincount(owner, minlength=len(words.vocabulary))
-    sizes = per_word[words.code]
-    term = term[np.argsort(owner)][ranges(offsets_of(per_word)[words.code], sizes)]
-    pairs, count = np.unique(np.repeat(words.row, sizes) << 32 | term, return_counts=True)
-    return _Counts(pairs >> 32, pairs.astype(np.int32), count.astype(np.int32)), vocabulary
+    # Row and term make one number of as few bytes as will do, which sorts faster.
+    pair = np.min_scalar_type((int(words.row.max(initial=0)) + 1) * (terms := max(len(vocabulary), 1))).type
+    term = lists_by_row(owner, term[np.argsort(owner, kind="stable")].astype(pair), len(words.vocabulary))
+    term = term.take(words.code)
+    pairs = np.repeat(words.row.astype(pair) * pair(terms), term.value_lengths()) + term.flatten().to_numpy()
+    pairs.sort()
+    heads, count = runs_of(pairs)
+    columns = *np.divmod(pairs[heads], pair(terms)), count
+    return _Counts(*[column.astype(np.int32) for column in columns]), vocabulary
 
 
 def _size(texts: pa.Array) -> pa.Array:
