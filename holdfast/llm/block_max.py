@@ -4,9 +4,8 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from holdfast.llm.chunks import cut_bytes, offsets_of, ranges, runs_of
+from holdfast.llm.chunks import offsets_of, ranges, runs_of
 
 BLOCK_ITEMS = 256
 # The postings of a term that more than this share of the items has are laid out in full, to be multiplied at once.
@@ -24,15 +23,13 @@ class Matches(NamedTuple):
 
 
 class _Lists(NamedTuple):
-    """The rarer terms' postings, cut into pieces by block: those of a term run from its `first` to the next term's.
-
-    A piece is one binary value, so that Arrow copies it in one step.
-    """
+    """The rarer terms' postings, cut into pieces by block: those of a term run from its `first` to the next term's."""
 
     first: np.ndarray
     block: np.ndarray
     maximum: np.ndarray
-    postings: pa.Array
+    start: np.ndarray
+    size: np.ndarray
 
 
 class BlockMaxIndex:
@@ -46,8 +43,7 @@ class BlockMaxIndex:
     def __init__(self, item: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block: int = BLOCK_ITEMS):
         order = np.argsort(term.astype(np.int64) << 32 | item)
         self.block_items, self.blocks = block, int(item.max(initial=0)) // block + 1
-        self.postings = np.empty(len(item), [("item", np.int32), ("weight", weight.dtype)])
-        self.postings["item"], self.postings["weight"] = item[order], weight[order]
+        self.item, self.weight = item[order].astype(np.min_scalar_type(self.blocks * block)), weight[order]
         self.lengths = np.bincount(term, minlength=terms).astype(np.int32)
         self.is_common = self.lengths > _COMMON_SHARE * self.blocks * block
 
@@ -96,31 +92,29 @@ class BlockMaxIndex:
         return Matches(row[best], item[best], scores[row[best], item[best]], int(((bounds > 0) & ~unread).sum()))
 
     def _add_pieces(self, scores: np.ndarray, piece: np.ndarray, factor: np.ndarray) -> None:
-        _, offsets, data = self._lists.postings.take(piece).buffers()
-        ends = np.frombuffer(offsets, np.int32, len(piece) + 1) // self.postings.itemsize
-        postings = np.frombuffer(data, self.postings.dtype, ends[-1])
-        np.add.at(scores, postings["item"].astype(np.intp), factor.repeat(ends[1:] - ends[:-1]) * postings["weight"])
+        sizes = self._lists.size.take(piece).astype(np.intp)
+        postings, products = ranges(self._lists.start.take(piece), sizes), factor.repeat(sizes)
+        products *= self.weight.take(postings)
+        scores += np.bincount(self.item.take(postings), products, len(scores))
 
     @cached_property
     def _common(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each common term's place, their weights by (block, place, item), and the maxima by (place, block)."""
         terms = np.flatnonzero(self.is_common)
-        postings = self.postings[ranges(offsets_of(self.lengths)[terms], self.lengths[terms])]
+        postings = ranges(offsets_of(self.lengths)[terms], self.lengths[terms])
         table = np.zeros((self.blocks, len(terms), self.block_items))
-        block, within = np.divmod(postings["item"], self.block_items)
-        table[block, np.repeat(np.arange(len(terms)), self.lengths[terms]), within] = postings["weight"]
+        block, within = np.divmod(self.item[postings], self.block_items)
+        table[block, np.repeat(np.arange(len(terms)), self.lengths[terms]), within] = self.weight[postings]
         return np.cumsum(self.is_common) - 1, table, table.max(axis=2).T
 
     @cached_property
     def _lists(self) -> _Lists:
         term = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
-        rare = ~self.is_common[term]
-        term, postings = term[rare], self.postings[rare]
-        block = postings["item"] // self.block_items
-        start = runs_of(term, block)[0]
+        start, size = runs_of(term, block := self.item // self.block_items)
+        rare, maximum = ~self.is_common[term[start]], np.maximum.reduceat(self.weight, start)
+        start, size = start[rare].astype(np.int32), size[rare].astype(self.item.dtype)
         first = offsets_of(np.bincount(term[start], minlength=len(self.lengths)))
-        pieces = cut_bytes(postings.view(np.uint8), np.append(start, len(postings)) * postings.itemsize)
-        return _Lists(first, block[start], np.maximum.reduceat(postings["weight"], start), pieces)
+        return _Lists(first, block[start], maximum[rare], start, size)
 
 
 def _nearly_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
