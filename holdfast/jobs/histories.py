@@ -8,6 +8,8 @@ The history is published last, under the load's label, and archived rows count o
 repeated load is therefore safe to run again, also after its day has grown.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,10 @@ from holdfast.operators.joins import greatest, lookup
 from holdfast.operators.liveness import stoppable_sessions
 from holdfast.operators.ownership import ownership_terms
 from holdfast.operators.ranking import latest_rows
-from holdfast.session import materialize, scratch_scope
+from holdfast.session import alongside, materialize, scratch_scope
 from holdfast.sources.batches import daily_deliveries, delivery_day
 from holdfast.sources.inputs import read_table
-from holdfast.sources.tables import KeyedTable, Outputs
+from holdfast.sources.tables import KeyedTable, Outputs, Table
 
 _ALWAYS = 2**63 - 1
 _MOMENT = "struct<seq: bigint, ts: timestamp_ntz>"
@@ -34,6 +36,13 @@ SESSION_SCHEMA = (
 )
 
 
+class _Revision(NamedTuple):
+    """The keys of the stored periods that a delivery has `reopened`, and the periods `rebuilt` in their place."""
+
+    reopened: DataFrame
+    rebuilt: DataFrame
+
+
 def leader_history_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lock log day by day into the table of leadership `terms`, and return it."""
     out = Outputs(spark, output_dir)
@@ -58,19 +67,25 @@ def load_lock_states(out: Outputs, delivery: DataFrame, label: str) -> None:
     if terms.has(label):
         return
     arriving = delivery.select("resource", "seq", "ts", "holder", "token", "address")
-    archive.append(arriving, label)
-    first_seq = F.lit(arriving.select(F.min("seq")).first()[0]).cast("bigint")
-    stored = terms.read_keys(arriving, TERM_SCHEMA, where=F.col("needed_until") >= first_seq).where("NOT removed")
-    points = materialize(_term_points(stored, arriving))
-    since = points.select("resource", "since")
-
     archived = archive.read_labelled(terms.labels(), like=arriving)
+    with alongside(out.spark, lambda: archive.append(arriving, label)):
+        revision = _reopen_terms(terms, archived, arriving)
+    _revise(terms, revision, label)
+
+
+def _reopen_terms(terms: KeyedTable, archived: DataFrame, arriving: DataFrame) -> _Revision:
+    earliest = materialize(arriving.groupBy("resource").agg(F.min("seq").alias("earliest")))
+    first_seq, buckets = earliest.select(F.min("earliest"), terms.touched_buckets()).first()
+    stored = terms.join_keys(earliest, buckets, F.col("needed_until") >= F.lit(first_seq), TERM_SCHEMA)
+    affected = materialize(_affected_terms(stored.where("NOT removed"), earliest))
+    points = affected.where("later_start IS NULL")
+
     archived = archived.where(F.col("seq") >= points.select(F.min("since")).scalar())
-    reread = lookup(archived, since, "resource", "inner").where("seq >= since").drop("since")
-    states = _states_before(points).unionByName(reread).unionByName(arriving).withColumn("at", F.struct("seq", "ts"))
-    reopened = lookup(stored, since, "resource", "inner").where("start_seq >= since")
-    marks = reopened.select(*terms.keys, F.lit(_ALWAYS).alias("needed_until"))
-    _revise(terms, marks, _rebuilt_terms(materialize(states), points), label)
+    reread = lookup(archived, points.select("resource", "since"), "resource", "inner").where("seq >= since")
+    states = _states_before(points).unionByName(reread.drop("since")).unionByName(arriving)
+    states = materialize(states.withColumn("at", F.struct("seq", "ts")))
+    reopened = affected.where("start_seq >= since").select(*terms.keys, F.lit(_ALWAYS).alias("needed_until"))
+    return _Revision(reopened, _rebuilt_terms(states, points))
 
 
 class _Terms(KeyedTable):
@@ -99,16 +114,16 @@ def _rebuilt_terms(states: DataFrame, points: DataFrame) -> DataFrame:
     return numbered.drop("predecessor", "earlier", "last")
 
 
-def _term_points(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Each delivered resource with the last term that began before its earliest row, and `since` when to reread.
+def _affected_terms(stored: DataFrame, earliest: DataFrame) -> DataFrame:
+    """The terms with a `later_start` than their resource's earliest delivered row, and one more row per resource.
 
-    A term that has moved is reread whole, as its summary does not tell which address it had when.
+    That row has the last term that began before, if any, and tells `since` when to reread. A term that has moved is
+    reread whole, as its summary does not tell which address it had when.
     """
-    earliest = arriving.groupBy("resource").agg(F.min("seq").alias("earliest"))
-    begun = lookup(stored, earliest, "resource", "inner").where("start_seq < earliest")
-    points = latest_rows(begun.unionByName(earliest, allowMissingColumns=True), "resource", "start_seq")
-    reread = F.col("moved") & ~F.coalesce(F.col("valid_to.seq") < F.col("earliest"), F.lit(False))
-    return points.withColumn("since", F.when(reread, F.col("start_seq")).otherwise(F.col("earliest")))
+    terms = stored.unionByName(earliest, allowMissingColumns=True)
+    terms = terms.withColumn("later_start", F.expr("if(start_seq >= earliest, start_seq, NULL)"))
+    since = F.expr("if(moved AND coalesce(valid_to.seq >= earliest, true), start_seq, earliest)")
+    return latest_rows(terms, ["resource", "later_start"], "start_seq").withColumn("since", since)
 
 
 def _states_before(points: DataFrame) -> DataFrame:
@@ -151,24 +166,34 @@ def read_sessions(out: Outputs) -> DataFrame:
 @scratch_scope()
 def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     """Merge one delivery into the sessions. Late beats extend or unite sessions, and late stops split them."""
-    sessions, archive, errors = _sessions(out), out.table("calls"), out.table("errors")
+    sessions, archive = _sessions(out), out.table("calls")
     if sessions.has(label):
         return
-    failed = delivery.where("NOT ok")
-    same_day = [earlier for earlier in errors.labels() if delivery_day(earlier) == delivery_day(label)]
-    errors.append(failed.exceptAll(errors.read_labelled(same_day, like=failed)) if same_day else failed, label)
-    out.table("clock").append_compacting(delivery.select(F.max("ts").alias("ts")), label)
     # Dates let the Parquet reader skip what lies before every reopening point; the times themselves would not.
     day = F.col("ts").cast("date").alias("day")
     arriving = delivery.where("ok").select("holder", "ts", (F.col("op") == "DESTROY").alias("stop"), day)
-    archive.append(arriving, label)
+    archived = archive.read_labelled(sessions.labels(), like=arriving)
+    with alongside(
+        out.spark,
+        lambda: archive.append(arriving, label),
+        lambda: _append_failures(out.table("errors"), delivery.where("NOT ok"), label),
+        lambda: out.table("clock").append_compacting(delivery.select(F.max("ts").alias("ts")), label),
+    ):
+        revision = _reopen_sessions(sessions, archived, arriving)
+    _revise(sessions, revision, label)
+
+
+def _append_failures(errors: Table, failed: DataFrame, label: str) -> None:
+    same_day = [earlier for earlier in errors.labels() if delivery_day(earlier) == delivery_day(label)]
+    errors.append(failed.exceptAll(errors.read_labelled(same_day, like=failed)) if same_day else failed, label)
+
 
+def _reopen_sessions(sessions: KeyedTable, archived: DataFrame, arriving: DataFrame) -> _Revision:
     # One time to live back, a session that goes on has a beat which nothing delivered can cut off from its past.
-    points = arriving.groupBy("holder").agg((F.min("ts") - SESSION_TTL).alias("since"))
-    first_day = F.lit(arriving.select((F.min("ts") - SESSION_TTL).cast("date")).first()[0])
-    stored = sessions.read_keys(arriving, SESSION_SCHEMA, where=F.col("active_until") >= first_day)
-    stored = materialize(lookup(stored, points, "holder", "inner"))
-    archived = archive.read_labelled(sessions.labels(), like=arriving).where(F.col("day") >= first_day)
+    points = materialize(arriving.groupBy("holder").agg((F.min("ts") - SESSION_TTL).alias("since")))
+    first_day, buckets = points.select(F.min("since").cast("date"), sessions.touched_buckets()).first()
+    stored = materialize(sessions.join_keys(points, buckets, F.col("active_until") >= F.lit(first_day), SESSION_SCHEMA))
+    archived = archived.where(F.col("day") >= F.lit(first_day))
     reread = lookup(archived, points, "holder", "inner").where("ts >= since")
     calls = materialize(reread.unionByName(arriving, allowMissingColumns=True))
 
@@ -177,7 +202,7 @@ def load_session_calls(out: Outputs, delivery: DataFrame, label: str) -> None:
     # No revision of a session is dated before an earlier one, so skipping by date never uncovers an old one.
     dates = calls.select("holder", "day").union(stored.select("holder", "active_until"))
     horizons = dates.groupBy("holder").agg(F.max("day").alias("active_until"))
-    _revise(sessions, reopened.select(*sessions.keys, "active_until"), lookup(rebuilt, horizons, "holder"), label)
+    return _Revision(reopened.select(*sessions.keys, "active_until"), lookup(rebuilt, horizons, "holder"))
 
 
 def _sessions(out: Outputs) -> KeyedTable:
@@ -196,9 +221,9 @@ def _with_earlier_beats(rebuilt: DataFrame, reopened: DataFrame, calls: DataFram
     return joined.withColumns(whole).select(*rebuilt.columns)
 
 
-def _revise(history: KeyedTable, reopened: DataFrame, rebuilt: DataFrame, label: str) -> None:
-    """Mark the `reopened` periods as removed and store the `rebuilt` ones, which outrank such marks, in one write."""
-    revision = 2 * len(history.labels())
-    marks = reopened.withColumns({"revision": F.lit(revision).cast("bigint"), "removed": F.lit(True)})
-    periods = rebuilt.withColumns({"revision": F.lit(revision + 1).cast("bigint"), "removed": F.lit(False)})
+def _revise(history: KeyedTable, revision: _Revision, label: str) -> None:
+    """Mark the reopened periods as removed and store the rebuilt ones, which outrank such marks, in one write."""
+    number = F.lit(2 * len(history.labels())).cast("bigint")
+    marks = revision.reopened.withColumns({"revision": number, "removed": F.lit(True)})
+    periods = revision.rebuilt.withColumns({"revision": number + 1, "removed": F.lit(False)})
     history.merge(periods.unionByName(marks, allowMissingColumns=True), label)

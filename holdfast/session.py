@@ -3,11 +3,13 @@
 import tempfile
 import threading
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.folders import ScratchFolder
@@ -88,6 +90,20 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
+@contextmanager
+def alongside(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[None]:
+    """Run the `steps` while the block runs, so that writes which it does not depend on cost no time of their own.
+
+    They share the caller's job group and `scratch_scope`. The block is left only when all of them have ended, and
+    raises if one has failed, so whatever follows it can rely on them.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        yield
+    for step in started:
+        step.result()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 

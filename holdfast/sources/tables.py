@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.columns import Names, names
+from holdfast.operators.joins import lookup
 from holdfast.operators.ranking import latest_rows
 from holdfast.session import NO_SUCCESS_FILE, scratch_folder
 from holdfast.sources.folders import Folder
@@ -186,26 +187,33 @@ class KeyedTable(Table):
         """The current row of every key."""
         return self._latest(super().read(like).drop("_bucket"))
 
-    def read_keys(
-        self, wanted: DataFrame, like: DataFrame | str | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The current rows of the lookup keys that occur in `wanted`.
-
-        The reader skips what fails `where`, so a version that passes it must never be followed by one that fails.
-        """
-        versions = super().read(like)
+    def read_keys(self, wanted: DataFrame, like: DataFrame | str | None = None) -> DataFrame:
+        """The current rows of the lookup keys that occur in `wanted`."""
         if not self.exists():
-            return versions
+            return super().read(like)
         keys = wanted.select(*self.lookup_keys)
-        touched = keys.select(F.collect_set(self._bucket())).first()[0]
-        versions = versions.where(f"_bucket IN ({', '.join(map(str, touched or [-1]))})").drop("_bucket")
-        versions = versions if where is None else versions.where(where)
+        versions = self._versions_in(keys.select(self.touched_buckets()).first()[0])
         return self._latest(versions.join(keys.distinct(), self.lookup_keys, "left_semi"))
 
+    def touched_buckets(self) -> Column:
+        """An aggregate over rows with the lookup keys: the buckets that they fall into, at most `BUCKETS`."""
+        return F.collect_set(self._bucket())
+
+    def join_keys(self, wanted: DataFrame, buckets: Sequence[int], where: Column, like: DataFrame | str) -> DataFrame:
+        """Like `read_keys` for one `wanted` row per lookup key, whose columns are added and whose `buckets` are known.
+
+        The reader skips what fails `where`, so a version that passes it must never be followed by one that fails.
+        """
+        versions = self._versions_in(buckets) if self.exists() else super().read(like)
+        return self._latest(lookup(versions.where(where), wanted, self.lookup_keys, "inner"))
+
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Store `rows`; each replaces the row of its key unless that has a greater version."""
         self._publish(*self._with_tail(rows.withColumn("_bucket", self._bucket()), self._latest), label)
 
+    def _versions_in(self, buckets: Sequence[int]) -> DataFrame:
+        return super().read().where(f"_bucket IN ({', '.join(map(str, buckets or [-1]))})").drop("_bucket")
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*self.lookup_keys), F.lit(BUCKETS)).cast("int")
 

@@ -61,6 +61,23 @@ def test_a_day_that_was_loaded_in_part_is_continued_even_after_a_stop(spark, tmp
         assert rows(out.table("errors").read()) == rows(read_table(spark, whole, "heartbeats").where("NOT ok"))
 
 
+@pytest.mark.parametrize(
+    ("job", "side_table", "table"),
+    [(jobs.leader_history_run, "lock_states", "terms"), (jobs.session_tracking_run, "errors", "sessions")],
+)
+def test_a_history_is_not_published_if_a_write_beside_it_fails(spark, tmp_path, out, job, side_table, table):
+    data_dir = write_tables(tmp_path / "input", **two_days(2))
+    with stop_at(side_table, write=2), pytest.raises(Stopped):
+        job(spark, data_dir, out.location)
+    assert len(out.table(table).labels()) == 1
+    assert assert_matches_sql(job(spark, data_dir, out.location), job, data_dir) > 0
+
+
+def test_a_day_of_nothing_but_failed_calls_only_moves_the_clock(spark, tmp_path):
+    data_dir = write_tables(tmp_path, heartbeats=beats_of("A", 0, 9) + beats_of("A", DAY, ok=False))
+    assert rows(jobs.session_tracking_run(spark, data_dir), "beats", "end_reason") == [(2, "LAPSED")]
+
+
 def test_a_delivery_holds_only_what_is_new_unless_earlier_rows_turned_up(spark):
     loaded = []
 
