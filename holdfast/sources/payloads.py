@@ -104,8 +104,8 @@ class PayloadTable(Table):
         return self.evictions.read(like="payload_id string, data_file string").where(_folder().isin(self.folders()))
 
     def _rows_of(self, commits: Sequence[Commit], like: DataFrame | str | None = None) -> DataFrame:
-        present = set(Folder(self.spark, f"{self.location}/data").names())
-        return self._scan([commit.folder for commit in commits if commit.folder in present])
+        data = Folder(self.spark, f"{self.location}/data")
+        return self._scan([commit.folder for commit in commits if data.has(commit.folder)])
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         shape = self._shape.read()
