@@ -13,6 +13,7 @@ from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,8 +103,8 @@ def extract_main_text(
 
     def lists_by_host() -> DataFrame:
         found = site_templates(pages, html=html, url=url) if templates is None else templates
-        ubiquitous = F.collect_list(F.when(F.col("ubiquitous"), F.col("subtree")))
-        return found.groupBy("host").agg(F.collect_list("subtree").alias("recurring"), ubiquitous.alias("ubiquitous"))
+        members = {"recurring": F.col("subtree"), "ubiquitous": F.when(F.col("ubiquitous"), F.col("subtree"))}
+        return found.groupBy("host").agg(*[F.sort_array(F.collect_list(members[name])).alias(name) for name in members])
 
     # Written out, the lists have a known size: Spark broadcasts them if it is small, and else splits a hot host.
     lists = materialize_only(lists_by_host)
@@ -129,8 +130,8 @@ def _census(pages: pa.Array) -> pa.Array:
 def _extract(pages: pa.Array, recurring: pa.Array, ubiquitous: pa.Array) -> pa.Array:
     def extract(html: str, *lists: pa.ListScalar) -> tuple[str, int, int]:
         nodes, blocks = read_page(html), {KEPT: [], TEMPLATE: [], FURNITURE: []}
-        template = [set(digests.values.to_numpy().tolist()) if digests.is_valid else () for digests in lists]
-        for node, verdict in zip(nodes, _judge(nodes, *template)):
+        digests = np.array([node.digest for node in nodes], np.int64)
+        for node, verdict in zip(nodes, _judge(nodes, *[_found_in(template, digests) for template in lists])):
             if node.text:
                 blocks[verdict].append(node.text)
         return "\n".join(blocks[KEPT]), sum(map(len, blocks[TEMPLATE])), sum(map(len, blocks[FURNITURE]))
@@ -138,6 +139,14 @@ def _extract(pages: pa.Array, recurring: pa.Array, ubiquitous: pa.Array) -> pa.A
     return pa.array(map(extract, pages.to_pylist(), recurring, ubiquitous), _EXTRACT)
 
 
+def _found_in(template: pa.ListScalar, digests: np.ndarray) -> set[int]:
+    """Those of a page's digests that its host's sorted list has. Binary search keeps a long list from costing more."""
+    if not template.is_valid or not len(template):
+        return set()
+    listed = template.values.to_numpy()
+    return set(digests[listed.take(listed.searchsorted(digests), mode="clip") == digests].tolist())
+
+
 def _judge(nodes: Sequence[Node], recurring: Container[int], ubiquitous: Container[int]) -> list[str]:
     """For each node, whether it is kept or goes, with its whole subtree, as template or as furniture."""
     furniture = _marked_furniture(nodes)

@@ -85,14 +85,19 @@ def _digest(text: str) -> int:
 
 
 class _Reader(HTMLParser):
-    """Forgives as browsers do: stray end tags are ignored, and an element that is left open ends with its parent."""
+    """Forgives as browsers do: stray end tags are ignored, and an element that is left open ends with its parent.
+
+    The end tag of an inline element never ends a block, and a link lasts until the next one at most.
+    """
 
     def __init__(self):
         super().__init__()
         self.nodes = [Node("html", {}, place=0, end=1, parent=0)]
-        # Each open element's tag, the block that it lies in, and whether its text goes unread or is part of a link.
-        self._open = [("", self.nodes[0], False, False)]
-        self._open_tags = defaultdict(int)
+        # Each open element's tag, the block that it lies in, and whether its text goes unread.
+        self._open = [("", self.nodes[0], False)]
+        # For each tag, the blocks that its open elements lie in.
+        self._open_tags = defaultdict(list)
+        self._in_link = False
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
@@ -104,28 +109,33 @@ class _Reader(HTMLParser):
         while self._open[-1][1].tag in IMPLIED_ENDS.get(tag, ()) and not any(map(self._open_tags.get, ENCLOSING)):
             self.handle_endtag(self._open[-1][1].tag)
         attributes = {name: value or "" for name, value in attrs}
-        _, block, silent, linked = self._open[-1]
+        _, block, silent = self._open[-1]
         if tag in BLOCKS and not silent:
             self._end_block()
             block = self._add(tag, attributes)
         silent = silent or tag in SILENT or bool(attrs and _is_hidden(attributes))
-        self._open.append((tag, block, silent, linked or (tag == "a" and "href" in attributes)))
-        self._open_tags[tag] += 1
+        self._open.append((tag, block, silent))
+        self._open_tags[tag].append(block)
+        if tag == "a":
+            self._in_link = "href" in attributes
 
     def handle_endtag(self, tag):
-        while self._open_tags[tag]:
+        self._in_link &= tag != "a"
+        blocks, closed = self._open_tags[tag], None
+        if not blocks or (tag not in BLOCKS and blocks[-1] is not self._open[-1][1]):
+            return
+        while closed != tag:
             if self._open[-1][1] is not self._open[-2][1]:
                 self._end_block()
             closed = self._open.pop()[0]
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                break
+            self._open_tags[closed].pop()
+            self._in_link &= closed != "a"
 
     def handle_data(self, data):
-        _, _, silent, linked = self._open[-1]
+        _, _, silent = self._open[-1]
         if not silent:
             self._pieces.append(data)
-            self._link_chars += linked * len(data)
+            self._link_chars += self._in_link * len(data)
             self._after_break &= data.isspace()
 
     def parse_marked_section(self, i, report=1):

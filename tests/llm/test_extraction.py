@@ -61,6 +61,14 @@ def test_templates_equal_a_plain_count_over_the_distinct_pages_of_each_host(spar
     assert rows(found, "host", "subtree", "pages", "ubiquitous") == sorted(expected)
 
 
+def test_a_long_stored_template_in_any_order_removes_only_what_a_page_has(spark):
+    articles = [article(seed) for seed in range(2, 22)]
+    pages = pages_of(spark, [("http://one", anonymous_page(number, text)) for number, text in enumerate(articles)])
+    unrelated = spark.range(100_000).selectExpr("'one' AS host", "xxhash64(id) AS subtree", "id % 2 = 0 AS ubiquitous")
+    templates = unrelated.unionByName(site_templates(pages).select(*unrelated.columns))
+    assert texts(pages, templates) == list(map("\n".join, articles))
+
+
 def test_copies_and_versions_of_an_article_are_no_template(spark):
     versions = [[*article(2), f"Revision {number}"] for number in range(10)]
     marked = [("http://a", f"<nav>Home</nav><article><p>{'<p>'.join(blocks)}</article>") for blocks in versions]
@@ -85,6 +93,9 @@ MARKUP = {
     ),
     "<table><tr><td>a<td>b<tr><td>c</table>1 < 2": "a\nb\nc\n1 < 2",
     "<nav>only a menu</nav>": "",
+    "<b><p>one</b> block</p>": "one block",
+    "<span><article><h1>T</h1><p>a stray</span> tag<p>cuts nothing</article>": "T\na stray tag\ncuts nothing",
+    "<font><nav>menu</font> and more menu</nav><p>text": "text",
 }
 
 
@@ -92,6 +103,13 @@ def test_markup_decides_on_pages_that_have_no_template(spark):
     assert texts(pages_of(spark, [(None, page) for page in MARKUP])) == list(MARKUP.values())
 
 
+@pytest.mark.parametrize(
+    "page", ["<a href=/><div>link</a></div>text", "<a href=/>li<a href=/>nk</a><p>text", "<p><a href=/>link<p>text"]
+)
+def test_a_misplaced_or_missing_end_tag_does_not_make_the_text_after_a_link_part_of_it(page):
+    assert [(node.text, node.link_chars) for node in read_page(page) if node.text] == [("link", 4), ("text", 0)]
+
+
 def test_odd_pages_repeated_rows_and_clashing_columns(spark):
     long = " ".join(["word"] * 300_000)
     cases = [(None, ""), ("", ""), (" \n", ""), ("plain", "plain"), ("<div>" * 20_000 + "deep", "deep"), (long, long)]
