@@ -1,6 +1,6 @@
-"""The archive of all checkpoints, and the scrub that finds what has been lost or damaged in it."""
+"""The archive of all checkpoints, the scrub that finds what has been lost or damaged in it, and its healing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import require_none
@@ -42,15 +42,44 @@ def scrub_archive(spark: SparkSession, data_dir: str, output_dir: str | None = N
     harmed = out.publish("quarantine", checked.where(problem.isNotNull()).drop("state_bytes"))
     if strict:
         require_none(harmed, "an archived payload is lost or damaged")
-
-    def ids(condition):
-        return F.sort_array(F.collect_list(F.when(condition, F.col("checkpoint_id"))))
-
     whole = F.count(problem) == 0
     return checked.groupBy("job_id").agg(
         F.count_if(problem.isNull()).alias("intact"),
-        ids(problem != BAD_CHECKSUM).alias("missing_ids"),
-        ids(problem == BAD_CHECKSUM).alias("corrupt_ids"),
+        _ids(problem != BAD_CHECKSUM).alias("missing_ids"),
+        _ids(problem == BAD_CHECKSUM).alias("corrupt_ids"),
         F.when(whole, F.max("checkpoint_id")).alias("restore_version"),
         F.when(whole, F.max_by("state_bytes", "checkpoint_id")).alias("restore_bytes"),
     )
+
+
+def heal_archive(spark: SparkSession, data_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
+    """Mend the `archive` in the output folder from the checkpoint log, as far as that still has the payloads.
+
+    Returns what `heal_checkpoints` does. With `strict`, a payload that stays lost is an error, once the others are
+    mended.
+    """
+    archive = PayloadStore(spark, Outputs(spark, output_dir).path("archive"))
+    report = heal_checkpoints(archive, read_table(spark, data_dir, "completed_checkpoints"))
+    if strict:
+        require_none(report.where("size(lost_ids) > 0").select("job_id", "lost_ids"), "a payload has no true copy")
+    return report
+
+
+def heal_checkpoints(archive: PayloadStore, completed: DataFrame) -> DataFrame:
+    """Restore an archive's lost and damaged payloads from the `completed` checkpoints, and read those back.
+
+    Returns one row per job that was harmed: the `healed_ids` and their `healed_bytes`, the `lost_ids` of which no true
+    copy was found, and whether the job is `recoverable` again.
+    """
+    harmed = archive.heal(completed, "seq").select("payload_id")
+    checked = archive.payloads.resolve(materialize(lookup(archive.manifest.read(), harmed, "payload_id", "left_semi")))
+    return checked.groupBy("job_id").agg(
+        _ids(F.isnull("problem")).alias("healed_ids"),
+        F.sum("state_bytes").alias("healed_bytes"),
+        _ids(F.isnotnull("problem")).alias("lost_ids"),
+        (F.count("problem") == 0).alias("recoverable"),
+    )
+
+
+def _ids(condition: Column) -> Column:
+    return F.sort_array(F.collect_list(F.when(condition, F.col("checkpoint_id"))))

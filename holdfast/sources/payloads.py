@@ -65,6 +65,10 @@ class PayloadTable(Table):
             return super()._rows_of([], like)
         return self._rows_of(self.writes()).join(self._marks(), _PLACE, "left_anti")
 
+    def content_columns(self) -> list[str]:
+        """The columns that a payload consists of."""
+        return self._shape.read().drop(*POINTER).columns
+
     def resolve(self, pointers: DataFrame) -> DataFrame:
         """Add to each pointer its verified content, or else nulls and the `problem`.
 
@@ -161,6 +165,29 @@ class PayloadStore:
             require_none(rows.where("problem IS NOT NULL").select(*_PLACE, "problem"), "a payload is lost or damaged")
         return rows
 
+    def heal(self, spares: DataFrame, keys: Names = "payload_id") -> DataFrame:
+        """Store anew the lost and damaged payloads that `spares` has a true copy of, and point to those.
+
+        `spares` holds the content beside some `keys` of the manifest: the payloads of a replica, say, or the rows that
+        were archived. It need not be trusted, since a spare counts only if it has the checksum in the pointer. Only
+        the spares of harmed payloads are hashed. Returns the manifest rows that were harmed, with their old pointer,
+        its `problem`, and whether they are `healed` now. After a stop, simply heal again.
+        """
+        held, content, keys = self.manifest.read(), self.payloads.content_columns(), names(keys)
+        harmed = materialize(self.payloads.resolve(held).where("problem IS NOT NULL").drop(*content))
+        restored = harmed.select(*POINTER).limit(0)
+        if not harmed.isEmpty():
+            wanted = harmed.select(*keys, F.struct("payload_id", "checksum").alias("_wanted")).distinct()
+            offered = lookup(spares.select(*keys, *content), wanted, keys, "inner").select("_wanted.*", *content)
+            # Stated as an equality, this would become a join key, and every spare would be hashed.
+            true_copies = offered.where(checksum_of(content).bitwiseXOR(F.col("checksum")) == 0)
+            restored = self.payloads.store(true_copies.dropDuplicates(["payload_id"]))
+            self.manifest.replace(_pointing_to(held, [held.select(*POINTER), restored]))
+        if self.payloads.exists():
+            self._sweep()
+        outcomes = lookup(harmed, restored.select("payload_id", F.lit(True).alias("healed")), "payload_id")
+        return outcomes.fillna(False, "healed")
+
     def _sweep(self) -> None:
         """Evict the payloads that no pointer names, and move the last ones out of folders that are mostly evicted."""
         held = self.manifest.read()
