@@ -94,6 +94,11 @@ class Journal:
             del self._absorbed_by[spent]
             self._own.pop(spent).discard()
 
+    def folders_after(self, version: int) -> list[str]:
+        """The folders of the complete entries that are newer than `version`, absorbed or not."""
+        newer = [entry for entry in self._entries() if entry.version > version]
+        return [f"{self.location}/{entry.name}" for entry in newer if self._is_marked(entry, COMPLETE)]
+
     def unused_folders(self) -> list[str]:
         """The entries that earlier runs left behind. They can be removed once the stream has caught up and stopped."""
         entries = self._entries()
@@ -101,7 +106,7 @@ class Journal:
         return [f"{self.location}/{entry.name}" for entry in entries if entry < last]
 
     def _entries(self) -> list[Entry]:
-        return [Entry(*map(int, name.split("-"))) for name in self._root.names() if name[0].isdigit()]
+        return [Entry(*map(int, name.split("-", 1))) for name in self._root.names() if name[0].isdigit()]
 
     def _is_marked(self, entry: Entry, mark: str) -> bool:
         return self._root.has(f"{entry.name}/{mark}")

@@ -112,12 +112,17 @@ def stream_sequence(log: DataFrame, keys: Names, order: str, op: str, set_to: st
 
     def step(rows: DataFrame, keys: list[str]) -> Step:
         calls = materialize(replay_counters(rows, keys, order, op, set_to).drop("life"))
-        counters = latest_rows(calls, keys, order).withColumns({op: F.lit("SET"), set_to: F.col("next_id")})
+        counters = counters_as_calls(calls, keys, order, op, set_to)
         return Step({"ids": calls.where("id IS NOT NULL").drop("next_id")}, counters)
 
     return fold_by_key(log, keys, order, out, step)
 
 
+def counters_as_calls(calls: DataFrame, keys: Names, order: str, op: str, set_to: str) -> DataFrame:
+    """For each key of some replayed `calls`, the one `SET` call that has the effect of them all."""
+    return latest_rows(calls, keys, order).withColumns({op: F.lit("SET"), set_to: F.col("next_id")})
+
+
 def stream_retention(versions: DataFrame, keys: Names, order: str, n: int, out: Outputs) -> DataStreamWriter:
     """Keep the last `n` rows of each key, and append the others to `evictions` with the row of their `evictor`.
 

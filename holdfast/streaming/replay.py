@@ -31,6 +31,11 @@ class Feed(NamedTuple):
     table: str
     order: str
     unread: Sequence[str] = ()
+    where: str = "true"
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The rows to be streamed: all, unless the feed takes only those `where` a condition holds."""
+        return read_table(spark, data_dir, self.table).where(self.where).drop(*self.unread)
 
 
 class Inbox:
@@ -96,25 +101,27 @@ def replay(
     connect: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
     batch_bytes: int = BATCH_BYTES,
+    settings: dict[str, str] | None = None,
 ) -> None:
     """Deliver whole tables into the folder `inbox` in their order, and let a streaming query consume them.
 
     The feeds share the inbox, so they advance together and rows of one position come in one batch. `connect` gets
     one stream per feed, with the table's declared schema. Its query is started anew from its saved progress for
     each of the `deliveries` and stops when it has caught up, as scheduled runs would. It reads at most
-    `batch_bytes` at a time, however large a delivery is.
+    `batch_bytes` at a time, however large a delivery is. `settings` apply to that query alone.
 
     A later replay goes on with the rows that the inbox lacks, however the tables have grown.
     """
     if deliveries < 1 or batch_bytes < 1:
         raise ValueError(f"deliveries and batch_bytes must be at least one, not {deliveries} and {batch_bytes}")
-    tables = [read_table(out.spark, data_dir, feed.table).drop(*feed.unread) for feed in feeds]
+    tables = [feed.read(out.spark, data_dir) for feed in feeds]
     tagged = [
         table.withColumns({"_feed": F.lit(feed.table), "_position": position_number(table, feed.order)})
         for feed, table in zip(feeds, tables)
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    inbox, streaming = Inbox(out.spark, out.path("inbox"), rows.schema), session_with(out.spark, STATE_STORE)
+    inbox = Inbox(out.spark, out.path("inbox"), rows.schema)
+    streaming = session_with(out.spark, STATE_STORE | (settings or {}))
 
     def consume() -> None:
         stream = inbox.stream(streaming, batch_bytes)
