@@ -11,7 +11,7 @@ and a write leaves the table unread when its last deadline has passed.
 """
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.functions.columns import Names, names
 from holdfast.functions.paths import namespace
 from holdfast.functions.states import MAX_DELAY, PAYLOAD_KINDS, SESSION_TTL, is_beat, is_delete, is_timely
-from holdfast.functions.times import MICROSECOND, epoch_micros, from_epoch_micros
+from holdfast.functions.times import EPOCH, MICROSECOND, epoch_micros, from_epoch_micros
 from holdfast.operators.joins import lookup
 from holdfast.operators.liveness import check_ttl, merge_spans, single_beats
 from holdfast.operators.ownership import ownership_terms
@@ -31,6 +31,7 @@ from holdfast.operators.timeline import Timeline
 from holdfast.session import NO_SUCCESS_FILE, materialize, scratch_scope
 from holdfast.sources.tables import Outputs, Table
 from holdfast.streaming.memory import Memory
+from holdfast.streaming.savepoints import require_at_rest
 
 END_OF_TIME_MICROS = 2**62
 
@@ -114,6 +115,17 @@ class SettlingStream(ABC):
 
         return stream.writeStream.foreachBatch(process).option("checkpointLocation", self.out.path("progress"))
 
+    def pass_time(self, quiet_until: datetime) -> None:
+        """Declare that nothing more was received up to this time, and settle what that allows. The stream stays open.
+
+        Only arriving rows move the frontier otherwise, so a fleet that falls silent would never be reported. Call
+        this between two runs of the query, with a time in UTC and without a zone. One that has passed changes nothing.
+        """
+        require_at_rest(self.out)
+        frontier = (quiet_until - self.max_delay - datetime.fromisoformat(EPOCH)) // MICROSECOND
+        if frontier > self.pending.frontier():
+            self._advance(self.pending.read().limit(0), f"quiet_{frontier}")
+
     def close(self) -> DataFrame:
         """Declare that the input has ended for good, settle all that is pending, and return every result."""
         self._advance(self.pending.read().limit(0), f"closed_{END_OF_TIME_MICROS}")
@@ -182,6 +194,13 @@ class LapsedSessions(SettlingStream):
         extended = held(sessions.where(is_new), F.col("last_seen"), F.col("expires_at")).drop("expires_at")
         return Settlement(sessions.where(advance.settles(F.col("expires_at"))), extended)
 
+    def alive(self) -> DataFrame:
+        """The sessions that are open at the frontier, with their beats up to it. No lapsed one is read for that."""
+        frontier = self.pending.frontier()
+        summaries = self.pending.read().where((F.col("_first") < frontier) & (F.col("_last") >= frontier))
+        latest = latest_rows(summaries, self.keys, "last_seen").withColumn("expires_at", F.col("last_seen") + self.ttl)
+        return latest.select(*self.keys, "started_at", "last_seen", "expires_at", "beats")
+
 
 class UnconfirmedLeaders(SettlingStream):
     """Alerts on terms in a stream of lock states that neither publish an address nor end within `grace`.

@@ -6,7 +6,7 @@ Run again on the same output folder, a job continues with the rows that its tabl
 event time therefore keep what only the end of the input decides in `provisional`, apart from their final `results`.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,6 +213,30 @@ def stream_sessions(
     return job.snapshot()
 
 
+def stream_holder_liveness(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
+    quiet_until: str = "",
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """Follow the heartbeats and tell who is alive at the newest moment that no late beat can change.
+
+    Returns per holder its `lapses` and the beat `last_seen` up to then, and `alive_since` if it has an open session.
+    Those sessions go to `provisional`. If nothing was received from the table's last row up to a known time, give
+    that as `quiet_until`, and sessions lapse in the silence too.
+    """
+    job = LapsedSessions(Outputs(spark, output_dir))
+    replay(data_dir, job.out, [HEARTBEATS_AS_RECEIVED], job.writer, deliveries, batch_bytes)
+    if quiet_until:
+        job.pass_time(datetime.fromisoformat(quiet_until))
+    alive = job.out.publish("provisional", job.alive()).withColumn("alive_since", F.col("started_at"))
+    sessions = alive.unionByName(job.results.read(), allowMissingColumns=True)
+    latest = [F.max(name).alias(name) for name in ("last_seen", "alive_since")]
+    return sessions.groupBy("holder").agg(F.count_if(F.isnull("alive_since")).alias("lapses"), *latest)
+
+
 def stream_unconfirmed_leaders(
     spark: SparkSession,
     data_dir: str,

@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast import streaming
+from holdfast.errors import ValidationError
 from holdfast.functions.states import is_held
 from holdfast.sources.inputs import SCHEMAS
 from holdfast.streaming import ordered
 from holdfast.streaming.event_time import LapsedSessions, UnconfirmedLeaders, UnpublishedFiles, WriteRates
+from holdfast.streaming.memory import catch_up
 from tests.comparison import rows
-from tests.fleet import at, beats_of, log_of, write_rows
+from tests.fleet import at, beats_of, log_of, stream_of, write_rows
 
 
 @pytest.fixture
@@ -99,6 +101,27 @@ def test_a_session_is_emitted_only_when_no_timely_beat_can_change_it(deliver, ou
     assert rows(job.close(), "holder") == rows(job.close(), "holder") == [("A",), ("B",)]
 
 
+def test_sessions_lapse_in_a_declared_silence_and_the_stream_goes_on_after_it(spark, tmp_path, out):
+    def follow(*batches):
+        job = LapsedSessions(out)
+        catch_up(job.writer(stream_of(spark, tmp_path / "beats", SCHEMAS["heartbeats"], batches)))
+        return job
+
+    with pytest.raises(ValidationError, match="catch up"):
+        LapsedSessions(out).pass_time(at(0))
+    first = beats_of("A", 0, 9) + beats_of("B", 5, 14, 23)
+    job = follow(first)
+    job.pass_time(at(619))
+    assert rows(job.alive()) == [("A", at(0), at(9), at(19), 2), ("B", at(5), at(14), at(24), 2)]
+    for second in (625, 625, 100):
+        job.pass_time(at(second))
+    assert rows(job.results.read(), "holder", "beats") == [("A", 2)]
+    assert rows(job.alive(), "holder", "beats") == [("B", 3)]
+    job = follow(first, beats_of("B", 32, received_at=at(626)) + beats_of("A", 18))
+    assert rows(job.snapshot(), "holder", "beats") == [("A", 2), ("B", 4)]
+    assert rows(out.table("set_aside").read(), "ts") == [(at(18),)]
+
+
 def test_a_late_confirmation_prevents_an_alert_and_a_long_term_alerts_once(deliver, out):
     def state(seq, resource, second, received, address=None):
         times = {"ts": at(second), "received_at": at(received)}
