@@ -7,7 +7,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from holdfast import jobs, models, plans, streaming
-from holdfast.jobs.archive import scrub_archive
+from holdfast.jobs.archive import heal_archive, scrub_archive
+from holdfast.streaming.handovers import export_stream_state
 
 Query = Callable[..., DataFrame]
 
@@ -18,8 +19,8 @@ def all_queries() -> dict[str, Query]:
 
 
 def all_commands() -> dict[str, Query]:
-    """The queries, and the jobs whose input is what another job has written."""
-    return all_queries() | {"scrub_archive": scrub_archive}
+    """The queries, and the jobs that work on what another job has written."""
+    return all_queries() | {job.__name__: job for job in (export_stream_state, heal_archive, scrub_archive)}
 
 
 def equivalent_sql(query: Query) -> str | None:

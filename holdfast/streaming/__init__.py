@@ -1,5 +1,6 @@
 """Structured Streaming operators, and jobs that replay the stored tables through them."""
 
+from holdfast.streaming.handovers import stream_retention_rescale, stream_sequence_backfill
 from holdfast.streaming.monitors import (
     leader_discovery_stream,
     stream_active_leaders,
@@ -7,6 +8,7 @@ from holdfast.streaming.monitors import (
     stream_checkpoint_service,
     stream_checkpoint_stalls,
     stream_fence_writes,
+    stream_holder_liveness,
     stream_latest_state,
     stream_ownership,
     stream_retention,
@@ -24,10 +26,13 @@ __all__ = [
     "stream_checkpoint_service",
     "stream_checkpoint_stalls",
     "stream_fence_writes",
+    "stream_holder_liveness",
     "stream_latest_state",
     "stream_ownership",
     "stream_retention",
+    "stream_retention_rescale",
     "stream_sequence",
+    "stream_sequence_backfill",
     "stream_sessions",
     "stream_unconfirmed_leaders",
     "stream_unpublished_files",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.cli import main
 from holdfast.errors import ValidationError
-from holdfast.jobs.archive import archive_checkpoints, scrub_archive
+from holdfast.jobs.archive import archive_checkpoints, heal_archive, scrub_archive
 from holdfast.sources.inputs import read_table
 from holdfast.sources.payloads import (
     BAD_CHECKSUM,
@@ -21,6 +21,7 @@ from holdfast.sources.payloads import (
 from tests.comparison import rows, rows_shuffled
 from tests.damage import data_file, garble, rewrite, truncate
 from tests.fleet import frame, log_of, write_tables
+from tests.interruption import Stopped, stop_at
 
 
 def wide_rows(spark, count=300):
@@ -103,3 +104,35 @@ def test_the_scrub_confines_damage_to_its_own_job_even_among_equal_payloads(spar
     ]
     assert main(["scrub_archive", "--input", str(tmp_path / "archive"), "--output", out.location, "--strict"]) == 1
     assert rows(out.table("quarantine").read(), "seq", "problem") == [(1, MISSING_PAYLOAD), (4, BAD_CHECKSUM)]
+
+
+def test_healing_takes_only_true_copies_from_a_damaged_replica_and_survives_a_stop(spark, tmp_path):
+    wide = wide_rows(spark)
+    store, replica = (write_with_manifest(wide, "id", ["body"], str(tmp_path / name)) for name in ("store", "replica"))
+    bodies = dict(rows(wide))
+
+    def falsify(*ids):
+        return lambda payloads: [p | {"body": "other"} if p["body"] in map(bodies.get, ids) else p for p in payloads]
+
+    data_file(store, "id = 250").unlink()
+    rewrite(data_file(store, "id = 0"), falsify(0, 1))
+    rewrite(data_file(replica, "id = 0"), falsify(1, 2))
+    with stop_at("store/manifest"), pytest.raises(Stopped):
+        store.heal(replica.payloads.read())
+
+    store = PayloadStore(spark, str(tmp_path / "store"))
+    outcomes = rows(store.heal(replica.payloads.read()), "id", "problem", "healed")
+    refilled = [(n, MISSING_FILE, True) for n in range(200, 300)]
+    assert outcomes == [(0, BAD_CHECKSUM, True), (1, BAD_CHECKSUM, False), *refilled]
+    assert rows(store.heal(wide.union(wide), "id"), "id", "healed") == [(1, True)]
+    assert rows(store.read(strict=True), "id", "body") == rows(wide)
+    assert store.payloads.read().count() == 300
+
+
+def test_healing_reports_what_the_log_no_longer_has(spark, tmp_path, out):
+    added = log_of(*[{"job_id": job, "checkpoint_id": number} for job in "ab" for number in (9, 10)], state_bytes=5)
+    whole = read_table(spark, write_tables(tmp_path / "whole", completed_checkpoints=added), "completed_checkpoints")
+    truncate(data_file(archive_checkpoints(whole, out.path("archive")), "seq = 1"))
+    recent = write_tables(tmp_path / "recent", completed_checkpoints=added[1:])
+    assert rows(heal_archive(spark, recent, out.location)) == [("a", [10], 5, [9], False), ("b", [9, 10], 10, [], True)]
+    assert main(["heal_archive", "--input", recent, "--output", out.location, "--strict"]) == 1
