@@ -74,10 +74,23 @@ def site_templates(
     Pages of a host that differ only in what their markup calls furniture count as one. Pages without a host or
     without text count for nothing. The result can be stored and applied to later crawls of the same sites.
     """
+    return templates_from_census(page_census(pages, html, url), recurrence)
+
+
+def page_census(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
+    """For each page with a host and text: the `host`, a `variant` that its copies share, and its `subtrees` as hashes.
+
+    This is all that counting needs of a page. Append it to a table crawl by crawl, and `templates_from_census` learns
+    from all crawls without reading old HTML again, also on hosts of which each crawl has too few pages.
+    """
     census = by_chunk(_census, "variant bigint, subtrees array<bigint>", text_or_empty(html))
     hashed = pages.where(_host(url) != "").select(_host(url).alias("host"), census.alias("page"))
-    variants = hashed.where("size(page.subtrees) > 0").groupBy("host", "page.variant")
-    variants = materialize(variants.agg(F.min("page.subtrees").alias("subtrees")).drop("variant"))
+    return hashed.where("size(page.subtrees) > 0").select("host", "page.*")
+
+
+def templates_from_census(census: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
+    """The `site_templates` of all pages in a `page_census`. A page that was crawled again unchanged counts once."""
+    variants = materialize(census.groupBy("host", "variant").agg(F.min("subtrees").alias("subtrees")).drop("variant"))
     sizes = variants.groupBy("host").agg(F.count("*").alias("host_pages"))
     counts = variants.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree")
     counts = counts.agg(F.count("*").alias("pages")).where(F.col("pages") >= recurrence.min_pages)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import queries
-from holdfast.llm.extraction import Recurrence, extract_main_text, site_templates
+from holdfast.llm.extraction import Recurrence, extract_main_text, page_census, site_templates, templates_from_census
 from holdfast.llm.markup import read_page
 from tests.comparison import rows
 from tests.fleet import frame
@@ -61,6 +61,17 @@ def test_templates_equal_a_plain_count_over_the_distinct_pages_of_each_host(spar
     assert rows(found, "host", "subtree", "pages", "ubiquitous") == sorted(expected)
 
 
+def test_small_crawls_add_up_to_the_template_of_all_their_pages(spark, out):
+    articles = [article(seed) for seed in range(2, 22)]
+    pages = pages_of(spark, [("http://one", anonymous_page(number, text)) for number, text in enumerate(articles)])
+    newest = pages.where("page_id >= 18")
+    for crawl in (pages.where("page_id < 12"), pages.where("page_id BETWEEN 6 AND 17"), newest):
+        page_census(crawl).write.parquet(out.location, mode="append")
+    templates = templates_from_census(spark.read.parquet(out.location))
+    assert rows(templates) == rows(site_templates(pages)) and site_templates(newest).isEmpty()
+    assert texts(newest, templates) == list(map("\n".join, articles[18:]))
+
+
 def test_a_long_stored_template_in_any_order_removes_only_what_a_page_has(spark):
     articles = [article(seed) for seed in range(2, 22)]
     pages = pages_of(spark, [("http://one", anonymous_page(number, text)) for number, text in enumerate(articles)])
