@@ -1,5 +1,8 @@
 """Finding the stretches in which a text repeats itself over and over, as looping generators and spam do."""
 
+import re
+from itertools import chain
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.llm.chunks import by_chunk
-from holdfast.llm.frames import hand_back, set_aside, text_or_empty
+from holdfast.llm.frames import WORD, hand_back, set_aside, text_or_empty
 from holdfast.llm.squares import Run, SquareCatchers
 
 _FOUND = "n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+_CUT = "rest string, spans array<struct<start: bigint, end: bigint>>"
 
 
 def find_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6, text: str = "text") -> DataFrame:
@@ -25,15 +29,13 @@ def find_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6
     Repeated rows get the same result. An empty table stays empty, and a given column passes through unless an added
     one has its name.
     """
-    if min_repeats < 2:
-        raise ValueError(f"a run repeats its period at least twice, not {min_repeats} times")
+    _check_repeats(min_repeats)
     kind = to_arrow_type(StructType.fromDDL(_FOUND))
 
     def search(content: bytes) -> tuple[int, list[Run], bytes]:
-        words, catchers = content.split(), SquareCatchers()
-        catchers.extend(words)
-        runs = [run for run in catchers.runs() if run.length >= max(min_words, min_repeats * run.period)]
-        return len(words), runs, b" ".join(_without_repeats(words, runs))
+        words = content.split()
+        runs = _long_runs(words, min_repeats, min_words)
+        return len(words), runs, b" ".join(chain.from_iterable(words[gap] for gap in _gaps(_repeats(runs))))
 
     def search_all(texts: pa.Array) -> pa.Array:
         return pa.array(map(search, texts.cast(pa.large_binary()).to_pylist()), kind)
@@ -42,6 +44,33 @@ def find_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6
     return hand_back(found.select("*", "found.*"), docs, *kind.names)
 
 
+def cut_periodic_runs(docs: DataFrame, min_repeats: int = 4, min_words: int = 6, text: str = "text") -> DataFrame:
+    """Replace each text by one without its loops, and add the spans that were `removed`, in code points of the old one.
+
+    The same words go as in `find_periodic_runs`, each with the white space before it. All else stays as it was,
+    lines and indentation included, so a text without a run is unchanged. Spans exclude their end and never touch.
+
+    A null text stays null and an empty one empty, with no spans. Long texts, repeated rows, empty tables and given
+    columns are treated as in `find_periodic_runs`.
+    """
+    _check_repeats(min_repeats)
+    kind = to_arrow_type(StructType.fromDDL(_CUT))
+
+    def cut(content: bytes) -> tuple[str | None, list[tuple[int, int]]]:
+        if not (runs := _long_runs(content.split(), min_repeats, min_words)):
+            return None, []
+        whole = content.decode()
+        word_ends = [word.end() for word in re.finditer(WORD, whole)]
+        spans = [(word_ends[first - 1], word_ends[end - 1]) for first, end in _repeats(runs)]
+        return "".join(whole[gap] for gap in _gaps(spans)), spans
+
+    def cut_all(texts: pa.Array) -> pa.Array:
+        return pa.array(map(cut, texts.cast(pa.large_binary()).to_pylist()), kind)
+
+    found = docs.withColumn("removed", by_chunk(cut_all, _CUT, text_or_empty(text)))
+    return found.withColumns({text: F.coalesce("removed.rest", text), "removed": F.col("removed.spans")})
+
+
 def strongest_run(runs: Column | str) -> Column:
     """The run with the most periods, compared exactly; of those that tie the first, and null if there is none."""
 
@@ -51,9 +80,28 @@ def strongest_run(runs: Column | str) -> Column:
     return F.aggregate(runs, F.get(runs, 0), stronger)
 
 
-def _without_repeats(words: list[bytes], runs: list[Run]) -> list[bytes]:
-    kept, reached = [], 0
+def _check_repeats(min_repeats: int) -> None:
+    if min_repeats < 2:
+        raise ValueError(f"a run repeats its period at least twice, not {min_repeats} times")
+
+
+def _long_runs(words: list[bytes], min_repeats: int, min_words: int) -> list[Run]:
+    catchers = SquareCatchers()
+    catchers.extend(words)
+    return [run for run in catchers.runs() if run.length >= max(min_words, min_repeats * run.period)]
+
+
+def _repeats(runs: list[Run]) -> list[tuple[int, int]]:
+    """The maximal stretches of words that runs hold after their first period, in order."""
+    stretches = []
     for first, end in sorted((run.start + run.period, run.start + run.length) for run in runs):
-        kept += words[reached:first]
-        reached = max(reached, end)
-    return kept + words[reached:]
+        if stretches and first <= stretches[-1][1]:
+            first, reached = stretches.pop()
+            end = max(end, reached)
+        stretches.append((first, end))
+    return stretches
+
+
+def _gaps(spans: list[tuple[int, int]]) -> list[slice]:
+    """What lies before, between and after ordered spans."""
+    return list(map(slice, [0, *(end for _, end in spans)], [*(start for start, _ in spans), None]))

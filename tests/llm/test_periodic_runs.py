@@ -1,11 +1,11 @@
 """Square catching and the runs that come of it, against trying every period at every place."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 
-from holdfast.llm.periodic_runs import find_periodic_runs, strongest_run
+from holdfast.llm.periodic_runs import cut_periodic_runs, find_periodic_runs, strongest_run
 from holdfast.llm.squares import Run, SquareCatchers
 from tests.comparison import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
@@ -86,3 +86,18 @@ def test_a_very_long_period_is_found_and_the_first_of_equally_strong_runs_wins(s
     found = find_periodic_runs(documents(spark, texts)).withColumn("best", strongest_run("runs"))
     assert rows(found, "doc_id", "best") == [(0, (1, 120_000, 30_000)), (1, (0, 12, 2)), (2, (12, 19, 3)), (3, None)]
     assert found.where("doc_id = 0").first().collapsed == f"start {passage}"
+
+
+def test_cutting_drops_the_words_of_a_plain_search_and_keeps_the_layout(spark):
+    texts = ["Título\n\n  😀 go\tgo go\ngo go go\n    end \n", "  clean\n\ttext\n", *ODD_TEXTS]
+    texts += ["\n ".join(loops_within_loops(n // 2)) for n in range(20)]
+    cut = without_clashes(cut_periodic_runs(with_clashes(documents(spark, texts))))
+    found = [row[1:] for row in rows(cut, "doc_id", "text", "removed")]
+    assert found[:2] == [("Título\n\n  😀 go\n    end \n", [(14, 29)]), (texts[1], [])]
+    for text, (rest, spans) in zip(texts, found, strict=True):
+        words = [word.decode() for word in (text or "").encode().split()]
+        runs, gone = plain_runs(words, 4, 6), {place for span in spans for place in range(*span)}
+        assert rest == (text and "".join(char for place, char in enumerate(text) if place not in gone))
+        assert b" ".join((rest or "").encode().split()).decode() == plain_collapse(words, runs)
+        assert all(one.end < other.start for one, other in pairwise(spans))
+    assert cut_periodic_runs(documents(spark, [])).count() == 0
