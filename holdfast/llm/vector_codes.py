@@ -12,12 +12,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.chunks import cut_bytes, ranges, records
 from holdfast.llm.dual_tree import assign
 from holdfast.llm.frames import constant, hand_back, id_or_last, set_aside
+from holdfast.sources.tables import Table
 
 MAX_ENTRIES = 256
 _BLOCK_COMPONENTS = 1 << 18
@@ -30,6 +31,18 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "Codebooks":
+        """The codebooks that were last saved at this location."""
+        saved = Table(spark, location).read().first()
+        return cls(np.array(saved.components, np.int64).reshape(saved.shape), saved.scale)
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Publish the codebooks as a table of one row, so that later jobs can decode these codes and add to them."""
+        shape = constant(list(self.entries.shape), "array<int>").alias("shape")
+        components = constant(self.entries.ravel().tolist(), "array<bigint>").alias("components")
+        Table(spark, location).replace(spark.range(1).select(F.lit(self.scale).alias("scale"), shape, components))
+
     def blocks(self, vectors: pa.Array) -> Iterator[np.ndarray]:
         """Usable vectors, a bounded number at a time, as whole numbers shaped (part, vector, component)."""
         parts, _, width = self.entries.shape
@@ -75,6 +88,22 @@ def fit_codebooks(
     return codebooks
 
 
+def refine_codebooks(vectors: DataFrame, codebooks: Codebooks, rounds: int = 1, vector: str = "embedding") -> Codebooks:
+    """Adapt fitted `codebooks` to all usable `vectors` by up to so many more `rounds`, ending once no entry moves.
+
+    Entries keep their numbers, but a code made before stands for the old entries. Odd and repeated rows count as in
+    `fit_codebooks`, and a vector that is longer than the codebooks allow is an error. An empty table changes nothing.
+    """
+    if rounds < 0:
+        raise ValueError(f"the number of rounds cannot be {rounds}")
+    usable = vectors.select(F.col(vector).alias("vector")).where(_is_usable("vector"))
+    for _ in range(rounds if codebooks.entries.size else 0):
+        before, codebooks = codebooks, _lloyd_round(usable, codebooks)
+        if np.array_equal(before.entries, codebooks.entries):
+            break
+    return codebooks
+
+
 def encode_vectors(vectors: DataFrame, codebooks: Codebooks, vector: str = "embedding") -> DataFrame:
     """The rows with a usable vector, with its `code` and its `error`, the summed squared distances to its entries.
 

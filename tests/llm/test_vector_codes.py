@@ -7,7 +7,7 @@ import pytest
 
 from holdfast.llm import queries
 from holdfast.llm.dual_tree import assign
-from holdfast.llm.vector_codes import encode_vectors, fit_codebooks
+from holdfast.llm.vector_codes import Codebooks, encode_vectors, fit_codebooks, refine_codebooks
 from tests.comparison import rows
 from tests.fleet import frame, write_rows
 from tests.llm.corpus import assert_agrees_with_sql, with_clashes, without_clashes
@@ -74,6 +74,19 @@ def test_few_vectors_are_their_own_entries_null_labels_are_one_group_and_none_gi
     assert report("more", [*range(0, 640, 10), 633])[-2:] == [(63, "3f" * 16, 16, 80), (64, "3f" * 16, 64, 80)]
 
 
+def test_a_fit_that_is_saved_loaded_and_refined_equals_one_that_went_on(spark, out):
+    components = np.random.default_rng(2).normal(0, 1, (120, 6)).astype(np.float32).tolist()
+    vectors = with_clashes(frame(spark, VECTORS, [*enumerate(components), (-1, None), (-2, [math.nan])]))
+    begun, whole = (fit_codebooks(vectors, parts=3, entries=5, rounds=rounds, scale=100) for rounds in (1, 2))
+    begun.save(spark, out.location)
+    refined = refine_codebooks(vectors, Codebooks.load(spark, out.location))
+    assert np.array_equal(refined.entries, whole.entries) and not np.array_equal(refined.entries, begun.entries)
+    assert np.array_equal(refine_codebooks(vectors.limit(0), whole, rounds=1000).entries, whole.entries)
+
+    fit_codebooks(vectors.limit(0)).save(spark, out.location)
+    assert Codebooks.load(spark, out.location).entries.shape == (16, 0, 1)
+
+
 def test_what_cannot_be_exact_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         fit_codebooks(frame(spark, VECTORS, [(1, [1e30])]))
