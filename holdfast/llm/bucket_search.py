@@ -1,14 +1,14 @@
-"""Finding the likely links inside buckets whose members are alike but not all linked, such as pages of one template.
+"""Finding every link inside buckets whose members are alike but not all linked, such as pages of one template.
 
-Each member gets a longer BagMinHash signature. A crowded bucket is split by further components of it, in several
-independent ways, until few members of any part lie outside its largest group. A pair at the threshold stays together
-in more than one part on average, so it is hardly ever lost, while less similar pairs thin out with every level.
-Inside a part, two bits of each component are compared, and only the pairs that agree about often enough come out.
+A bucket is dealt into blocks, and every two blocks that can hold members of different groups meet in a tile. A
+crowded bucket thus gives more tiles rather than larger ones. Inside a tile, members are compared by sketches in which
+each element of a bag flips one bit (the bitmap filter of Sandes, Teodoro and Melo). Shared elements cancel out, so two
+sketches never differ in more bits than their bags do in elements, and no pair that reaches the threshold is ruled out.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,47 +16,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.bag_minhash import signatures
-from holdfast.llm.chunks import cut_bytes, flat_bytes, records
+from holdfast.llm.chunks import by_chunk, cut_bytes, flat_bytes, offsets_of, ranges, scramble
 from holdfast.operators.joins import lookup
 from holdfast.session import materialize
 
-COMPONENTS = 1024
-SPLIT_COMPONENTS = 3
-MAX_LEVELS = 24
-# A bucket is split in so many ways that a pair at the threshold expects to stay together in this many parts. At 0.8
-# it then survives any number of levels with probability 0.79, and is lost from all of 32 bands in 6 of 10,000 cases.
-_SURVIVING_PARTS = 1.5
-# A pair at the threshold fails the comparison of signatures in about 5 of 100,000 cases.
-_DEVIATIONS = 4
-_BAGS_AT_ONCE = 64
+_BITS_PER_ELEMENT = 4
+# Sketches are as wide as a power of two in this range. One that is narrow for its bag only rules out fewer pairs.
+_SKETCH_BITS = (64, 1 << 18)
+_WORDS_AT_ONCE = 1 << 17
+# Keeps a pair that lies exactly on the threshold from being lost to rounding.
+_SLACK = 1e-5
 _PAIR = "src binary, dst binary, src_group binary, dst_group binary"
 
 
 def likely_pairs(members: DataFrame, threshold: float, block: int) -> DataFrame:
-    """The distinct pairs of members that share a bucket, lie in different groups and may reach the `threshold`.
+    """All distinct pairs of members that share a bucket, lie in different groups and reach the `threshold`.
 
-    A member has a `node`, its group as `component`, its `bag` of distinct elements and its `buckets`. No task compares
-    much more than two blocks of them at a time.
+    Some that fall short of it come out too, so verify them. A member has a `node`, its group as `component`, its `bag`
+    of distinct elements and its `buckets`. No task compares much more than two blocks of them at a time.
     """
-    signed = members.withColumn("signature", F.arrow_udf(_sign, "forks binary, sketch binary")("bag"))
-    signed = materialize(signed.select("node", "component", "buckets", "signature.*"))
-    ways = math.ceil(_SURVIVING_PARTS / threshold**SPLIT_COMPONENTS)
-    levels = min(MAX_LEVELS, COMPONENTS // SPLIT_COMPONENTS // ways)
-    rows, parts = signed.select("node", "component", F.explode("buckets").alias("bucket")), []
-    for level in range(levels + 1):
-        rows = materialize(_in_mixed_buckets(rows))
-        crowded = (F.col("outsiders") > block) & F.lit(level < levels)
-        parts.append(_in_blocks(rows.where(~crowded), block))
-        if rows.where(crowded).isEmpty():
-            break
-        forks = [F.substring("forks", level * ways + way + 1, 1) for way in range(ways)]
-        keys = F.array(*[F.xxhash64("bucket", F.lit(way), fork) for way, fork in enumerate(forks)])
-        rows = rows.where(crowded).join(signed.select("node", "forks"), "node")
-        rows = rows.select("node", "component", F.explode(keys).alias("bucket"))
-    sketched = lookup(reduce(DataFrame.union, parts), signed.select("node", "component", "sketch"), "node", "inner")
-    blocks = sketched.groupBy("part").agg(F.collect_list(F.struct("node", "component", "is_outsider", "sketch")))
-    return blocks.mapInArrow(partial(_compare, threshold), _PAIR).distinct()
+    sketch = by_chunk(_sketches, "binary", "bag").alias("sketch")
+    sketched = materialize(members.select("node", "component", "buckets", F.size("bag").alias("size"), sketch))
+    rows = sketched.select("node", "component", F.explode("buckets").alias("bucket"))
+    placed = lookup(_in_tiles(_in_mixed_buckets(rows), block), sketched.drop("buckets"), "node", "inner")
+    member = F.struct("node", "component", "is_left", "is_right", "size", "sketch")
+    tiles = placed.groupBy("tile").agg(F.collect_list(member))
+    return tiles.mapInArrow(partial(_compare, threshold), _PAIR).distinct()
 
 
 def _in_mixed_buckets(rows: DataFrame) -> DataFrame:
@@ -67,53 +52,75 @@ def _in_mixed_buckets(rows: DataFrame) -> DataFrame:
     return lookup(rows, mixed, "bucket", "inner")
 
 
-def _in_blocks(rows: DataFrame, block: int) -> DataFrame:
-    """Deal each bucket's largest group into blocks, as its members need not meet, and add the outsiders to all."""
-    blocks, is_outsider = F.ceil(F.col("largest.count") / block), F.col("component") != F.col("largest.component")
-    everywhere, somewhere = F.sequence(F.lit(0), blocks - 1), F.array(F.pmod(F.xxhash64("node"), blocks))
-    dealt = rows.withColumn("place", F.explode(F.when(is_outsider, everywhere).otherwise(somewhere)))
-    return dealt.select("node", is_outsider.alias("is_outsider"), F.xxhash64("bucket", "place").alias("part"))
+def _in_tiles(rows: DataFrame, block: int) -> DataFrame:
+    """Deal a bucket into blocks, the outsiders' first, and put each of those on the left of a tile with each later one.
 
-
-def _sign(bags: pa.Array) -> pa.Array:
-    """`forks` has a byte for each few components, and `sketch` the lowest and then the next bit of every component."""
-
-    def sign(some: pa.Array) -> np.ndarray:
-        bag = np.repeat(np.arange(len(some)), some.value_lengths().to_numpy())
-        # Other elements give other random points, so these components are independent of the bands.
-        return signatures(bag, ~some.flatten().to_numpy().view(np.uint64), np.ones(len(bag)), len(some), COMPONENTS)
-
-    def as_binary(table: np.ndarray) -> pa.Array:
-        return cut_bytes(table.astype(np.uint8).ravel(), np.arange(len(table) + 1) * table.shape[1])
-
-    def condense(signature: np.ndarray) -> pa.Array:
-        forks = np.add.reduceat(signature, np.arange(0, COMPONENTS, SPLIT_COMPONENTS), axis=1)
-        bits = np.hstack([signature & 1, signature & 2])
-        return records(forks=as_binary(forks), sketch=as_binary(np.packbits(bits > 0, axis=1)))
-
-    starts = range(0, len(bags), _BAGS_AT_ONCE)
-    return pa.concat_arrays([condense(sign(bags[start : start + _BAGS_AT_ONCE])) for start in starts])
+    The blocks of the largest group need not meet. A left block meets itself in its tile with the last block.
+    """
+    outer, inner = (F.ceil(F.col(count) / block) for count in ("outsiders", "largest.count"))
+    is_outsider, draw, last = F.col("component") != F.col("largest.component"), F.xxhash64("node"), outer + inner - 1
+    own, other = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner)), F.col("other")
+    others = F.sequence(F.lit(0), F.when(is_outsider, last).otherwise(outer - 1))
+    # A crowded bucket's rows are spread over the tasks before they are multiplied.
+    met = rows.repartition("node").withColumn("other", F.explode(others)).where(own != other)
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    is_right = (own > other) | (other == last)
+    return met.select("node", tile.alias("tile"), (own < other).alias("is_left"), is_right.alias("is_right"))
+
+
+def _sketches(bags: pa.Array) -> pa.Array:
+    sizes = bags.value_lengths().to_numpy().astype(np.int64)
+    bits = 1 << np.ceil(np.log2(np.clip(_BITS_PER_ELEMENT * sizes, *_SKETCH_BITS))).astype(np.int64)
+    starts, hashes = offsets_of(bits), scramble(bags.flatten().to_numpy().astype(np.uint64)).view(np.int64)
+    flipped = np.repeat(starts[:-1], sizes) + (hashes & np.repeat(bits - 1, sizes))
+    data = np.zeros(starts[-1] // 8, np.uint8)
+    np.bitwise_xor.at(data, flipped >> 3, (1 << (flipped & 7)).astype(np.uint8))
+    return cut_bytes(data, starts // 8)
+
+
+class _Sketches:
+    """The sketches of some members and the sizes of their bags. Members are named by their numbers."""
+
+    def __init__(self, sketches: pa.Array, sizes: pa.Array):
+        data, offsets = flat_bytes(sketches)
+        self.words, self.starts, self.widths = data.view(np.uint64), offsets[:-1] // 8, np.diff(offsets) // 8
+        self.sizes = sizes.to_numpy().astype(np.int64)
+
+    def close_pairs(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
+        """Two rows: the `left` and `right` member of each pair whose sketches leave the `threshold` within reach."""
+        found, differing = [np.empty((2, 0), np.int64)], (1 - threshold) / (1 + threshold)
+        for some, others in product(self._by_width(left), self._by_width(right)):
+            width = min(self.widths[some[0]], self.widths[others[0]])
+            own, theirs = self._folded(some, width), self._folded(others, width)
+            step = max(_WORDS_AT_ONCE // theirs.size, 1)
+            for rows in (slice(start, start + step) for start in range(0, len(some), step)):
+                distance = np.bitwise_count(own[rows, None] ^ theirs).sum(axis=2, dtype=np.uint32)
+                allowed = differing * (self.sizes[some[rows], None] + self.sizes[others]) + _SLACK
+                first, second = np.nonzero(distance <= allowed)
+                found.append(np.stack([some[rows][first], others[second]]))
+        return np.hstack(found)
+
+    def _by_width(self, members: np.ndarray) -> list[np.ndarray]:
+        widths = self.widths[members]
+        return [members[widths == width] for width in set(widths.tolist())]
+
+    def _folded(self, members: np.ndarray, width: int) -> np.ndarray:
+        """Equally wide sketches as they would be had they been made `width` words wide."""
+        words = self.words[ranges(self.starts[members], self.widths[members])]
+        return np.bitwise_xor.reduce(words.reshape(len(members), -1, width), axis=1)
 
 
 def _compare(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    differing = 3 / 4 * (1 - threshold)
-    allowed = COMPONENTS * differing + _DEVIATIONS * math.sqrt(COMPONENTS * differing * (1 - differing))
     for batch in filter(len, batches):
-        members, ends = batch[1].flatten(), np.cumsum(batch[1].value_lengths().to_numpy())
-        node, component, is_outsider, sketch = members.flatten()
-        group, is_outsider = component.dictionary_encode().indices.to_numpy(), np.array(is_outsider)
-        words = flat_bytes(sketch)[0].view(np.uint64).reshape(len(members), 2, -1).transpose(2, 1, 0).copy()
-        pairs = []
-        for start, end in zip([0, *ends], ends):
-            left, right = start + np.flatnonzero(is_outsider[start:end])[:, None], np.arange(start, end)
-            distance = np.zeros((len(left), len(right)), np.uint16)
-            for low, high in words:
-                distance += np.bitwise_count(low[left] ^ low[right] | high[left] ^ high[right])
-            is_new = (group[left] != group[right]) & (~is_outsider[right] | (left < right))
-            first, second = np.nonzero(is_new & (distance <= allowed))
-            pairs.append(np.stack([left[first, 0], right[second]]))
-        src, dst = np.hstack(pairs)
-        in_order = np.array(pc.less(node.take(src), node.take(dst)), bool)
-        src, dst = np.where(in_order, src, dst), np.where(in_order, dst, src)
-        columns = [column.take(end) for column in (node, component) for end in (src, dst)]
-        yield pa.record_batch(columns, ["src", "dst", "src_group", "dst_group"])
+        node, component, is_left, is_right, size, sketch = batch[1].flatten().flatten()
+        group, sketches = component.dictionary_encode().indices.to_numpy(), _Sketches(sketch, size)
+        is_left, is_right = np.array(is_left), np.array(is_right)
+        for start, end in pairwise(offsets_of(batch[1].value_lengths().to_numpy())):
+            left, right = (start + np.flatnonzero(side[start:end]) for side in (is_left, is_right))
+            src, dst = pairs = sketches.close_pairs(left, right, threshold)
+            src, dst = pairs[:, (group[src] != group[dst]) & (~is_left[dst] | (src < dst))]
+            if len(src):
+                in_order = np.array(pc.less(node.take(src), node.take(dst)), bool)
+                src, dst = np.where(in_order, src, dst), np.where(in_order, dst, src)
+                columns = [column.take(side) for column in (node, component) for side in (src, dst)]
+                yield pa.record_batch(columns, ["src", "dst", "src_group", "dst_group"])

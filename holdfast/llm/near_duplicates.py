@@ -3,8 +3,8 @@
 Equal texts count as one. Each text gets a BagMinHash signature, and texts that agree in a band of it share a
 bucket. A bucket's members are verified against its most central one only, which settles a group of near copies
 with one comparison per member. Where that leaves members of a bucket in different groups, those that share too few
-shingles with another group are done. For the others the bucket is searched by longer signatures, in `bucket_search`.
-No bucket is capped, and only pairs whose signatures nearly agree are given their bags.
+shingles with another group are done. For the others the whole bucket is searched, in `bucket_search`.
+No link within a bucket is lost, however crowded, and only pairs whose sketches nearly agree are given their bags.
 """
 
 from dataclasses import dataclass
@@ -35,8 +35,8 @@ class Similarity:
 
     They are linked if the weighted Jaccard similarity of their shingles of `words` words, each counted as often
     as it occurs, is at least `threshold`. A pair of similarity s shares no bucket with probability
-    (1 - s ** band_size) ** bands: by default 6 in 100,000 at 0.8, and 3 in 10 million at 0.85. A bucket in which
-    more than a `block` of texts lie outside the largest group is split by further components.
+    (1 - s ** band_size) ** bands: by default 6 in 100,000 at 0.8, and 3 in 10 million at 0.85. Buckets are searched
+    in tiles of about `block` by `block` texts, which sizes the tasks and has no effect on the result.
     """
 
     threshold: float = 0.8

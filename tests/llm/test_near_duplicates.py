@@ -9,6 +9,7 @@ import pytest
 
 from holdfast.llm import near_duplicates, queries
 from holdfast.llm.bag_minhash import signatures
+from holdfast.llm.bucket_search import likely_pairs
 from holdfast.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.comparison import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, without_clashes
@@ -120,6 +121,18 @@ def test_splitting_crowded_buckets_loses_no_link_just_above_the_threshold(spark)
     assert rows(found, "doc_id", "class_id", "class_size") == classes_by_brute_force(pages + twins)
 
 
+@pytest.mark.parametrize("block", [7, 1024])
+def test_every_pair_on_the_threshold_is_found_in_its_only_bucket_however_crowded(spark, block):
+    def member(pair, side):
+        node, bag = bytes([pair, side]), [1000 * pair + element for element in range((4 + side) * (pair + 1))]
+        return node, b"largest" if side and pair % 3 == 0 else node, bag, [1]
+
+    members = [member(pair, side) for pair in range(90) for side in (0, 1)]
+    members = spark.createDataFrame(members, "node binary, component binary, bag array<bigint>, buckets array<bigint>")
+    found = sorted((bytes(pair.src), bytes(pair.dst)) for pair in likely_pairs(members, 0.8, block).collect())
+    assert found == [(bytes([pair, 0]), bytes([pair, 1])) for pair in range(90)]
+
+
 def test_odd_texts_and_ids_with_clashing_columns(spark):
     long = prose(1, 200_000)
     texts = [*ODD_TEXTS, long, long + " more", "one", "lone", "lone"]
