@@ -104,17 +104,18 @@ def alongside(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[Non
         step.result()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, split_by: str | None = None) -> DataFrame:
     """Compute `rows` once and continue from a Parquet copy in the shared folder.
 
     The copy outlives any executor, and its true size guides the planning of later joins. The shuffle files that
     led to it are freed at once, so the disk holds those of one step rather than those of a whole job. The copy
-    belongs to the session `reader`, by default that of `rows`.
+    belongs to the session `reader`, by default that of `rows`. Each of the few values of the column `split_by`
+    gets files of its own, so that a filter on it plans its tasks from those files alone.
     """
     spark = reader or rows.sparkSession
     folder = _new_folder(spark)
     with _freeing_shuffles(rows.sparkSession):
-        rows.write.options(**NO_SUCCESS_FILE).parquet(f"{folder.location}/rows")
+        rows.write.options(**NO_SUCCESS_FILE).parquet(f"{folder.location}/rows", partitionBy=split_by)
     copy = spark.read.schema(rows.schema).parquet(f"{folder.location}/rows")
     _copies[copy] = folder
     return copy

@@ -148,12 +148,16 @@ class Memory:
             # Computing the batch commits the state store, so that happens exactly once, even if the rest is skipped.
             seen = Observation()
             counted = batch.observe(seen, F.count("_row").alias("rows"), F.max("_version").alias("version"))
-            batch = materialize(counted, self.out.spark)
+            # This session is the query's own. With several writers allowed, Spark splits the copy without sorting it.
+            batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "3")
+            kind = F.when(F.isnull("_row"), "found").otherwise("row")
+            batch = materialize(counted.withColumn("kind_of_entry", kind), self.out.spark, split_by="kind_of_entry")
             journal.mark_absorbed(seen.get["version"] or 0, batch_id)
             is_done = any(entry.batch_id == batch_id for entry in journal.waiting)
             if not is_done and (seen.get["rows"] or batch_id == 0):
-                rows = batch.where("_row IS NOT NULL").select("_row.*")
-                updates = process(rows, self._known(rows, batch, journal, schema), f"batch-{batch_id}")
+                rows = batch.where("kind_of_entry = 'row'").select("_row.*")
+                known = self._known(rows, batch.where("kind_of_entry = 'found'"), journal, schema)
+                updates = process(rows, known, f"batch-{batch_id}")
                 journal.append(updates.select(*self.keys, *self._times, "value"), batch_id)
 
         writer = both.writeStream.outputMode("update").foreachBatch(run)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from holdfast.operators.timeline import MIN_TASKS
 from holdfast.session import NO_SUCCESS_FILE, STATE_STORE, session_with
 from holdfast.sources.batches import position_number
 from holdfast.sources.folders import Folder, ScratchFolder
@@ -23,6 +24,8 @@ DELIVERIES = 3
 BATCH_BYTES = 4 << 30
 FILES_PER_BATCH = 64
 MIN_FILE_BYTES = 16 << 10
+# Less input than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 << 10
 
 
 class Feed(NamedTuple):
@@ -133,7 +136,17 @@ def replay(
         consume()
         return
     size = share * sum(Folder(out.spark, table_location(data_dir, feed.table)).size() for feed in feeds)
-    files = math.ceil(size / max(batch_bytes / FILES_PER_BATCH, MIN_FILE_BYTES))
+    files = _file_count(out.spark, size, deliveries, batch_bytes)
     with closing(inbox.deliver(lacking, files, deliveries)) as pauses:
         for _ in pauses:
             consume()
+
+
+def _file_count(spark: SparkSession, size: float, deliveries: int, batch_bytes: int) -> int:
+    """Into how many files `size` bytes are cut, so that batches come out even and each has a file for every core.
+
+    A file of a single row group is written and read by one task, and so is every copy that a batch makes of it.
+    """
+    batches = max(deliveries, math.ceil(size / batch_bytes))
+    tasks = min(max(spark.sparkContext.defaultParallelism, MIN_TASKS), int(size / batches / MIN_TASK_BYTES))
+    return max(batches * tasks, math.ceil(size / max(batch_bytes / FILES_PER_BATCH, MIN_FILE_BYTES)))

@@ -71,15 +71,16 @@ class CheckpointService:
         rows = lookup(batch.drop("operator_states"), jobs.select("job_id", "position", "life"), "job_id")
         rows = rows.where(F.isnull("position") | (position > F.col("position"))).drop("position")
         fresh = materialize(lookup_with_default(rows, self.limits, "job_id", "retention", DEFAULT_RETENTION))
-        barred = fresh.where("retention < 1").select(*_POSITION)
+        barred = materialize(fresh.where("retention < 1").select(*_POSITION))
         self.refused.append_compacting(batch.join(barred, _POSITION, "left_semi").distinct(), label)
 
         events = materialize(_replay(fresh.where("retention >= 1"), jobs))
-        held_before = jobs.join(events.select("job_id").distinct(), "job_id").select(*_LIFE, F.inline("pointers"))
-        lives = _summarize(events)
+        summaries = materialize(_summarize(events))
+        lives, limits = summaries.drop("retention"), summaries.select("job_id", "retention").distinct()
+        held_before = jobs.join(limits, "job_id").select(*_LIFE, F.inline("pointers"))
         candidates = events.where("NOT is_call").withColumn("payload_id", checkpoint_payload_id())
         candidates = held_before.unionByName(candidates, allowMissingColumns=True).select(*_LIFE, *_HELD)
-        held = within_limits(candidates, _LIFE, events.select("job_id", "retention").distinct())
+        held = within_limits(candidates, _LIFE, limits)
         held = materialize(held.join(lives.select(*_LIFE, F.isnull("end_seq").alias("stays")), _LIFE))
 
         lives = materialize(_with_holdings(lives, self._with_payloads_stored(held, batch, label)))
@@ -111,6 +112,7 @@ def _summarize(events: DataFrame) -> DataFrame:
         F.max(position).alias("position"),
         F.max(F.when(F.col("ends_life"), F.col("seq"))).alias("end_seq"),
         F.max_by("next_id", position).alias("next_id"),
+        F.max("retention").alias("retention"),
     )
 
 
@@ -129,5 +131,7 @@ def _job_states(fresh: DataFrame, jobs: DataFrame, lives: DataFrame) -> DataFram
     """What to remember of each job that had new rows. Of a refused one, only the position moves."""
     upcoming = lives.withColumn("life", F.col("life") + F.isnotnull("end_seq").cast("int")).select(*jobs.columns)
     last = latest_rows(jobs.unionByName(upcoming), "job_id", "position").drop("position")
-    reached = fresh.groupBy("job_id").agg(F.max(F.struct(*_POSITION)).alias("position"))
+    unplayed = fresh.where("retention < 1 OR retention IS NULL").select("job_id", F.struct(*_POSITION))
+    positions = lives.select("job_id", "position").union(unplayed)
+    reached = positions.groupBy("job_id").agg(F.max("position").alias("position"))
     return reached.join(last, "job_id", "left").withColumn("value", F.struct(*jobs.columns[1:]))
