@@ -44,7 +44,7 @@ class Advance(NamedTuple):
 
     def settles(self, time: Column) -> Column:
         """Whether this very move settles the time."""
-        return epoch_micros(time).between(self.start, self.end - 1)
+        return (time >= from_epoch_micros(F.lit(self.start))) & (time < from_epoch_micros(F.lit(self.end)))
 
 
 def held(rows: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -148,7 +148,7 @@ class SettlingStream(ABC):
         earlier = [other for other in self.pending.labels() if other and other != label]
         counts = is_timely(self.max_delay)
         if earlier:
-            counts &= epoch_micros(F.col("ts")) >= _frontier_in(earlier[-1])
+            counts &= F.col("ts") >= from_epoch_micros(F.lit(_frontier_in(earlier[-1])))
         self.set_aside.append_compacting(batch.where(~counts), label)
         return batch.where(counts), label
 
@@ -156,6 +156,8 @@ class SettlingStream(ABC):
     def _advance(self, arriving: DataFrame, label: str) -> None:
         if self.pending.has(label):
             return
+        # Every pass over a batch would decode all of its columns and judge its times again.
+        arriving = materialize(arriving)
         rows = arriving.unionByName(self.pending.read(like=arriving))
         results, summaries = self._settle_until(rows, _frontier_in(label))
         self.results.append_compacting(results, label)

@@ -4,11 +4,13 @@ from hashlib import sha512
 
 from pyspark.sql.types import LongType
 
+from holdfast.sources.inputs import SCHEMAS
 from holdfast.sources.tables import Outputs
-from holdfast.streaming.memory import Memory
+from holdfast.streaming.event_time import LapsedSessions
+from holdfast.streaming.memory import Memory, catch_up
 from holdfast.streaming.replay import Feed, replay
 from tests.comparison import rows
-from tests.fleet import write_tables
+from tests.fleet import at, beats_of, stream_of, write_tables
 
 
 def long_name(number):
@@ -31,3 +33,10 @@ def test_a_keyed_batch_is_shared_among_tasks_however_many_partitions_the_state_h
     memory = Memory(out, "job_id", LongType())
     replay(data_dir, out, [Feed("counter_calls", "seq")], lambda calls: memory.writer(calls, process), deliveries=1)
     assert len(shares) == 1 and shares[0] < 0.5
+
+
+def test_sessions_pass_over_a_batch_of_heartbeats_at_most_three_times(spark, tmp_path, out):
+    job, beats = LapsedSessions(out), beats_of("a", 0, 10, 10, 21, 5000)
+    query = catch_up(job.writer(stream_of(spark, tmp_path / "beats", SCHEMAS["heartbeats"], [beats])))
+    assert rows(job.results.read(), "started_at", "beats") == [(at(0), 2), (at(21), 1)]
+    assert sum(batch.numInputRows for batch in query.recentProgress) <= 3 * len(beats)
