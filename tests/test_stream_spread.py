@@ -4,12 +4,13 @@ from hashlib import sha512
 
 from pyspark.sql.types import LongType
 
+from holdfast import streaming
 from holdfast.sources.inputs import SCHEMAS
 from holdfast.sources.tables import Outputs
 from holdfast.streaming.event_time import LapsedSessions
 from holdfast.streaming.memory import Memory, catch_up
 from holdfast.streaming.replay import Feed, replay
-from tests.comparison import rows
+from tests.comparison import assert_matches_sql, rows
 from tests.fleet import at, beats_of, stream_of, write_tables
 
 
@@ -40,3 +41,17 @@ def test_sessions_pass_over_a_batch_of_heartbeats_at_most_three_times(spark, tmp
     query = catch_up(job.writer(stream_of(spark, tmp_path / "beats", SCHEMAS["heartbeats"], [beats])))
     assert rows(job.results.read(), "started_at", "beats") == [(at(0), 2), (at(21), 1)]
     assert sum(batch.numInputRows for batch in query.recentProgress) <= 3 * len(beats)
+
+
+def test_liveness_shares_a_delivery_of_heartbeats_among_tasks(spark, tmp_path, monkeypatch):
+    shares, admit, job = [], LapsedSessions.admit, streaming.stream_holder_liveness
+
+    def recording(self, timely):
+        shares.append(largest_task_share(timely))
+        return admit(self, timely)
+
+    monkeypatch.setattr(LapsedSessions, "admit", recording)
+    beats = [beat for n in range(20_000) for beat in beats_of(f"h{n // 1000}", n, host=long_name(n))]
+    data_dir = write_tables(tmp_path, heartbeats=beats)
+    assert assert_matches_sql(job(spark, data_dir, deliveries=1), job, data_dir) == 20
+    assert len(shares) == 1 and shares[0] < 0.5
