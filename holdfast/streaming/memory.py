@@ -156,7 +156,7 @@ class Memory:
             is_done = any(entry.batch_id == batch_id for entry in journal.waiting)
             if not is_done and (seen.get["rows"] or batch_id == 0):
                 rows = batch.where("kind_of_entry = 'row'").select("_row.*")
-                known = self._known(rows, batch.where("kind_of_entry = 'found'"), journal, schema)
+                known = materialize(self._known(rows, batch.where("kind_of_entry = 'found'"), journal, schema))
                 updates = process(rows, known, f"batch-{batch_id}")
                 journal.append(updates.select(*self.keys, *self._times, "value"), batch_id)
 

@@ -1,5 +1,6 @@
 """A batch is shared among the cores, and its rows are passed over only a few times."""
 
+from datetime import timedelta
 from hashlib import sha512
 
 from pyspark.sql.types import LongType
@@ -7,11 +8,12 @@ from pyspark.sql.types import LongType
 from holdfast import streaming
 from holdfast.sources.inputs import SCHEMAS
 from holdfast.sources.tables import Outputs
+from holdfast.streaming import ordered
 from holdfast.streaming.event_time import LapsedSessions
 from holdfast.streaming.memory import Memory, catch_up
 from holdfast.streaming.replay import Feed, replay
 from tests.comparison import assert_matches_sql, rows
-from tests.fleet import at, beats_of, stream_of, write_tables
+from tests.fleet import at, beats_of, log_of, stream_of, write_tables
 
 
 def long_name(number):
@@ -55,3 +57,19 @@ def test_liveness_shares_a_delivery_of_heartbeats_among_tasks(spark, tmp_path, m
     data_dir = write_tables(tmp_path, heartbeats=beats)
     assert assert_matches_sql(job(spark, data_dir, deliveries=1), job, data_dir) == 20
     assert len(shares) == 1 and shares[0] < 0.5
+
+
+def test_a_forgetting_stream_reads_what_it_knows_without_going_back_to_the_batch(spark, tmp_path, out, monkeypatch):
+    shared_files, number_spells = [], ordered._number_spells
+
+    def recording(batch, known, *rest):
+        shared_files.append(set(batch.inputFiles()) & set(known.inputFiles()))
+        return number_spells(batch, known, *rest)
+
+    monkeypatch.setattr(ordered, "_number_spells", recording)
+    states = log_of(*[{"ts": at(second)} for second in (0, 50, 500)], resource="lock", token="t")
+    log = stream_of(spark, tmp_path / "log", SCHEMAS["leader_log"], [states[:1], states[1:]])
+    expiry = ordered.Expiry(timedelta(seconds=100))
+    catch_up(ordered.stream_changes(log, "resource", "seq", "token", out, expiry=expiry))
+    assert rows(out.table("changes").read(), "seq") == [(1,), (3,)]
+    assert shared_files == [set(), set()]
