@@ -219,13 +219,14 @@ def stream_stalls(counter_calls: DataFrame, completed: DataFrame, after: int, ou
             )
         )
         opens_stall = takes & ~F.coalesce("took", F.lit(False))
-        alerts = (
-            timeline.scan(events, stall=LastKnown(F.when(opens_stall, F.struct("turn", "ts"))))
-            .where(F.col("fresh") & takes & (F.col("turn") - F.col("stall.turn") + 1 == after))
-            .select("seq", "job_id", "ts", F.col("stall.ts").alias("stalled_since"), "last_checkpoint_id")
-        )
+        events = timeline.scan(events, stall=LastKnown(F.when(opens_stall, F.struct("turn", "ts"))))
+        is_due = F.col("fresh") & takes & (F.col("turn") - F.col("stall.turn") + 1 == after)
+        alert = F.when(is_due, F.struct(F.col("stall.ts").alias("stalled_since"), "last_checkpoint_id"))
+        # The scan has dropped the copies, so no task needs a hash table of its rows to find those to remember.
+        events = materialize(events.select(*rows.columns, alert.alias("alert")))
+        alerts = events.where("alert IS NOT NULL").select("seq", "job_id", "ts", "alert.*")
         # The last `after` calls are enough: with that many remembered, a longer stall is already past its alert.
-        return Step({"alerts": alerts}, newest_rows(rows.distinct(), [*job, "takes_id"], "seq", after))
+        return Step({"alerts": alerts}, newest_rows(events, [*job, "takes_id"], "seq", after))
 
     return fold_by_key(calls.unionByName(checkpoints, allowMissingColumns=True), "job_id", "seq", out, step)
 

@@ -73,3 +73,20 @@ def test_a_forgetting_stream_reads_what_it_knows_without_going_back_to_the_batch
     catch_up(ordered.stream_changes(log, "resource", "seq", "token", out, expiry=expiry))
     assert rows(out.table("changes").read(), "seq") == [(1,), (3,)]
     assert shared_files == [set(), set()]
+
+
+def test_stalls_remember_copies_once_without_a_hash_table_of_the_batch(either_spark, tmp_path, monkeypatch, capsys):
+    out, newest_rows = Outputs(either_spark, str(tmp_path / "out")), ordered.newest_rows
+
+    def explaining(events, *rest):
+        events.explain()
+        return newest_rows(events, *rest)
+
+    monkeypatch.setattr(ordered, "newest_rows", explaining)
+    first, second, third = log_of(*[{"ts": at(n)} for n in range(3)], job_id="a", op="NEXT")
+    calls = stream_of(either_spark, tmp_path / "calls", SCHEMAS["counter_calls"], [[first, *[second] * 4], [third]])
+    completed = calls.where("op != 'NEXT'").withColumn("checkpoint_id", F.col("set_to"))
+    catch_up(ordered.stream_stalls(calls, completed, 3, out))
+    assert rows(out.table("alerts").read()) == [(3, "a", at(2), at(0), None)]
+    plans = capsys.readouterr().out
+    assert "Physical Plan" in plans and "Aggregate" not in plans
