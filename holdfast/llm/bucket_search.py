@@ -95,8 +95,9 @@ class _Sketches:
             step = max(_WORDS_AT_ONCE // theirs.size, 1)
             for rows in (slice(start, start + step) for start in range(0, len(some), step)):
                 distance = np.bitwise_count(own[rows, None] ^ theirs).sum(axis=2, dtype=np.uint32)
-                allowed = differing * (self.sizes[some[rows], None] + self.sizes[others]) + _SLACK
-                first, second = np.nonzero(distance <= allowed)
+                own_size, their_size = self.sizes[some[rows], None], self.sizes[others]
+                allowed = differing * (own_size + their_size) + _SLACK
+                first, second = np.nonzero(np.maximum(distance, abs(own_size - their_size)) <= allowed)
                 found.append(np.stack([some[rows][first], others[second]]))
         return np.hstack(found)
 
