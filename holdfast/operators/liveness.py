@@ -30,13 +30,17 @@ def merge_spans(spans: DataFrame, keys: Names, ttl: timedelta, timeline: Timelin
     check_ttl(ttl)
     timeline = timeline or Timeline.of(spans, keys, "started_at")
     start, seen = F.col("started_at"), F.col("_seen")
-    spans = timeline.scan(spans, distinct=True, _seen=Previous("last_seen"))
-    spans = timeline.scan(spans, _opened=LastKnown(F.when(seen.isNull() | (start > seen + ttl), start)))
-    return spans.groupBy(*names(keys), F.col("_opened").alias("started_at")).agg(
-        F.max("last_seen").alias("last_seen"),
-        (F.max("last_seen") + ttl).alias("expires_at"),
-        F.sum("beats").alias("beats"),
-    )
+
+    def unite(rows: DataFrame, along: Timeline) -> DataFrame:
+        rows = along.scan(rows, distinct=True, _seen=Previous("last_seen"))
+        rows = along.scan(rows, _opened=LastKnown(F.when(seen.isNull() | (start > seen + ttl), start)))
+        return rows.groupBy(*along.keys, F.col("_opened").alias("started_at")).agg(
+            F.max("last_seen").alias("last_seen"),
+            (F.max("last_seen") + ttl).alias("expires_at"),
+            F.sum("beats").alias("beats"),
+        )
+
+    return timeline.merge_runs(spans, unite)
 
 
 def heartbeat_sessions(beats: DataFrame, keys: Names, ts: str, ttl: timedelta) -> DataFrame:

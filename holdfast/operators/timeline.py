@@ -11,6 +11,7 @@ Results are exact wherever the cuts fall. If no key is large, the plan is an ord
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
@@ -113,6 +114,24 @@ class Timeline:
         )
         return local.where(~reaches_out).unionByName(bridged)
 
+    def merge_runs(self, rows: DataFrame, merge: Callable[[DataFrame, "Timeline"], DataFrame]) -> DataFrame:
+        """Reduce each run of rows that lie close together to one row, in a single pass over `rows`.
+
+        `merge` does that along the uncut timeline that it is given, and counts copies once. It returns that timeline's
+        keys and order with each run, and must be able to merge its own results further.
+        """
+        if not self.cuts:
+            return merge(rows, self)
+        if self.cuts.piled:
+            rows = rows.dropDuplicates(self.keys + self.order)
+        by_slice, window = replace(self, keys=self._partition(), cuts=None), self._window()
+        runs = merge(self._slice(rows), by_slice)
+
+        # Only the first and the last run of a slice can go on in another one. Only those meet, in a slice of their own.
+        is_inner = F.lag("_slice").over(window).isNotNull() & F.lead("_slice").over(window).isNotNull()
+        runs = runs.withColumn("_slice", F.when(is_inner, F.col("_slice")).otherwise(-1))
+        return self.release(merge(runs, by_slice))
+
     @staticmethod
     def release(rows: DataFrame) -> DataFrame:
         """Drop the helper columns."""
